@@ -1,0 +1,126 @@
+"""Even blocks for series that the clock does not bound.
+
+Blocks of fixed time suit series with at most one row per second or minute. Raw ticks have no such bound: one coin, one
+instant or one repeated row may be a third of the table. So, as in a sample sort, a small sample finds the keys that
+exceed a fair share of the work and the points at which to cut them. All other keys take an ordinary window. The sample
+only decides where the work runs; the result is the same for any sample.
+"""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.operators.joins import join_null_safe
+from tickloom.operators.series import BLOCK, Series, row_place, series_sum
+
+MIN_HOT_ROWS_SETTING = "spark.tickloom.minHotRows"
+"""Session setting: a series with fewer rows than this is never worth cutting."""
+
+_DEFAULT_MIN_HOT_ROWS = 20_000
+_ALWAYS_HOT_ROWS = 2_000_000
+_SAMPLES_PER_HOT_KEY = 16
+_BLOCKS_PER_SHARE = 4
+
+# Bounds the sample, and with it the cut points, the blocks and everything that is broadcast about them.
+_MAX_SAMPLE = 500_000
+
+_CUTS = "_cuts"
+
+
+class _Cuts(NamedTuple):
+    points: DataFrame
+    most_per_key: int
+    block_rows: int
+
+
+def over_series(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], compute: Callable[[Series], DataFrame]
+) -> DataFrame:
+    """Run ``compute`` on the series in ``rows``, with the hot ones cut into even blocks.
+
+    This scans ``rows`` once right away to take the sample, so materialize them first if they are costly.
+    """
+    cuts = _find_cuts(rows, keys, order)
+    if cuts is None:
+        return compute(Series(rows, keys, order))
+    hot_keys = F.broadcast(cuts.points.select(*keys))
+    cold = Series(join_null_safe(rows, hot_keys, keys, "left_anti"), keys, order)
+    hot = _cut(join_null_safe(rows, hot_keys, keys, "left_semi"), keys, order, cuts)
+    return compute(cold).unionByName(compute(hot))
+
+
+def with_median_flag(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The keys and values, with ``is_median`` true on the one or two middle values of each group.
+
+    The mean of the flagged values is the exact median. Spark's own ``median`` holds a whole group in memory.
+    """
+
+    def flag(series: Series) -> DataFrame:
+        placed = series.with_totals(place=row_place(), size=series_sum(F.lit(1))).to_frame()
+        return placed.select(*keys, value, (2 * F.col("place") - F.col("size")).between(0, 2).alias("is_median"))
+
+    return over_series(rows.select(*keys, value), keys, [value], flag)
+
+
+def flagged_median(value: str) -> Column:
+    """Aggregate: the median of a group that went through ``with_median_flag``."""
+    return F.avg(F.when(F.col("is_median"), F.col(value)))
+
+
+def _sample(rows: DataFrame, keys: Sequence[str], order: Sequence[str], rate: float) -> pa.Table:
+    """One row per key with its sampled positions in order, and how many those are."""
+    sample = rows.select(*keys, F.struct(*order).alias(_CUTS)).sample(fraction=rate, seed=0).limit(_MAX_SAMPLE)
+    positions = F.sort_array(F.collect_list(_CUTS)).alias(_CUTS)
+    return sample.groupBy(*keys).agg(positions, F.count("*").alias("_sampled")).toArrow()
+
+
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    spark = rows.sparkSession
+    min_hot_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
+    rate = min(1.0, _SAMPLES_PER_HOT_KEY / min_hot_rows)
+    sample = _sample(rows, keys, order, rate)
+    if _size(sample) == _MAX_SAMPLE:
+        rate = 0.9 * _MAX_SAMPLE / rows.count()
+        sample = _sample(rows, keys, order, rate)
+
+    fair_share = min(_size(sample) / spark.sparkContext.defaultParallelism, _ALWAYS_HOT_ROWS * rate)
+    share = max(int(fair_share), _SAMPLES_PER_HOT_KEY)
+    hot = sample.filter(pc.field("_sampled") > share)
+    if hot.num_rows == 0:
+        return None
+    stride = share // _BLOCKS_PER_SHARE
+    points = hot.select(list(keys)).append_column(_CUTS, pc.list_slice(hot[_CUTS], stride, step=stride))
+    return _Cuts(spark.createDataFrame(points), pc.max(hot["_sampled"]).as_py() // stride, int(stride / rate))
+
+
+def _size(sample: pa.Table) -> int:
+    return pc.sum(sample["_sampled"], min_count=0).as_py()
+
+
+def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: _Cuts) -> Series:
+    """Give each row the block between the two cut points around it.
+
+    Copies travel as one counted row. A row with very many copies is all but certain to be a cut point itself; its
+    copies are dealt out over blocks of their own, ahead of the rows that follow it.
+    """
+    position, passed, piece = F.struct(*order), F.col("_passed"), F.col("_piece")
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    located = join_null_safe(counted, F.broadcast(cuts.points), keys).withColumn("_passed", F.lit(0))
+    for bit in reversed(range(cuts.most_per_key.bit_length())):
+        further = passed + 2**bit
+        located = located.withColumn("_passed", F.when(F.get(_CUTS, further - 1) <= position, further).otherwise(passed))
+
+    first_copies = F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(cuts.block_rows))
+    on_cut = F.get(_CUTS, passed - 1).eqNullSafe(position)
+    block = F.shiftleft(passed.cast("long"), 32) + F.when(on_cut, piece).otherwise(2**31)
+    pieces = located.select("*", F.posexplode(first_copies).alias("_piece", "_first")).select(
+        *rows.columns,
+        block.alias(BLOCK),
+        F.least(F.col("_copies") - F.col("_first"), F.lit(cuts.block_rows)).cast("int").alias("_copies"),
+    )
+    unfolded = pieces.repartition(*keys, BLOCK).withColumn("_copies", F.explode(F.array_repeat(F.lit(True), "_copies")))
+    return Series(unfolded.drop("_copies"), keys, order, few_blocks=True)
