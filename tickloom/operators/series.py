@@ -26,6 +26,8 @@ from tickloom.operators.joins import join_null_safe
 
 BLOCK = "_block"
 
+_BLOCK_OF_NULLS = -(2**63)
+
 Derive = Callable[[DataFrame, WindowSpec], DataFrame]
 """Adds columns to rows, given the ordered window of their series. It must keep every row and column as it is."""
 
@@ -79,8 +81,9 @@ class Series:
 
     @classmethod
     def in_blocks(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column) -> Series:
-        """Cut each series wherever ``block`` changes."""
-        return cls(rows.withColumn(BLOCK, block), keys, order)
+        """Cut each series wherever the integer ``block`` changes."""
+        # Joining on a nullable block would add a filter to one side only, and the sides would not share their shuffle.
+        return cls(rows.withColumn(BLOCK, F.coalesce(block, F.lit(_BLOCK_OF_NULLS))), keys, order)
 
     @classmethod
     def by_time(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], width: timedelta) -> Series:
@@ -121,7 +124,7 @@ class Series:
         carried = summaries.select(*keys, *aliased(carry(Window.partitionBy(*self.keys).orderBy(BLOCK))))
         if self.few_blocks:
             return self.with_rows(join_null_safe(self.rows, F.broadcast(carried), keys))
-        return self.with_rows(self.rows.join(carried, keys))
+        return self.with_rows(self.rows.join(carried.hint("shuffle_hash"), keys))
 
     def with_totals(self, **totals: Total) -> Series:
         """Add a column for each total, over the whole series."""
