@@ -4,6 +4,7 @@ Coins stay nested in their response throughout. That needs no shuffle, works on
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +65,27 @@ def keep_page(polls: DataFrame, page: int = 1, size: int = PAGE_SIZE) -> DataFra
     return polls.withColumn("coins", F.slice(ordered, (page - 1) * size + 1, size)["coin"])
 
 
+@dataclass(frozen=True)
+class CoinSelection:
+    """Which of a poll's coins are published. By default that is all of them, in the order they came.
+
+    ``ids`` is one list for all pollers, and ``watchlists`` a table with a list for each. With a ``page_size``, the
+    coins that remain are ordered by market cap and one ``page`` of them is kept.
+    """
+
+    ids: Sequence[str] | None = None
+    watchlists: DataFrame | None = None
+    page_size: int | None = None
+    page: int = 1
+
+    def apply(self, polls: DataFrame) -> DataFrame:
+        if self.ids is not None:
+            polls = polls.withColumn("coins", F.filter("coins", lambda coin: coin["id"].isin(list(self.ids))))
+        if self.watchlists is not None:
+            polls = keep_watched(polls, self.watchlists)
+        return polls if self.page_size is None else keep_page(polls, self.page, self.page_size)
+
+
 def to_envelopes(polls: DataFrame) -> DataFrame:
     """Stamp each poll's coins with the second, in UTC, at which it was made."""
     return polls.select(format_time("fetched_at").alias("timestamp"), F.col("coins").alias("data"))

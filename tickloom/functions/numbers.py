@@ -45,6 +45,6 @@ def varies(name: str) -> Column:
 
 
 def correlation(first: str, second: str) -> Column:
-    """Aggregate: the Pearson correlation of two columns without nulls; null if either is constant."""
+    """Aggregate: the Pearson correlation of two columns without nulls, 0 below 1e-12; null if either is constant."""
     pearson = F.try_divide(F.covar_pop(first, second), F.stddev_pop(first) * F.stddev_pop(second))
-    return F.when(varies(first) & varies(second), clip(pearson, 1.0))
+    return F.when(varies(first) & varies(second), zero_below(clip(pearson, 1.0), 1e-12))

@@ -40,9 +40,8 @@ def parse_time(text: Column) -> Column:
 
     Any other text, and any impossible date or hour, gives null.
     """
-    since_epoch = F.timestamp_diff("MICROSECOND", F.expr(_WALL_CLOCK_EPOCH), text.try_cast("timestamp_ntz"))
-    zoneless = F.when(text.rlike(_WITHOUT_ZONE), F.timestamp_micros(since_epoch))
-    return zoneless.when(text.rlike(_WITH_ZONE), text.try_cast("timestamp"))
+    zoned = F.when(text.rlike(_WITHOUT_ZONE), F.concat(text, F.lit("Z"))).when(text.rlike(_WITH_ZONE), text)
+    return zoned.try_cast("timestamp")
 
 
 def format_time(time: Column | str) -> Column:

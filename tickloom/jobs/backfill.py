@@ -1,20 +1,23 @@
 """Load the metrics of many scheduled cycles at once."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
 from tickloom.market.cycles import metrics_as_first_seen, metrics_of_all_cycles
+from tickloom.market.ticks import LOOKBACK
 from tickloom.sources.versioned import VersionedTable
 
 
-def append_cycles(ticks: DataFrame, cycles: DataFrame, path: str) -> VersionedTable:
+def append_cycles(ticks: DataFrame, cycles: DataFrame, path: str, lookback: timedelta = LOOKBACK) -> VersionedTable:
     """Append what each of ``cycles`` would have, overlaps included, to the metrics table at ``path``."""
     table = VersionedTable(ticks.sparkSession, path, time="timestamp")
-    table.write(metrics_of_all_cycles(ticks, cycles))
+    table.write(metrics_of_all_cycles(ticks, cycles, lookback))
     return table
 
 
-def load_cycles_once(ticks: DataFrame, cycles: DataFrame, path: str) -> VersionedTable:
-    """Insert the metrics of the coins and times that the table at ``path`` lacks. Loading a cycle again changes nothing."""
+def load_cycles_once(ticks: DataFrame, cycles: DataFrame, path: str, lookback: timedelta = LOOKBACK) -> VersionedTable:
+    """Insert the metrics of the coins and times that the table lacks, so that loading a cycle again changes nothing."""
     table = VersionedTable(ticks.sparkSession, path, key=["id", "timestamp"], time="timestamp")
-    table.insert_new(metrics_as_first_seen(ticks, cycles))
+    table.insert_new(metrics_as_first_seen(ticks, cycles, lookback))
     return table

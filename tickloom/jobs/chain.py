@@ -4,6 +4,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from tickloom.feed.responses import CoinSelection
 from tickloom.jobs.analytics import CycleReport, ServedTables, run_cycle
 from tickloom.jobs.publishing import publish_responses
 from tickloom.market.ticks import LOOKBACK
@@ -22,13 +23,13 @@ def run_chain(
     store: Store,
     now: datetime | None = None,
     *,
-    watchlists: DataFrame | None = None,
+    selection: CoinSelection = CoinSelection(),
     lookback: timedelta = LOOKBACK,
     tables: ServedTables = ServedTables(),
 ) -> CycleReport:
     """Publish ``responses``, ingest all that the topic then holds, and run one analytics cycle on the tick table."""
     spark = responses.sparkSession
-    publish_responses(responses, topic, watchlists)
+    publish_responses(responses, topic, selection)
     start_ingest(topic.subscribe(spark), table, checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
     now = now or datetime.now(UTC)
     return run_cycle(table.read(spark, since=now - lookback), store, now, lookback=lookback, tables=tables)

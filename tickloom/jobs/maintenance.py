@@ -26,8 +26,8 @@ def compact(ticks: DataFrame, folder: str) -> CompactTicks:
         VersionedTable(spark, f"{folder}/ticks", time="timestamp", date_column="tick_date"),
         VersionedTable(spark, f"{folder}/quarantine"),
     )
-    tables.quarantine.replace(ticks.where(parse_time(F.col("timestamp")).isNull()))
-    tables.ticks.replace(readable_ticks(ticks))
+    tables.quarantine.replace(ticks.where(parse_time(F.col("timestamp")).isNull()), compact=True)
+    tables.ticks.replace(readable_ticks(ticks), compact=True)
     return tables
 
 

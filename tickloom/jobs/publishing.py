@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tickloom.feed.responses import VERDICTS, is_accepted, judge_responses, keep_page, keep_watched, to_envelopes
+from tickloom.feed.responses import VERDICTS, CoinSelection, is_accepted, judge_responses, to_envelopes
 from tickloom.feed.wire import LOST_VERDICTS, account_for_messages, encode_envelopes, repack_ticks
 from tickloom.sources.topic import Topic
 
@@ -17,18 +17,16 @@ def verdict_counts() -> list[Column]:
     return [F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS]
 
 
-def poll_messages(judged: DataFrame, watchlists: DataFrame | None = None) -> DataFrame:
-    """One message per accepted response. With ``watchlists``, it holds the first page of the poller's own coins."""
+def poll_messages(judged: DataFrame, selection: CoinSelection) -> DataFrame:
+    """One message per accepted response, even if ``selection`` leaves it no coins."""
     polls = judged.where(is_accepted()).select("poller_id", "fetched_at", "coins")
-    if watchlists is not None:
-        polls = keep_page(keep_watched(polls, watchlists))
-    return encode_envelopes(to_envelopes(polls))
+    return encode_envelopes(to_envelopes(selection.apply(polls)))
 
 
-def publish_responses(responses: DataFrame, topic: Topic, watchlists: DataFrame | None = None) -> dict[str, int]:
+def publish_responses(responses: DataFrame, topic: Topic, selection: CoinSelection = CoinSelection()) -> dict[str, int]:
     """Publish every accepted response, and return how many responses got each verdict. It takes one pass."""
     observation = Observation()
-    topic.publish(poll_messages(judge_responses(responses).observe(observation, *verdict_counts()), watchlists))
+    topic.publish(poll_messages(judge_responses(responses).observe(observation, *verdict_counts()), selection))
     counts = observation.get
     rejected = {verdict: count for verdict, count in counts.items() if count and verdict != "accepted"}
     log.info("Published %d polls; rejected %s", counts["accepted"], rejected or "none")

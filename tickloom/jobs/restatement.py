@@ -1,8 +1,8 @@
 """A table of full-history metrics that takes in new and late points without recomputing that history.
 
 A point changes only its own row and the few after it, and those depend only on the few before it. But "a few rows" can
-be any length of time. So a small side table counts the points of each coin and hour, which tells exactly which hours must
-be read. The work of an update then follows the size of the update, and not that of the table.
+be any length of time. So a side table counts the points of each coin and hour, which tells exactly which hours must be
+read. Beyond those counts, the work of an update follows the size of the update and not that of the table.
 """
 
 from dataclasses import dataclass
@@ -10,13 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.time import floor_time
+from tickloom.functions.time import HOUR, floor_time
 from tickloom.market.metrics import Metrics
-from tickloom.market.ticks import POINT_BLOCK, point_series
+from tickloom.market.ticks import point_series
 from tickloom.sources.versioned import VersionedTable
 from tickloom.sources.workspace import cached
 
 _KEY = ["id", "timestamp"]
+_COIN_HOUR = ["id", "hour"]
 
 
 @dataclass(frozen=True)
@@ -33,60 +34,62 @@ class MetricHistory:
 
     @property
     def _counts(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/points_per_hour")
+        return VersionedTable(self.spark, f"{self.folder}/points_per_hour", key=_COIN_HOUR, time="hour")
 
     def update(self, points: DataFrame, version: int | None = None) -> DataFrame:
-        """Take in price points, of which the highest per key stands, and return the rows that had to be written.
+        """Take in one price per coin and time, and return the rows that had to be written. The higher price stands.
 
         A stream passes its batch number as ``version``, which makes a replayed batch harmless.
         """
-        if version is None:
-            version = self.table.next_version()
-            if self._counts.next_version() < version:
-                self._count_new_points(version - 1)
+        version = self.table.next_version() if version is None else version
         table = self.table.at(version)
-        if table.exists():
-            with cached(points), cached(self._hours_to_read(points, version)) as hours:
-                dates = table.dates_of(hours, "hour")
-                stored = table.read(lambda rows: _with_hour(rows.where(dates)).join(hours, ["id", "hour"], "left_semi"))
-                table.write(self._restate(stored, points))
-        else:
+        if not table.exists():
             table.write(self.metrics.over(point_series(points)).withColumn("status", F.lit("new")))
-        self._count_new_points(version)
+            return table.written_by(version)
+
+        self._count_points_of(version - 1)
+        with cached(points), cached(self._hours_to_read(points, version)) as hours:
+            dates = table.dates_of(hours, "hour")
+            stored = table.read(lambda rows: _with_hour(rows.where(dates)).join(hours, _COIN_HOUR, "left_semi"))
+            with cached(self._beside_stored(points, stored)) as merged:
+                table.write(self._changed_rows(merged))
         return table.written_by(version)
 
-    def _count_new_points(self, version: int) -> None:
-        new_points = self.table.written_by(version).where(F.col("status") == "new")
-        self._counts.at(version).write(_with_hour(new_points).groupBy("id", "hour").agg(F.count("*").alias("points")))
+    def _count_points_of(self, version: int) -> None:
+        """Counts are brought up to date just before they are needed, so a stop between two writes loses none."""
+        new_points = _with_hour(self.table.written_by(version).where(F.col("status") == "new"))
+        self._counts.at(version).accumulate(new_points.withColumn("points", F.lit(1)), F.sum("points").alias("points"))
 
     def _hours_to_read(self, points: DataFrame, version: int) -> DataFrame:
-        """The hours that ``points`` fall in, and on either side as many more as it takes to cover the metrics' reach."""
-        touched = _with_hour(points).select("id", "hour").distinct()
+        """The hours that ``points`` fall in, and on either side as many more as the metrics reach across."""
+        touched = _with_hour(points).select(*_COIN_HOUR).distinct()
+        stored = self._counts.at(version).read(lambda counts: counts.join(touched, "id", "left_semi"))
         hours = (
-            self._counts.at(version)
-            .read(lambda counts: counts.join(touched, "id", "left_semi"))
-            .unionByName(touched.withColumn("points", F.lit(0)))
-            .groupBy("id", "hour")
+            stored.unionByName(touched.withColumn("points", F.lit(0)))
+            .groupBy(*_COIN_HOUR)
             .agg(F.sum("points").alias("points"), (F.min("points") == 0).alias("touched"))
         )
-        is_near = F.lit(False)
-        for direction in (F.asc, F.desc):
+        for side, direction in {"from_earlier": F.asc, "from_later": F.desc}.items():
             so_far = Window.partitionBy("id").orderBy(direction("hour")).rowsBetween(Window.unboundedPreceding, 0)
             hours = hours.withColumn("through", F.sum("points").over(so_far))
-            between = F.expr("through - points") - F.max(F.when(F.col("touched"), F.col("through"))).over(so_far)
-            hours = hours.withColumn("near", is_near | (between < self.metrics.reach))
-            is_near = F.col("near")
-        return hours.where(is_near).select("id", "hour")
+            through_last_touched = F.max(F.when(F.col("touched"), F.col("through"))).over(so_far)
+            hours = hours.withColumn(side, F.col("through") - F.col("points") - through_last_touched)
+        points_between = F.least("from_earlier", "from_later")
+        return hours.where(points_between < self.metrics.reach).select(*_COIN_HOUR)
 
-    def _restate(self, stored: DataFrame, points: DataFrame) -> DataFrame:
+    def _beside_stored(self, points: DataFrame, stored: DataFrame) -> DataFrame:
+        """Every point of either side with the price that stands now, and its stored values as ``before``."""
+        before = stored.select(*_KEY, F.struct("price", *self.metrics.names).alias("before"))
+        return before.join(points, _KEY, "full").withColumn("price", F.greatest("price", "before.price"))
+
+    def _changed_rows(self, merged: DataFrame) -> DataFrame:
         values = ["price", *self.metrics.names]
-        before = stored.select(*_KEY, F.struct(*values).alias("before"))
-        merged = before.join(points, _KEY, "full").withColumn("price", F.greatest("price", "before.price"))
 
         def derive(rows: DataFrame, window: WindowSpec) -> DataFrame:
-            is_changed = ~F.col("price").eqNullSafe(F.col("before.price"))
-            is_affected = F.bool_or(is_changed).over(window.rowsBetween(-self.metrics.reach, 0))
-            return self.metrics.derive(rows.withColumn("affected", is_affected), window)
+            changed = F.when(~F.col("price").eqNullSafe(F.col("before.price")), F.col("place"))
+            placed = rows.withColumn("place", F.row_number().over(window))
+            since_change = F.col("place") - F.max(changed).over(window.rowsBetween(Window.unboundedPreceding, 0))
+            return self.metrics.derive(placed.withColumn("affected", since_change <= self.metrics.reach), window)
 
         # Only the affected rows are sure to have all their predecessors among the hours that were read.
         after = point_series(merged).with_neighbours(derive, before=self.metrics.reach).where("affected")
@@ -95,4 +98,4 @@ class MetricHistory:
 
 
 def _with_hour(points: DataFrame) -> DataFrame:
-    return points.withColumn("hour", floor_time("timestamp", POINT_BLOCK))
+    return points.withColumn("hour", floor_time("timestamp", HOUR))

@@ -15,6 +15,17 @@ def newest_ticks(ticks: DataFrame) -> DataFrame:
     return readable_ticks(ticks).withColumn("age", age).where(F.col("age") == 1).drop("age")
 
 
+def stored_per_coin(ticks: DataFrame) -> DataFrame:
+    """What a table holds of every id, readable or not. Two loads of the same messages must agree on all of it."""
+    return ticks.groupBy("id").agg(
+        F.count("*").alias("tick_count"),
+        F.count_distinct("timestamp").alias("poll_count"),
+        F.count("price").alias("priced_count"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )
+
+
 def ticker_periods(ticks: DataFrame) -> DataFrame:
     """One numbered ``version`` per unbroken run of a coin's symbol, valid until the next one starts."""
     named = identified_ticks(ticks.where(F.col("symbol").isNotNull()))

@@ -24,7 +24,8 @@ PRICE_COLUMNS = ("timestamp", "id", "symbol", "price")
 # The order of a coin's ticks. Time alone would leave the order of simultaneous ticks, and so every metric, to chance.
 TICK_ORDER = ("timestamp", "price", "symbol")
 
-POINT_BLOCK = HOUR
+# The stretch of one coin that one task takes on: 21,600 points if it has one every second, or 1,440 minute closes.
+POINT_BLOCK = 6 * HOUR
 CLOSE_BLOCK = DAY
 
 

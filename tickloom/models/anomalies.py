@@ -1,8 +1,8 @@
 """Score every tick for how unusual it is, by empirical tail probabilities (Li et al., 2022).
 
-Five deviations describe a tick, all free of scale so that one model serves every coin. The model is their histograms over
-all ticks. A deviation that one tick in 10^n reaches scores n, and a tick's score is the sum over the five. A value that is
-missing or impossible scores by how rare that is.
+Five deviations describe a tick, all free of scale so that one model serves every coin. The model is their histograms
+over all ticks. A deviation that one tick in 10^n reaches scores n, and a value that is missing or impossible scores by
+how rare that is. A tick's score is the root of the five squares, so one very rare deviation outweighs several mild ones.
 """
 
 import numpy as np
@@ -38,7 +38,7 @@ def score_ticks(ticks: DataFrame) -> DataFrame:
 
     scored = binned.withColumn("scores", F.array(*scores))
     reason = F.get(F.lit(list(ASPECTS)), F.array_position("scores", F.array_max("scores")).cast("int") - 1)
-    total = add_all(F.col("scores")[index] for index in range(len(ASPECTS)))
+    total = F.sqrt(add_all(F.col("scores")[index] ** 2 for index in range(len(ASPECTS))))
     return scored.select(*PRICE_COLUMNS, total.alias("score"), reason.alias("reason"))
 
 

@@ -1,6 +1,6 @@
 """What the exact queries in ``market`` return, in DuckDB SQL."""
 
-from tickloom.plans.shared_sql import ENTRIES, READABLE, RETURNS
+from tickloom.plans.shared_sql import ENTRIES, READABLE, RETURNS, correlation
 
 _PAIRS = f"""{RETURNS}, {ENTRIES},
 watched AS (
@@ -8,7 +8,7 @@ watched AS (
     FROM entries AS a JOIN entries AS b ON a.poller_id = b.poller_id AND a.id < b.id GROUP BY ALL
 ),
 pairs AS MATERIALIZED (
-    SELECT id_a, id_b, count(*) AS minute_count, corr(a.ret, b.ret) AS correlation, list_count
+    SELECT id_a, id_b, count(*) AS minute_count, {correlation("a.ret", "b.ret")} AS correlation, list_count
     FROM watched
     JOIN returns AS a ON a.id = id_a
     JOIN returns AS b ON b.id = id_b AND b.minute_start = a.minute_start
@@ -72,7 +72,7 @@ medians AS (SELECT minute_start, median(ret) AS market FROM returns GROUP BY ALL
 SELECT id, count(*) AS minute_count,
     CASE WHEN min(market) = max(market) THEN NULL WHEN min(ret) = max(ret) THEN 0
         ELSE regr_slope(ret, market) END AS beta,
-    if(min(market) < max(market) AND min(ret) < max(ret), corr(ret, market), NULL) AS correlation
+    if(min(market) < max(market) AND min(ret) < max(ret), {correlation("ret", "market")}, NULL) AS correlation
 FROM returns JOIN medians USING (minute_start) GROUP BY id HAVING minute_count >= 20
 """
 

@@ -30,6 +30,11 @@ def change(price: str, base: str) -> str:
     return half_up(f"({price} - {base}) / nullif({base}, 0) * 100", 2)
 
 
+def correlation(first: str, second: str) -> str:
+    """What rounding leaves of a correlation of exactly 0 is given as 0."""
+    return f"if(abs(corr({first}, {second})) < 1e-12, 0, corr({first}, {second}))"
+
+
 def coin_fields(coin: str) -> str:
     """The eight kept fields of a JSON coin. Those of the wrong type are null."""
 

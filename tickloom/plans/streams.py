@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.feed.wire import list_coins
+from tickloom.feed.responses import CoinSelection
+from tickloom.feed.wire import PAGE_SIZE, list_coins
+from tickloom.market.catalog import stored_per_coin
 from tickloom.plans.feed import PAGE_FIELDS
 from tickloom.sources.dataset import read_table, stream_table
 from tickloom.sources.tick_table import TickTable
@@ -28,31 +30,26 @@ def ingest_ticks_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: ingest the earlier messages, then the rest, then nothing, and sum up the table by coin."""
     folder = new_folder(spark, "restart")
     topic, table = FolderTopic(f"{folder}/topic"), TickTable(f"{folder}/ticks")
+
+    def ingest_and_stop() -> None:
+        start_ingest(topic.subscribe(spark), table, f"{folder}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
+
     messages, arrival = read_table(spark, data_dir, "topic_messages"), F.unix_seconds("broker_time")
     is_early = arrival <= messages.select(F.avg(arrival)).first()[0]
-    for arriving in (messages.where(is_early), messages.where(~is_early), None):
-        if arriving is not None:
-            topic.publish(arriving)
-        start_ingest(topic.subscribe(spark), table, f"{folder}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
-    return (
-        table.read(spark)
-        .groupBy("id")
-        .agg(
-            F.count("*").alias("tick_count"),
-            F.count_distinct("timestamp").alias("poll_count"),
-            F.count("price").alias("priced_count"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-        )
-    )
+    topic.archive(messages.where(is_early))
+    ingest_and_stop()
+    topic.archive(messages.where(~is_early))
+    ingest_and_stop()
+    ingest_and_stop()
+    return stored_per_coin(table.read(spark))
 
 
 def stream_publish_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each landed poll's 20 largest watched coins, and list what a consumer finds in the messages."""
     folder = new_folder(spark, "publish")
-    topic, watchlists = FolderTopic(f"{folder}/topic"), read_table(spark, data_dir, "watchlists")
-    responses = _responses(spark, data_dir)
-    start_publishing(responses, topic, f"{folder}/checkpoint", UNTIL_CAUGHT_UP, watchlists).awaitTermination()
+    topic, responses = FolderTopic(f"{folder}/topic"), _responses(spark, data_dir)
+    selection = CoinSelection(watchlists=read_table(spark, data_dir, "watchlists"), page_size=PAGE_SIZE)
+    start_publishing(responses, topic, f"{folder}/checkpoint", UNTIL_CAUGHT_UP, selection).awaitTermination()
     return list_coins(topic.read(spark), PAGE_FIELDS)
 
 

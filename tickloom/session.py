@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
     # INT96 times carry no statistics, so a lookback could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs the next stage a shuffle.
@@ -14,6 +13,8 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Only what is printed depends on this.
+    "spark.sql.session.timeZone": "UTC",
 }
 
 

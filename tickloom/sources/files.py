@@ -1,5 +1,7 @@
 """Paths and small files, handled through Hadoop so that they work on any file system Spark can read."""
 
+import posixpath
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -20,17 +22,22 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in ``folder``; none if it does not exist."""
-    system, location = _resolve(spark, folder)
-    return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
+def list_names(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
+    """The names that match a glob ``pattern`` in ascending order: all of them, or only the ``last`` few."""
+    system, location = _resolve(spark, pattern)
+    matches = system.globStatus(location) or ()
+    first = 0 if last is None else max(len(matches) - last, 0)
+    return [matches[index].getPath().getName() for index in range(first, len(matches))]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file, failing if there is one already."""
+    """Create a small file, which appears whole or not at all. It is an error if there is one already."""
     system, location = _resolve(spark, path)
-    with closing(system.create(location, False)) as stream:
+    _, draft = _resolve(spark, posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}"))
+    with closing(system.create(draft, False)) as stream:
         stream.write(text.encode())
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -6,13 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DateType, StructField, StructType
 
 from tickloom import schemas
 from tickloom.functions.time import as_utc, parse_time, utc_date
 
-_STORED = StructType([*schemas.TICK, StructField("tick_date", DateType())])
-
 
 @dataclass(frozen=True)
 class TickTable:
@@ -30,8 +27,8 @@ class TickTable:
         return dated.writeStream.format("parquet").partitionBy("tick_date").option("path", self.path)
 
     def read(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
-        """All committed ticks, or only those of the dates from ``since`` on."""
-        ticks = spark.read.schema(_STORED).parquet(self.path)
-        if since is not None:
+        """All committed ticks, but for dates before that of ``since``. A flat folder of ticks is read whole."""
+        ticks = spark.read.schema(schemas.TICK).parquet(self.path)
+        if since is not None and "tick_date" in ticks.columns:
             ticks = ticks.where(F.col("tick_date") >= as_utc(since).date())
         return ticks.select(*schemas.TICK_COLUMNS)

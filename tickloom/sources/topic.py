@@ -83,10 +83,14 @@ class FolderTopic:
         """All messages published so far."""
         return spark.read.schema(schemas.MESSAGE).parquet(self.path)
 
-    def publish(self, messages: DataFrame) -> None:
+    def archive(self, messages: DataFrame) -> None:
+        """Add messages that a broker has taken already, with their partitions, offsets and times."""
         if files.exists(messages.sparkSession, f"{self.path}/_spark_metadata"):
             raise ValueError(f"A stream publishes to {self.path}, so readers would not see files added beside it")
-        _stamped(messages).write.mode("append").parquet(self.path)
+        messages.write.mode("append").parquet(self.path)
+
+    def publish(self, messages: DataFrame) -> None:
+        self.archive(_stamped(messages))
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         return _stamped(messages).writeStream.format("parquet").option("path", self.path)

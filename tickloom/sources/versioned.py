@@ -1,9 +1,11 @@
-"""Idempotent appends, upserts and replacements on plain Parquet.
+"""Idempotent appends, upserts and replacements on plain Parquet, which has no ``MERGE`` of its own.
 
-Every write goes to a new folder, and an empty marker file then commits it under a version number. So readers never see
-half a write, a write that is repeated under the same version (a replayed micro-batch) does nothing, and an upsert costs
-what it changes and not what the table holds. Reads keep the newest row of each key. No file is ever changed or deleted;
-``superseded`` lists the folders that are no longer read. A table takes one writer at a time.
+Spark writes every change to a new folder, and a small manifest then names the folders that make up that version. So
+readers never see half a write, a write that is repeated under the same version (a replayed micro-batch) does nothing,
+and an upsert costs what it changes and not what the table holds. Reads keep the newest row of each key.
+
+No file is ever changed or deleted; ``superseded`` lists the folders that are no longer read. A table takes one writer
+at a time.
 """
 
 from __future__ import annotations
@@ -23,30 +25,21 @@ from tickloom.operators.joins import join_null_safe
 from tickloom.sources import files
 from tickloom.sources.workspace import cached
 
-# This many commits of one size are merged into one, so the number of live folders grows only logarithmically.
+# The folders of this many versions are merged into one, and so on, which keeps those of a long-lived stream few.
 MERGE_EVERY = 16
 
 _COMMIT = "commit"
 _REMOVED = "_removed"
-_MARKERS = "_commits"
-_SCHEMA = "_schema.json"
-
 
-class _Commit(NamedTuple):
-    """A folder that holds the effect of versions ``first`` to ``last``."""
+Narrow = Callable[[DataFrame], DataFrame]
 
-    last: int
-    first: int
-    attempt: str
 
-    @classmethod
-    def parse(cls, name: str) -> _Commit:
-        last, first, attempt = name.split("-")
-        return cls(int(last), int(first), attempt)
+class _Manifest(NamedTuple):
+    """One version: the schema of its files, the folder it wrote itself, and all folders that it is read from."""
 
-    @property
-    def name(self) -> str:
-        return f"{self.last:012d}-{self.first:012d}-{self.attempt}"
+    schema: dict
+    written: str
+    folders: list[str]
 
 
 @dataclass(frozen=True)
@@ -68,16 +61,28 @@ class VersionedTable:
         """The table as the writer of ``version`` sees it: reads leave that version out, and writes go under it."""
         return replace(self, version=version)
 
+    def next_version(self) -> int:
+        """The version that a write would get. They count up from 0."""
+        if self.version is not None:
+            return self.version
+        newest = files.list_names(self.spark, f"{self.path}/_versions/*.json", last=1)
+        return int(newest[0].removesuffix(".json")) + 1 if newest else 0
+
     def exists(self) -> bool:
-        return bool(self._live())
+        return self.next_version() > 0
 
-    def next_version(self) -> int:
-        """One more than the last version that was committed."""
-        return max((commit.last + 1 for commit in self._commits()), default=0)
+    def is_committed(self, version: int) -> bool:
+        return files.exists(self.spark, self._manifest_path(version))
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, narrow: Narrow | None = None) -> DataFrame:
         """The current rows. ``narrow`` may filter by key or date columns before the versions of a key are compared."""
-        return self._current(self._live(), narrow).where(~F.col(_REMOVED)).drop(_REMOVED)
+        manifest = self._manifest(self.next_version() - 1)
+        return _standing(self._newest_rows(manifest.schema, manifest.folders, narrow))
+
+    def written_by(self, version: int) -> DataFrame:
+        """The rows that one version wrote."""
+        manifest = self._manifest(version)
+        return _standing(self._newest_rows(manifest.schema, [manifest.written]))
 
     def lookup(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The rows that match one of ``wanted`` in the key, or in the part ``on`` of it. Only their dates are read."""
@@ -92,30 +97,16 @@ class VersionedTable:
         stored = F.unix_date(self.date_column)
         return stored.isin([date for date in dates if date is not None]) | (stored.isNull() & F.lit(None in dates))
 
-    def written_by(self, version: int) -> DataFrame:
-        """The rows that one version wrote."""
-        own = max(commit for commit in self._commits() if commit.last == version)
-        return self._current([own]).where(~F.col(_REMOVED)).drop(_REMOVED)
-
     def write(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Add ``rows``, each in place of the one with its key, and drop the other keys that are in ``removed``."""
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if removed is not None:
             gone = join_null_safe(removed, rows.select(*self.key), self.key, "left_anti")
             changes = changes.unionByName(gone.withColumn(_REMOVED, F.lit(True)), allowMissingColumns=True)
-        upcoming = self.next_version()
-        version = upcoming if self.version is None else self.version
-        if version < upcoming - 1:
-            raise ValueError(f"{self.path} is past version {version}; was the checkpoint of its stream lost?")
-        if version >= upcoming:
-            self._commit(changes, version, version)
-            self._merge_commits(version)
+        self._commit(changes, keep_older=True)
 
     def insert_new(self, rows: DataFrame) -> None:
-        """Add those of ``rows`` whose key the table does not hold yet. In a table without a key, the whole row counts.
-
-        ``rows`` themselves must be distinct in that sense.
-        """
+        """Add those of the distinct ``rows`` whose key the table does not hold yet. Without a key, all columns count."""
         if not self.exists():
             self.write(rows)
             return
@@ -123,57 +114,85 @@ class VersionedTable:
         with cached(rows):
             self.write(join_null_safe(rows, self.lookup(rows, identity).select(*identity), identity, "left_anti"))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Put ``rows`` in place of everything, in few files of even size."""
-        self._commit(rows.withColumn(_REMOVED, F.lit(False)), 0, self.next_version(), compact=True)
+    def accumulate(self, rows: DataFrame, *aggregates: Column) -> None:
+        """Aggregate ``rows`` into the rows of their keys. Each aggregate must be able to take its results as input."""
+
+        def per_key(parts: DataFrame) -> DataFrame:
+            return parts.groupBy(*self.key).agg(*aggregates)
+
+        if self.exists():
+            with cached(per_key(rows)) as incoming:
+                self.write(per_key(incoming.unionByName(self.lookup(incoming))))
+        else:
+            self.write(per_key(rows))
+
+    def replace(self, rows: DataFrame, *, compact: bool = False) -> None:
+        """Put ``rows`` in place of everything. ``compact`` spends a shuffle on few, even files in time order."""
+        self._commit(rows.withColumn(_REMOVED, F.lit(False)), keep_older=False, compact=compact)
 
     def superseded(self) -> list[str]:
-        """Folders that later commits have replaced. They can go once no running job may still read them."""
-        return [self._folder(commit) for commit in sorted(set(self._commits()) - set(self._live()))]
-
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/{_COMMIT}={commit.name}"
-
-    def _commits(self) -> list[_Commit]:
-        return [_Commit.parse(name) for name in files.list_names(self.spark, f"{self.path}/{_MARKERS}")]
-
-    def _live(self) -> list[_Commit]:
-        """The fewest commits that cover all visible versions, newest first."""
-        live = []
-        for commit in sorted(self._commits(), key=lambda commit: (-commit.last, commit.first, commit.attempt)):
-            visible = self.version is None or commit.last < self.version
-            if visible and (not live or commit.last < live[-1].first):
-                live.append(commit)
-        return live
-
-    def _current(self, commits: list[_Commit], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        if not commits:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        schema = StructType.fromJson(json.loads(files.read_text(self.spark, f"{self._folder(commits[0])}/{_SCHEMA}")))
-        reader = self.spark.read.schema(schema.add(_COMMIT, "string")).option("basePath", self.path)
-        rows = reader.parquet(*map(self._folder, commits))
+        """Folders that the newest version does not use. They can go while no job reads or writes the table."""
+        newest = self._manifest(self.next_version() - 1)
+        unused = set(files.list_names(self.spark, f"{self.path}/{_COMMIT}=*")) - {newest.written, *newest.folders}
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:012d}.json"
+
+    def _manifest(self, version: int) -> _Manifest:
+        if not self.is_committed(version):
+            raise FileNotFoundError(f"{self.path} has no version {max(version, 0)}")
+        return _Manifest(**json.loads(files.read_text(self.spark, self._manifest_path(version))))
+
+    def _newest_rows(self, schema: dict, folders: Sequence[str], narrow: Narrow | None = None) -> DataFrame:
+        """The last row that ``folders`` hold for each key, which may be the mark of its removal."""
+        reader = self.spark.read.schema(StructType.fromJson(schema).add(_COMMIT, "string"))
+        rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{folder}" for folder in folders))
         rows = narrow(rows) if narrow else rows
-        if self.key and len(commits) > 1:
+        if self.key and len(folders) > 1:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_COMMIT)))
             rows = rows.withColumn(_COMMIT, age).where(F.col(_COMMIT) == 1)
         return rows.drop(_COMMIT, self.date_column)
 
-    def _commit(self, rows: DataFrame, first: int, last: int, *, compact: bool = False) -> None:
-        commit = _Commit(last, first, uuid.uuid4().hex)
+    def _commit(self, changes: DataFrame, *, keep_older: bool, compact: bool = False) -> None:
+        version = self.next_version()
+        if self.is_committed(version + 1):
+            raise ValueError(f"{self.path} is past version {version}; was the checkpoint of its stream lost?")
+        if self.is_committed(version):
+            return
+        older = self._manifest(version - 1).folders if keep_older and version else []
+        written, schema = self._save(changes, version, compact=compact)
+
+        due = [folder for folder in older if folder >= _folder_prefix(_oldest_due_for_merging(version))]
+        newest = self._save(self._newest_rows(schema, [*due, written]), version, compact=True)[0] if due else written
+        manifest = _Manifest(schema, written, [*(folder for folder in older if folder not in due), newest])
+        files.write_text(self.spark, self._manifest_path(version), json.dumps(manifest._asdict()))
+
+    def _save(self, rows: DataFrame, version: int, *, compact: bool) -> tuple[str, dict]:
+        """Write a folder that no manifest names yet, and return its name and schema."""
+        folder = _folder_prefix(version) + uuid.uuid4().hex
         partitions = [self.date_column] if self.time else []
         if self.time:
             rows = rows.withColumn(self.date_column, utc_date(self.time))
         if compact:
             rows = rows.hint("rebalance", *partitions)
             rows = rows.sortWithinPartitions(*partitions, self.time) if self.time else rows
-        rows.write.partitionBy(*partitions).parquet(self._folder(commit))
-        files.write_text(self.spark, f"{self._folder(commit)}/{_SCHEMA}", rows.schema.json())
-        files.write_text(self.spark, f"{self.path}/{_MARKERS}/{commit.name}", "")
-
-    def _merge_commits(self, version: int) -> None:
-        span = 1
-        while (version + 1) % (span * MERGE_EVERY) == 0:
-            span *= MERGE_EVERY
-        commits = [commit for commit in self.at(version + 1)._live() if commit.last > version - span]
-        if len(commits) > 1:
-            self._commit(self._current(commits), commits[-1].first, version, compact=True)
+        rows.write.partitionBy(*partitions).parquet(f"{self.path}/{folder}")
+        return folder, rows.schema.jsonValue()
+
+
+def _standing(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_REMOVED)).drop(_REMOVED)
+
+
+def _folder_prefix(version: int) -> str:
+    """Folder names sort by version, and Spark reads them as the values of a partition column."""
+    return f"{_COMMIT}={version:012d}-"
+
+
+def _oldest_due_for_merging(version: int) -> int:
+    """Every 16th version merges the last 16, every 256th the last 256, and so on. Any other stays alone."""
+    span = 1
+    while (version + 1) % (span * MERGE_EVERY) == 0:
+        span *= MERGE_EVERY
+    return version + 1 - span

@@ -18,7 +18,7 @@ from tickloom.operators.throttle import throttle
 from tickloom.schemas import MESSAGE
 from tickloom.sources.versioned import VersionedTable
 from tickloom.sources.workspace import cached
-from tickloom.streaming.runner import TableStream, fold_into
+from tickloom.streaming.runner import TableStream
 
 
 def _priced(messages: DataFrame, *more_fields: str) -> DataFrame:
@@ -40,7 +40,7 @@ class LatestPrices(TableStream):
         return newest.select("id", "tick.timestamp", "tick.symbol", "tick.price")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        if self.prices.next_version() > version:
+        if self.prices.is_committed(version):
             # The table has this batch already, but the state store only takes it in if it is read to the end.
             batch.write.format("noop").mode("append").save()
         self.prices.at(version).write(batch)
@@ -75,8 +75,7 @@ class MinuteCandles(TableStream):
             candles_of_one_tick = priced_ticks(flatten_envelopes(batch.where(~F.col("late")))).withColumns(
                 {"open": tick, "high": price, "low": price, "close": tick, "tick_count": F.lit(1)}
             )
-            fold_into(
-                self.candles.at(version),
+            self.candles.at(version).accumulate(
                 candles_of_one_tick.withColumn("minute_start", floor_time("timestamp", MINUTE)),
                 F.min("open").alias("open"),
                 F.max("high").alias("high"),
@@ -112,7 +111,7 @@ class WindowMovers(TableStream):
         # Both ends are maxima, so that the highest price counts at the first time as well as at the last.
         moment = F.unix_micros("timestamp")
         ends = {"first": F.struct((-moment).alias("order"), "price"), "last": F.struct(moment.alias("order"), "price")}
-        fold_into(self._spans.at(version), batch.withColumns(ends), *(F.max(end).alias(end) for end in ends))
+        self._spans.at(version).accumulate(batch.withColumns(ends), *(F.max(end).alias(end) for end in ends))
 
         # A coin never leaves a window, so a board never gets shorter and no rank has to be removed.
         spans = self._spans.written_by(version)

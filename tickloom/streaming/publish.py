@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.feed.responses import judge_responses
+from tickloom.feed.responses import CoinSelection, judge_responses
 from tickloom.jobs.publishing import poll_messages, verdict_counts
 from tickloom.sources.topic import Topic
 from tickloom.streaming.runner import DEFAULT_TRIGGER, start_stream
@@ -14,11 +14,11 @@ def start_publishing(
     topic: Topic,
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
-    watchlists: DataFrame | None = None,
+    selection: CoinSelection = CoinSelection(),
 ) -> StreamingQuery:
-    """Publish one message per accepted response, cut down to the poller's own first page if ``watchlists`` is given.
+    """Publish one message per accepted response, with the coins that ``selection`` keeps.
 
     Each batch's progress report counts the responses by verdict, in the observed metrics named ``verdicts``.
     """
     judged = judge_responses(responses).observe("verdicts", *verdict_counts())
-    return start_stream(topic.publisher(poll_messages(judged, watchlists)), checkpoint, trigger)
+    return start_stream(topic.publisher(poll_messages(judged, selection)), checkpoint, trigger)
