@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from tests.samples import at, records, series, stamp, ticks
-from tickloom.market.boards import leaderboards
+from tickloom.market.boards import leaderboards, steady_boards
 from tickloom.market.metrics import METRICS, Metrics, first_metric_rows, metric_history
 from tickloom.market.ticks import price_series, recent_prices
 
@@ -100,3 +100,9 @@ def test_the_report_shows_the_oldest_rows(spark):
         (2, "a", 5.0),
         (3, "b", 2.0),
     ]
+
+
+def test_a_bad_print_tops_the_served_board_but_not_the_steady_one(spark):
+    stored = ticks(spark, series("misprinted", [100.0] * 14 + [1000.0]), series("rising", range(100, 115)))
+    assert board(leaderboards(price_series(stored)), "gainers") == ["misprinted", "rising"]
+    assert board(steady_boards(stored, at(420)), "gainers") == ["rising", "misprinted"]

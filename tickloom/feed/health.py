@@ -7,13 +7,12 @@ from tickloom.feed.responses import THROTTLED_STATUS, accepted_polls, is_accepte
 from tickloom.feed.watchlists import watchlist_entries
 from tickloom.feed.wire import read_envelopes
 from tickloom.functions.documents import member_name, member_type, members_of, untyped_objects
-from tickloom.functions.time import HOUR, floor_time
+from tickloom.functions.time import HOUR, MINUTE, SECOND, floor_time, micros, zone_offset
 from tickloom.market.ticks import LOOKBACK, readable_ticks
 from tickloom.operators.series import Series, running_sum
 from tickloom.schemas import COIN_FIELDS
 
 _OFFSETS_PER_BLOCK_BITS = 16
-_ZONE_STEP_MINUTES = 15
 
 
 def outages(responses: DataFrame) -> DataFrame:
@@ -103,7 +102,7 @@ def clock_offsets(messages: DataFrame) -> DataFrame:
     """Messages by broker hour and by how far, to the nearest quarter hour, the poller's clock is ahead of the broker."""
     stamped = readable_ticks(read_envelopes(messages, ["id"]))
     ahead = F.unix_seconds("timestamp") - F.unix_seconds("broker_time")
-    offset = F.floor(ahead / (60 * _ZONE_STEP_MINUTES) + 0.5) * _ZONE_STEP_MINUTES
+    offset = (zone_offset(ahead * micros(SECOND)) / micros(MINUTE)).cast("long")
     return stamped.groupBy(floor_time("broker_time", HOUR).alias("broker_hour"), offset.alias("offset_minutes")).agg(
         F.count("*").alias("message_count"),
         F.sum(F.array_size("data")).alias("tick_count"),

@@ -11,6 +11,9 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+# Every time zone is a whole number of these off UTC.
+_ZONE_STEP = 15 * MINUTE
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _WALL_CLOCK_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -67,3 +70,8 @@ def shift_time(time: Column | str, span: timedelta) -> Column:
 def utc_date(time: Column | str) -> Column:
     """The UTC calendar date of ``time``."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY.total_seconds()).cast("int"))
+
+
+def zone_offset(difference: Column) -> Column:
+    """The zone offset that is nearest to a difference between two clocks, both in microseconds. Halves go up."""
+    return floor_micros(difference + micros(_ZONE_STEP / 2), _ZONE_STEP)

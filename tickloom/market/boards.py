@@ -5,14 +5,16 @@ rows per partition, and a board never gathers the whole market in one task.
 """
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.feed.watchlists import watchlist_entries
 from tickloom.functions.numbers import percent_change
+from tickloom.functions.time import MINUTE, SECOND, floor_time, instant
 from tickloom.market.metrics import Metrics
-from tickloom.market.ticks import TICK_ORDER
+from tickloom.market.ticks import TICK_ORDER, price_points, recent_prices
 from tickloom.operators.joins import join_null_safe
 
 BOARD_SIZE = 5
@@ -58,3 +60,23 @@ def boards_per_poller(prices: DataFrame, watchlists: DataFrame, size: int = BOAR
     listed = watchlist_entries(watchlists).join(latest_changes(prices), "id")
     boards = rank_boards(listed, ["poller_id"], size=size)
     return boards.select("poller_id", "board", "rank", "id", "symbol", "change_5min")
+
+
+def steady_boards(
+    ticks: DataFrame, now: datetime, horizon: timedelta = 5 * MINUTE, span: timedelta = 2 * MINUTE, min_points: int = 3
+) -> DataFrame:
+    """Both boards by the change over a true ``horizon``, between the median prices of the ``span`` before each end.
+
+    Unlike the served boards, these cannot be topped by one bad print, by a clock that runs ahead, or by a coin whose
+    polls stopped. A coin counts once per second, which bounds each median however many pollers watch it.
+    """
+    recent = recent_prices(ticks, now, horizon + span, until=now)
+    points = price_points(recent.withColumn("timestamp", floor_time("timestamp", SECOND)))
+
+    def median_before(end: datetime) -> Column:
+        price = F.when(F.col("timestamp").between(instant(end - span), instant(end)), F.col("price"))
+        return F.when(F.count(price) >= min_points, F.median(price))
+
+    coins = points.groupBy("id").agg(median_before(now - horizon).alias("base"), median_before(now).alias("price"))
+    changes = coins.withColumn("change", percent_change(F.col("price"), F.col("base")))
+    return rank_boards(changes, by="change").select("board", "rank", "id", "base", "price", "change")

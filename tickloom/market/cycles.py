@@ -4,13 +4,14 @@ A cycle sees the ticks from one lookback before its start through its start. Cyc
 then ``cycle_id``. Those that share a start see the same ticks, so results are computed once per start.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import latest
-from tickloom.functions.time import DAY, HOUR, MICROSECOND, MINUTE, floor_time, shift_time
+from tickloom.functions.time import DAY, HOUR, MICROSECOND, MINUTE, floor_time, micros, shift_time
 from tickloom.market.boards import leaderboards
 from tickloom.market.metrics import METRIC_TABLE_COLUMNS, Metrics, with_metrics
 from tickloom.market.ticks import LOOKBACK, TICK_ORDER, price_series
@@ -21,6 +22,7 @@ from tickloom.sources.workspace import materialize
 
 CYCLE_INTERVAL = timedelta(minutes=6)
 CYCLE_ORDER = ("started_at", "cycle_id")
+TRIAL_MINUTES = (5, 6, 7, 8, 10, 15)
 
 
 def seen_by(rows: DataFrame, cycles: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
@@ -92,6 +94,48 @@ def schedule_coverage(ticks: DataFrame, cycles: DataFrame, lookback: timedelta =
     )
 
 
+def try_lookbacks(ticks: DataFrame, cycles: DataFrame, minutes: Sequence[int] = TRIAL_MINUTES) -> DataFrame:
+    """What the schedule would have given with each lookback: missed ticks, surplus rows, and coins to rank.
+
+    ``warm_coin_count`` adds up over the cycles. Ticks are joined to cycles only once, for the longest lookback.
+    """
+    prices, longest = price_series(ticks), max(minutes) * MINUTE
+    trial = F.explode(F.lit(list(minutes)))
+    age = F.ceil((F.unix_micros("started_at") - F.unix_micros("timestamp")) / micros(MINUTE)).alias("age")
+
+    def ticks_in_reach() -> Column:
+        return F.sum(F.when(F.col("age") <= F.col("lookback_minutes"), F.col("count")).otherwise(0))
+
+    by_age = seen_by(prices, cycles, longest).groupBy("cycle_id", "id", age).count()
+    coins = by_age.withColumn("lookback_minutes", trial).groupBy("lookback_minutes", "cycle_id", "id")
+    appended = (
+        coins.agg(ticks_in_reach().alias("rows"))
+        .groupBy("lookback_minutes")
+        .agg(F.sum("rows").alias("appended_rows"), F.count_if(F.col("rows") > Metrics.long_lag).alias("warm_coin_count"))
+    )
+
+    # An instant is analysed if the first cycle after it reaches back to it.
+    instants = materialize(prices.groupBy("timestamp").count())
+    first_ages = seen_by(instants, _starts(cycles), longest).groupBy("timestamp").agg(F.min(age).alias("age"))
+    analysed = (
+        instants.join(first_ages, "timestamp", "left")
+        .withColumn("lookback_minutes", trial)
+        .groupBy("lookback_minutes")
+        .agg(F.sum("count").alias("stored"), ticks_in_reach().alias("analysed"))
+    )
+    return (
+        analysed.join(appended, "lookback_minutes", "left")
+        .fillna(0)
+        .select(
+            "lookback_minutes",
+            "appended_rows",
+            (F.col("stored") - F.col("analysed")).alias("missed_ticks"),
+            (F.col("appended_rows") - F.col("analysed")).alias("surplus_rows"),
+            "warm_coin_count",
+        )
+    )
+
+
 def served_boards(ticks: DataFrame, cycles: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
     """What both boards showed after every cycle. A cycle without ticks leaves those of ``source_cycle_id`` standing."""
     seen = seen_by(price_series(ticks), _starts(cycles), lookback)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import percent_change
-from tickloom.market.ticks import PRICE_COLUMNS, TICK_ORDER, price_series
+from tickloom.functions.time import SECOND, micros
+from tickloom.market.ticks import POLL_INTERVAL, PRICE_COLUMNS, TICK_ORDER, price_series, readable_ticks
 from tickloom.operators.balance import over_series
 from tickloom.operators.series import Series, row_place
 
@@ -77,3 +78,30 @@ def first_metric_rows(prices: DataFrame, lines: int = REPORT_LINES, metrics: Met
     oldest = prices.orderBy(*order).limit(lines).withColumn("line_no", F.row_number().over(Window.orderBy(*order)))
     report = metrics.over(Series(oldest, ["id"], ["line_no"]))
     return report.select("line_no", *PRICE_COLUMNS, *metrics.names).orderBy("line_no")
+
+
+def true_spans(ticks: DataFrame, lag: int = Metrics.long_lag, tolerance: float = 0.2) -> DataFrame:
+    """Per coin: the time that a change over ``lag`` rows really covers, and how often that is off by over ``tolerance``.
+
+    It is meant to cover that many poll intervals. Several pollers on one coin shrink it, and missed polls stretch it.
+    """
+
+    def with_span(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        span = F.unix_micros("timestamp") - F.unix_micros(F.lag("timestamp", lag).over(window))
+        return rows.withColumn("seconds", span / micros(SECOND))
+
+    times = readable_ticks(ticks.select("id", "timestamp"))
+    spans = over_series(times, ["id"], ["timestamp"], lambda series: series.with_neighbours(with_span, before=lag))
+    seconds, meant = F.col("seconds"), lag * POLL_INTERVAL
+    return (
+        spans.where(seconds.isNotNull())
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("change_count"),
+            F.min(seconds).alias("min_seconds"),
+            F.avg(seconds).alias("mean_seconds"),
+            F.max(seconds).alias("max_seconds"),
+            F.count_if(seconds < (meant * (1 - tolerance)).total_seconds()).alias("too_short_count"),
+            F.count_if(seconds > (meant * (1 + tolerance)).total_seconds()).alias("too_long_count"),
+        )
+    )

@@ -43,6 +43,11 @@ def top_movers(spark: SparkSession, data_dir: str, now: datetime = END_OF_TICKS)
     return ranked.select("board", "rank", "id", "symbol", "timestamp", "price", "change_5min")
 
 
+def robust_top_movers(spark: SparkSession, data_dir: str, now: datetime = END_OF_TICKS) -> DataFrame:
+    """Gainers and losers over a true five minutes, from median prices that one bad print cannot move."""
+    return boards.steady_boards(read_table(spark, data_dir, "ticks"), now)
+
+
 def watchlist_leaderboards(spark: SparkSession, data_dir: str, now: datetime = END_OF_TICKS) -> DataFrame:
     """Each poller's own gainers and losers, among the coins on its watchlist."""
     return boards.boards_per_poller(_lookback(spark, data_dir, now), read_table(spark, data_dir, "watchlists"))

@@ -1,6 +1,17 @@
 """What the queries in ``analytics`` return at their default moments, in DuckDB SQL."""
 
-from tickloom.plans.shared_sql import ENTRIES, MESSAGES, METRICS, READABLE, RESPONSES, boards, measured, readable
+from tickloom.plans.shared_sql import (
+    ENTRIES,
+    MESSAGES,
+    METRICS,
+    POINTS,
+    READABLE,
+    RESPONSES,
+    boards,
+    change,
+    measured,
+    readable,
+)
 
 _CYCLE = f"""{READABLE},
 seen AS (SELECT * FROM readable WHERE timestamp >= '2025-03-05 23:53:00'),
@@ -23,6 +34,23 @@ WITH {_CYCLE}, {boards()}
 SELECT board, rank, id, symbol, timestamp, price, change_5min FROM boards
 """
 
+ROBUST_TOP_MOVERS = f"""
+WITH {POINTS},
+seconds AS (
+    SELECT id, date_trunc('second', timestamp) AS second, max(price) AS price
+    FROM points WHERE timestamp BETWEEN '2025-03-05 23:53:00' AND '2025-03-06' GROUP BY ALL
+),
+earlier AS (
+    SELECT id, median(price) AS base FROM seconds WHERE second <= '2025-03-05 23:55:00' GROUP BY id HAVING count(*) >= 3
+),
+later AS (
+    SELECT id, median(price) AS price FROM seconds WHERE second >= '2025-03-05 23:58:00' GROUP BY id HAVING count(*) >= 3
+),
+changes AS (SELECT *, {change("price", "base")} AS change FROM earlier JOIN later USING (id)),
+{boards("changes", by="change")}
+SELECT board, rank, id, base, price, change FROM boards
+"""
+
 WATCHLIST_LEADERBOARDS = f"""
 WITH {_CYCLE}, {ENTRIES},
 listed AS (SELECT * FROM entries JOIN measured USING (id) WHERE seq = tick_count),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.feed import health, responses, wire
+from tickloom.feed import health, responses, waste, wire
 from tickloom.jobs import publishing
 from tickloom.sources.dataset import read_table
 from tickloom.sources.topic import FolderTopic
@@ -71,3 +71,18 @@ def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def clock_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages stamped in a local zone or delivered late, found by comparing the poller's clock with the broker's."""
     return health.clock_offsets(read_table(spark, data_dir, "topic_messages"))
+
+
+def poller_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each poller's request budget goes to quotes it has already, and how often it is throttled."""
+    return waste.repeated_quotes(read_table(spark, data_dir, "api_responses"))
+
+
+def topic_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that were published more than once, and the surplus ticks that this stores."""
+    return waste.retried_messages(read_table(spark, data_dir, "topic_messages"))
+
+
+def stored_message_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the topic's messages the tick table holds already, for resuming after a lost checkpoint."""
+    return waste.stored_messages(read_table(spark, data_dir, "topic_messages"), read_table(spark, data_dir, "ticks"))

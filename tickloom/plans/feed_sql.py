@@ -1,6 +1,6 @@
 """What the queries in ``feed`` return, in DuckDB SQL."""
 
-from tickloom.plans.shared_sql import ENTRIES, MESSAGES, RESPONSES, readable, utc
+from tickloom.plans.shared_sql import ENTRIES, MESSAGES, RESPONSES, coin_fields, readable, utc
 from tickloom.schemas import COIN_FIELDS
 
 PUBLISH_POLLS = f"""
@@ -112,3 +112,36 @@ SELECT date_trunc('hour', broker_time) AS broker_hour, 15 * floor((ahead + 450)
     max(ahead) AS max_seconds, count(*) FILTER (ahead < -420) AS too_late_count
 FROM offsets GROUP BY ALL
 """
+
+POLLER_EFFICIENCY = f"""
+WITH {RESPONSES},
+fetched AS (
+    SELECT poller_id, count(*) AS fetches, count(DISTINCT (id, last_updated)) AS different
+    FROM quotes WHERE id IS NOT NULL AND last_updated IS NOT NULL GROUP BY poller_id
+)
+SELECT poller_id, count(*) AS poll_count, count(*) FILTER (status = 429) AS throttled_polls,
+    coalesce(fetches, 0) AS fetched_quotes, coalesce(different, 0) AS distinct_quotes,
+    1 - different / fetches AS repeat_share
+FROM judged LEFT JOIN fetched USING (poller_id) GROUP BY poller_id, fetches, different
+"""
+
+TOPIC_RETRIES = f"""
+WITH {MESSAGES}
+SELECT partition_id, msg_offset, broker_time AS first_broker_time, max(broker_time) OVER equal AS last_broker_time,
+    count(*) OVER equal AS copies, (copies - 1) * json_array_length(document, '$.data')::BIGINT AS surplus_ticks
+FROM opened WHERE verdict = 'accepted' WINDOW equal AS (PARTITION BY value)
+QUALIFY copies > 1 AND row_number() OVER (equal ORDER BY broker_time, partition_id, msg_offset) = 1
+"""
+
+STORED_MESSAGE_CHECK = f"""
+WITH {MESSAGES},
+carried AS (
+    SELECT partition_id, msg_offset, document ->> 'timestamp' AS timestamp, {coin_fields("coin")}
+    FROM (SELECT *, unnest(json_extract(document, '$.data[*]')) AS coin FROM opened WHERE verdict = 'accepted')
+)
+SELECT partition_id, msg_offset, count(*) AS tick_count, count(stored) AS stored_count,
+    CASE stored_count WHEN 0 THEN 'new' WHEN tick_count THEN 'stored' ELSE 'partly' END AS status
+FROM carried LEFT JOIN (SELECT DISTINCT to_json(row(*COLUMNS(*))) AS stored FROM ticks)
+    ON stored = to_json(row(timestamp, {", ".join(COIN_FIELDS)}))
+GROUP BY partition_id, msg_offset
+"""

@@ -9,8 +9,8 @@ from tickloom.feed.wire import PRICE_FIELDS, message_ticks
 from tickloom.functions.time import utc_date
 from tickloom.jobs import maintenance
 from tickloom.jobs.restatement import MetricHistory
-from tickloom.market import catalog, quality
-from tickloom.market.metrics import CHANGES, MOVING_STATS, Metrics, metric_history
+from tickloom.market import catalog, quality, repairs
+from tickloom.market.metrics import CHANGES, MOVING_STATS, Metrics, metric_history, true_spans
 from tickloom.market.ticks import price_points
 from tickloom.sources.dataset import read_table
 from tickloom.sources.workspace import new_folder
@@ -68,6 +68,21 @@ def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.bad_prints(read_table(spark, data_dir, "ticks"))
 
 
+def change_span_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much time each coin's five-minute change really covers, given that it is counted in rows."""
+    return true_spans(read_table(spark, data_dir, "ticks"))
+
+
+def repaired_tick_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ticks that were stamped in a local zone, each with the UTC time it should have had."""
+    return repairs.local_time_ticks(read_table(spark, data_dir, "ticks"))
+
+
+def id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that are another coin's id in the wrong case or with spaces, and so split its series."""
+    return repairs.id_spellings(read_table(spark, data_dir, "ticks"))
+
+
 def tick_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the ticks typed and partitioned by date, and sum up the new table and its quarantine by date and coin."""
     tables = maintenance.compact(read_table(spark, data_dir, "ticks"), new_folder(spark, "compact"))

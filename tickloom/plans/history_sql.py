@@ -89,6 +89,36 @@ FROM points WINDOW near AS (PARTITION BY id ORDER BY timestamp ROWS BETWEEN 5 PR
 QUALIFY count(*) OVER near >= 5 AND (ratio > 1.2 OR ratio < 0.8)
 """
 
+CHANGE_SPAN_AUDIT = f"""
+WITH {READABLE},
+spans AS (
+    SELECT id, epoch(timestamp - lag(timestamp, 10) OVER (PARTITION BY id ORDER BY timestamp)) AS seconds FROM readable
+)
+SELECT id, count(*) AS change_count, min(seconds) AS min_seconds, avg(seconds) AS mean_seconds,
+    max(seconds) AS max_seconds, count(*) FILTER (seconds < 240) AS too_short_count,
+    count(*) FILTER (seconds > 360) AS too_long_count
+FROM spans WHERE seconds IS NOT NULL GROUP BY id
+"""
+
+REPAIRED_TICK_TIMES = f"""
+WITH {READABLE},
+sightings AS (
+    SELECT *, {time_of("last_updated")} AS updated_at,
+        (15 * floor(epoch(timestamp - updated_at) / 900 + 0.5))::INT AS offset_minutes,
+        timestamp - to_minutes(offset_minutes) AS utc_time
+    FROM readable WHERE id IS NOT NULL
+)
+SELECT id, timestamp, price, offset_minutes, utc_time FROM sightings
+QUALIFY bool_and(epoch(utc_time - updated_at) BETWEEN -5 AND 90) OVER (PARTITION BY id, updated_at)
+    AND offset_minutes <> 0 AND offset_minutes BETWEEN -12 * 60 AND 14 * 60
+"""
+
+ID_VARIANTS = """
+SELECT id, first(id) OVER (coin ORDER BY count(*) DESC, id) AS main_id, count(*) AS tick_count,
+    count(*) / sum(count(*)) OVER coin AS share
+FROM ticks WHERE id IS NOT NULL GROUP BY id WINDOW coin AS (PARTITION BY lower(trim(id, ' '))) QUALIFY id <> main_id
+"""
+
 TICK_TABLE_COMPACTION = f"""
 SELECT time::DATE AS tick_date, id, count(*) AS tick_count, count(price) AS priced_count,
     min(time) AS first_time, max(time) AS last_time

@@ -28,6 +28,11 @@ def cycle_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycles.schedule_coverage(*_ticks_and_cycles(spark, data_dir))
 
 
+def lookback_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How lookbacks of 5 to 15 minutes trade missed ticks against repeated rows, on the recorded schedule."""
+    return cycles.try_lookbacks(*_ticks_and_cycles(spark, data_dir))
+
+
 def leaderboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What both leaderboards showed after every cycle, stale boards included."""
     return cycles.served_boards(*_ticks_and_cycles(spark, data_dir))

@@ -40,6 +40,20 @@ SELECT date_trunc('hour', timestamp) AS hour_start, count(*) FILTER (views = 0)
 FROM viewed GROUP BY ALL
 """
 
+LOOKBACK_TUNING = f"""
+WITH {_CYCLES},
+trials AS (SELECT unnest([5, 6, 7, 8, 10, 15]) AS lookback_minutes, * FROM cycles),
+numbered AS MATERIALIZED (SELECT row_number() OVER () AS tick, * FROM readable),
+appended AS (
+    SELECT *, row_number() OVER (PARTITION BY lookback_minutes, cycle_id, id) AS seq
+    FROM trials JOIN numbered ON timestamp BETWEEN started_at - to_minutes(lookback_minutes) AND started_at
+)
+SELECT lookback_minutes, count(*) AS appended_rows,
+    (SELECT count(*) FROM readable) - count(DISTINCT tick) AS missed_ticks,
+    count(*) - count(DISTINCT tick) AS surplus_rows, count(*) FILTER (seq = 11) AS warm_coin_count
+FROM appended GROUP BY lookback_minutes
+"""
+
 LEADERBOARD_HISTORY = f"""
 WITH {_CYCLES},
 sources AS (
