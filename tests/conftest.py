@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import damage
-from tickloom.operators.balance import MIN_HOT_ROWS_SETTING
+from tickloom.operators.skew import MIN_HOT_ROWS_SETTING
 from tickloom.session import build_session
 
 

@@ -23,7 +23,7 @@ COIN = {
     "low_24h": 12,
     "last_updated": "2025-03-05T10:00:00.000Z",
 }
-WIDE_COIN = {**COIN, "name": "Alpha", "launch": {"id": "round-1"}, "tags": ["new"], "listed": True}
+WIDE_COIN = {**COIN, "name": "Alpha", "launch": {"id": "seed-sale"}, "tags": ["new"], "listed": True}
 
 # Status, body, verdict and number of coins.
 RESPONSE_CASES = {

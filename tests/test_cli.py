@@ -80,8 +80,8 @@ def test_live_tables_and_upkeep(spark, run, tmp_path):
     run("replay", f"{tmp_path}/cycles", "--output", f"{tmp_path}/metrics")
     run("compact", "--output", f"{tmp_path}/compact")
     run("thin", "--before", "2025-03-06", "--output", f"{tmp_path}/thin")
-    counts = [VersionedTable(spark, f"{tmp_path}/{name}").read().count() for name in ("metrics", "compact/ticks", "thin")]
-    assert counts == [6, 24, 2]
+    written = [VersionedTable(spark, f"{tmp_path}/{name}") for name in ("metrics", "compact/ticks", "thin")]
+    assert [table.read().count() for table in written] == [6, 24, 2]
 
     run("refill")
     run("ingest", "--catch-up")

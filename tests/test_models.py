@@ -167,8 +167,9 @@ def test_forecasts_do_not_look_ahead(spark, dataset, predict, time, prediction,
     stored, change = read_table(spark, dataset, "ticks"), instant(TRAINING_CUTOFF + 23 * HOUR)
     is_after = parse_time(F.col("timestamp")) >= change
     altered = stored.withColumn("price", F.when(is_after, F.col("price") * 3).otherwise(F.col("price")))
+    is_before = shift_time(time, step) <= change
     first, second = (
-        predict(rows, TRAINING_CUTOFF).predictions.where(shift_time(time, step) <= change).select("id", time, prediction)
+        predict(rows, TRAINING_CUTOFF).predictions.where(is_before).select("id", time, prediction)
         for rows in (stored, altered)
     )
     assert_same_rows(second.join(first, ["id", time], "left_semi"), first.join(second, ["id", time], "left_semi"))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.samples import at, frame, records
 from tickloom.functions.time import HOUR, MINUTE, micros
-from tickloom.operators.balance import flagged_median, over_series, with_median_flag
 from tickloom.operators.joins import join_intervals
+from tickloom.operators.medians import flagged_median, with_median_flag
 from tickloom.operators.series import BLOCK, Series, row_place, running_max, running_sum, series_sum, with_time_frames
+from tickloom.operators.skew import over_series
 from tickloom.operators.smoothing import Decayed, with_decayed_sums
 from tickloom.operators.throttle import throttle
 

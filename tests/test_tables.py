@@ -125,7 +125,8 @@ def test_a_late_point_restates_the_rows_that_look_back_at_it_across_any_gap(spar
 
     written = history.update(price_points(late))
     assert records(written.groupBy("status").count()) == [("new", 1), ("restated", 10)]
-    assert_same_rows(history.table.read().drop("status"), Metrics().over(point_series(price_points(sparse.union(late)))))
+    from_scratch = Metrics().over(point_series(price_points(sparse.union(late))))
+    assert_same_rows(history.table.read().drop("status"), from_scratch)
     assert history.update(price_points(late)).count() == 0
 
 

@@ -10,7 +10,9 @@ from tickloom.functions.documents import member_name, member_type, members_of, u
 from tickloom.functions.time import HOUR, MINUTE, SECOND, floor_time, micros, zone_offset
 from tickloom.market.ticks import LOOKBACK, readable_ticks
 from tickloom.operators.series import Series, running_sum
+from tickloom.operators.skew import over_series
 from tickloom.schemas import COIN_FIELDS
+from tickloom.sources.workspace import materialize
 
 _OFFSETS_PER_BLOCK_BITS = 16
 
@@ -22,9 +24,11 @@ def outages(responses: DataFrame) -> DataFrame:
     )
     failed = ~F.col("accepted")
 
-    # Counting the accepted polls before each one gives a run and the poll that ends it the same number.
-    series = Series.by_time(polls, ["poller_id"], ["fetched_at", "response_id"], HOUR)
-    runs = series.with_totals(run=running_sum(F.col("accepted").cast("int"), inclusive=False)).to_frame()
+    def number_runs(series: Series) -> DataFrame:
+        """Counting the accepted polls before each one gives a run and the poll that ends it the same number."""
+        return series.with_totals(run=running_sum(F.col("accepted").cast("int"), inclusive=False)).to_frame()
+
+    runs = over_series(materialize(polls), ["poller_id"], ["fetched_at", "response_id"], number_runs)
     summed = runs.groupBy("poller_id", "run").agg(
         F.min(F.struct("fetched_at", "response_id"))["response_id"].alias("first_response_id"),
         F.min("fetched_at").alias("started_at"),
@@ -45,8 +49,8 @@ def lost_offsets(messages: DataFrame) -> DataFrame:
 
     positions = messages.select("partition_id", "msg_offset", "broker_time")
     block = F.shiftright("msg_offset", _OFFSETS_PER_BLOCK_BITS)
-    pairs = Series.in_blocks(positions, ["partition_id"], ["msg_offset"], block).with_neighbours(with_previous, before=1)
-    gaps = pairs.select(
+    partitions = Series.in_blocks(positions, ["partition_id"], ["msg_offset"], block)
+    gaps = partitions.with_neighbours(with_previous, before=1).select(
         "partition_id",
         (F.col("offset_before") + 1).alias("first_missing"),
         (F.col("msg_offset") - 1).alias("last_missing"),
@@ -92,14 +96,16 @@ def observed_fields(responses: DataFrame) -> DataFrame:
     coins = accepted.select("fetched_at", F.explode(untyped_objects(F.col("body"))).alias("coin"))
     members = coins.select("fetched_at", F.inline(members_of(F.col("coin"))))
     seen = members.groupBy("key", member_type(F.col("value")).alias("json_type")).agg(
-        F.count("*").alias("coin_count"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
+        F.count("*").alias("coin_count"),
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
     )
     field = member_name(F.col("key"))
     return seen.select(field.alias("field"), *seen.columns[1:], field.isin(*COIN_FIELDS).alias("kept"))
 
 
 def clock_offsets(messages: DataFrame) -> DataFrame:
-    """Messages by broker hour and by how far, to the nearest quarter hour, the poller's clock is ahead of the broker."""
+    """Messages by broker hour and by the quarter hours that the poller's clock is ahead of the broker's."""
     stamped = readable_ticks(read_envelopes(messages, ["id"]))
     ahead = F.unix_seconds("timestamp") - F.unix_seconds("broker_time")
     offset = (zone_offset(ahead * micros(SECOND)) / micros(MINUTE)).cast("long")

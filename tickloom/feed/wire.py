@@ -11,8 +11,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tickloom.functions.columns import evaluated_once
 from tickloom.functions.documents import encode_document, parse_document
-from tickloom.operators.balance import over_series
 from tickloom.operators.series import Series, row_place
+from tickloom.operators.skew import over_series
 from tickloom.schemas import COIN, COIN_FIELDS, TICK_COLUMN_OF
 
 PAGE_SIZE = 20

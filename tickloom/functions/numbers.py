@@ -16,7 +16,16 @@ def is_positive(name: str) -> Column:
 
 def percent_change(price: Column, base: Column) -> Column:
     """The change from ``base`` in percent, to two places, halves away from zero; null without a non-zero base."""
-    return F.round(F.try_divide(price - base, base) * 100, 2)
+    return _round_to_hundredths(F.try_divide(price - base, base) * 100)
+
+
+def _round_to_hundredths(value: Column) -> Column:
+    """Exactly ``round(value, 2)``. That goes through decimal text, so it is kept for the values near a half."""
+    scaled = value * 100
+    nearest = F.rint(scaled)
+    is_clear_cut = (F.abs(scaled - nearest) < 0.499) & (F.abs(scaled) < 1e9)
+    without_negative_zero = nearest / 100 + 0.0
+    return F.when(is_clear_cut, without_negative_zero).otherwise(F.round(value, 2))
 
 
 def zero_below(value: Column, size: Column | float) -> Column:

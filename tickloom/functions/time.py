@@ -21,6 +21,7 @@ _WALL_CLOCK_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _DATE_AND_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
 _WITHOUT_ZONE = _DATE_AND_TIME + r"\z"
 _WITH_ZONE = _DATE_AND_TIME + r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+_WHOLE_SECONDS = r"\A[1-9]\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def micros(span: timedelta) -> int:
@@ -28,6 +29,11 @@ def micros(span: timedelta) -> int:
     return span // MICROSECOND
 
 
+def interval(span: timedelta) -> str:
+    """``span`` as the text that Spark's time windows and watermarks take."""
+    return f"{micros(span)} microseconds"
+
+
 def as_utc(moment: datetime) -> datetime:
     """``moment`` in UTC. One without a zone is taken to be UTC already."""
     return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)
@@ -44,7 +50,20 @@ def parse_time(text: Column) -> Column:
     Any other text, and any impossible date or hour, gives null.
     """
     zoned = F.when(text.rlike(_WITHOUT_ZONE), F.concat(text, F.lit("Z"))).when(text.rlike(_WITH_ZONE), text)
-    return zoned.try_cast("timestamp")
+
+    # Nearly all stamps are whole seconds without a zone, and those can be read without the costly look-up of one.
+    seconds = (text.try_cast("timestamp_ntz") - F.expr(_WALL_CLOCK_EPOCH)).cast("long")
+    return F.when(text.rlike(_WHOLE_SECONDS), F.timestamp_seconds(seconds)).otherwise(zoned.try_cast("timestamp"))
+
+
+def may_be_since(text: Column, moment: datetime) -> Column:
+    """A cheap test that every time text from ``moment`` on passes, and that reaches a Parquet scan as a filter.
+
+    ISO text without a zone sorts by time. Longer text may have a zone, but no zone is a whole day off UTC.
+    """
+    plain = as_utc(moment).replace(tzinfo=None).isoformat(" ", "seconds")
+    day_before = (as_utc(moment) - DAY).date().isoformat()
+    return (text >= day_before) & ((text >= plain) | (F.octet_length(text) > len(plain)))
 
 
 def format_time(time: Column | str) -> Column:

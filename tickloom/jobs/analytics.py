@@ -15,7 +15,7 @@ from tickloom.market.boards import GAINERS, LOSERS, leaderboards
 from tickloom.market.metrics import METRIC_TABLE_COLUMNS, first_metric_rows, with_metrics
 from tickloom.market.ticks import LOOKBACK, recent_prices
 from tickloom.sources.serving import Store
-from tickloom.sources.workspace import cached
+from tickloom.sources.workspace import cached, frozen
 
 log = logging.getLogger(__name__)
 
@@ -81,18 +81,27 @@ def create_boards(store: Store, tables: ServedTables = ServedTables()) -> None:
         store.create(table, schemas.BOARD)
 
 
+def create_tables(store: Store, tables: ServedTables = ServedTables()) -> None:
+    """Create those of the three served tables that do not exist yet."""
+    store.create(tables.metrics, schemas.METRIC_ROW)
+    create_boards(store, tables)
+
+
 def read_boards(store: Store, tables: ServedTables = ServedTables()) -> DataFrame:
     """Both served boards, told apart by ``board``."""
-    gainers, losers = (store.read(table).select(F.lit(name).alias("board"), "*") for name, table in tables.boards.items())
-    return gainers.unionByName(losers)
+    boards = [store.read(table).select(F.lit(name).alias("board"), "*") for name, table in tables.boards.items()]
+    return boards[0].unionByName(boards[1])
 
 
 def _serve(prices: DataFrame, store: Store, tables: ServedTables) -> dict[str, list[Row]]:
     """Write the three tables, and return the rows of each board."""
-    with cached(with_metrics(prices).select(*METRIC_TABLE_COLUMNS)) as metrics, cached(leaderboards(prices)) as ranked:
-        boards = {name: ranked.where(F.col("board") == name).select(*schemas.BOARD.names) for name in tables.boards}
+    entries = frozen(leaderboards(prices).select("board", *schemas.BOARD.names))
+    boards = {name: entries.where(F.col("board") == name).drop("board") for name in tables.boards}
+
+    # Cached, the metrics are computed by the whole cluster and not by the few tasks that hold a connection.
+    with cached(with_metrics(prices).select(*METRIC_TABLE_COLUMNS)) as metrics:
         store.write(append={tables.metrics: metrics}, replace={tables.boards[name]: boards[name] for name in boards})
-        return {name: sorted(board.collect()) for name, board in boards.items()}
+    return {name: sorted(board.collect()) for name, board in boards.items()}
 
 
 def _as_table(rows: Sequence[Row]) -> str:

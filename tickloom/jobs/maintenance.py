@@ -20,7 +20,7 @@ class CompactTicks(NamedTuple):
 
 
 def compact(ticks: DataFrame, folder: str) -> CompactTicks:
-    """Rewrite ticks with typed times, by ``tick_date``, in few large files. Unreadable ones are quarantined as they are."""
+    """Rewrite ticks with typed times, by ``tick_date``, in few large files. Unreadable ones go to a quarantine."""
     spark = ticks.sparkSession
     tables = CompactTicks(
         VersionedTable(spark, f"{folder}/ticks", time="timestamp", date_column="tick_date"),
@@ -60,7 +60,7 @@ def price_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def load_prices(table: VersionedTable, ticks: DataFrame) -> None:
-    """Fill a new price table with the highest stored price of each key. A table that is filled already stays as it is."""
+    """Fill a new price table with the highest stored price of each key. One that exists stays as it is."""
     if not table.exists():
         prices = identified_ticks(ticks).groupBy(*table.key).agg(F.max("price").alias("price"))
         table.write(prices.withColumn("action", F.lit("kept")))

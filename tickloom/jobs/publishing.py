@@ -48,7 +48,7 @@ def sort_responses(responses: DataFrame, folder: str) -> DataFrame:
 
 
 def sort_messages(messages: DataFrame, folder: str) -> DataFrame:
-    """Like ``sort_responses``, for messages. Those that ingestion loses are quarantined, and only they keep their bytes."""
+    """Like ``sort_responses``, for messages. Only those that ingestion loses are quarantined and keep their bytes."""
     is_lost = F.col("verdict").isin(*LOST_VERDICTS)
     accounts = account_for_messages(messages).withColumn("value", F.when(is_lost, F.col("value")))
     return _file_by_outcome(accounts, is_lost, folder)

@@ -22,7 +22,7 @@ _COIN_HOUR = ["id", "hour"]
 
 @dataclass(frozen=True)
 class MetricHistory:
-    """One row per price point with ``metrics``, and the ``status`` it was last written with: ``new`` or ``restated``."""
+    """One row per price point with ``metrics``, and the ``status`` of its last write: ``new`` or ``restated``."""
 
     spark: SparkSession
     folder: str
@@ -49,8 +49,8 @@ class MetricHistory:
 
         self._count_points_of(version - 1)
         with cached(points), cached(self._hours_to_read(points, version)) as hours:
-            dates = table.dates_of(hours, "hour")
-            stored = table.read(lambda rows: _with_hour(rows.where(dates)).join(hours, _COIN_HOUR, "left_semi"))
+            in_reach = table.touched_by(hours, "hour", HOUR)
+            stored = table.read(lambda rows: _with_hour(rows.where(in_reach)).join(hours, _COIN_HOUR, "left_semi"))
             with cached(self._beside_stored(points, stored)) as merged:
                 table.write(self._changed_rows(merged))
         return table.written_by(version)

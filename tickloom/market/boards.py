@@ -16,6 +16,7 @@ from tickloom.functions.time import MINUTE, SECOND, floor_time, instant
 from tickloom.market.metrics import Metrics
 from tickloom.market.ticks import TICK_ORDER, price_points, recent_prices
 from tickloom.operators.joins import join_null_safe
+from tickloom.operators.skew import join_salted
 
 BOARD_SIZE = 5
 GAINERS = "gainers"
@@ -57,7 +58,7 @@ def leaderboards(prices: DataFrame, within: Sequence[str] = (), size: int = BOAR
 
 def boards_per_poller(prices: DataFrame, watchlists: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     """Both boards for every poller, among the coins on its watchlist."""
-    listed = watchlist_entries(watchlists).join(latest_changes(prices), "id")
+    listed = join_salted(watchlist_entries(watchlists), latest_changes(prices), "id", spread_by="poller_id")
     boards = rank_boards(listed, ["poller_id"], size=size)
     return boards.select("poller_id", "board", "rank", "id", "symbol", "change_5min")
 

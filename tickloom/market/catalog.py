@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.market.ticks import TICK_ORDER, identified_ticks, point_series, readable_ticks
 from tickloom.operators.series import row_place, running_max, series_sum
+from tickloom.operators.skew import join_salted
 from tickloom.sources.workspace import materialize
 
 
@@ -47,10 +48,10 @@ def ticker_periods(ticks: DataFrame) -> DataFrame:
     )
 
 
-def directory(ticks: DataFrame) -> DataFrame:
-    """Every coin with its latest symbol and market cap. Of coins that share a symbol, the largest is the primary one."""
+def coin_summaries(ticks: DataFrame) -> DataFrame:
+    """Every coin with when it was first and last seen, its latest known symbol and its latest positive market cap."""
     symbol, cap = F.col("symbol"), F.col("market_cap")
-    coins = (
+    return (
         identified_ticks(ticks)
         .groupBy("id")
         .agg(
@@ -60,9 +61,14 @@ def directory(ticks: DataFrame) -> DataFrame:
             F.max(F.when(cap > 0, F.struct("timestamp", cap)))["market_cap"].alias("market_cap"),
         )
     )
-    coins = materialize(coins)
-    largest_first = F.struct((-F.coalesce(cap, F.lit(0))).alias("size"), "id")
+
+
+def directory(ticks: DataFrame) -> DataFrame:
+    """``coin_summaries``, with how many coins share each symbol. The largest of them is the primary one."""
+    coins = materialize(coin_summaries(ticks))
+    largest_first = F.struct((-F.coalesce("market_cap", F.lit(0))).alias("size"), "id")
     tickers = coins.groupBy("symbol").agg(
         F.count("*").alias("sharing_count"), F.min(largest_first)["id"].alias("primary_id")
     )
-    return coins.join(tickers, "symbol", "left").select(*coins.columns, "sharing_count", "primary_id")
+    resolved = join_salted(coins, tickers, "symbol", spread_by="id", how="left")
+    return resolved.select(*coins.columns, "sharing_count", "primary_id")

@@ -1,10 +1,11 @@
 """Price series reshaped by the clock: candles, regular grids, true-time changes, rolling ranges and thinned lines."""
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import timedelta
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import percent_change
@@ -18,22 +19,30 @@ HORIZONS = MappingProxyType({"change_1min": MINUTE, "change_5min": 5 * MINUTE, "
 
 
 def candles(ticks: DataFrame, widths: Sequence[timedelta] = CANDLE_WIDTHS) -> DataFrame:
-    """Open, high, low and close of every coin at each width, in buckets aligned to UTC midnight."""
+    """Open, high, low and close of every coin at each width, in whole minutes, in buckets aligned to UTC midnight.
+
+    Points are shuffled once, into blocks that no candle crosses. There they become minute candles, and those the rest.
+    """
+    block = floor_time("timestamp", math.lcm(*(width // MINUTE for width in widths)) * MINUTE)
+    price = F.col("price")
+    points = price_points(ticks).withColumn("block", block).repartition("id", "block")
+    single = points.withColumns({"open": price, "high": price, "low": price, "close": price, "point_count": F.lit(1)})
+    minutes = _rolled_up(single, "timestamp", floor_time("timestamp", MINUTE).alias("minute"))
     buckets = [
-        F.struct(F.lit(width // MINUTE).alias("width_minutes"), floor_time("timestamp", width).alias("bucket_start"))
+        F.struct(F.lit(width // MINUTE).alias("width_minutes"), floor_time("minute", width).alias("bucket_start"))
         for width in widths
     ]
-    return (
-        price_points(ticks)
-        .select("*", F.inline(F.array(*buckets)))
-        .groupBy("id", "width_minutes", "bucket_start")
-        .agg(
-            F.min_by("price", "timestamp").alias("open"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.max_by("price", "timestamp").alias("close"),
-            F.count("*").alias("point_count"),
-        )
+    in_buckets = minutes.select("*", F.inline(F.array(*buckets)))
+    return _rolled_up(in_buckets, "minute", "width_minutes", "bucket_start").drop("block")
+
+
+def _rolled_up(narrow_candles: DataFrame, time: str, *bucket: Column | str) -> DataFrame:
+    return narrow_candles.groupBy("id", "block", *bucket).agg(
+        F.min_by("open", time).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", time).alias("close"),
+        F.sum("point_count").alias("point_count"),
     )
 
 

@@ -9,6 +9,7 @@ from tickloom.functions.time import HOUR, MINUTE, floor_micros, micros
 from tickloom.market.ticks import minute_returns
 from tickloom.operators.graph import components, spanning_forest
 from tickloom.operators.similarity import best_correlated
+from tickloom.operators.skew import join_salted
 from tickloom.sources.workspace import materialize
 
 MIN_COMMON_MINUTES = 20
@@ -41,14 +42,14 @@ def groups(ticks: DataFrame, watchlists: DataFrame, min_correlation: float = 0.6
     links = _correlations(vectors, watchlists, MIN_COMMON_MINUTES).where(F.col("correlation") >= min_correlation)
     members = materialize(components(links.select("id_a", "id_b").toDF("a", "b")).toDF("id", "root"))
     named = members.groupBy("root").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
-    coins = vectors.select("id").distinct().join(members.join(named, "root"), "id", "left")
+    coins = vectors.select("id").distinct().join(join_salted(members, named, "root", spread_by="id"), "id", "left")
     return coins.select(
         "id", F.coalesce("group_id", "id").alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size")
     )
 
 
 def backbone(ticks: DataFrame, watchlists: DataFrame, decimals: int = 4) -> DataFrame:
-    """The maximum spanning forest of the co-watched pairs, by their correlation to ``decimals`` places and then by id."""
+    """The maximum spanning forest of the co-watched pairs, by correlation to ``decimals`` places and then by id."""
     pairs = watched_correlations(ticks, watchlists)
     forest = spanning_forest(pairs.select(-F.round("correlation", decimals), "id_a", "id_b").toDF("cost", "a", "b"))
     return forest.select("a", "b", 0.0 - F.col("cost")).toDF("id_a", "id_b", "correlation")

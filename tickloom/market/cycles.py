@@ -15,9 +15,9 @@ from tickloom.functions.time import DAY, HOUR, MICROSECOND, MINUTE, floor_time,
 from tickloom.market.boards import leaderboards
 from tickloom.market.metrics import METRIC_TABLE_COLUMNS, Metrics, with_metrics
 from tickloom.market.ticks import LOOKBACK, TICK_ORDER, price_series
-from tickloom.operators.balance import over_series
 from tickloom.operators.joins import join_intervals
 from tickloom.operators.series import Series, row_place, running_max, running_sum
+from tickloom.operators.skew import over_series
 from tickloom.sources.workspace import materialize
 
 CYCLE_INTERVAL = timedelta(minutes=6)
@@ -61,7 +61,7 @@ def metrics_as_first_seen(ticks: DataFrame, cycles: DataFrame, lookback: timedel
 
 
 def lookback_counts(ticks: DataFrame, cycles: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """For every cycle: the ticks and coins it sees, the coins with enough ticks to be ranked, and whether it is skipped."""
+    """Per cycle: the ticks and coins it sees, the coins with enough ticks to be ranked, and whether it is skipped."""
     per_coin = seen_by(price_series(ticks), _starts(cycles), lookback).groupBy("started_at", "id").count()
     counts = per_coin.groupBy("started_at").agg(
         F.sum("count").alias("tick_count"),
@@ -72,6 +72,35 @@ def lookback_counts(ticks: DataFrame, cycles: DataFrame, lookback: timedelta = L
     return filled.select("cycle_id", *counts.columns, (F.col("tick_count") == 0).alias("skipped"))
 
 
+def warm_up_losses(
+    ticks: DataFrame, cycles: DataFrame, lookback: timedelta = LOOKBACK, lag: int = Metrics.long_lag
+) -> DataFrame:
+    """What each cycle loses by starting every series afresh at its lookback.
+
+    ``blank_rows`` have no row ``lag`` back in the cycle although they have one in the history. ``unranked_coins`` are
+    kept off the boards because that goes for their last row.
+    """
+
+    def with_place(series: Series) -> DataFrame:
+        return series.with_totals(place=row_place()).to_frame()
+
+    history = over_series(price_series(ticks).select("id", "timestamp"), ["id"], ["timestamp"], with_place)
+    coins = (
+        seen_by(history, _starts(cycles), lookback)
+        .groupBy("started_at", "id")
+        .agg(F.count("*").alias("seen"), (F.min("place") - 1).alias("earlier"))
+    )
+    seen, earlier = F.col("seen"), F.col("earlier")
+    blank = F.least(seen, F.lit(lag)) - F.least(seen, F.greatest(lag - earlier, F.lit(0)))
+    losses = coins.groupBy("started_at").agg(
+        F.sum(seen).alias("row_count"),
+        F.sum(blank).alias("blank_rows"),
+        F.count("*").alias("coin_count"),
+        F.count_if((seen <= lag) & (seen + earlier > lag)).alias("unranked_coins"),
+    )
+    return cycles.join(losses, "started_at", "left").fillna(0).select("cycle_id", *losses.columns)
+
+
 def schedule_coverage(ticks: DataFrame, cycles: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
     """Per hour: how many ticks no cycle sees, one sees and several see, and the rows that the overlap adds."""
     # The number of cycles that see an instant is a running sum of +1 where a lookback opens and -1 after it closes.
@@ -108,10 +137,11 @@ def try_lookbacks(ticks: DataFrame, cycles: DataFrame, minutes: Sequence[int] =
 
     by_age = seen_by(prices, cycles, longest).groupBy("cycle_id", "id", age).count()
     coins = by_age.withColumn("lookback_minutes", trial).groupBy("lookback_minutes", "cycle_id", "id")
+    is_warm = F.col("rows") > Metrics.long_lag
     appended = (
         coins.agg(ticks_in_reach().alias("rows"))
         .groupBy("lookback_minutes")
-        .agg(F.sum("rows").alias("appended_rows"), F.count_if(F.col("rows") > Metrics.long_lag).alias("warm_coin_count"))
+        .agg(F.sum("rows").alias("appended_rows"), F.count_if(is_warm).alias("warm_coin_count"))
     )
 
     # An instant is analysed if the first cycle after it reaches back to it.

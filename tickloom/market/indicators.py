@@ -9,8 +9,8 @@ from tickloom.functions.numbers import zero_below
 from tickloom.functions.time import MINUTE
 from tickloom.market.metrics import Metrics
 from tickloom.market.ticks import CLOSE_BLOCK, close_series, minute_closes, point_series, price_points, priced_ticks
-from tickloom.operators.balance import over_series
 from tickloom.operators.series import Series, row_place, running_max
+from tickloom.operators.skew import over_series
 from tickloom.operators.smoothing import Decayed, with_decayed_sums
 
 BACKTEST_PAIRS = ((3, 5), (5, 20), (20, 60))

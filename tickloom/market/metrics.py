@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import percent_change
 from tickloom.functions.time import SECOND, micros
 from tickloom.market.ticks import POLL_INTERVAL, PRICE_COLUMNS, TICK_ORDER, price_series, readable_ticks
-from tickloom.operators.balance import over_series
 from tickloom.operators.series import Series, row_place
+from tickloom.operators.skew import over_series
 
 CHANGES = ("change_1min", "change_5min")
 MOVING_STATS = ("sma", "ema", "volatility")
@@ -41,18 +41,22 @@ class Metrics:
         return max(rows for name, rows in zip(METRICS, rows_back) if name in self.names)
 
     def derive(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
+        """Add the chosen metrics to rows with a ``price``, given the ordered window of their series."""
         price = F.col("price")
+        lags = {"_short_base": self.short_lag, "_long_base": self.long_lag}
         slow, fast = window.rowsBetween(1 - self.sma_rows, 0), window.rowsBetween(1 - self.ema_rows, 0)
         columns = {
-            "change_1min": percent_change(price, F.lag(price, self.short_lag).over(window)),
-            "change_5min": percent_change(price, F.lag(price, self.long_lag).over(window)),
+            "change_1min": percent_change(price, F.col("_short_base")),
+            "change_5min": percent_change(price, F.col("_long_base")),
             "sma": F.avg(price).over(slow),
             "ema": F.avg(price).over(fast),
             "volatility": F.stddev_samp(price).over(slow),
         }
-        return rows.withColumns({name: columns[name] for name in self.names})
+        based = rows.withColumns({name: F.lag(price, lag).over(window) for name, lag in lags.items()})
+        return based.withColumns({name: columns[name] for name in self.names}).drop(*lags)
 
     def over(self, series: Series) -> DataFrame:
+        """The rows of ``series`` with the chosen metrics."""
         return series.with_neighbours(self.derive, before=self.reach)
 
 
@@ -81,7 +85,7 @@ def first_metric_rows(prices: DataFrame, lines: int = REPORT_LINES, metrics: Met
 
 
 def true_spans(ticks: DataFrame, lag: int = Metrics.long_lag, tolerance: float = 0.2) -> DataFrame:
-    """Per coin: the time that a change over ``lag`` rows really covers, and how often that is off by over ``tolerance``.
+    """Per coin: the time that a change over ``lag`` rows covers, and how often that is off by over ``tolerance``.
 
     It is meant to cover that many poll intervals. Several pollers on one coin shrink it, and missed polls stretch it.
     """

@@ -1,4 +1,4 @@
-"""The market as a whole: its largest coins, its index, its breadth, and unusual volume."""
+"""The market as a whole: its largest coins, its index, its breadth, its cross rates, and unusual volume."""
 
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -7,8 +7,9 @@ from tickloom.functions.columns import latest
 from tickloom.functions.numbers import is_positive, sorted_median
 from tickloom.functions.time import DAY, HOUR, floor_time, micros
 from tickloom.market.ticks import CLOSE_BLOCK, identified_ticks, minute_closes, minute_returns, with_other_minutes
-from tickloom.operators.balance import flagged_median, over_series, with_median_flag
+from tickloom.operators.medians import flagged_median, with_median_flag
 from tickloom.operators.series import Series, row_place, running_sum, series_sum, with_time_frames
+from tickloom.operators.skew import over_series
 from tickloom.sources.workspace import materialize
 
 INDEX_BASE = 100
@@ -16,7 +17,7 @@ _HOURLY_BLOCK = 30 * DAY
 
 
 def dominance(ticks: DataFrame) -> DataFrame:
-    """Each hour's coins ranked by their latest market cap, with their share of the total and their rank an hour before."""
+    """Each hour's coins ranked by their latest market cap, with their share and their rank an hour before."""
     caps = _hourly(ticks.where(F.col("market_cap") > 0), "market_cap").withColumn("smallness", -F.col("market_cap"))
 
     def rank(series: Series) -> DataFrame:
@@ -66,6 +67,21 @@ def breadth(ticks: DataFrame) -> DataFrame:
     return _timeline(minutes).with_totals(advance_line=running_sum(F.col("advancers") - F.col("decliners"))).to_frame()
 
 
+def priced_in_coin(ticks: DataFrame, base: str | None = None) -> DataFrame:
+    """Every other coin's minute closes as a ``rate`` in units of the coin ``base``, wherever that has a close as well.
+
+    The provider is asked for dollars only. Without a ``base``, the coin with the most closes serves as one.
+    """
+    closes = materialize(minute_closes(ticks))
+    if base is None:
+        best_covered = closes.groupBy("id").count().orderBy(F.desc("count"), "id").first()
+        base = best_covered and best_covered.id
+    is_base = F.col("id") == F.lit(base)
+    units = closes.where(is_base).withColumnsRenamed({"id": "base_id", "close": "base_close"})
+    rate = (F.col("close") / F.col("base_close")).alias("rate")
+    return closes.where(~is_base).join(units, "minute_start").select("id", "minute_start", "close", "base_id", rate)
+
+
 def surges(ticks: DataFrame, hours: int = 24, min_history: int = 2, min_ratio: float = 1.5) -> DataFrame:
     """Hours whose volume exceeds ``min_ratio`` times the coin's median over the ``hours`` before.
 

@@ -94,17 +94,20 @@ def bad_prints(
     ticks: DataFrame, side_points: int = 5, min_points: int = 5, usual_ratios: tuple[float, float] = (0.8, 1.2)
 ) -> DataFrame:
     """Points whose price is out of line with the median of itself and ``side_points`` points on either side."""
+    lowest, highest = usual_ratios
+    price = F.col("price")
 
     def with_median(rows: DataFrame, window: WindowSpec) -> DataFrame:
         offsets = range(-side_points, side_points + 1)
-        near = {f"near_{index}": F.lead("price", offset).over(window) for index, offset in enumerate(offsets)}
+        near = {f"near_{index}": F.lead(price, offset).over(window) for index, offset in enumerate(offsets)}
         count = add_all(F.col(name).isNotNull().cast("int") for name in near)
-        gathered = rows.withColumns(near).select(
-            *rows.columns, F.sort_array(F.array(*near), asc=False).alias("falling"), count.alias("count")
-        )
-        median = F.when(F.col("count") >= min_points, sorted_median(F.col("falling"), F.col("count")))
-        return gathered.select(*rows.columns, median.alias("local_median"))
+        median = sorted_median(F.sort_array(F.array(*near), asc=False), count)
+
+        # A price in line with all its neighbours is in line with their median, so few neighbourhoods need sorting.
+        is_suspect = (price / F.least(*near) > highest) | (price / F.greatest(*near) < lowest)
+        local_median = F.when(is_suspect & (count >= min_points), median).alias("local_median")
+        return rows.withColumns(near).select(*rows.columns, local_median)
 
     points = point_series(price_points(ticks)).with_neighbours(with_median, before=side_points, after=side_points)
-    rated = points.withColumn("ratio", F.col("price") / F.col("local_median"))
-    return rated.where(~F.col("ratio").between(*usual_ratios))
+    rated = points.withColumn("ratio", price / F.col("local_median"))
+    return rated.where(~F.col("ratio").between(lowest, highest))

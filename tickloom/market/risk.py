@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tickloom.feed.watchlists import watchlist_entries
 from tickloom.functions.numbers import correlation, varies
-from tickloom.functions.time import HOUR, floor_time
+from tickloom.functions.time import DAY, HOUR, MINUTE, floor_time
 from tickloom.market.comovement import hourly_vectors
 from tickloom.market.ticks import minute_returns, point_series, price_points
-from tickloom.operators.balance import flagged_median, over_series, with_median_flag
+from tickloom.operators.medians import flagged_median, with_median_flag
 from tickloom.operators.series import Series, row_place, running_max, series_sum
+from tickloom.operators.skew import join_salted, over_series
 from tickloom.sources.workspace import materialize
 
 MIN_MINUTES = 20
@@ -88,7 +89,8 @@ def value_at_risk(
 
     A minute counts if at least half of the list's entries have a return in it.
     """
-    held = watchlist_entries(watchlists).join(hourly_vectors(minute_returns(ticks), "ratio"), "id")
+    vectors = hourly_vectors(minute_returns(ticks), "ratio")
+    held = join_salted(watchlist_entries(watchlists), vectors, "id", spread_by="poller_id", fan_out=DAY // MINUTE)
     minutes = (
         held.select("poller_id", "list_size", "hour", F.posexplode("values").alias("minute", "ratio"))
         .where(F.col("ratio").isNotNull())

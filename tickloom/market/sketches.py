@@ -43,7 +43,7 @@ def move_quantiles(
 
 
 def active_coins(ticks: DataFrame, hours: int = 24) -> DataFrame:
-    """For each hour with ticks: the ticks, and about how many coins and provider quotes, in the ``hours`` ending with it."""
+    """Per hour with ticks: the ticks, and about how many coins and provider quotes, in the ``hours`` up to it."""
     quote = F.when(F.col("last_updated").isNotNull(), F.xxhash64("id", "last_updated"))
     hourly = (
         identified_ticks(ticks)

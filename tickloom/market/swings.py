@@ -1,7 +1,7 @@
 """Alternating peaks and troughs, each confirmed by a reversal of a given size.
 
-Finding them is a walk whose state, the direction and the extreme so far, depends on the whole past. Two facts let it run
-in short, independent legs and still give exactly the result of one long walk:
+Finding them is a walk whose state, the direction and the extreme so far, depends on the whole past. Two facts let it
+run in short, independent legs and still give exactly the result of one long walk:
 
 * The first time the price climbs clearly more than one reversal above the low of its block, the walk is rising and that
   point is its extreme, whatever came before. That is the state a walk starts in, so a new leg can start there.

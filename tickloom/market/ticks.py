@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType
 
 from tickloom.functions.columns import aliased, evaluated_once, latest
 from tickloom.functions.numbers import is_positive
-from tickloom.functions.time import DAY, HOUR, MINUTE, as_utc, floor_time, instant, parse_time, shift_time
+from tickloom.functions.time import DAY, HOUR, MINUTE, as_utc, floor_time, instant, may_be_since, parse_time, shift_time
 from tickloom.operators.series import Series, with_time_frames
 
 POLL_INTERVAL = timedelta(seconds=30)
@@ -49,11 +49,10 @@ def price_series(ticks: DataFrame) -> DataFrame:
 def recent_prices(
     ticks: DataFrame, now: datetime, lookback: timedelta = LOOKBACK, until: datetime | None = None
 ) -> DataFrame:
-    """The price series from ``now - lookback`` on. Ticks stamped in the future stay, unless they are after ``until``."""
+    """The price series from ``now - lookback`` on. Ticks stamped in the future stay, unless after ``until``."""
     start = as_utc(now) - lookback
     if _has_text_time(ticks):
-        # ISO text sorts by date and no zone is a day off UTC, so this loses nothing, and it reaches the Parquet scan.
-        ticks = ticks.where(F.col("timestamp") >= (start - DAY).date().isoformat())
+        ticks = ticks.where(may_be_since(F.col("timestamp"), start))
     recent = price_series(ticks).where(F.col("timestamp") >= instant(start))
     return recent if until is None else recent.where(F.col("timestamp") <= instant(until))
 

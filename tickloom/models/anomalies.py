@@ -2,7 +2,7 @@
 
 Five deviations describe a tick, all free of scale so that one model serves every coin. The model is their histograms
 over all ticks. A deviation that one tick in 10^n reaches scores n, and a value that is missing or impossible scores by
-how rare that is. A tick's score is the root of the five squares, so one very rare deviation outweighs several mild ones.
+how rare that is. A tick's score is the root of the five squares, so one rare deviation outweighs several mild ones.
 """
 
 import numpy as np
@@ -45,8 +45,12 @@ def score_ticks(ticks: DataFrame) -> DataFrame:
 def _with_norms(ticks: DataFrame) -> DataFrame:
     """Add the median price, cap and volume of the tick's coin in its quarter hour."""
     placed = ticks.withColumn("window", floor_micros(F.unix_micros("timestamp"), _NORM_WINDOW))
-    medians = {f"usual_{name}": F.percentile_approx(F.when(is_positive(name), F.col(name)), 0.5, 100) for name in _LEVELS}
-    return placed.join(placed.groupBy("id", "window").agg(*aliased(medians)), ["id", "window"], "left")
+    levels = {name: F.when(is_positive(name), F.col(name)) for name in _LEVELS}
+    medians = {f"usual_{name}": F.percentile_approx(level, 0.5, 100) for name, level in levels.items()}
+
+    # Written down, the norms are broadcast if they are few. If not, adaptive execution can split a hot quarter hour.
+    norms = materialize(placed.groupBy("id", "window").agg(*aliased(medians)))
+    return placed.join(norms, ["id", "window"], "left")
 
 
 def _deviations() -> list[Column]:

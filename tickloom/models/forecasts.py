@@ -103,7 +103,8 @@ def predict_volatility(ticks: DataFrame, cutoff: datetime) -> Evaluation:
     forecast = blend(F.lit(best.weights)) if best else F.col("hour_level")
 
     later = examples.where(F.col("bucket_start") >= instant(cutoff)).withColumn("forecast", forecast)
-    errors = later.select(*(F.avg(F.abs(guess - F.col("next_move"))) for guess in (F.col("forecast"), baseline))).first()
+    misses = [F.abs(guess - F.col("next_move")) for guess in (F.col("forecast"), baseline)]
+    errors = later.select(*map(F.avg, misses)).first()
     log.info("Volatility after %s: mean absolute error %s, baseline %s", cutoff, *errors)
     return Evaluation(later.select("id", "bucket_start", "current_move", "next_move", "forecast"), *errors)
 
@@ -127,15 +128,17 @@ def _volatility_examples(ticks: DataFrame) -> DataFrame:
     def with_past_and_future(rows: DataFrame, window: WindowSpec) -> DataFrame:
         last_hour = F.sort_array(F.collect_list("current_move").over(window.rangeBetween(1 - micros(HOUR), 0)))
         follows = F.lead("bucket_start").over(window) == shift_time("bucket_start", bucket)
-        framed = rows.withColumns({"hour": last_hour, "next_move": F.when(follows, F.lead("current_move").over(window))})
+        next_move = F.when(follows, F.lead("current_move").over(window))
+        framed = rows.withColumns({"hour": last_hour, "next_move": next_move})
         return framed.withColumn("hour_level", sorted_median(F.col("hour"), F.array_size("hour"))).drop("hour")
 
-    framed = with_time_frames(moves, ["id"], "bucket_start", with_past_and_future, reach=[-HOUR, bucket], width=CLOSE_BLOCK)
+    reach = [-HOUR, bucket]
+    framed = with_time_frames(moves, ["id"], "bucket_start", with_past_and_future, reach=reach, width=CLOSE_BLOCK)
     return framed.where(F.col("next_move").isNotNull())
 
 
 def predict_closes(ticks: DataFrame, min_samples: int = 20) -> DataFrame:
-    """Fit each coin's minute return to the one before it by least squares, and forecast the close after its last return."""
+    """Regress each coin's minute return on the one before it, and forecast the close after its last return."""
     closes = with_other_minutes(minute_closes(ticks), previous=("close", -1), earlier=("close", -2))
     returns = closes.withColumns({"y": F.log(F.expr("close / previous")), "x": F.log(F.expr("previous / earlier"))})
     fits = (

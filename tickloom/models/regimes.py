@@ -71,13 +71,15 @@ def label_regimes(ticks: DataFrame, max_passes: int = 25) -> DataFrame:
 
     schema = minutes.select("*", F.lit(None).cast("string").alias("regime"), F.lit(0.0).alias("probability")).schema
     labelled = minutes.groupBy("day").applyInPandas(label_day, schema)
-    return labelled.select(F.timestamp_micros("moment").alias("minute_start"), "regime", "probability", "coin_count", *FEATURES)
+    minute = F.timestamp_micros("moment").alias("minute_start")
+    return labelled.select(minute, "regime", "probability", "coin_count", *FEATURES)
 
 
 def _market_minutes(ticks: DataFrame) -> DataFrame:
     """Scoring each return against its coin's habit makes minutes comparable, whichever coins are being polled."""
     closes = with_other_minutes(minute_closes(ticks), previous=("close", -1))
-    returns = materialize(closes.select("id", "minute_start", clip(F.log(F.expr("close / previous")), _MAX_RETURN).alias("ret")))
+    ret = clip(F.log(F.expr("close / previous")), _MAX_RETURN)
+    returns = materialize(closes.select("id", "minute_start", ret.alias("ret")))
     habits = returns.groupBy("id").agg(F.avg(F.abs("ret")).alias("habit"))
     score = clip(F.try_divide("ret", "habit"), _MAX_SCORE)
     minutes = (

@@ -23,7 +23,8 @@ def common_factor(ticks: DataFrame, max_return: float = 0.01, min_moves: int = 2
     """
     returns = minute_returns(ticks).where(F.col("ret") != 0)
     moves = materialize(returns.select("id", "minute_start", clip(F.col("ret"), max_return).alias("ret")))
-    coins = moves.groupBy("id").agg(F.count("*").alias("return_count"), F.sqrt(F.sum(F.expr("ret * ret"))).alias("norm"))
+    norm = F.sqrt(F.sum(F.expr("ret * ret")))
+    coins = moves.groupBy("id").agg(F.count("*").alias("return_count"), norm.alias("norm"))
     coins = coins.where(F.col("return_count") >= min_moves)
     entries = moves.join(coins, "id").select("id", F.unix_seconds("minute_start"), F.expr("ret / norm"))
     vector, value = leading_eigenpair(entries.toDF("row", "column", "value"))

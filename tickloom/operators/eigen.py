@@ -1,4 +1,4 @@
-"""The leading eigenvector of ``X X'`` for a sparse matrix ``X`` with any number of rows. The product is never formed."""
+"""The leading eigenvector of ``X X'`` for a sparse matrix ``X`` of any height. The product is never formed."""
 
 from collections.abc import Iterator
 from typing import NamedTuple

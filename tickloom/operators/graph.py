@@ -23,10 +23,10 @@ class _Step(NamedTuple):
 
 
 def spanning_forest(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
-    """Of the edges ``(cost, a, b)`` between named nodes, those that join nodes which no earlier edges in that order do."""
+    """Of the edges ``(cost, a, b)``, those whose ends are not joined already by edges that sort before them."""
     steps, rest = _contract(edges, finishing_edges)
-    columns = ["cost", "a", "b", "u", "v"]
-    forest = walk_groups(rest.select("edge.*", "u", "v"), [], columns, _joining_edges, "cost double, a string, b string")
+    flat = rest.select("edge.*", "u", "v")
+    forest = walk_groups(flat, [], flat.columns, _joining_edges, "cost double, a string, b string")
     for step in steps:
         forest = forest.unionByName(step.picks.select("edge.*").distinct())
     return forest

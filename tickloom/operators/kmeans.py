@@ -1,7 +1,7 @@
 """Lloyd's algorithm from a given partition, which MLlib's k-means cannot start from.
 
-No pass makes the clusters worse, so the result is at least as tight as the partition it was given, and it is the same on
-every run. Each pass is one aggregation that returns a row per cluster.
+No pass makes the clusters worse, so the result is at least as tight as the partition it was given, and it is the same
+on every run. Each pass is one aggregation that returns a row per cluster.
 """
 
 from collections.abc import Mapping, Sequence

@@ -153,16 +153,19 @@ class Series:
         if not self.is_cut:
             return derive(self.rows, window)
 
-        def within(head: int, tail: int) -> Column:
-            return (F.row_number().over(window) <= head) | F.lead(BLOCK, tail).over(window).isNull()
+        def among_last(count: int) -> Column:
+            return F.lead(BLOCK, count).over(window).isNull() if count else F.lit(False)
 
         reach = before + after
-        marks = {"_place": F.row_number().over(window), "_short": within(before, after), "_edge": within(reach, reach)}
+        marks = {"_place": F.row_number().over(window), "_cut_short": among_last(after), "_tail": among_last(reach)}
         marked = self.rows.withColumns(marks)
-        inner = derive(marked, window).where(~F.col("_short"))
-        across = Window.partitionBy(*self.keys).orderBy(BLOCK, "_place")
-        edges = derive(marked.where("_edge"), across).where("_short")
-        return inner.unionByName(edges).drop(BLOCK, *marks)
+        lacks_neighbours = (F.col("_place") <= before) | F.col("_cut_short")
+        inner = derive(marked, window).where(~lacks_neighbours)
+
+        # The rows that lack neighbours in their own block find them all among the edges of the blocks.
+        edges = marked.where((F.col("_place") <= reach) | F.col("_tail"))
+        outer = derive(edges, Window.partitionBy(*self.keys).orderBy(BLOCK, "_place")).where(lacks_neighbours)
+        return inner.unionByName(outer).drop(BLOCK, *marks)
 
 
 def _up_to(window: WindowSpec, end: int) -> WindowSpec:

@@ -1,9 +1,9 @@
 """Find for each vector one that correlates with it almost as well as any, without comparing all pairs.
 
 A group that fits in one tile is searched exactly, by one matrix product. A larger one is first hashed by random
-hyperplanes (Charikar, 2002) into buckets of about a tile, in enough tables that a pair at the threshold is very likely to
-meet. A bucket can still be crowded, when many vectors are alike. It is then cut into tiles. Whoever finds a partner in
-its own tile that no other could beat by more than the slack is done, and the rest visit every other tile of the bucket.
+hyperplanes (Charikar, 2002) into buckets of about a tile, in enough tables that a pair at the threshold is very likely
+to meet. A bucket can still be crowded, when many vectors are alike. It is then cut into tiles. A vector that finds a
+partner in its own tile that no other could beat by more than the slack is done, and the rest visit the other tiles.
 """
 
 import math
@@ -20,6 +20,7 @@ from tickloom.sources.workspace import materialize
 TILE_ROWS = 2_048
 
 _MISS_PROBABILITY = 0.02
+_MATCH_SCHEMA = "group bigint, id string, partner string, correlation double"
 
 
 def best_correlated(vectors: DataFrame, threshold: float, slack: float, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -77,7 +78,7 @@ def _search(rows: DataFrame, tile: list[str], threshold: float) -> DataFrame:
         return found[found["correlation"] >= threshold]
 
     narrow = rows.select(*tile, "id", "vector", "asks", "answers")
-    return narrow.groupBy(*tile).applyInPandas(search_tile, "group bigint, id string, partner string, correlation double")
+    return narrow.groupBy(*tile).applyInPandas(search_tile, _MATCH_SCHEMA)
 
 
 def _with_buckets(vectors: DataFrame, threshold: float, tile_rows: int) -> DataFrame:

@@ -1,11 +1,11 @@
-"""One analytics cycle and its parts. ``now`` is a parameter, so that a recorded dataset gives the same result every day."""
+"""One analytics cycle and its parts. ``now`` is a parameter, so a recorded dataset always gives the same result."""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.jobs.analytics import ServedTables, create_boards, run_cycle
+from tickloom.jobs.analytics import ServedTables, create_tables, run_cycle
 from tickloom.jobs.chain import run_chain
 from tickloom.market import boards, metrics
 from tickloom.market.ticks import LOOKBACK, recent_prices
@@ -26,10 +26,10 @@ END_OF_RESPONSES = datetime(2025, 3, 7, tzinfo=UTC)
 
 def analytics_cycle(spark: SparkSession, data_dir: str, now: datetime = END_OF_TICKS) -> DataFrame:
     """Run one cycle against an empty store, and return the metrics table that it leaves."""
-    store, ticks = scratch_store(spark), read_table(spark, data_dir, "ticks")
-    if run_cycle(ticks, store, now).row_count:
-        return store.read(ServedTables.metrics)
-    return metrics.with_metrics(recent_prices(ticks, now))
+    store = scratch_store(spark)
+    if not run_cycle(read_table(spark, data_dir, "ticks"), store, now).row_count:
+        create_tables(store)
+    return store.read(ServedTables.metrics)
 
 
 def metrics_report(spark: SparkSession, data_dir: str, now: datetime = END_OF_TICKS) -> DataFrame:
@@ -66,8 +66,9 @@ def responses_to_leaderboards(spark: SparkSession, data_dir: str, now: datetime
     """Publish, ingest and analyse the landed responses, and show each recent coin with its served ranks."""
     folder, store = new_folder(spark, "chain"), scratch_store(spark)
     topic, table = FolderTopic(f"{folder}/topic"), TickTable(f"{folder}/ticks")
-    create_boards(store)
-    run_chain(read_table(spark, data_dir, "api_responses"), topic, table, f"{folder}/checkpoint", store, now)
+    responses = read_table(spark, data_dir, "api_responses")
+    if not run_chain(responses, topic, table, f"{folder}/checkpoint", store, now).row_count:
+        create_tables(store)
     coins = boards.standings(recent_prices(table.read(spark, since=now - LOOKBACK), now))
     for column, board in {"gainer_rank": ServedTables.gainers, "loser_rank": ServedTables.losers}.items():
         ranks = store.read(board).select("id", F.col("rank").alias(column))

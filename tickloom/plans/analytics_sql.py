@@ -41,10 +41,12 @@ seconds AS (
     FROM points WHERE timestamp BETWEEN '2025-03-05 23:53:00' AND '2025-03-06' GROUP BY ALL
 ),
 earlier AS (
-    SELECT id, median(price) AS base FROM seconds WHERE second <= '2025-03-05 23:55:00' GROUP BY id HAVING count(*) >= 3
+    SELECT id, median(price) AS base
+    FROM seconds WHERE second <= '2025-03-05 23:55:00' GROUP BY id HAVING count(*) >= 3
 ),
 later AS (
-    SELECT id, median(price) AS price FROM seconds WHERE second >= '2025-03-05 23:58:00' GROUP BY id HAVING count(*) >= 3
+    SELECT id, median(price) AS price
+    FROM seconds WHERE second >= '2025-03-05 23:58:00' GROUP BY id HAVING count(*) >= 3
 ),
 changes AS (SELECT *, {change("price", "base")} AS change FROM earlier JOIN later USING (id)),
 {boards("changes", by="change")}

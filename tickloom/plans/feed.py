@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.feed import health, responses, waste, wire
+from tickloom.feed import health, polling, responses, waste, wire
 from tickloom.jobs import publishing
 from tickloom.sources.dataset import read_table
 from tickloom.sources.topic import FolderTopic
@@ -78,6 +78,11 @@ def poller_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return waste.repeated_quotes(read_table(spark, data_dir, "api_responses"))
 
 
+def shared_poll_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest requests of 20 coins that would serve all watchlists, with each coin fetched only once."""
+    return polling.shared_pages(read_table(spark, data_dir, "watchlists"), read_table(spark, data_dir, "ticks"))
+
+
 def topic_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that were published more than once, and the surplus ticks that this stores."""
     return waste.retried_messages(read_table(spark, data_dir, "topic_messages"))

@@ -1,6 +1,6 @@
 """What the queries in ``feed`` return, in DuckDB SQL."""
 
-from tickloom.plans.shared_sql import ENTRIES, MESSAGES, RESPONSES, coin_fields, readable, utc
+from tickloom.plans.shared_sql import ENTRIES, MESSAGES, READABLE, RESPONSES, coin_fields, readable, utc
 from tickloom.schemas import COIN_FIELDS
 
 PUBLISH_POLLS = f"""
@@ -125,6 +125,21 @@ SELECT poller_id, count(*) AS poll_count, count(*) FILTER (status = 429) AS thro
 FROM judged LEFT JOIN fetched USING (poller_id) GROUP BY poller_id, fetches, different
 """
 
+SHARED_POLL_PLAN = f"""
+WITH {READABLE}, {ENTRIES},
+coins AS (
+    SELECT id, last(market_cap ORDER BY timestamp, market_cap) FILTER (market_cap > 0) AS market_cap
+    FROM readable GROUP BY id
+),
+watched AS (
+    SELECT id, market_cap, count(*) AS watcher_count,
+        row_number() OVER (ORDER BY market_cap DESC NULLS LAST, id) - 1 AS larger_coins
+    FROM entries JOIN coins USING (id) GROUP BY id, market_cap
+)
+SELECT larger_coins // 20 + 1 AS page, (larger_coins % 20 + 1)::INT AS position, id, market_cap, watcher_count
+FROM watched
+"""
+
 TOPIC_RETRIES = f"""
 WITH {MESSAGES}
 SELECT partition_id, msg_offset, broker_time AS first_broker_time, max(broker_time) OVER equal AS last_broker_time,

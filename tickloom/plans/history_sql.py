@@ -27,7 +27,9 @@ WITH {READABLE},
 symbols AS (
     SELECT id, timestamp, max(symbol) AS symbol FROM readable WHERE id IS NOT NULL AND symbol IS NOT NULL GROUP BY ALL
 ),
-flagged AS (SELECT *, symbol IS DISTINCT FROM lag(symbol) OVER (PARTITION BY id ORDER BY timestamp) AS opens FROM symbols),
+flagged AS (
+    SELECT *, symbol IS DISTINCT FROM lag(symbol) OVER (PARTITION BY id ORDER BY timestamp) AS opens FROM symbols
+),
 runs AS (SELECT *, (count_if(opens) OVER (PARTITION BY id ORDER BY timestamp))::INT AS version FROM flagged)
 SELECT id, version, symbol, min(timestamp) AS valid_from,
     lead(valid_from) OVER (PARTITION BY id ORDER BY version) AS valid_to, count(*) AS time_count

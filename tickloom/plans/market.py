@@ -21,6 +21,11 @@ def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.breadth(read_table(spark, data_dir, "ticks"))
 
 
+def cross_rates(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Minute closes in units of another coin instead of dollars, by default of the coin that is quoted most."""
+    return overview.priced_in_coin(read_table(spark, data_dir, "ticks"), base)
+
+
 def volume_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours in which a coin's traded volume stands far above its recent norm."""
     return overview.surges(read_table(spark, data_dir, "ticks"))

@@ -1,6 +1,6 @@
 """What the exact queries in ``market`` return, in DuckDB SQL."""
 
-from tickloom.plans.shared_sql import ENTRIES, READABLE, RETURNS, correlation
+from tickloom.plans.shared_sql import CLOSES, ENTRIES, READABLE, RETURNS, correlation
 
 _PAIRS = f"""{RETURNS}, {ENTRIES},
 watched AS (
@@ -19,7 +19,8 @@ pairs AS MATERIALIZED (
 MARKET_DOMINANCE = f"""
 WITH {READABLE},
 caps AS (
-    SELECT date_trunc('hour', timestamp) AS hour_start, id, last(market_cap ORDER BY timestamp, market_cap) AS market_cap
+    SELECT date_trunc('hour', timestamp) AS hour_start, id,
+        last(market_cap ORDER BY timestamp, market_cap) AS market_cap
     FROM readable WHERE id IS NOT NULL AND market_cap > 0 GROUP BY ALL
 ),
 ranked AS (
@@ -51,10 +52,18 @@ SELECT minute_start, count(*) FILTER (ratio > 1) AS advancers, count(*) FILTER (
 FROM returns GROUP BY minute_start
 """
 
+CROSS_RATES = f"""
+WITH {CLOSES},
+units AS (SELECT * FROM closes WHERE id = (SELECT id FROM closes GROUP BY id ORDER BY count(*) DESC, id LIMIT 1))
+SELECT closes.id, minute_start, closes.close, units.id AS base_id, closes.close / units.close AS rate
+FROM closes JOIN units USING (minute_start) WHERE closes.id <> units.id
+"""
+
 VOLUME_SURGES = f"""
 WITH {READABLE},
 volumes AS (
-    SELECT id, date_trunc('hour', timestamp) AS hour_start, last(total_volume ORDER BY timestamp, total_volume) AS volume
+    SELECT id, date_trunc('hour', timestamp) AS hour_start,
+        last(total_volume ORDER BY timestamp, total_volume) AS volume
     FROM readable WHERE id IS NOT NULL AND total_volume > 0 AND isfinite(total_volume) GROUP BY ALL
 )
 SELECT *, median(volume) OVER earlier AS usual_volume, (count(*) OVER earlier)::INT AS history_hours,

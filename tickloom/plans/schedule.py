@@ -28,6 +28,11 @@ def cycle_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycles.schedule_coverage(*_ticks_and_cycles(spark, data_dir))
 
 
+def cycle_warmup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-minute changes and board candidates that each cycle loses by forgetting all before its lookback."""
+    return cycles.warm_up_losses(*_ticks_and_cycles(spark, data_dir))
+
+
 def lookback_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """How lookbacks of 5 to 15 minutes trade missed ticks against repeated rows, on the recorded schedule."""
     return cycles.try_lookbacks(*_ticks_and_cycles(spark, data_dir))

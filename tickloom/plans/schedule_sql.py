@@ -40,6 +40,18 @@ SELECT date_trunc('hour', timestamp) AS hour_start, count(*) FILTER (views = 0)
 FROM viewed GROUP BY ALL
 """
 
+CYCLE_WARMUP_AUDIT = f"""
+WITH {_CYCLES},
+history AS (SELECT id, timestamp, row_number() OVER (PARTITION BY id ORDER BY timestamp) AS place FROM readable),
+served AS (
+    SELECT cycle_id, row_number() OVER coin <= 10 AND place > 10 AS is_blank, lead(place) OVER coin IS NULL AS is_last
+    FROM cycles JOIN history ON {_SEES} WINDOW coin AS (PARTITION BY cycle_id, id ORDER BY place)
+)
+SELECT cycle_id, started_at, count(is_blank) AS row_count, count(*) FILTER (is_blank) AS blank_rows,
+    count(*) FILTER (is_last) AS coin_count, count(*) FILTER (is_blank AND is_last) AS unranked_coins
+FROM cycles LEFT JOIN served USING (cycle_id) GROUP BY ALL
+"""
+
 LOOKBACK_TUNING = f"""
 WITH {_CYCLES},
 trials AS (SELECT unnest([5, 6, 7, 8, 10, 15]) AS lookback_minutes, * FROM cycles),

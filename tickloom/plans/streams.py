@@ -16,6 +16,7 @@ from tickloom.streaming.monitoring import DeliveryCheck, PollerSessions
 from tickloom.streaming.prices import LatestPrices, LiveMetrics, MinuteCandles, PriceAlerts, WindowMovers
 from tickloom.streaming.publish import start_publishing
 from tickloom.streaming.runner import UNTIL_CAUGHT_UP
+from tickloom.streaming.traffic import SilentCoins, TopicTraffic
 
 
 def ingest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +95,16 @@ def stream_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check.catch_up(_responses(spark, data_dir), _messages(spark, data_dir))
 
 
+def stream_topic_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages, bytes and ticks each partition took each minute, and how many of the messages were lost."""
+    return TopicTraffic(spark, new_folder(spark, "traffic")).catch_up(_messages(spark, data_dir))
+
+
+def stream_silent_coins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A notice for every coin that has been off the topic for 7 minutes, and so drops out of the metrics."""
+    return SilentCoins(spark, new_folder(spark, "silences")).catch_up(_messages(spark, data_dir))
+
+
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "topic_messages")
 

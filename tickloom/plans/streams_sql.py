@@ -1,6 +1,16 @@
 """What the queries in ``streams`` return, in DuckDB SQL."""
 
-from tickloom.plans.shared_sql import ENTRIES, MESSAGE_POINTS, MESSAGES, METRICS, RESPONSES, boards, change, measured, utc
+from tickloom.plans.shared_sql import (
+    ENTRIES,
+    MESSAGE_POINTS,
+    MESSAGES,
+    METRICS,
+    RESPONSES,
+    boards,
+    change,
+    measured,
+    utc,
+)
 
 INGEST_TICKS = f"""
 WITH {MESSAGES}
@@ -94,3 +104,27 @@ LEFT JOIN (SELECT *, to_json([coin ->> 'id' FOR coin IN coins]) AS ids FROM enve
     AND broker_time BETWEEN fetched_at AND fetched_at + INTERVAL 10 SECOND
 GROUP BY response_id, poller_id
 """
+
+STREAM_TOPIC_TRAFFIC = f"""
+WITH {MESSAGES}
+SELECT date_trunc('minute', broker_time) AS minute_start, partition_id, count(*) AS message_count,
+    count(*) FILTER (verdict NOT IN ('empty', 'accepted')) AS lost_messages,
+    sum(if(verdict = 'accepted', json_array_length(document, '$.data'), 0))::BIGINT AS tick_count,
+    sum(coalesce(octet_length(value), 0))::BIGINT AS byte_count
+FROM opened GROUP BY ALL
+"""
+
+STREAM_SILENT_COINS = f"""
+WITH {MESSAGES},
+heard AS (
+    SELECT id, date_trunc('minute', broker_time) AS heard_at, count(*) AS ticks
+    FROM sent WHERE id IS NOT NULL GROUP BY ALL
+),
+marked AS (
+    SELECT *, heard_at > lag(heard_at) OVER (PARTITION BY id ORDER BY heard_at) + INTERVAL 7 MINUTE AS opens FROM heard
+),
+runs AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY id ORDER BY heard_at) AS run FROM marked)
+SELECT id, min(heard_at) AS first_minute, max(heard_at) AS last_minute, sum(ticks)::BIGINT AS tick_count
+FROM runs GROUP BY id, run
+HAVING last_minute + INTERVAL 7 MINUTE < (SELECT max(heard_at) FROM heard) - INTERVAL 2 MINUTE
+"""

@@ -46,6 +46,18 @@ MESSAGE = _record(partition_id=LongType(), msg_offset=LongType(), broker_time=Ti
 WATCHLIST = _record(poller_id=LongType(), ids=StringType())
 CYCLE_RUN = _record(cycle_id=LongType(), started_at=TimestampType())
 
+# The served tables: the metrics of every tick in a lookback, and each of the two leaderboards.
+METRIC_ROW = _record(
+    timestamp=TimestampType(),
+    id=StringType(),
+    symbol=StringType(),
+    price=DoubleType(),
+    change_1min=DoubleType(),
+    change_5min=DoubleType(),
+    sma=DoubleType(),
+    ema=DoubleType(),
+    volatility=DoubleType(),
+)
 BOARD = StructType(
     [
         StructField("rank", IntegerType(), nullable=False),

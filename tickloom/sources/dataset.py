@@ -18,21 +18,31 @@ TABLES = {
     "watchlists": schemas.WATCHLIST,
 }
 
+# Spark cannot split a row group, and compressed JSON is slow to parse. So a table of documents that is one file no
+# larger than a row group is dealt out to several tasks first. Any other table is split by its files and row groups.
+_DOCUMENT_SCHEMAS = (schemas.RESPONSE, schemas.MESSAGE)
+_ROW_GROUP_BYTES = 128 * 2**20
+_DOCUMENT_BYTES_PER_TASK = 2**18
+
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a dataset keeps one of ``TABLES``."""
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of ``TABLES`` from a dataset."""
     return read_files(spark, table_path(data_dir, name), TABLES[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of ``TABLES`` from a dataset, as a stream."""
     return stream_files(spark, table_path(data_dir, name), TABLES[name])
 
 
 def read_files(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    return spark.read.format(file_format).schema(schema).load(path).select(*schema.names)
+    """The columns of ``schema`` from a file or a folder."""
+    return _dealt_out(spark.read.format(file_format).schema(schema).load(path), path, schema)
 
 
 def stream_files(
@@ -43,9 +53,17 @@ def stream_files(
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Follow the files that land in a folder, or replay a single file."""
-    if files.is_file(spark, path):
-        # The file source takes only folders and patterns, so a single file is named by a pattern.
-        folder, name = posixpath.split(path)
-        path = posixpath.join(folder, f"{{{name}}}")
+    # The file source takes only folders and patterns, so a single file is named by a pattern.
+    folder, name = posixpath.split(path)
+    source = posixpath.join(folder, f"{{{name}}}") if files.is_file(spark, path) else path
     reader = spark.readStream.format(file_format).schema(schema).options(**(options or {}))
-    return reader.load(path).select(*schema.names)
+    return _dealt_out(reader.load(source), path, schema)
+
+
+def _dealt_out(loaded: DataFrame, path: str, schema: StructType) -> DataFrame:
+    spark, rows = loaded.sparkSession, loaded.select(*schema.names)
+    if schema not in _DOCUMENT_SCHEMAS or not files.is_file(spark, path):
+        return rows
+    size = files.file_size(spark, path)
+    tasks = min(size // _DOCUMENT_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 and size <= _ROW_GROUP_BYTES else rows

@@ -13,15 +13,23 @@ def _resolve(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
     system, location = _resolve(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one file, and not a folder, a pattern or nothing at all."""
     system, location = _resolve(spark, path)
     return system.isFile(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
     """The names that match a glob ``pattern`` in ascending order: all of them, or only the ``last`` few."""
     system, location = _resolve(spark, pattern)
@@ -41,6 +49,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)
     with closing(system.open(location)) as stream:
         return stream.readAllBytes().decode()

@@ -2,11 +2,12 @@
 
 import os
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,10 @@ from tickloom.sources.workspace import is_single_process, new_folder
 PASSWORD_VARIABLE = "TICKLOOM_DATABASE_PASSWORD"
 
 _STAGING_ATTEMPTS = 3
+_DERBY = "jdbc:derby:"
+
+# The SQL states for a missing table or schema, in PostgreSQL, in Derby, and in most other databases.
+_NO_SUCH_TABLE = ("42P01", "42X05", "42Y07", "42S02")
 
 
 class Store(Protocol):
@@ -62,47 +67,84 @@ class Database:
         """A new, empty database in the memory of this process, which executors in other processes cannot see."""
         if not is_single_process(spark):
             raise RuntimeError("An embedded database needs a single-process session")
-        return cls(spark, f"jdbc:derby:memory:tickloom{uuid.uuid4().hex};create=true", connections=1)
+
+        # Derby would otherwise leave a log file in the working directory. Its errors are raised all the same.
+        system_properties = spark._jvm.java.lang.System.getProperties()
+        system_properties.putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
+        return cls(spark, f"{_DERBY}memory:tickloom{uuid.uuid4().hex};create=true", connections=1)
 
     def write(self, *, append: Mapping[str, DataFrame], replace: Mapping[str, DataFrame]) -> None:
-        incoming = {**append, **replace}
-        staging = {table: f"{table}_{uuid.uuid4().hex[:12]}" for table in incoming}
-        for table, rows in incoming.items():
-            self.create(table, rows.schema)
-            self._stage(rows, staging[table])
-        with self._transaction() as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-            statement = connection.createStatement()
-            for table, rows in incoming.items():
-                columns = ", ".join(f"{quote}{name}{quote}" for name in rows.columns)
-                if table in replace:
-                    statement.executeUpdate(f"DELETE FROM {table}")
-                statement.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging[table]}")
-                statement.executeUpdate(f"DROP TABLE {staging[table]}")
+        with ExitStack() as staging:
+            statements = []
+            for table, rows in {**append, **replace}.items():
+                staged = staging.enter_context(self._staged(rows, table))
+                statements += self._moves(staged, table, rows.columns, keep_older=table not in replace)
+            self._execute(*statements)
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.jdbc(self.url, table, properties={"fetchsize": "10000", **self.properties})
 
     def create(self, table: str, schema: StructType) -> None:
-        self._save(_no_rows(self.spark, schema), table, "ignore")
+        if not self._exists(table):
+            self._save(_no_rows(self.spark, schema), table, "ignore")
 
     def _save(self, rows: DataFrame, table: str, mode: str) -> None:
         properties = {"numPartitions": str(self.connections), "batchsize": "10000", **self.properties}
         rows.write.jdbc(self.url, table, mode, properties)
 
-    def _stage(self, rows: DataFrame, table: str) -> None:
-        """Load ``table`` with exactly ``rows``. A task that is lost just after it commits writes its rows twice."""
-        expected = rows.count()
-        for _ in range(_STAGING_ATTEMPTS):
-            self._save(rows, table, "overwrite")
-            with self._transaction() as connection:
-                result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
-                if result.next() and result.getLong(1) == expected:
-                    return
-        raise RuntimeError(f"{table} did not hold the {expected} rows written to it")
+    @contextmanager
+    def _staged(self, rows: DataFrame, beside: str) -> Iterator[str]:
+        """A new table with exactly ``rows``, which is dropped afterwards unless it was renamed.
+
+        A task that is lost just after it commits writes its rows twice, so a load counts only if the total is right.
+        """
+        table, expected = f"{beside}_{uuid.uuid4().hex[:12]}", rows.count()
+        try:
+            for _ in range(_STAGING_ATTEMPTS):
+                self._save(rows, table, "overwrite")
+                if self._number(f"SELECT COUNT(*) FROM {table}") == expected:
+                    break
+            else:
+                raise RuntimeError(f"{table} did not hold the {expected} rows written to it")
+            yield table
+        finally:
+            if self._exists(table):
+                self._execute(f"DROP TABLE {table}")
+
+    def _moves(self, staged: str, table: str, columns: Sequence[str], *, keep_older: bool) -> list[str]:
+        """The statements that bring the rows of ``staged`` into ``table``."""
+        if not self._exists(table):
+            rename = "RENAME TABLE {} TO {}" if self.url.startswith(_DERBY) else "ALTER TABLE {} RENAME TO {}"
+            return [rename.format(staged, table.rpartition(".")[2])]
+        with self._transaction() as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+        names = ", ".join(f"{quote}{name}{quote}" for name in columns)
+        insert = f"INSERT INTO {table} ({names}) SELECT {names} FROM {staged}"
+        return [insert] if keep_older else [f"DELETE FROM {table}", insert]
+
+    def _exists(self, table: str) -> bool:
+        try:
+            self._number(f"SELECT COUNT(*) FROM {table} WHERE 1 = 0")
+        except Py4JJavaError as error:
+            if error.java_exception.getSQLState() in _NO_SUCH_TABLE:
+                return False
+            raise
+        return True
+
+    def _number(self, query: str) -> int:
+        with self._transaction() as connection:
+            result = connection.createStatement().executeQuery(query)
+            result.next()
+            return result.getLong(1)
+
+    def _execute(self, *statements: str) -> None:
+        with self._transaction() as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
 
     @contextmanager
     def _transaction(self) -> Iterator:
+        """A JDBC connection whose work is committed as a whole. Spark's own source runs no statements but its own."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.properties.items():

@@ -46,7 +46,9 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all", **self.options}
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.read_options).load())
+        # Even a topic with a single partition is then parsed on all cores.
+        options = {"minPartitions": str(spark.sparkContext.defaultParallelism), **self.read_options}
+        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame) -> None:
         messages.select("value").write.format("kafka").options(**self.write_options).save()

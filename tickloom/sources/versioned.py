@@ -14,6 +14,7 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.time import utc_date
 from tickloom.operators.joins import join_null_safe
-from tickloom.sources import files
+from tickloom.sources import files, pruning
 from tickloom.sources.workspace import cached
 
 # The folders of this many versions are merged into one, and so on, which keeps those of a long-lived stream few.
@@ -61,6 +62,10 @@ class VersionedTable:
         """The table as the writer of ``version`` sees it: reads leave that version out, and writes go under it."""
         return replace(self, version=version)
 
+    def after(self, version: int) -> VersionedTable:
+        """The table as ``version`` left it. Unlike the newest version, that is found without listing any."""
+        return self.at(version + 1)
+
     def next_version(self) -> int:
         """The version that a write would get. They count up from 0."""
         if self.version is not None:
@@ -69,9 +74,11 @@ class VersionedTable:
         return int(newest[0].removesuffix(".json")) + 1 if newest else 0
 
     def exists(self) -> bool:
+        """Whether there is a version to read."""
         return self.next_version() > 0
 
     def is_committed(self, version: int) -> bool:
+        """Whether ``version`` was written to its end."""
         return files.exists(self.spark, self._manifest_path(version))
 
     def read(self, narrow: Narrow | None = None) -> DataFrame:
@@ -85,17 +92,15 @@ class VersionedTable:
         return _standing(self._newest_rows(manifest.schema, [manifest.written]))
 
     def lookup(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The rows that match one of ``wanted`` in the key, or in the part ``on`` of it. Only their dates are read."""
+        """The rows that match one of ``wanted`` in the key, or in the part ``on`` of it. Only their times are read."""
         on = list(on or self.key)
-        dates = self.dates_of(wanted, self.time) if self.time in on else F.lit(True)
+        in_reach = self.touched_by(wanted, self.time) if self.time in on else F.lit(True)
         keys = wanted.select(*on).distinct()
-        return self.read(lambda rows: join_null_safe(rows.where(dates), keys, on, "left_semi"))
+        return self.read(lambda rows: join_null_safe(rows.where(in_reach), keys, on, "left_semi"))
 
-    def dates_of(self, rows: DataFrame, time: Column | str) -> Column:
-        """A filter for the date partitions in which ``rows`` have a ``time``."""
-        dates = [date for (date,) in rows.select(F.unix_date(utc_date(time))).distinct().collect()]
-        stored = F.unix_date(self.date_column)
-        return stored.isin([date for date in dates if date is not None]) | (stored.isNull() & F.lit(None in dates))
+    def touched_by(self, batch: DataFrame, time: str, length: timedelta = timedelta(0)) -> Column:
+        """A filter for ``narrow`` that skips what lies away from the ``length`` after each ``time`` of ``batch``."""
+        return pruning.touched_by(batch, time, self.time, self.date_column, length)
 
     def write(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Add ``rows``, each in place of the one with its key, and drop the other keys that are in ``removed``."""
@@ -106,7 +111,7 @@ class VersionedTable:
         self._commit(changes, keep_older=True)
 
     def insert_new(self, rows: DataFrame) -> None:
-        """Add those of the distinct ``rows`` whose key the table does not hold yet. Without a key, all columns count."""
+        """Add those of the distinct ``rows`` whose key the table lacks. Without a key, all columns count."""
         if not self.exists():
             self.write(rows)
             return

@@ -45,6 +45,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def frozen(few_rows: DataFrame) -> DataFrame:
+    """Compute a bounded number of rows now and hold them in the plan, so that all their readers see the same ones."""
+    return few_rows.sparkSession.createDataFrame(few_rows.toArrow(), few_rows.schema)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions read them. Lost partitions are computed again."""

@@ -1 +1 @@
-"""Checkpointed streams. Their results do not depend on how the input is cut into batches."""
+"""Checkpointed streams. Where a batch ends changes no result, and neither does a restart."""

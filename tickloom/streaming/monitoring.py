@@ -89,8 +89,10 @@ class DeliveryCheck(TableStream):
         polls = accepted_polls(responses, ["id"]).select(
             *_identify_poll(format_time("fetched_at"), F.col("coins.id")), "response_id", "poller_id", "fetched_at"
         )
-        sent = read_envelopes(messages, ["id"]).select(*_identify_poll(F.col("timestamp"), F.col("data.id")), "broker_time")
-        may_match = F.col("broker_time").between(F.col("poll_second"), shift_time("poll_second", self.deadline + SECOND))
+        envelopes = read_envelopes(messages, ["id"])
+        sent = envelopes.select(*_identify_poll(F.col("timestamp"), F.col("data.id")), "broker_time")
+        second = F.col("poll_second")
+        may_match = F.col("broker_time").between(second, shift_time(second, self.deadline + SECOND))
         return polls.unionByName(sent.where(may_match), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -118,11 +120,12 @@ class DeliveryCheck(TableStream):
             F.sum("messages").over(forward.rangeBetween(Window.unboundedPreceding, end))
             for end in (micros(self.deadline), -1)
         )
+        arrival = F.when(F.col("messages") > 0, F.timestamp_micros("moment"))
         counts = instants.select(
             *_POLL,
             F.timestamp_micros("moment").alias("fetched_at"),
             (in_time - F.coalesce(too_early, F.lit(0))).alias("message_count"),
-            F.min(F.when(F.col("messages") > 0, F.timestamp_micros("moment"))).over(backward).alias("first_broker_time"),
+            F.min(arrival).over(backward).alias("first_broker_time"),
         )
         count = F.col("message_count")
         outcome = {
@@ -133,6 +136,6 @@ class DeliveryCheck(TableStream):
 
 
 def _identify_poll(stamp: Column, ids: Column) -> list[Column]:
-    """What a response and its messages have in common: the second of the poll, and a digest of its stamp and coin ids."""
+    """What a response and its messages share: the second of the poll, and a digest of its stamp and coin ids."""
     digest = F.sha2(F.to_json(F.struct(stamp.alias("stamp"), ids.alias("ids"))), 256)
     return [parse_time(stamp).alias("poll_second"), F.unhex(digest).alias("signature")]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.feed.wire import PRICE_FIELDS, flatten_envelopes, read_envelopes
 from tickloom.functions.numbers import percent_change
-from tickloom.functions.time import MINUTE, floor_time, micros, shift_time, utc_date
+from tickloom.functions.time import MINUTE, floor_time, interval, shift_time, utc_date
 from tickloom.jobs.restatement import MetricHistory
 from tickloom.market.boards import rank_boards
 from tickloom.market.cycles import CYCLE_INTERVAL
@@ -18,7 +18,7 @@ from tickloom.operators.throttle import throttle
 from tickloom.schemas import MESSAGE
 from tickloom.sources.versioned import VersionedTable
 from tickloom.sources.workspace import cached
-from tickloom.streaming.runner import TableStream
+from tickloom.streaming.runner import AggregateStream, TableStream
 
 
 def _priced(messages: DataFrame, *more_fields: str) -> DataFrame:
@@ -26,28 +26,17 @@ def _priced(messages: DataFrame, *more_fields: str) -> DataFrame:
     return priced_ticks(flatten_envelopes(readable_ticks(read_envelopes(messages, [*PRICE_FIELDS, *more_fields]))))
 
 
-class LatestPrices(TableStream):
-    """Each coin's newest price. One row per coin is all the history this needs, so Spark's state store holds it."""
-
-    output_mode = "update"
+class LatestPrices(AggregateStream):
+    """Each coin's newest price. Its state is one row per coin, so it needs no watermark and no tick is too late."""
 
     @property
-    def prices(self) -> VersionedTable:
+    def table(self) -> VersionedTable:
         return self._table("prices", key=["id"])
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         newest = _priced(messages, "symbol").groupBy("id").agg(F.max(F.struct(*TICK_ORDER)).alias("tick"))
         return newest.select("id", "tick.timestamp", "tick.symbol", "tick.price")
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        if self.prices.is_committed(version):
-            # The table has this batch already, but the state store only takes it in if it is read to the end.
-            batch.write.format("noop").mode("append").save()
-        self.prices.at(version).write(batch)
-
-    def read(self) -> DataFrame:
-        return self.prices.read()
-
 
 @dataclass(frozen=True)
 class MinuteCandles(TableStream):
@@ -104,7 +93,7 @@ class WindowMovers(TableStream):
         return self._table("spans", key=["window_start", "id"], time="window_start")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        window = F.window("timestamp", f"{micros(self.length)} microseconds", f"{micros(self.step)} microseconds")
+        window = F.window("timestamp", interval(self.length), interval(self.step))
         return _priced(messages).select(window["start"].alias("window_start"), "id", "timestamp", "price")
 
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -116,7 +105,7 @@ class WindowMovers(TableStream):
         # A coin never leaves a window, so a board never gets shorter and no rank has to be removed.
         spans = self._spans.written_by(version)
         if self._spans.at(version).exists():
-            spans = self._spans.lookup(spans, on=["window_start"])
+            spans = self._spans.after(version).lookup(spans, on=["window_start"])
         change = percent_change(F.col("last.price"), F.col("first.price"))
         changes = spans.where(-F.col("first.order") < F.col("last.order")).withColumn("change", change)
         ranked = rank_boards(changes, ["window_start"], by="change")
@@ -159,34 +148,46 @@ class PriceAlerts(TableStream):
         return self._table("alerts", key=["id", "timestamp"], time="timestamp")
 
     @property
-    def _history(self) -> MetricHistory:
-        return MetricHistory(self.spark, self.folder, Metrics(["change_1min"]))
+    def _moves(self) -> VersionedTable:
+        """The few points that are large enough to alert, so that a late tick does not have all others read again."""
+        return self._table("moves", key=["id", "timestamp"], time="timestamp")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return _priced(messages)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        restated = self._history.update(price_points(batch), version)
-        alerts = self.alerts.at(version)
-        if not alerts.exists():
-            alerts.write(self._alerts_among(restated))
-            return
+        history = MetricHistory(self.spark, self.folder, Metrics(["change_1min"]))
+        written = history.update(price_points(batch), version)
+        is_move, is_restated = F.abs("change_1min") >= self.min_change, F.col("status") == "restated"
+        new_moves = written.where(is_move).select("id", "timestamp", "price", "change_1min")
+
+        moves, alerts = self._moves.at(version), self.alerts.at(version)
+        if alerts.exists():
+            moves.write(new_moves, removed=written.where(is_restated).select(*moves.key))
+            self._revise(written.where(is_move | is_restated), version)
+        else:
+            moves.write(new_moves)
+            alerts.write(self._alerts_among(moves.written_by(version)))
 
-        since, time = F.col("since"), F.col("timestamp")
-        with cached(restated.groupBy("id").agg(F.min(time).alias("since"))) as coins:
-            first_date = coins.select(F.min(F.unix_date(utc_date(shift_time(since, -self.pause))))).first()[0]
+    def read(self) -> DataFrame:
+        return self.alerts.read()
+
+    def _revise(self, touched: DataFrame, version: int) -> None:
+        """Work out each coin's alerts again from its first ``touched`` point on. The alert before that still stands."""
+        alerts, time, since = self.alerts.at(version), F.col("timestamp"), F.col("since")
+        pause_before = shift_time(since, -self.pause)
+        with cached(touched.groupBy("id").agg(F.min(time).alias("since"))) as coins:
+            (first_moment,) = coins.select(F.min(F.unix_micros(pause_before))).first()
+            earliest = F.timestamp_micros(F.lit(first_moment).cast("long"))
+            in_reach = (F.col(alerts.date_column) >= utc_date(earliest)) & (time >= earliest)
 
             def of_coins(rows: DataFrame) -> DataFrame:
-                return rows.where(F.unix_date(alerts.date_column) >= first_date).join(coins, "id")
+                return rows.where(in_reach).join(coins, "id")
 
-            standing = alerts.read(lambda rows: of_coins(rows).where(time > shift_time(since, -self.pause)))
-            points = self._history.table.read(lambda rows: of_coins(rows).where(time >= since))
-            candidates = points.unionByName(standing.where(time < since), allowMissingColumns=True)
+            standing = alerts.read(lambda rows: of_coins(rows).where(time > pause_before))
+            moves = self._moves.after(version).read(lambda rows: of_coins(rows).where(time >= since))
+            candidates = moves.unionByName(standing.where(time < since)).drop("since")
             alerts.write(self._alerts_among(candidates), removed=standing.select(*alerts.key))
 
-    def read(self) -> DataFrame:
-        return self.alerts.read()
-
-    def _alerts_among(self, points: DataFrame) -> DataFrame:
-        moves = points.where(F.abs("change_1min") >= self.min_change).select("id", "timestamp", "price", "change_1min")
+    def _alerts_among(self, moves: DataFrame) -> DataFrame:
         return moves.join(throttle(moves, ["id"], "timestamp", self.pause), ["id", "timestamp"], "left_semi")

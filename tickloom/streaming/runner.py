@@ -1,4 +1,4 @@
-"""How streams are started, and the frame for those that keep tables current."""
+"""How streams are started, and the two frames for those that keep a table current."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -36,6 +36,7 @@ class TableStream(ABC):
     output_mode = "append"
 
     def start(self, *sources: DataFrame, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+        """Start the stream, or resume it from its checkpoint."""
         writer = self.prepare(*sources).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
         return start_stream(writer, f"{self.folder}/checkpoint", trigger)
 
@@ -58,3 +59,23 @@ class TableStream(ABC):
 
     def _table(self, name: str, key: Sequence[str] = (), time: str | None = None) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", key, time)
+
+
+class AggregateStream(TableStream):
+    """A table stream whose history is small enough for Spark's state store, so that each batch is simply written."""
+
+    output_mode = "update"
+
+    @property
+    @abstractmethod
+    def table(self) -> VersionedTable:
+        """Where the results go."""
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        if self.table.is_committed(version):
+            # The table has this batch already, but the state store only takes it in if it is read to the end.
+            batch.write.format("noop").mode("append").save()
+        self.table.at(version).write(batch)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
