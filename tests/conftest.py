@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the datasets they share."""
 
 import os
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,17 +13,21 @@ from tickloom.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """The session is in a zone that is half an hour off and has daylight saving, since no result may depend on that."""
+    """A session that retries a failed task, in a zone that is half an hour off and has daylight saving.
+
+    No result may depend on either.
+    """
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         "tickloom tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*,2]",
+            "spark.default.parallelism": "4",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+            "spark.driver.memory": "6g",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
@@ -34,11 +39,21 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture
-def small_series_are_hot(spark):
+def session_settings(spark, request):
+    """Change settings of the session that it does not set itself, until the test ends."""
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+            request.addfinalizer(partial(spark.conf.unset, name))
+
+    return change
+
+
+@pytest.fixture
+def small_series_are_hot(session_settings):
     """Have the few rows of a test cut into blocks, as those of a hot key are at scale."""
-    spark.conf.set(MIN_HOT_ROWS_SETTING, "16")
-    yield
-    spark.conf.unset(MIN_HOT_ROWS_SETTING)
+    session_settings({MIN_HOT_ROWS_SETTING: "16"})
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +71,11 @@ def damaged_dataset(dataset, tmp_path_factory) -> str:
     return damage.write_damaged_copy(dataset, tmp_path_factory.mktemp("damaged"))
 
 
+@pytest.fixture(scope="session")
+def lopsided_dataset(dataset, tmp_path_factory) -> str:
+    return damage.write_lopsided_copy(dataset, tmp_path_factory.mktemp("lopsided"))
+
+
 @pytest.fixture(scope="session")
 def empty_dataset(small_dataset, tmp_path_factory) -> str:
     return damage.write_empty_copy(small_dataset, tmp_path_factory.mktemp("empty"))

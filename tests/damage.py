@@ -1,6 +1,7 @@
 """Copies of a dataset with the worst that its tables allow. All damage is made up for the tests."""
 
 import random
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -29,9 +30,19 @@ def write_damaged_copy(source: str, target: Path) -> str:
         "watchlists": _watchlists,
         "cycle_runs": _cycles,
     }
-    for name, damage in damages.items():
+    return _write_copy(source, target, damages)
+
+
+def write_lopsided_copy(source: str, target: Path) -> str:
+    """A copy in which one tick, one coin, one ticker, one poller and one watchlist each have a large share."""
+    crowds = {"ticks": _crowded_ticks, "api_responses": _crowded_responses, "watchlists": _crowded_watchlists}
+    return _write_copy(source, target, crowds)
+
+
+def _write_copy(source: str, target: Path, damages: dict[str, Callable[[Rows, random.Random], Rows]]) -> str:
+    for name in TABLES:
         table = pq.read_table(table_path(source, name))
-        rows = damage(table.to_pylist(), random.Random(name))
+        rows = damages[name](table.to_pylist(), random.Random(name)) if name in damages else table.to_pylist()
         pq.write_table(pa.Table.from_pylist(rows, table.schema), table_path(str(target), name))
     return str(target)
 
@@ -77,3 +88,22 @@ def _cycles(rows: Rows, chance: random.Random) -> Rows:
     """Cycles that share a start, one between two seconds, and one long before any tick; ids are not in time order."""
     starts = [_LAST_MINUTE, _LAST_MINUTE, _LAST_MINUTE - timedelta(milliseconds=500), _LAST_MINUTE - timedelta(days=99)]
     return [*rows, *({"cycle_id": -index, "started_at": start} for index, start in enumerate(starts, 1))]
+
+
+def _crowded_ticks(rows: Rows, chance: random.Random) -> Rows:
+    hot = {"id": "hot-coin", "symbol": "hot"}
+    shares_ticker = set(sorted({row["id"] or "" for row in rows})[::3])
+    for row in rows:
+        row["symbol"] = "hot" if row["id"] in shares_ticker else row["symbol"]
+    for row in chance.sample(rows, len(rows) // 10):
+        row.update(hot)
+    return [*rows, *[rows[0] | hot | {"timestamp": "2025-03-05 23:55:00", "price": 3.5}] * (2 * len(rows) // 3)]
+
+
+def _crowded_responses(rows: Rows, chance: random.Random) -> Rows:
+    return [row | {"poller_id": 0} if chance.random() < 1 / 3 else row for row in rows]
+
+
+def _crowded_watchlists(rows: Rows, chance: random.Random) -> Rows:
+    popular = chance.choice([row["ids"] for row in rows if row["ids"]])
+    return [*rows, *({"poller_id": -index, "ids": popular} for index in range(1, 10))]

@@ -1,10 +1,11 @@
 """Small inputs that the tests build. All coins, responses and corrupted texts here are made up."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -127,6 +128,17 @@ def messages(spark: SparkSession, values: Iterable[bytes | None], broker_time: d
     return frame(spark, schemas.MESSAGE, [(0, offset, broker_time, value) for offset, value in enumerate(values)])
 
 
+def failing_once(rows: DataFrame) -> DataFrame:
+    """``rows``, from tasks whose first attempt fails after it has passed them on, as if its executor were lost."""
+
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    return rows.coalesce(2).mapInArrow(pass_on, rows.schema)
+
+
 def records(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in ascending order, nulls first, with times in UTC."""
     table = rows.select(*(columns or rows.columns)).toArrow()

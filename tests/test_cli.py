@@ -88,6 +88,19 @@ def test_live_tables_and_upkeep(spark, run, tmp_path):
     assert TickTable(f"{tmp_path}/ticks").read(spark).count() == 48
 
 
+def test_the_served_tables_can_be_read_before_the_first_cycle(spark, run, tmp_path):
+    run("init")
+    assert records(read_boards(FolderStore(spark, f"{tmp_path}/served"))) == []
+
+
+def test_rejected_responses_can_be_filed_for_inspection(spark, run, tmp_path):
+    throttled = {"response_id": 99, "poller_id": 1, "fetched_at": at(0).isoformat(), "status": 429, "body": "slow down"}
+    (tmp_path / "responses" / "throttled.json").write_text(json.dumps(throttled))
+    run("validate", "--output", f"{tmp_path}/filed")
+    quarantine = spark.read.parquet(f"{tmp_path}/filed/outcome=quarantined")
+    assert records(quarantine, "body", "verdict") == [("slow down", "http_error")]
+
+
 def test_ingest_fails_when_its_stream_fails(run, tmp_path):
     (tmp_path / "topic").mkdir()
     (tmp_path / "topic" / "broken.parquet").write_bytes(b"corrupted for the test")

@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import at, frame, records, series, ticks
+from tests.samples import at, failing_once, frame, records, series, ticks
 from tickloom import schemas
-from tickloom.jobs.analytics import ServedTables, create_boards, read_boards, run_cycle
+from tickloom.jobs.analytics import ServedTables, create_boards, create_tables, read_boards, run_cycle
 from tickloom.sources.serving import PASSWORD_VARIABLE, Database, FolderStore
 
 TABLES = ServedTables()
@@ -47,6 +47,37 @@ def test_a_write_that_fails_changes_no_table_of_the_database(spark):
     with pytest.raises(Exception, match="cannot accept a NULL"):
         database.write(append={}, replace={TABLES.gainers: new, TABLES.losers: unranked})
     assert records(read_boards(database), "id") == [("old",), ("old",)]
+    own_tables = database.read("SYS.SYSTABLES").where("TABLETYPE = 'T'")
+    assert records(own_tables.select(F.lower("TABLENAME"))) == [(TABLES.gainers,), (TABLES.losers,)]
+
+
+def test_failed_tasks_lose_and_double_no_served_row(spark, store):
+    rows = frame(spark, "number int", [(number,) for number in range(100)])
+    store.write(append={"numbers": failing_once(rows)}, replace={})
+    assert records(store.read("numbers")) == records(rows)
+
+
+def test_a_load_that_was_committed_twice_is_done_again(spark, monkeypatch):
+    save, doubled = Database._save, []
+
+    def save_twice_at_first(database, rows, table, mode):
+        save(database, rows, table, mode)
+        if not doubled:
+            doubled.append(table)
+            save(database, rows, table, "append")
+
+    monkeypatch.setattr(Database, "_save", save_twice_at_first)
+    database = Database.embedded(spark)
+    database.write(append={"numbers": frame(spark, "number int", [(1,), (2,)])}, replace={})
+    assert records(database.read("numbers")) == [(1,), (2,)]
+
+
+def test_tables_that_were_created_empty_take_the_rows_of_a_cycle(spark, store):
+    create_tables(store)
+    assert store.read(TABLES.metrics).dtypes == frame(spark, schemas.METRIC_ROW, []).dtypes
+    run_cycle(ticks(spark, series("alpha", [1.0, None])), store, at(60))
+    create_tables(store)
+    assert records(store.read(TABLES.metrics), "timestamp", "price", "sma") == [(at(0), 1.0, 1.0), (at(30), None, 1.0)]
 
 
 def test_the_password_comes_from_the_environment_and_is_never_printed(spark, monkeypatch):

@@ -1,3 +1,5 @@
+"""Column expressions on times and numbers."""
+
 from datetime import UTC, date, datetime
 
 import pytest
@@ -48,6 +50,14 @@ def test_percent_change_rounds_halves_away_from_zero(spark, price, base, change)
     assert spark.range(1).select(percent_change(F.lit(price), F.lit(base))).first()[0] == change
 
 
+def test_percent_change_is_what_plain_rounding_gives_at_and_around_every_half(spark):
+    base, step = F.lit(1000.0), F.col("id") - 100_000
+    nudges = F.explode(F.lit([1 - 1e-15, 1.0, 1 + 1e-15, 1e9, 1e300]))
+    prices, price = spark.range(200_000).withColumn("nudge", nudges), (base + step / 100) * F.col("nudge")
+    found, plain = percent_change(price, base), F.round((price - base) / base * 100, 2)
+    assert prices.where(found.cast("string") != plain.cast("string")).isEmpty()
+
+
 def test_only_finite_numbers_above_zero_are_positive(spark):
     values = [1e-300, 0.0, -1.0, None, float("inf"), float("nan")]
     assert records(frame(spark, "x double", [(value,) for value in values]).where(is_positive("x"))) == [(1e-300,)]

@@ -4,26 +4,73 @@ import importlib
 
 import pytest
 
+from tests.ahead import run_ahead
 from tests.compare import assert_same_rows, open_dataset
+from tickloom.operators.skew import MIN_HOT_ROWS_SETTING
 from tickloom.plans.directory import named_queries
 
 QUERIES = named_queries()
 
+# The queries that take another route for keys with very many rows.
+SKEW_AWARE = [
+    "analytics_cycle",
+    "change_span_audit",
+    "coin_directory",
+    "comovement_groups",
+    "cycle_warmup_audit",
+    "exponential_average",
+    "metrics_upsert",
+    "moving_stats_history",
+    "poller_outages",
+    "price_changes_history",
+    "republish_ticks",
+    "scheduled_cycles",
+    "shared_poll_plan",
+    "watchlist_leaderboards",
+    "watchlist_value_at_risk",
+]
+
 
 def statement_of(name: str) -> str | None:
     return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_agrees_with_its_sql_on_damaged_tables(spark, damaged_dataset, name):
-    expected = open_dataset(damaged_dataset).sql(statement_of(name)).to_arrow_table()
+def assert_agrees_with_sql(name: str, found, dataset: str) -> None:
+    expected = open_dataset(dataset).sql(statement_of(name)).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, damaged_dataset), expected)
+    assert_same_rows(found.result(), expected)
+
+
+@pytest.fixture(scope="module")
+def on_damaged_tables(request, spark, damaged_dataset):
+    return run_ahead(request, "name", lambda name: QUERIES[name](spark, damaged_dataset).toArrow())
+
+
+@pytest.fixture(scope="module")
+def on_lopsided_tables(request, spark, lopsided_dataset):
+    touchy = spark.newSession()
+    touchy.conf.set(MIN_HOT_ROWS_SETTING, "4")
+    return run_ahead(request, "name", lambda name: QUERIES[name](touchy, lopsided_dataset).toArrow())
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dataset):
+    return run_ahead(request, "name", lambda name: QUERIES[name](spark, empty_dataset).collect())
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
+def test_query_agrees_with_its_sql_on_damaged_tables(on_damaged_tables, damaged_dataset, name):
+    assert_agrees_with_sql(name, on_damaged_tables[name], damaged_dataset)
+
+
+@pytest.mark.parametrize("name", SKEW_AWARE)
+def test_query_agrees_with_its_sql_when_hot_keys_are_split(on_lopsided_tables, lopsided_dataset, name):
+    assert_agrees_with_sql(name, on_lopsided_tables[name], lopsided_dataset)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_gives_no_rows_on_empty_tables(spark, empty_dataset, name):
-    assert QUERIES[name](spark, empty_dataset).collect() == []
+def test_query_gives_no_rows_on_empty_tables(on_empty_tables, name):
+    assert on_empty_tables[name].result() == []
 
 
 def test_every_query_says_what_it_is_for():

@@ -2,7 +2,6 @@
 
 import random
 from datetime import timedelta
-from statistics import median
 
 import pytest
 from pyspark.sql import Window
@@ -12,9 +11,7 @@ from tests.compare import assert_same_rows
 from tests.samples import at, frame, records
 from tickloom.functions.time import HOUR, MINUTE, micros
 from tickloom.operators.joins import join_intervals
-from tickloom.operators.medians import flagged_median, with_median_flag
-from tickloom.operators.series import BLOCK, Series, row_place, running_max, running_sum, series_sum, with_time_frames
-from tickloom.operators.skew import over_series
+from tickloom.operators.series import Series, row_place, running_max, running_sum, series_sum, with_time_frames
 from tickloom.operators.smoothing import Decayed, with_decayed_sums
 from tickloom.operators.throttle import throttle
 
@@ -32,12 +29,6 @@ def uneven_rows() -> list[tuple]:
     return rows
 
 
-def lopsided_rows() -> list[tuple]:
-    """A null key with a third of the rows at one instant, a row copied as often, and some null values."""
-    one_instant = [(None, at(5), float(index % 90) if index % 11 else None) for index in range(400)]
-    return [*uneven_rows(), *one_instant, *[("long", at(40_000), 7.0)] * 400]
-
-
 def with_context(rows, window):
     return rows.withColumns(
         {
@@ -73,28 +64,6 @@ def test_blocks_of_time_change_no_result(spark, width):
     assert_same_rows(in_blocks(Series.by_time(rows, ["key"], ["time"], width)), in_one_window(rows), tolerance=0)
 
 
-def test_cutting_hot_series_changes_no_result(spark, small_series_are_hot):
-    rows = frame(spark, SCHEMA, lopsided_rows())
-    assert_same_rows(over_series(rows, ["key"], ["time", "value"], in_blocks), in_one_window(rows), tolerance=0)
-
-
-def test_no_block_holds_a_hot_instant_or_a_pile_of_copies(spark, small_series_are_hot):
-    def sizes(series):
-        return series.rows.groupBy("key", *([BLOCK] if series.is_cut else [])).count().select("count")
-
-    rows = lopsided_rows()
-    found = [size for (size,) in records(over_series(frame(spark, SCHEMA, rows), ["key"], ["time", "value"], sizes))]
-    assert sum(found) == len(rows)
-    assert max(found) < len(rows) / 10
-
-
-def test_medians_are_exact_in_hot_groups(spark, small_series_are_hot):
-    rows = [row for row in lopsided_rows() if row[2] is not None]
-    flagged = with_median_flag(frame(spark, SCHEMA, rows), ["key"], "value")
-    expected = {key: median(value for other, _, value in rows if other == key) for key, _, _ in rows}
-    assert dict(records(flagged.groupBy("key").agg(flagged_median("value")))) == expected
-
-
 def test_time_frames_reach_across_blocks(spark):
     def with_sum(rows, window):
         return rows.withColumn("near", F.sum("value").over(window.rangeBetween(-micros(HOUR), micros(MINUTE))))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import samples
+from tests.ahead import run_ahead
 from tests.compare import assert_same_rows, open_dataset
 from tests.samples import at, envelope, frame, records, stamp
 from tickloom import schemas
@@ -25,6 +26,7 @@ from tickloom.streaming.monitoring import DeliveryCheck, PollerSessions
 from tickloom.streaming.prices import LatestPrices, LiveMetrics, MinuteCandles, PriceAlerts, WindowMovers
 from tickloom.streaming.publish import start_publishing
 from tickloom.streaming.runner import UNTIL_CAUGHT_UP
+from tickloom.streaming.traffic import SilentCoins, TopicTraffic
 
 MESSAGES, RESPONSES = "topic_messages", "api_responses"
 PARTS = 3
@@ -64,18 +66,49 @@ def quote(second: float, price: float, coin: str = "alpha") -> bytes:
     return envelope([{"id": coin, "current_price": price}], stamp(second))
 
 
+@pytest.fixture(scope="module")
+def after_rough_runs(request, spark, damaged_dataset, tmp_path_factory):
+    """The table of each stream after its input came in random parts, with a stop after each and one batch replayed."""
+
+    def run(stream):
+        folder, (tables, _) = tmp_path_factory.mktemp(stream.__name__), TABLE_STREAMS[stream]
+        for part in range(PARTS):
+            if part == PARTS - 1:
+                forget_commit(folder / "stream" / "checkpoint", part - 1)
+            for name in tables:
+                land_part(damaged_dataset, folder, name, part)
+            sources = [stream_table(spark, str(folder), name) for name in tables]
+            result = stream(spark, f"{folder}/stream").catch_up(*sources)
+        return result.toArrow()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(versioned, "MERGE_EVERY", 2)
+        yield run_ahead(request, "stream", run)
+
+
 @pytest.mark.parametrize("stream", TABLE_STREAMS, ids=lambda stream: stream.__name__)
-def test_table_survives_disorder_restarts_and_a_replay(spark, damaged_dataset, tmp_path, monkeypatch, stream):
-    monkeypatch.setattr(versioned, "MERGE_EVERY", 2)
-    tables, statement = TABLE_STREAMS[stream]
+def test_table_survives_disorder_restarts_and_a_replay(after_rough_runs, damaged_dataset, stream):
+    _, statement = TABLE_STREAMS[stream]
+    assert_same_rows(after_rough_runs[stream].result(), expected_rows(damaged_dataset, statement))
+
+
+@pytest.mark.parametrize(
+    ("stream", "statement"),
+    [(TopicTraffic, streams_sql.STREAM_TOPIC_TRAFFIC), (SilentCoins, streams_sql.STREAM_SILENT_COINS)],
+    ids=["TopicTraffic", "SilentCoins"],
+)
+def test_watermarked_table_survives_restarts_with_little_state(spark, damaged_dataset, tmp_path, stream, statement):
+    in_broker_order = pq.read_table(table_path(damaged_dataset, MESSAGES)).sort_by("broker_time")
+    live, part_rows = stream(spark, f"{tmp_path}/stream"), in_broker_order.num_rows // PARTS + 1
+    landing = Path(table_path(str(tmp_path), MESSAGES))
+    landing.mkdir()
     for part in range(PARTS):
-        if part == PARTS - 1:
-            forget_commit(tmp_path / "stream" / "checkpoint", part - 1)
-        for name in tables:
-            land_part(damaged_dataset, tmp_path, name, part)
-        sources = [stream_table(spark, str(tmp_path), name) for name in tables]
-        result = stream(spark, f"{tmp_path}/stream").catch_up(*sources)
-    assert_same_rows(result, expected_rows(damaged_dataset, statement))
+        pq.write_table(in_broker_order.slice(part * part_rows, part_rows), landing / f"part-{part}.parquet")
+        query = live.start(stream_table(spark, str(tmp_path), MESSAGES), trigger=UNTIL_CAUGHT_UP)
+        query.awaitTermination()
+    expected = expected_rows(damaged_dataset, statement)
+    assert_same_rows(live.read(), expected)
+    assert query.lastProgress.stateOperators[0].numRowsTotal < expected.num_rows / 2
 
 
 def test_ingest_stores_every_message_once_across_restarts(spark, damaged_dataset, tmp_path):
@@ -135,6 +168,27 @@ def test_a_late_tick_withdraws_one_alert_and_frees_another(spark, tmp_path):
     assert records(stream.catch_up(topic.subscribe(spark)), "timestamp") == [(at(60),), (at(600),)]
 
 
+def test_a_late_tick_can_show_that_a_move_was_none(spark, tmp_path):
+    topic, stream = FolderTopic(f"{tmp_path}/topic"), PriceAlerts(spark, f"{tmp_path}/stream")
+
+    def alerts_after(*values: bytes) -> list[tuple]:
+        topic.archive(samples.messages(spark, values))
+        return records(stream.catch_up(topic.subscribe(spark)), "timestamp")
+
+    assert alerts_after(quote(0, 100.0), quote(60, 100.8), quote(90, 101.2)) == [(at(90),)]
+    assert alerts_after(envelope([])) == [(at(90),)]
+    assert alerts_after(quote(30, 100.5)) == []
+
+
+def test_a_coin_is_silent_after_seven_whole_minutes(spark, tmp_path):
+    heard = {"pausing": [0, 7, 14], "silent": [0, 8], "not yet": [9], "steady": range(19)}
+    rows = [(0, 0, at(60 * minute + 59), quote(0, 1.0, coin)) for coin, minutes in heard.items() for minute in minutes]
+    topic = FolderTopic(f"{tmp_path}/topic")
+    topic.archive(frame(spark, schemas.MESSAGE, rows))
+    silences = SilentCoins(spark, f"{tmp_path}/stream").catch_up(topic.subscribe(spark))
+    assert records(silences) == [("silent", at(0), at(0), 1), ("silent", at(480), at(480), 1)]
+
+
 def test_a_late_response_joins_two_sessions(spark, tmp_path):
     def land(*seconds: float) -> list[tuple]:
         landed = frame(spark, schemas.RESPONSE, [(int(second), 1, at(second), 429) for second in seconds])

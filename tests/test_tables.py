@@ -12,7 +12,7 @@ from tickloom import schemas
 from tickloom.jobs import backfill, maintenance
 from tickloom.jobs.restatement import MetricHistory
 from tickloom.market.metrics import Metrics
-from tickloom.market.ticks import point_series, price_points
+from tickloom.market.ticks import point_series, price_points, recent_prices
 from tickloom.sources import versioned
 from tickloom.sources.tick_table import TickTable
 from tickloom.sources.versioned import VersionedTable
@@ -74,6 +74,22 @@ def test_a_lookup_reads_only_the_dates_it_needs(table, rows):
     assert records(table.lookup(rows(("a", at(0), None)))) == [("a", at(0), 1)]
 
 
+def test_a_batch_spread_over_many_hours_still_finds_all_its_rows_and_skips_others(table, rows):
+    stored = [("a", at(1_800 * half_hour), 1) for half_hour in range(400)]
+    table.write(rows(*stored, (None, None, 1)))
+    wanted = [*stored[:100:4], *stored[300::4]]
+    assert records(table.lookup(rows(*wanted))) == wanted
+    in_reach = table.touched_by(rows(*wanted), "time")
+    assert table.read(lambda found: found.where(in_reach)).count() < len(stored) / 2
+
+
+def test_a_lookback_on_the_compact_table_skips_earlier_dates(spark, tmp_path):
+    tables = maintenance.compact(ticks(spark, series("alpha", [1.0, 2.0, 3.0], start=-30)), str(tmp_path))
+    (day_before,) = tmp_path.glob("ticks/*/tick_date=2025-03-04/*.parquet")
+    day_before.write_bytes(b"corrupted for the test")
+    assert records(recent_prices(tables.ticks.since(at(1)), at(421)), "timestamp", "price") == [(at(30), 3.0)]
+
+
 def test_compaction_twice_does_not_double_the_table(spark, tmp_path):
     stored = ticks(spark, series("alpha", [1.0, 2.0, 3.0], step=DAY / 2), [("n/a", "alpha")] * 2).repartition(3)
     maintenance.compact(stored, str(tmp_path))

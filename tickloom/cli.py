@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from tickloom import schemas
 from tickloom.jobs import backfill, maintenance, publishing
-from tickloom.jobs.analytics import run_cycle
+from tickloom.jobs.analytics import create_tables, run_cycle
 from tickloom.jobs.chain import run_chain
 from tickloom.plans.directory import named_queries
 from tickloom.session import build_session
@@ -24,6 +24,7 @@ from tickloom.streaming.monitoring import DeliveryCheck, PollerSessions
 from tickloom.streaming.prices import LatestPrices, LiveMetrics, MinuteCandles, PriceAlerts, WindowMovers
 from tickloom.streaming.publish import start_publishing
 from tickloom.streaming.runner import UNTIL_CAUGHT_UP
+from tickloom.streaming.traffic import SilentCoins, TopicTraffic
 
 Command = Callable[[SparkSession, Settings, argparse.Namespace], None]
 
@@ -35,11 +36,23 @@ LIVE_TABLES = {
     "movers": (WindowMovers, ["messages"]),
     "metrics": (LiveMetrics, ["messages"]),
     "alerts": (PriceAlerts, ["messages"]),
+    "traffic": (TopicTraffic, ["messages"]),
+    "silent-coins": (SilentCoins, ["messages"]),
     "poller-sessions": (PollerSessions, ["responses"]),
     "deliveries": (DeliveryCheck, ["responses", "messages"]),
 }
 
 
+def init(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
+    """Create the metrics table and both leaderboards empty, unless they exist."""
+    create_tables(settings.store.open(spark), settings.cycle.tables)
+
+
+def validate(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
+    """File all landed responses as accepted or quarantined, with their bodies and verdicts."""
+    publishing.sort_responses(settings.responses.read(spark), options.output)
+
+
 def publish(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     """Publish all landed responses to the topic, and report how many were rejected."""
     publishing.publish_responses(settings.responses.read(spark), settings.topic.open(), settings.coins.selection(spark))
@@ -138,6 +151,8 @@ def build_parser() -> argparse.ArgumentParser:
     at_time.add_argument("--now", type=datetime.fromisoformat, help="the time of the cycle; UTC unless it has a zone")
     to_table.add_argument("--output", required=True, metavar="PATH", help="the folder of the table to write")
 
+    add(init)
+    add(validate, parents=[to_table])
     add(publish)
     add(follow, parents=[as_stream])
     add(ingest, parents=[as_stream]).add_argument(
@@ -167,7 +182,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tickloom").setLevel(logging.INFO)
     try:
         settings = Settings.load(options.settings) if options.settings else Settings({})
-        options.command(build_session(f"tickloom {options.command.__name__}"), settings, options)
+        spark = build_session(f"tickloom {options.command.__name__}", settings.spark)
+        options.command(spark, settings, options)
     except SettingsError as error:
         parser.error(str(error))
 

@@ -19,8 +19,12 @@ DEFAULTS = {
 
 
 def build_session(app_name: str = "tickloom", options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. ``options`` and anything given to ``spark-submit`` win over ``DEFAULTS``."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(options or {})).getOrCreate()
+    """Start or join a session. ``options`` and anything given to ``spark-submit`` win over ``DEFAULTS``.
+
+    Spark's web page stays off unless ``options`` turn it on.
+    """
+    chosen = {"spark.ui.enabled": "false", **(options or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
     for name, value in DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 from pathlib import Path
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -144,6 +145,7 @@ _SECTIONS = {
     "streams": StreamSettings,
     "store": StoreSettings,
     "cycle": CycleSettings,
+    "spark": dict,
 }
 
 
@@ -157,6 +159,7 @@ class Settings:
     streams: StreamSettings
     store: StoreSettings
     cycle: CycleSettings = CycleSettings()
+    spark: Mapping[str, str] = MappingProxyType({})
 
     def __init__(self, sections: Mapping[str, Mapping]) -> None:
         for name, values in sections.items():

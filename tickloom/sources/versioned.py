@@ -14,14 +14,14 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.time import utc_date
+from tickloom.functions.time import as_utc, instant, utc_date
 from tickloom.operators.joins import join_null_safe
 from tickloom.sources import files, pruning
 from tickloom.sources.workspace import cached
@@ -86,6 +86,11 @@ class VersionedTable:
         manifest = self._manifest(self.next_version() - 1)
         return _standing(self._newest_rows(manifest.schema, manifest.folders, narrow))
 
+    def since(self, moment: datetime) -> DataFrame:
+        """The current rows whose ``time`` is ``moment`` or later. Earlier dates are not read."""
+        is_recent = (F.col(self.date_column) >= as_utc(moment).date()) & (F.col(self.time) >= instant(moment))
+        return self.read(lambda rows: rows.where(is_recent))
+
     def written_by(self, version: int) -> DataFrame:
         """The rows that one version wrote."""
         manifest = self._manifest(version)
