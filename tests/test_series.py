@@ -73,15 +73,25 @@ def test_time_frames_reach_across_blocks(spark):
     assert_same_rows(found, with_sum(rows, Window.partitionBy("key").orderBy(F.unix_micros("time"))), tolerance=0)
 
 
-@pytest.mark.parametrize("decay", [0.01, 0.5, 0.99])
+@pytest.mark.parametrize("decay", [1e-6, 0.01, 0.5, 0.99])
 def test_decayed_sums_follow_the_recurrence(spark, decay):
     rows, levels, expected = uneven_rows(), {}, []
     for key, time, value in rows:
         levels[key] = decay * levels.get(key, 0.0) + value
         expected.append((key, time, value, levels[key]))
     series = Series.by_time(frame(spark, SCHEMA, rows), ["key"], ["time"], 4 * HOUR)
-    found = with_decayed_sums(series, {"level": Decayed(F.col("value"), decay)}).to_frame()
-    assert_same_rows(found, frame(spark, f"{SCHEMA}, level double", expected), tolerance=1e-12)
+    numbered = series.with_totals(place=row_place()).to_frame()
+    found = with_decayed_sums(numbered, ["key"], "place", {"level": Decayed(F.col("value"), decay)}, block_rows=1)
+    assert_same_rows(found.drop("place"), frame(spark, f"{SCHEMA}, level double", expected), tolerance=1e-12)
+
+
+def test_decayed_sums_remember_a_term_for_as_long_as_a_double_can(spark):
+    rows = frame(spark, "key string, place int", [("a", place) for place in range(1, 991)])
+    pulse = (F.col("place") == 1).cast("double")
+    sums = {"fast": Decayed(pulse, 0.01), "slow": Decayed(pulse, 0.5)}
+    _, fast, slow = zip(*records(with_decayed_sums(rows, ["key"], "place", sums), "place", *sums))
+    assert fast[:148] == pytest.approx([0.01**age for age in range(148)], rel=1e-12, abs=0)
+    assert slow == pytest.approx([0.5**age for age in range(990)], rel=1e-12, abs=0)
 
 
 @pytest.mark.parametrize("pause", [MINUTE, 7 * MINUTE, 3 * HOUR])

@@ -15,7 +15,10 @@ def is_positive(name: str) -> Column:
 
 
 def percent_change(price: Column, base: Column) -> Column:
-    """The change from ``base`` in percent, to two places, halves away from zero; null without a non-zero base."""
+    """The change from ``base`` in percent, to two places, halves away from zero; null without a non-zero base.
+
+    Both arguments are used several times, so give it plain columns and not window functions.
+    """
     return _round_to_hundredths(F.try_divide(price - base, base) * 100)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.time import HOUR, floor_time
 from tickloom.market.metrics import Metrics
 from tickloom.market.ticks import point_series
+from tickloom.operators.series import Series
 from tickloom.sources.versioned import VersionedTable
 from tickloom.sources.workspace import cached
 
@@ -51,7 +52,8 @@ class MetricHistory:
         with cached(points), cached(self._hours_to_read(points, version)) as hours:
             in_reach = table.touched_by(hours, "hour", HOUR)
             stored = table.read(lambda rows: _with_hour(rows.where(in_reach)).join(hours, _COIN_HOUR, "left_semi"))
-            with cached(self._beside_stored(points, stored)) as merged:
+            merged = self._beside_stored(points, stored)
+            with cached(merged.rows):
                 table.write(self._changed_rows(merged))
         return table.written_by(version)
 
@@ -77,24 +79,32 @@ class MetricHistory:
         points_between = F.least("from_earlier", "from_later")
         return hours.where(points_between < self.metrics.reach).select(*_COIN_HOUR)
 
-    def _beside_stored(self, points: DataFrame, stored: DataFrame) -> DataFrame:
-        """Every point of either side with the price that stands now, and its stored values as ``before``."""
-        before = stored.select(*_KEY, F.struct("price", *self.metrics.names).alias("before"))
-        return before.join(points, _KEY, "full").withColumn("price", F.greatest("price", "before.price"))
+    @property
+    def _stored_names(self) -> dict[str, str]:
+        return {name: f"stored_{name}" for name in ("price", *self.metrics.names)}
+
+    def _beside_stored(self, points: DataFrame, stored: DataFrame) -> Series:
+        """Every point of either side with the price that stands now, and with its stored values if it has any."""
+        before = stored.withColumnsRenamed(self._stored_names).withColumn("price", F.col("stored_price"))
+        both = point_series(before.unionByName(points, allowMissingColumns=True))
+        return both.with_ties_merged(**{name: F.max(name) for name in ("price", *self._stored_names.values())})
 
-    def _changed_rows(self, merged: DataFrame) -> DataFrame:
-        values = ["price", *self.metrics.names]
+    def _changed_rows(self, merged: Series) -> DataFrame:
+        """The rows that are new, or whose price or metrics are no longer the stored ones."""
 
         def derive(rows: DataFrame, window: WindowSpec) -> DataFrame:
-            changed = F.when(~F.col("price").eqNullSafe(F.col("before.price")), F.col("place"))
-            placed = rows.withColumn("place", F.row_number().over(window))
-            since_change = F.col("place") - F.max(changed).over(window.rowsBetween(Window.unboundedPreceding, 0))
-            return self.metrics.derive(placed.withColumn("affected", since_change <= self.metrics.reach), window)
+            repriced_at = F.when(~F.col("price").eqNullSafe(F.col("stored_price")), F.col("timestamp"))
+            last_repriced = F.max(repriced_at).over(window.rowsBetween(Window.unboundedPreceding, 0))
+            oldest_used = F.lag("timestamp", self.metrics.reach).over(window)
+            marked = rows.withColumns({"last_repriced": last_repriced, "oldest_used": oldest_used})
+            return self.metrics.derive(marked, window)
 
         # Only the affected rows are sure to have all their predecessors among the hours that were read.
-        after = point_series(merged).with_neighbours(derive, before=self.metrics.reach).where("affected")
-        status = F.when(F.col("before").isNull(), "new").otherwise("restated").alias("status")
-        return after.where(~F.struct(*values).eqNullSafe(F.col("before"))).select(*_KEY, *values, status)
+        is_affected = F.col("last_repriced") >= F.coalesce("oldest_used", "last_repriced")
+        now, before = F.array(*self._stored_names), F.array(*self._stored_names.values())
+        changed = merged.with_neighbours(derive, before=self.metrics.reach).where(is_affected & (now != before))
+        status = F.when(F.col("stored_price").isNull(), "new").otherwise("restated")
+        return changed.select(*_KEY, *self._stored_names, status.alias("status"))
 
 
 def _with_hour(points: DataFrame) -> DataFrame:

@@ -51,17 +51,18 @@ def changes_over_time(
 ) -> DataFrame:
     """Each point's percent change from the price that stood one horizon earlier, if that was fresh to ``tolerance``."""
 
-    def with_changes(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        changes = {}
+    def with_bases(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        bases = {}
         for name, horizon in horizons.items():
             up_to_target = window.rangeBetween(Window.unboundedPreceding, -micros(horizon))
             is_fresh = F.last("timestamp").over(up_to_target) >= shift_time("timestamp", -horizon - tolerance)
-            changes[name] = percent_change(F.col("price"), F.when(is_fresh, F.last("price").over(up_to_target)))
-        return rows.withColumns(changes)
+            bases[name] = F.when(is_fresh, F.last("price").over(up_to_target))
+        return rows.withColumns(bases)
 
     reach = [end for horizon in horizons.values() for end in (-horizon - tolerance, -horizon)]
     width = max(POINT_BLOCK, tolerance)
-    return with_time_frames(price_points(ticks), ["id"], "timestamp", with_changes, reach=reach, width=width)
+    based = with_time_frames(price_points(ticks), ["id"], "timestamp", with_bases, reach=reach, width=width)
+    return based.withColumns({name: percent_change(F.col("price"), F.col(name)) for name in horizons})
 
 
 def regular_grid(ticks: DataFrame, step: timedelta = POLL_INTERVAL, max_age: timedelta = LOOKBACK) -> DataFrame:

@@ -4,7 +4,7 @@ A cycle sees the ticks from one lookback before its start through its start. Cyc
 then ``cycle_id``. Those that share a start see the same ticks, so results are computed once per start.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import latest
 from tickloom.functions.time import DAY, HOUR, MICROSECOND, MINUTE, floor_time, micros, shift_time
-from tickloom.market.boards import leaderboards
+from tickloom.market.boards import latest_changes, leaderboards, rank_boards
 from tickloom.market.metrics import METRIC_TABLE_COLUMNS, Metrics, with_metrics
 from tickloom.market.ticks import LOOKBACK, TICK_ORDER, price_series
 from tickloom.operators.joins import join_intervals
@@ -129,38 +129,36 @@ def try_lookbacks(ticks: DataFrame, cycles: DataFrame, minutes: Sequence[int] =
     ``warm_coin_count`` adds up over the cycles. Ticks are joined to cycles only once, for the longest lookback.
     """
     prices, longest = price_series(ticks), max(minutes) * MINUTE
-    trial = F.explode(F.lit(list(minutes)))
-    age = F.ceil((F.unix_micros("started_at") - F.unix_micros("timestamp")) / micros(MINUTE)).alias("age")
+    age = F.unix_micros("started_at") - F.unix_micros("timestamp")
 
-    def ticks_in_reach() -> Column:
-        return F.sum(F.when(F.col("age") <= F.col("lookback_minutes"), F.col("count")).otherwise(0))
+    def per_trial(aggregate: Callable[[int], Column]) -> Column:
+        """An aggregate for the length of each lookback in microseconds, as an array of rows with its ``value``."""
+        rows = [F.struct(F.lit(trial), aggregate(micros(trial * MINUTE))) for trial in minutes]
+        return F.array(*(row.cast("struct<lookback_minutes: int, value: bigint>") for row in rows)).alias("trials")
 
-    by_age = seen_by(prices, cycles, longest).groupBy("cycle_id", "id", age).count()
-    coins = by_age.withColumn("lookback_minutes", trial).groupBy("lookback_minutes", "cycle_id", "id")
-    is_warm = F.col("rows") > Metrics.long_lag
+    coins = seen_by(prices, cycles, longest).groupBy("cycle_id", "id")
+    is_warm = F.col("value") > Metrics.long_lag
     appended = (
-        coins.agg(ticks_in_reach().alias("rows"))
+        coins.agg(per_trial(lambda length: F.count_if(age <= length)))
+        .select(F.inline("trials"))
         .groupBy("lookback_minutes")
-        .agg(F.sum("rows").alias("appended_rows"), F.count_if(is_warm).alias("warm_coin_count"))
+        .agg(F.sum("value").alias("appended_rows"), F.count_if(is_warm).alias("warm_coin_count"))
     )
 
     # An instant is analysed if the first cycle after it reaches back to it.
     instants = materialize(prices.groupBy("timestamp").count())
     first_ages = seen_by(instants, _starts(cycles), longest).groupBy("timestamp").agg(F.min(age).alias("age"))
-    analysed = (
-        instants.join(first_ages, "timestamp", "left")
-        .withColumn("lookback_minutes", trial)
-        .groupBy("lookback_minutes")
-        .agg(F.sum("count").alias("stored"), ticks_in_reach().alias("analysed"))
-    )
+    in_reach = per_trial(lambda length: F.sum(F.when(F.col("age") <= length, F.col("count")).otherwise(0)))
+    totals = instants.join(first_ages, "timestamp", "left").agg(F.sum("count").alias("stored"), in_reach)
+    analysed = totals.where(F.col("stored") > 0).select("stored", F.inline("trials"))
     return (
         analysed.join(appended, "lookback_minutes", "left")
         .fillna(0)
         .select(
             "lookback_minutes",
             "appended_rows",
-            (F.col("stored") - F.col("analysed")).alias("missed_ticks"),
-            (F.col("appended_rows") - F.col("analysed")).alias("surplus_rows"),
+            (F.col("stored") - F.col("value")).alias("missed_ticks"),
+            (F.col("appended_rows") - F.col("value")).alias("surplus_rows"),
             "warm_coin_count",
         )
     )
@@ -168,8 +166,8 @@ def try_lookbacks(ticks: DataFrame, cycles: DataFrame, minutes: Sequence[int] =
 
 def served_boards(ticks: DataFrame, cycles: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
     """What both boards showed after every cycle. A cycle without ticks leaves those of ``source_cycle_id`` standing."""
-    seen = seen_by(price_series(ticks), _starts(cycles), lookback)
-    active = materialize(seen.select("started_at", F.lit(True).alias("has_ticks")).distinct())
+    changes = materialize(latest_changes(seen_by(price_series(ticks), _starts(cycles), lookback), ["started_at"]))
+    active = changes.select("started_at", F.lit(True).alias("has_ticks")).distinct()
     writer = running_max(F.when(F.col("has_ticks"), F.struct(*CYCLE_ORDER)))
     sources = (
         _schedule(cycles.join(active, "started_at", "left"))
@@ -177,7 +175,7 @@ def served_boards(ticks: DataFrame, cycles: DataFrame, lookback: timedelta = LOO
         .to_frame()
         .select("cycle_id", "source.started_at", F.col("source.cycle_id").alias("source_cycle_id"))
     )
-    standing = sources.join(leaderboards(seen, ["started_at"]), "started_at")
+    standing = sources.join(rank_boards(changes, ["started_at"]), "started_at")
     return standing.select("cycle_id", "board", "rank", "id", "symbol", "source_cycle_id")
 
 

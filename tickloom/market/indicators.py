@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import zero_below
-from tickloom.functions.time import MINUTE
 from tickloom.market.metrics import Metrics
-from tickloom.market.ticks import CLOSE_BLOCK, close_series, minute_closes, point_series, price_points, priced_ticks
+from tickloom.market.ticks import close_series, minute_closes, point_series, price_points, priced_ticks
 from tickloom.operators.series import Series, row_place, running_max
 from tickloom.operators.skew import over_series
 from tickloom.operators.smoothing import Decayed, with_decayed_sums
@@ -22,6 +21,8 @@ _MACD_NOISE = 1e-8
 
 def _decay(span: int) -> float:
     """What an exponential average of ``span`` rows keeps of its previous value."""
+    if span < 2:
+        raise ValueError("An exponential average must span at least two rows")
     return 1 - 2 / (span + 1)
 
 
@@ -32,7 +33,8 @@ def true_ema(ticks: DataFrame, span: int = Metrics.ema_rows) -> DataFrame:
 
     def averages(series: Series) -> DataFrame:
         term = F.when(F.col("seq") == 1, price).otherwise((1 - decay) * price)
-        return plain.over(with_decayed_sums(series.with_totals(seq=row_place()), {"true_ema": Decayed(term, decay)}))
+        numbered = plain.over(series.with_totals(seq=row_place()))
+        return with_decayed_sums(numbered, ["id"], "seq", {"true_ema": Decayed(term, decay)})
 
     rows = over_series(priced_ticks(ticks).select("id", "timestamp", "price"), ["id"], ["timestamp", "price"], averages)
     return rows.select("id", "seq", "timestamp", "price", "true_ema", F.col("ema").alias("plain_mean"))
@@ -83,8 +85,8 @@ def _smoothed_moves(ticks: DataFrame, sums: dict[str, Decayed]) -> DataFrame:
     """Minute closes with ``sums``, whose terms may use the ``move`` from the previous close and the place ``seq``."""
     previous = running_max(F.struct("minute_start", "close"), inclusive=False)
     closes = close_series(minute_closes(ticks)).with_totals(seq=row_place(), previous=previous)
-    moves = closes.with_columns(move=F.coalesce(F.col("close") - F.col("previous.close"), F.lit(0.0)))
-    return with_decayed_sums(moves, sums, block_rows=CLOSE_BLOCK // MINUTE).to_frame()
+    moves = closes.to_frame().withColumn("move", F.coalesce(F.col("close") - F.col("previous.close"), F.lit(0.0)))
+    return with_decayed_sums(moves, ["id"], "seq", sums)
 
 
 def breakouts(ticks: DataFrame, closes: int = 20, deviations: float = 2.0) -> DataFrame:

@@ -18,6 +18,8 @@ _QUANTILE_ACCURACY = 2_000
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 _DISTINCT_BITS = 14
 
+_MERGERS = 1_024
+
 
 def move_quantiles(
     ticks: DataFrame, percents: Sequence[int] = MOVE_PERCENTS, max_gap: timedelta = MINUTE
@@ -71,7 +73,15 @@ def busiest_coins(ticks: DataFrame, share: float = 0.01) -> DataFrame:
     """Every coin with more than ``share`` of the identified ticks, and none with less than half of that."""
     # A frequent-items sketch is off by less than 4 / tracked of all rows, which is an eighth of the share here.
     tracked, reported = F.lit(int(32 / share)), F.lit(int(2 / share))
-    sketch = F.call_function("approx_top_k", F.col("id"), reported, tracked)
-    summary = ticks.where(F.col("id").isNotNull()).agg(sketch.alias("top"), F.count("*").alias("total_ticks"))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("id"), tracked)
+
+    # Sketches are merged in two steps, so that no task has to take one from every partition of the table.
+    named = ticks.where(F.col("id").isNotNull()).withColumn("merger", F.spark_partition_id() % _MERGERS)
+    parts = named.groupBy("merger").agg(sketch.alias("sketch"), F.count("*").alias("ticks"))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, reported)
+
+    # Without a grouping key, every empty partition would give a merged sketch of no type, on which Spark fails.
+    summary = parts.groupBy(F.lit("all")).agg(top.alias("top"), F.sum("ticks").alias("total_ticks"))
     coins = summary.select(F.inline("top").alias("id", "tick_estimate"), "total_ticks")
     return coins.where(F.col("tick_estimate") >= 0.75 * share * F.col("total_ticks"))

@@ -92,6 +92,7 @@ class Series:
 
     @property
     def is_cut(self) -> bool:
+        """Whether a series can have several blocks."""
         return BLOCK in self.rows.columns
 
     @property
@@ -104,6 +105,7 @@ class Series:
         return [*self.keys, BLOCK] if self.is_cut else [*self.keys]
 
     def to_frame(self) -> DataFrame:
+        """The rows without their blocks."""
         return self.rows.drop(BLOCK)
 
     def with_rows(self, rows: DataFrame) -> Series:
@@ -111,8 +113,14 @@ class Series:
         return replace(self, rows=rows)
 
     def with_columns(self, **columns: Column) -> Series:
+        """Add columns that are computed row by row, or over ``block_window``."""
         return self.with_rows(self.rows.withColumns(columns))
 
+    def with_ties_merged(self, **aggregates: Column) -> Series:
+        """Aggregate the rows that tie on ``order``. They must be few, as this shares the shuffle of the windows."""
+        together = self.rows.repartition(*self._block_keys)
+        return self.with_rows(together.groupBy(*self._block_keys, *self.order).agg(*aliased(aggregates)))
+
     def with_carry(self, summary: Mapping[str, Column], carry: Callable[[WindowSpec], Mapping[str, Column]]) -> Series:
         """Tell each row of a cut series something about the other blocks.
 

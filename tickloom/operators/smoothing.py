@@ -1,80 +1,67 @@
-"""Exponential smoothing as a parallel scan, in built-in window functions.
+"""Exponential smoothing in built-in window functions.
 
-The recurrence ``level = decay * previous level + term`` is linear. So a block can be summed up without knowing what
-came before it: it scales the level it receives by ``decay ** rows`` and adds a level of its own.
+The recurrence ``level = decay * previous level + term`` is a running sum in disguise: divide the term of row ``k`` by
+``decay ** k``, add up, and multiply back. That divisor soon leaves the range of a double, so a series is summed in
+stretches, and each stretch takes over what is left of the ones before it. After two stretches nothing is left that a
+double could tell from zero, which also lets a long series be cut into blocks that overlap by that much.
 """
 
 import math
-import sys
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import add_all
-from tickloom.operators.series import Series
 
-# Each pass over a block multiplies the number of rows that a level covers by this much.
-_FAN_IN = 6
+# What a stretch leaves of a term at the least. Its square is about the smallest double.
+_STRETCH_WEIGHT = 1e-150
+
+_MIN_BLOCK_ROWS = 100_000
 
 
 class Decayed(NamedTuple):
-    """The recurrence ``level = decay * previous level + term``, from a level of 0. ``term`` must not be null."""
+    """The recurrence ``level = decay * previous level + term``, from a level of 0.
+
+    ``term`` must not be null, and ``decay`` lies strictly between 0 and 1.
+    """
 
     term: Column
     decay: float
 
     @property
-    def memory(self) -> int:
-        """The number of rows after which the weight of a term is below the smallest normal double."""
-        return math.ceil(math.log(sys.float_info.min, self.decay)) if self.decay else 1
-
-
-def with_decayed_sums(series: Series, sums: Mapping[str, Decayed], *, block_rows: int = sys.maxsize) -> Series:
-    """Add the level of each recurrence. A known bound on the rows of a block, ``block_rows``, saves passes."""
-    series = series.with_columns(**{name: recurrence.term for name, recurrence in sums.items()})
-    if series.is_cut:
-        series = _with_entering_levels(series, sums)
-
-    window = series.block_window
-    reach = min(block_rows, max(recurrence.memory for recurrence in sums.values()))
-    covered = 1
-    while covered < reach:
-        lags = range(covered, min(covered * _FAN_IN, reach), covered)
-        wider = {
-            name: F.col(name) + add_all(F.lag(name, lag, 0.0).over(window) * recurrence.decay**lag for lag in lags)
-            for name, recurrence in sums.items()
-        }
-        series = series.with_columns(**wider)
-        covered *= _FAN_IN
-    return series
-
-
-def _with_entering_levels(series: Series, sums: Mapping[str, Decayed]) -> Series:
-    """Add to the first term of each block what remains of all earlier blocks."""
-    window = series.block_window
-    place, size = F.col("_place"), F.col("_size")
-    whole_block = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = series.with_columns(_place=F.row_number().over(window), _size=F.count("*").over(whole_block))
-
-    def effect(name: str, decay: float) -> Column:
-        own_level = F.sum(F.col(name) * F.pow(decay, size - place))
-        return F.struct(F.pow(decay, F.count("*")).alias("scale"), own_level.alias("level"))
-
-    def entering(blocks: WindowSpec) -> dict[str, Column]:
-        return {
-            f"_entering_{name}": F.aggregate(
-                F.collect_list(name).over(blocks.rowsBetween(-recurrence.memory, -1)),
-                F.lit(0.0),
-                lambda level, block: level * block["scale"] + block["level"],
-            )
-            for name, recurrence in sums.items()
-        }
-
-    rows = placed.with_carry({name: effect(name, decay) for name, (_, decay) in sums.items()}, entering).rows
-    seeded = {
-        name: F.col(name) + F.when(place == 1, decay * F.col(f"_entering_{name}")).otherwise(0.0)
+    def stretch_rows(self) -> int:
+        """The most rows over which the recurrence can be taken as one running sum."""
+        return max(math.floor(math.log(_STRETCH_WEIGHT, self.decay)), 1)
+
+
+def with_decayed_sums(
+    rows: DataFrame, keys: Sequence[str], place: str, sums: Mapping[str, Decayed], block_rows: int = _MIN_BLOCK_ROWS
+) -> DataFrame:
+    """Add the level of each recurrence to series whose rows are numbered from 1, without gaps, in ``place``."""
+    length = min(recurrence.stretch_rows for recurrence in sums.values())
+    overlap = 2 * max(recurrence.stretch_rows for recurrence in sums.values())
+    index = F.col(place) - 1
+    offset = index % length
+
+    home, needed_in = (F.floor((index + ahead) / max(block_rows, overlap)) for ahead in (0, overlap))
+    copies = rows.withColumn("_part", F.explode(F.sequence(home, needed_in)))
+    terms = {name: term / F.pow(decay, offset) for name, (term, decay) in sums.items()}
+    scaled = copies.withColumns({"_stretch": F.floor(index / length), **terms})
+
+    stretches = Window.partitionBy(*keys, "_part").orderBy("_stretch")
+    so_far = Window.partitionBy(*keys, "_part", "_stretch").orderBy(place).rowsBetween(Window.unboundedPreceding, 0)
+
+    def left_over(name: str, recurrence: Decayed) -> Column:
+        steps = range(1, math.ceil(2 * recurrence.stretch_rows / length) + 1)
+        earlier = {back: F.coalesce(F.sum(name).over(stretches.rangeBetween(-back, -back)), F.lit(0)) for back in steps}
+        shrink = recurrence.decay**length
+        return add_all(total * shrink * shrink ** (back - 1) for back, total in earlier.items())
+
+    carried = scaled.withColumns({f"_left_{name}": left_over(name, recurrence) for name, recurrence in sums.items()})
+    levels = {
+        name: (F.col(f"_left_{name}") + F.sum(name).over(so_far)) * F.pow(decay, offset)
         for name, (_, decay) in sums.items()
     }
-    return series.with_rows(rows.withColumns(seeded).select(*series.rows.columns))
+    return carried.withColumns(levels).where(F.col("_part") == home).select(*rows.columns, *sums)

@@ -1,19 +1,19 @@
 """Let an event through only if the last one let through is long enough ago.
 
 The rule is sequential, yet an hour of events can start in only a few ways: its first event to pass lies within one
-pause of its start, or is the first one after that. Each hour tabulates where each of those starts would end. Following
-the tables from hour to hour gives every hour its true start, and the hours are then walked in parallel.
+pause of its start, or is the first one after that. Each hour works out where each of those starts would end. Following
+these few ways from hour to hour gives every hour its true start, and the hours are then walked in parallel.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.time import HOUR, floor_micros, micros
-
-_LONG_AGO = -(2**62)
+from tickloom.operators.walks import walk_groups
 
 
 def throttle(events: DataFrame, keys: Sequence[str], time: str, pause: timedelta) -> DataFrame:
@@ -22,27 +22,24 @@ def throttle(events: DataFrame, keys: Sequence[str], time: str, pause: timedelta
     The first event of a key always passes, and events that are held back do not prolong the pause.
     """
     quiet = micros(pause)
-    moment, times, block = F.unix_micros(time), F.col("_times"), F.col("_block")
-    blocks = events.groupBy(*keys, floor_micros(moment, HOUR).alias("_block")).agg(
+    moment, times, first = F.unix_micros(time), F.col("_times"), F.col("_first")
+    hours = events.groupBy(*keys, floor_micros(moment, HOUR).alias("_hour")).agg(
         F.sort_array(F.collect_set(moment)).alias("_times")
     )
 
-    def way_through(first: Column) -> Column:
-        last = F.aggregate(times, first, lambda last, now: F.when(now >= last + quiet, now).otherwise(last))
-        return F.struct(first.alias("first"), last.alias("last"))
-
-    def follow(trail: Column, table: Column) -> Column:
-        last = F.coalesce(F.try_element_at(trail, F.lit(-1))["last"], F.lit(_LONG_AGO))
-        return F.concat(trail, F.slice(F.filter(table["ways"], lambda way: way["first"] >= last + quiet), 1, 1))
-
-    def extend(passed: Column, now: Column) -> Column:
+    def let_through(passed: Column, now: Column) -> Column:
         return F.when(now >= F.element_at(passed, -1) + quiet, F.array_append(passed, now)).otherwise(passed)
 
-    starts = F.slice(times, 1, F.size(F.filter(times, lambda now: now < block + quiet)) + 1)
-    tables = F.sort_array(F.collect_list(F.struct(block, F.transform(starts, way_through).alias("ways"))))
-    no_ways = F.array().cast("array<struct<first:bigint,last:bigint>>")
-    taken = blocks.groupBy(*keys).agg(F.aggregate(tables, no_ways, follow)["first"].alias("_firsts"))
-    firsts = taken.select(*keys, F.explode_outer("_firsts").alias("_first"))
-    started = blocks.join(firsts.withColumn("_block", floor_micros(F.col("_first"), HOUR)), [*keys, "_block"])
-    passed = started.select(*keys, F.explode(F.aggregate(times, F.array("_first"), extend)).alias(time))
-    return passed.withColumn(time, F.timestamp_micros(time))
+    def ways_taken(ways: Iterator[tuple[int, int]]) -> Iterator[tuple[int]]:
+        free_from = -math.inf
+        for start, end in ways:
+            if start >= free_from:
+                free_from = end + quiet
+                yield (start,)
+
+    passing = F.aggregate(times, F.array(first), let_through)
+    possible_starts = F.slice(times, 1, F.size(F.filter(times, lambda now: now < F.col("_hour") + quiet)) + 1)
+    ways = hours.withColumn("_first", F.explode(possible_starts)).withColumn("_last", F.element_at(passing, -1))
+    starts = walk_groups(ways, keys, ["_first", "_last"], ways_taken, "_first bigint")
+    started = hours.join(starts.withColumn("_hour", floor_micros(first, HOUR)), [*keys, "_hour"])
+    return started.select(*keys, F.explode(passing).alias(time)).withColumn(time, F.timestamp_micros(time))
