@@ -1,6 +1,8 @@
 """Every named query against the plain SQL that states its result, and on tables without rows."""
 
 import importlib
+import re
+from pathlib import Path
 
 import pytest
 
@@ -75,3 +77,5 @@ def test_query_gives_no_rows_on_empty_tables(on_empty_tables, name):
 
 def test_every_query_says_what_it_is_for():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", guide, re.MULTILINE) == list(QUERIES)

@@ -51,8 +51,10 @@ def test_leaderboards_cut_each_partition_down_before_both_shuffles(lookback, pla
 
 
 @pytest.mark.parametrize("name", ["market_cap_page", "watchlist_quotes", "clock_offset_audit", "topic_retries"])
-def test_documents_are_parsed_once(spark, small_dataset, plan_of, name):
-    assert plan_of(named_queries()[name](spark, small_dataset)).count("from_json") == 1
+def test_a_document_is_read_a_second_time_only_if_it_has_errors(spark, small_dataset, plan_of, name):
+    plan = plan_of(named_queries()[name](spark, small_dataset))
+    assert plan.count("from_json") == 2
+    assert re.search(r"WHEN isnull\(.* ELSE (isnotnull\()?from_json\(StructField\(complete", plan)
 
 
 @pytest.mark.parametrize(
@@ -66,10 +68,17 @@ def test_range_and_pair_joins_stay_equi_joins_when_nothing_can_be_broadcast(
     assert not re.search("CartesianProduct|Broadcast|SinglePartition|Python", plan)
 
 
-def test_a_lookback_does_not_open_the_files_of_earlier_dates(spark, tmp_path):
-    topic, table = FolderTopic(f"{tmp_path}/topic"), TickTable(f"{tmp_path}/ticks")
-    topic.archive(messages(spark, [envelope([{"id": "alpha"}], stamp(second)) for second in (-1, 0)]))
+@pytest.mark.parametrize(
+    ("by_hour", "skipped", "kept_hours"),
+    [(False, "tick_date=2025-03-04", [4, 5, 24]), (True, "tick_date=2025-03-05/tick_hour=4", [5, 24])],
+    ids=["by date", "by hour"],
+)
+def test_a_lookback_does_not_open_earlier_partitions(spark, tmp_path, by_hour, skipped, kept_hours):
+    topic, table = FolderTopic(f"{tmp_path}/topic"), TickTable(f"{tmp_path}/ticks", by_hour)
+    texts = ["n/a", *(stamp(3_600 * hour) for hour in (-1, 4, 5, 24))]
+    topic.archive(messages(spark, [envelope([{"id": "alpha"}], text) for text in texts]))
     start_ingest(topic.subscribe(spark), table, f"{tmp_path}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
-    (day_before,) = tmp_path.glob("ticks/tick_date=2025-03-04/*.parquet")
-    day_before.write_bytes(b"corrupted for the test")
-    assert records(table.read(spark, since=at(0)), "timestamp") == [(stamp(0),)]
+    (earlier,) = tmp_path.glob(f"ticks/{skipped}/*.parquet")
+    earlier.write_bytes(b"corrupted for the test")
+    found = TickTable(table.path).read(spark, since=at(5.5 * 3_600))
+    assert records(found, "timestamp") == [(stamp(3_600 * hour),) for hour in kept_hours]

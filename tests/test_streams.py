@@ -131,6 +131,14 @@ def test_ingest_stores_every_message_once_across_restarts(spark, damaged_dataset
     assert_same_rows(table.read(spark), expected_rows(damaged_dataset, streams_sql.INGEST_TICKS))
 
 
+def test_ingest_refuses_a_table_whose_checkpoint_is_lost(spark, tmp_path):
+    topic, table = FolderTopic(f"{tmp_path}/topic"), TickTable(f"{tmp_path}/ticks")
+    topic.archive(samples.messages(spark, [quote(0, 1.0)]))
+    start_ingest(topic.subscribe(spark), table, f"{tmp_path}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
+    with pytest.raises(ValueError, match="restore its checkpoint"):
+        start_ingest(topic.subscribe(spark), table, f"{tmp_path}/another", UNTIL_CAUGHT_UP)
+
+
 def test_publishing_resumes_from_its_checkpoint(spark, damaged_dataset, tmp_path):
     topic = FolderTopic(f"{tmp_path}/topic")
     selection = CoinSelection(watchlists=read_table(spark, damaged_dataset, "watchlists"), page_size=20)

@@ -137,6 +137,7 @@ def query(spark: SparkSession, settings: Settings, options: argparse.Namespace)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by the docstring of its function."""
     parser = argparse.ArgumentParser(prog="tickloom", description=__doc__)
     parser.add_argument("--settings", metavar="FILE", help="the TOML file that says where everything is")
     commands = parser.add_subparsers(title="commands", required=True)
@@ -176,6 +177,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that ``arguments`` name, by default those of the process."""
     parser = build_parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.feed.watchlists import watchlist_entries
 from tickloom.feed.wire import PAGE_SIZE
 from tickloom.market.catalog import coin_summaries
-from tickloom.operators.series import Series, row_place
+from tickloom.operators.series import Series
 from tickloom.operators.skew import over_series
 from tickloom.sources.workspace import materialize
 
@@ -20,12 +20,8 @@ def shared_pages(watchlists: DataFrame, ticks: DataFrame, page_size: int = PAGE_
     watched = watchlist_entries(watchlists).groupBy("id").agg(F.count("*").alias("watcher_count"))
     coins = watched.join(coin_summaries(ticks).select("id", "market_cap"), "id")
     sortable = coins.withColumns({"market": F.lit("all"), "smallness": -F.coalesce("market_cap", F.lit(0))})
-
-    def with_place(series: Series) -> DataFrame:
-        return series.with_totals(place=row_place()).to_frame()
-
     index = F.col("place") - 1
-    return over_series(materialize(sortable), ["market"], ["smallness", "id"], with_place).select(
+    return over_series(materialize(sortable), ["market"], ["smallness", "id"], Series.numbered).select(
         (F.floor(index / page_size) + 1).alias("page"),
         (index % page_size + 1).cast("int").alias("position"),
         "id",

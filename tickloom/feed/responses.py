@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.feed.watchlists import watched_ids
 from tickloom.feed.wire import PAGE_SIZE, coin_array, market_cap_order
-from tickloom.functions.columns import evaluated_once
-from tickloom.functions.documents import is_array_text, parse_document
+from tickloom.functions.documents import is_array_text, with_document
 from tickloom.functions.time import format_time
 from tickloom.schemas import COIN_FIELDS
 
@@ -22,6 +21,7 @@ VERDICTS = ("no_response", "http_error", "not_json", "not_array", "bad_element",
 
 
 def is_accepted() -> Column:
+    """Whether a response that went through ``judge_responses`` was accepted."""
     return F.col("verdict") == "accepted"
 
 
@@ -31,17 +31,17 @@ def judge_responses(responses: DataFrame, fields: Sequence[str] = COIN_FIELDS) -
     The verdict is the first that applies of ``no_response``, ``http_error``, ``not_json``, ``not_array``,
     ``bad_element`` (one that is not an object) and ``accepted``. A missing or mistyped field of a coin is null.
     """
-    parsed = responses.withColumn("_parsed", evaluated_once(parse_document(F.col("body"), coin_array(fields))))
-    coins = F.col("_parsed.content")
+    parsed, coins = with_document(responses, F.col("body"), coin_array(fields)), F.col("content")
     verdict = (
         F.when(F.col("status").isNull(), "no_response")
         .when(F.col("status") >= FIRST_ERROR_STATUS, "http_error")
-        .when(F.col("_parsed.well_formed").isNull(), "not_json")
+        .when(~F.col("well_formed"), "not_json")
         .when(~is_array_text(F.col("body")), "not_array")
         .when(F.forall(coins, lambda coin: coin.isNotNull()), "accepted")
         .otherwise("bad_element")
     )
-    return parsed.withColumn("verdict", verdict).withColumn("coins", F.when(is_accepted(), coins)).drop("_parsed")
+    judged = parsed.withColumn("verdict", verdict)
+    return judged.select(*responses.columns, "verdict", F.when(is_accepted(), coins).alias("coins"))
 
 
 def accepted_polls(responses: DataFrame, fields: Sequence[str] = COIN_FIELDS) -> DataFrame:

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from tickloom.functions.columns import evaluated_once
-from tickloom.functions.documents import encode_document, parse_document
-from tickloom.operators.series import Series, row_place
+from tickloom.functions.documents import encode_document, with_document
+from tickloom.operators.series import Series
 from tickloom.operators.skew import over_series
 from tickloom.schemas import COIN, COIN_FIELDS, TICK_COLUMN_OF
 
@@ -37,19 +36,16 @@ def open_messages(messages: DataFrame, fields: Sequence[str] = COIN_FIELDS) -> D
     object), ``bad_data`` (``data`` is not an array of objects and nulls), ``empty`` and ``accepted``. ``data`` is null
     for the first three. A coin's field of the wrong type is null, and rejects nothing.
     """
-    text = F.col("value").cast("string")
     envelope = StructType([StructField("timestamp", StringType()), StructField("data", coin_array(fields))])
-    parsed = messages.withColumn("_parsed", evaluated_once(parse_document(F.try_validate_utf8(text), envelope)))
-    content, well_formed = F.col("_parsed.content"), F.col("_parsed.well_formed")
+    parsed = with_document(messages, F.try_validate_utf8(F.col("value").cast("string")), envelope)
     verdict = (
         F.when(F.col("value").isNull(), "no_value")
-        .when(well_formed.isNull() | content.isNull(), "not_envelope")
-        .when(content["data"].isNull(), "bad_data")
-        .when(F.array_size(content["data"]) == 0, "empty")
+        .when(F.col("content").isNull(), "not_envelope")
+        .when(F.col("content.data").isNull(), "bad_data")
+        .when(F.array_size("content.data") == 0, "empty")
         .otherwise("accepted")
     )
-    opened = {name: F.when(well_formed, content[name]) for name in envelope.names}
-    return parsed.withColumns({**opened, "verdict": verdict}).drop("_parsed")
+    return parsed.select(*messages.columns, "content.*", verdict.alias("verdict"))
 
 
 def read_envelopes(messages: DataFrame, fields: Sequence[str] = COIN_FIELDS) -> DataFrame:
@@ -102,8 +98,7 @@ def repack_ticks(ticks: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     coin = F.struct(*(F.col(column).alias(field) for field, column in TICK_COLUMN_OF.items())).alias("coin")
 
     def paginate(series: Series) -> DataFrame:
-        placed = series.with_totals(place=row_place()).to_frame()
-        pages = placed.groupBy("timestamp", F.floor((F.col("place") - 1) / page_size))
+        pages = series.numbered().groupBy("timestamp", F.floor((F.col("place") - 1) / page_size))
         return pages.agg(F.sort_array(F.collect_list(F.struct("place", coin)))["coin"].alias("data"))
 
     envelopes = over_series(ticks.withColumns(sort_keys), ["timestamp"], [*sort_keys, *others], paginate)

@@ -1,25 +1,34 @@
 """Strict JSON on top of ``from_json``, which on its own accepts text that is not JSON."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from tickloom.functions.columns import evaluated_once
+
+_ON_ERROR = "text_with_errors"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ON_ERROR}
 
 # How a JSON value starts once ``untyped_objects`` has put a space at the start of each string. The rest are numbers.
 _TYPE_BY_FIRST_CHARACTER = {" ": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
-def parse_document(text: Column, kind: DataType) -> Column:
-    """Parse ``text`` once into ``struct<content: kind, well_formed: boolean>``.
+def with_document(rows: DataFrame, text: Column, kind: DataType) -> DataFrame:
+    """Add whether ``text`` is ``well_formed`` JSON, and its ``content`` as ``kind``, which is null if it is not.
 
-    ``from_json`` stops after the first value and keeps what it read before an error. So the text is placed in an
-    object, ahead of a closing member that the parser only reaches if the text is one whole value. ``well_formed`` is
-    true or null, and ``content`` means nothing without it. A member of the wrong type is null; its siblings stay.
+    A member of the wrong type is null, and its siblings stay.
     """
-    wrapped = F.concat(F.lit('{"content":'), text, F.lit(',"well_formed":true}'))
-    schema = StructType([StructField("content", kind), StructField("well_formed", BooleanType())])
-    return F.from_json(wrapped, schema, _STRICT)
+    # The reader stops after the first value. A member placed behind the text shows whether that was all of it.
+    wrapped = F.concat(F.lit('{"content":'), text, F.lit(',"complete":true}'))
+    schema = StructType().add("content", kind).add("complete", "boolean").add(_ON_ERROR, "string")
+    parsed = rows.withColumn("_parsed", evaluated_once(F.from_json(wrapped, schema, _STRICT)))
+
+    # It also carries on after broken syntax as it does after a wrong type. Skipping the content tells the two apart.
+    syntax_only = F.from_json(wrapped, StructType([schema["complete"]]), _STRICT)
+    first = F.col("_parsed")
+    is_complete = F.when(first[_ON_ERROR].isNull(), first["complete"]).otherwise(syntax_only["complete"])
+    judged = parsed.withColumn("well_formed", evaluated_once(is_complete.isNotNull()))
+    return judged.withColumn("content", F.when(F.col("well_formed"), first["content"])).drop("_parsed")
 
 
 def is_array_text(text: Column) -> Column:

@@ -91,6 +91,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY.total_seconds()).cast("int"))
 
 
+def utc_hour(time: Column | str) -> Column:
+    """The UTC hour of the day of ``time``, from 0 to 23."""
+    return F.pmod(F.floor(F.unix_seconds(time) / HOUR.total_seconds()), F.lit(DAY // HOUR)).cast("int")
+
+
 def zone_offset(difference: Column) -> Column:
     """The zone offset that is nearest to a difference between two clocks, both in microseconds. Halves go up."""
     return floor_micros(difference + micros(_ZONE_STEP / 2), _ZONE_STEP)

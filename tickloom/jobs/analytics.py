@@ -30,6 +30,7 @@ class ServedTables:
 
     @property
     def boards(self) -> dict[str, str]:
+        """The table of each board."""
         return {GAINERS: self.gainers, LOSERS: self.losers}
 
 

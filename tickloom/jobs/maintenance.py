@@ -15,6 +15,8 @@ from tickloom.sources.workspace import cached
 
 
 class CompactTicks(NamedTuple):
+    """The two tables that ``compact`` writes. Together they hold every tick."""
+
     ticks: VersionedTable
     quarantine: VersionedTable
 

@@ -34,7 +34,10 @@ def publish_responses(responses: DataFrame, topic: Topic, selection: CoinSelecti
 
 
 def refill_topic(ticks: DataFrame, topic: Topic) -> None:
-    """Publish the whole tick table again, so that ingesting the topic gives back exactly its rows."""
+    """Publish the whole tick table again, so that ingesting the topic gives back exactly its rows.
+
+    JSON has no NaN and no infinity. Should a tick hold one, it comes back as null.
+    """
     topic.publish(encode_envelopes(repack_ticks(ticks)))
 
 

@@ -31,6 +31,7 @@ class MetricHistory:
 
     @property
     def table(self) -> VersionedTable:
+        """The result table."""
         return VersionedTable(self.spark, f"{self.folder}/points", key=_KEY, time="timestamp")
 
     @property

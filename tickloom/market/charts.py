@@ -37,6 +37,7 @@ def candles(ticks: DataFrame, widths: Sequence[timedelta] = CANDLE_WIDTHS) -> Da
 
 
 def _rolled_up(narrow_candles: DataFrame, time: str, *bucket: Column | str) -> DataFrame:
+    """One candle per ``bucket``, from the narrower ones in it, which start at ``time``."""
     return narrow_candles.groupBy("id", "block", *bucket).agg(
         F.min_by("open", time).alias("open"),
         F.max("high").alias("high"),

@@ -73,6 +73,7 @@ def twins(
 
 def _correlations(vectors: DataFrame, watchlists: DataFrame, min_minutes: int) -> DataFrame:
     # A pair follows the hours of its rarer coin, so a coin on every list is only fetched for hours that count.
+    """``watched_correlations``, from the ``hourly_vectors`` of the returns."""
     shared_hours = (
         _watched_pairs(vectors, watchlists)
         .join(vectors.toDF("rarer", "hour", "x"), "rarer")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import latest
 from tickloom.functions.time import DAY, HOUR, MICROSECOND, MINUTE, floor_time, micros, shift_time
 from tickloom.market.boards import latest_changes, leaderboards, rank_boards
-from tickloom.market.metrics import METRIC_TABLE_COLUMNS, Metrics, with_metrics
-from tickloom.market.ticks import LOOKBACK, TICK_ORDER, price_series
+from tickloom.market.metrics import METRIC_TABLE_COLUMNS, Metrics
+from tickloom.market.ticks import LOOKBACK, TICK_ORDER, price_series, readable_ticks
 from tickloom.operators.joins import join_intervals
 from tickloom.operators.series import Series, row_place, running_max, running_sum
 from tickloom.operators.skew import over_series
@@ -33,8 +33,7 @@ def seen_by(rows: DataFrame, cycles: DataFrame, lookback: timedelta = LOOKBACK)
 
 def metrics_of_all_cycles(ticks: DataFrame, cycles: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
     """The rows that each cycle appends. A tick in two lookbacks appears twice, with the metrics of each."""
-    seen = seen_by(price_series(ticks), cycles, lookback).drop("started_at")
-    return with_metrics(seen, ["cycle_id"]).select("cycle_id", *METRIC_TABLE_COLUMNS)
+    return _over_each_cycle(ticks, cycles, lookback, Metrics().over).select("cycle_id", *METRIC_TABLE_COLUMNS)
 
 
 def metrics_as_first_seen(ticks: DataFrame, cycles: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
@@ -47,14 +46,12 @@ def metrics_as_first_seen(ticks: DataFrame, cycles: DataFrame, lookback: timedel
     def with_next_time(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return metrics.derive(rows.withColumn("next_time", F.lead("timestamp").over(window)), window)
 
+    def measure(series: Series) -> DataFrame:
+        return series.with_neighbours(with_next_time, before=metrics.reach, after=1)
+
     starts = cycles.groupBy("started_at").agg(F.min("cycle_id").alias("cycle_id"))
-    starts = _schedule(starts).with_neighbours(with_previous_start, before=1)
-    measured = over_series(
-        seen_by(price_series(ticks), starts, lookback).drop("started_at"),
-        ["cycle_id", "id"],
-        TICK_ORDER,
-        lambda series: series.with_neighbours(with_next_time, before=metrics.reach, after=1),
-    )
+    starts = materialize(_schedule(starts).with_neighbours(with_previous_start, before=1))
+    measured = _over_each_cycle(ticks, starts, lookback, measure)
     is_unseen = F.col("previous_start").isNull() | (F.col("timestamp") > F.col("previous_start"))
     is_last = ~F.col("timestamp").eqNullSafe(F.col("next_time"))
     return measured.where(is_unseen & is_last).select("cycle_id", *METRIC_TABLE_COLUMNS)
@@ -80,11 +77,8 @@ def warm_up_losses(
     ``blank_rows`` have no row ``lag`` back in the cycle although they have one in the history. ``unranked_coins`` are
     kept off the boards because that goes for their last row.
     """
-
-    def with_place(series: Series) -> DataFrame:
-        return series.with_totals(place=row_place()).to_frame()
-
-    history = over_series(price_series(ticks).select("id", "timestamp"), ["id"], ["timestamp"], with_place)
+    times = ticks.select("id", "timestamp")
+    history = over_series(times, ["id"], ["timestamp"], Series.numbered, prepare=readable_ticks)
     coins = (
         seen_by(history, _starts(cycles), lookback)
         .groupBy("started_at", "id")
@@ -216,6 +210,17 @@ def follow_through(
     return outcomes.select("cycle_id", "board", "rank", "id", "entry_price", "exit_price", growth)
 
 
+def _over_each_cycle(
+    ticks: DataFrame, cycles: DataFrame, lookback: timedelta, compute: Callable[[Series], DataFrame]
+) -> DataFrame:
+    """Run ``compute`` on the price series of every coin as each cycle sees it."""
+
+    def as_seen(stored: DataFrame) -> DataFrame:
+        return seen_by(price_series(stored), cycles, lookback).drop("started_at")
+
+    return over_series(ticks, ["cycle_id", "id"], TICK_ORDER, compute, prepare=as_seen)
+
+
 def _starts(cycles: DataFrame) -> DataFrame:
     return cycles.select("started_at").distinct()
 

@@ -36,7 +36,8 @@ def true_ema(ticks: DataFrame, span: int = Metrics.ema_rows) -> DataFrame:
         numbered = plain.over(series.with_totals(seq=row_place()))
         return with_decayed_sums(numbered, ["id"], "seq", {"true_ema": Decayed(term, decay)})
 
-    rows = over_series(priced_ticks(ticks).select("id", "timestamp", "price"), ["id"], ["timestamp", "price"], averages)
+    order = ["timestamp", "price"]
+    rows = over_series(ticks.select("id", *order), ["id"], order, averages, prepare=priced_ticks)
     return rows.select("id", "seq", "timestamp", "price", "true_ema", F.col("ema").alias("plain_mean"))
 
 

@@ -60,16 +60,18 @@ class Metrics:
         return series.with_neighbours(self.derive, before=self.reach)
 
 
-def with_metrics(prices: DataFrame, within: Sequence[str] = (), metrics: Metrics = Metrics()) -> DataFrame:
-    """Add the metrics to a price series. Each coin starts afresh for every value of the columns ``within``."""
-    return over_series(prices, [*within, "id"], TICK_ORDER, metrics.over)
+def with_metrics(prices: DataFrame, metrics: Metrics = Metrics()) -> DataFrame:
+    """Add the metrics to a price series. Each coin starts afresh at its first row there."""
+    return over_series(prices, ["id"], TICK_ORDER, metrics.over)
 
 
 def metric_history(ticks: DataFrame, metrics: Metrics = Metrics()) -> DataFrame:
     """The metrics of every readable tick over its coin's whole history, with its place there as ``seq``."""
-    history = over_series(
-        price_series(ticks), ["id"], TICK_ORDER, lambda series: metrics.over(series.with_totals(seq=row_place()))
-    )
+
+    def measure(series: Series) -> DataFrame:
+        return metrics.over(series.with_totals(seq=row_place()))
+
+    history = over_series(ticks, ["id"], TICK_ORDER, measure, prepare=price_series)
     return history.select("id", "seq", "timestamp", "price", *metrics.names)
 
 
@@ -94,8 +96,10 @@ def true_spans(ticks: DataFrame, lag: int = Metrics.long_lag, tolerance: float =
         span = F.unix_micros("timestamp") - F.unix_micros(F.lag("timestamp", lag).over(window))
         return rows.withColumn("seconds", span / micros(SECOND))
 
-    times = readable_ticks(ticks.select("id", "timestamp"))
-    spans = over_series(times, ["id"], ["timestamp"], lambda series: series.with_neighbours(with_span, before=lag))
+    def measure(series: Series) -> DataFrame:
+        return series.with_neighbours(with_span, before=lag)
+
+    spans = over_series(ticks.select("id", "timestamp"), ["id"], ["timestamp"], measure, prepare=readable_ticks)
     seconds, meant = F.col("seconds"), lag * POLL_INTERVAL
     return (
         spans.where(seconds.isNotNull())

@@ -84,6 +84,7 @@ def minute_closes(ticks: DataFrame, **aggregates: Column) -> DataFrame:
 
 
 def close_series(closes: DataFrame) -> Series:
+    """Rows with one ``minute_start`` each per ``id``, as series."""
     return Series.by_time(closes, ["id"], ["minute_start"], CLOSE_BLOCK)
 
 

@@ -70,6 +70,7 @@ def predict_direction(ticks: DataFrame, cutoff: datetime) -> Evaluation:
 
 
 def _logistic_fit(training: DataFrame, features: list[str]) -> Column:
+    """Fit a logistic regression of ``label``, and return its probability as a plain expression."""
     assembled = VectorAssembler(inputCols=features, outputCol="features").transform(training)
     model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=30).fit(assembled)
     logit = add_all(F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
@@ -110,6 +111,7 @@ def predict_volatility(ticks: DataFrame, cutoff: datetime) -> Evaluation:
 
 
 def _volatility_examples(ticks: DataFrame) -> DataFrame:
+    """Every complete bucket that is followed by another, with its features and that one's move as ``next_move``."""
     bucket, size = _BUCKET_MINUTES * MINUTE, F.abs("ret")
     last_size = F.max_by(size, "minute_start")
     ends_on_bad_print = (last_size > _BAD_PRINT) & (F.abs(F.sum("ret")) > _BAD_PRINT)

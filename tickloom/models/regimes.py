@@ -31,6 +31,8 @@ _MIN_GAIN_PER_MINUTE = 2e-3
 
 
 class _Chain(NamedTuple):
+    """A hidden Markov model: the transitions between states, and each state's mean and variance of every feature."""
+
     transitions: np.ndarray
     means: np.ndarray
     variances: np.ndarray
@@ -100,6 +102,7 @@ def _market_minutes(ticks: DataFrame) -> DataFrame:
 
 
 def _fit(minutes: DataFrame, max_passes: int) -> _Chain:
+    """Baum-Welch: one Spark job per pass, until a pass adds next to nothing to the likelihood."""
     moments = (F.array(*(F.coalesce(moment(name), F.lit(0.0)) for name in FEATURES)) for moment in (F.avg, F.var_pop))
     count, centre, variance = minutes.select(F.count("*"), *moments).first()
     centre, variance = np.array(centre), np.maximum(variance, _MIN_VARIANCE)

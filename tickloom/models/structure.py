@@ -7,7 +7,7 @@ from tickloom.functions.numbers import clip, is_positive, varies
 from tickloom.market.ticks import minute_closes, minute_returns, with_other_minutes
 from tickloom.operators.eigen import leading_eigenpair
 from tickloom.operators.kmeans import refine_clusters
-from tickloom.operators.series import Series, row_place
+from tickloom.operators.series import Series
 from tickloom.sources.workspace import materialize
 
 SEGMENT_FEATURES = ("log_cap", "log_volume", "log_move")
@@ -45,12 +45,13 @@ def segments(ticks: DataFrame, count: int = 5, min_returns: int = 10) -> DataFra
     by_cap = Series.in_blocks(coins, [], ["log_cap", "id"], F.floor(F.col("log_cap") * 1000))
     index, (small, larger_groups) = F.col("place") - 1, divmod(size, count)
     group = F.floor(F.greatest(index / (small + 1), F.try_divide(index - larger_groups, F.lit(small)))).cast("int")
-    seeded = by_cap.with_totals(place=row_place()).to_frame().withColumns({"segment": group, **scores})
+    seeded = by_cap.numbered().withColumns({"segment": group, **scores})
     clustered = refine_clusters(materialize(seeded), list(scores), "segment", count)
     return clustered.select("id", *SEGMENT_FEATURES, "segment")
 
 
 def _profiles(ticks: DataFrame, min_returns: int) -> DataFrame:
+    """The ``SEGMENT_FEATURES`` of every coin that has all three and at least ``min_returns`` returns."""
     volume = F.max(F.when(is_positive("total_volume"), F.col("total_volume")))
     closes = with_other_minutes(minute_closes(ticks, cap=F.max("market_cap"), volume=volume), previous=("close", -1))
     coins = closes.groupBy("id").agg(

@@ -20,6 +20,8 @@ _MAX_PASSES = 2_000
 
 
 class Eigenpair(NamedTuple):
+    """An eigenvector as rows of ``(row, loading)``, and its eigenvalue."""
+
     vector: DataFrame
     value: float
 
@@ -87,6 +89,8 @@ def _multiply(rows: DataFrame, columns: np.ndarray, trials: np.ndarray) -> np.nd
 
 
 def _project(rows: DataFrame, columns: np.ndarray, weights: np.ndarray) -> DataFrame:
+    """``X`` times the vector that has ``weights`` at ``columns``."""
+
     @F.pandas_udf("double")
     def dot(row_columns: pd.Series, values: pd.Series) -> pd.Series:
         return pd.Series([row @ weights[columns.searchsorted(labels)] for labels, row in zip(row_columns, values)])

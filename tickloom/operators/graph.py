@@ -18,6 +18,8 @@ FINISHING_EDGES = 250_000
 
 
 class _Step(NamedTuple):
+    """One contraction: the edge that each node picked, and the node that it became part of."""
+
     picks: DataFrame
     roots: DataFrame
 
@@ -78,6 +80,7 @@ def _follow_to_roots(pointers: DataFrame) -> DataFrame:
 
 
 def _find(parents: dict[str, str], node: str) -> str:
+    """The root of a node's set. The path to it is halved on the way."""
     while (parent := parents.setdefault(node, node)) != node:
         parents[node] = node = parents[parent]
     return node
@@ -91,11 +94,13 @@ def _join(parents: dict[str, str], first: str, second: str) -> bool:
 
 
 def _joining_edges(edges: Iterator[tuple]) -> Iterator[tuple]:
+    """Kruskal's algorithm on edges in ascending order."""
     parents = {}
     return ((cost, a, b) for cost, a, b, u, v in edges if _join(parents, u, v))
 
 
 def _roots_of_nodes(edges: Iterator[tuple]) -> list[tuple[str, str]]:
+    """Each node of the edges with the root of its component."""
     parents = {}
     for u, v in edges:
         _join(parents, u, v)

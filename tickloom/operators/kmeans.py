@@ -55,5 +55,6 @@ def _distances(features: Sequence[str], centres: Mapping[int, Sequence[float]])
 
 
 def _summarise(rows: DataFrame, features: Sequence[str], label: Column, *more: Column) -> list[Row]:
+    """One row per ``label`` with its ``centre``, its ``size`` and any ``more`` aggregates."""
     centre = F.array(*map(F.avg, features)).alias("centre")
     return rows.groupBy(label.alias("label")).agg(centre, F.count("*").alias("size"), *more).collect()

@@ -155,6 +155,10 @@ class Series:
         columns = {name: finished(name, total) for name, total in totals.items()}
         return self.with_rows(rows.withColumns(columns).drop(*carried.values()))
 
+    def numbered(self) -> DataFrame:
+        """The rows with their ``place`` in the series, from 1."""
+        return self.with_totals(place=row_place()).to_frame()
+
     def with_neighbours(self, derive: Derive, *, before: int = 0, after: int = 0) -> DataFrame:
         """Apply ``derive``, which may look at most ``before`` rows back and ``after`` rows ahead."""
         window = self.block_window

@@ -35,15 +35,21 @@ _CUTS, _POSITION, _SALT, _SALTS = "_cuts", "_position", "_salt", "_salts"
 
 
 def over_series(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], compute: Callable[[Series], DataFrame]
+    source: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    compute: Callable[[Series], DataFrame],
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Run ``compute`` on the series in ``rows``, with the hot ones cut into even blocks.
+    """Run ``compute`` on the series in ``prepare(source)``, with the hot ones cut into even blocks.
 
     Blocks of fixed time suit series with at most one row per second. This is for those without such a bound, where one
-    coin, one instant or one repeated row can be most of a table. It scans ``rows`` right away to choose the cuts, so
-    materialize them first if they are costly.
+    coin, one instant or one repeated row can be most of a table.
+
+    To choose the cuts, ``source`` is sampled right away, so materialize it first if it is costly. Steps that work row
+    by row, such as parsing, belong in ``prepare``, which that pass applies only to the sample.
     """
-    cuts = _choose_cuts(rows, keys, order)
+    rows, cuts = prepare(source), _choose_cuts(source, prepare, keys, order)
     if cuts is None:
         return compute(Series(rows, keys, order))
 
@@ -91,13 +97,15 @@ def _with_position(rows: DataFrame, order: Sequence[str], seed: int) -> DataFram
     return rows.withColumn(_POSITION, F.struct(*order, F.rand(seed).alias("_lot")))
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+def _choose_cuts(
+    source: DataFrame, prepare: Callable[[DataFrame], DataFrame], keys: Sequence[str], order: Sequence[str]
+) -> DataFrame | None:
     """One row per hot key with the ascending positions at which to cut it, or ``None`` if no key is hot."""
-    min_hot_rows, cores = _min_hot_rows(rows), rows.sparkSession.sparkContext.defaultParallelism
+    min_hot_rows, cores = _min_hot_rows(source), source.sparkSession.sparkContext.defaultParallelism
     samples_per_share = _SAMPLES_PER_BLOCK * _BLOCKS_PER_SHARE
     rate = min(1.0, samples_per_share / min_hot_rows)
 
-    drawn = _with_position(rows.sample(rate, _SAMPLE_SEED), order, _SAMPLE_LOT_SEED)
+    drawn = _with_position(prepare(source.sample(rate, _SAMPLE_SEED)), order, _SAMPLE_LOT_SEED)
     with cached(drawn.select(*keys, _POSITION)) as sample:
         sizes = sample.groupBy(*keys).count()
         total, largest = (size or 0 for size in sizes.select(F.sum("count"), F.max("count")).first())

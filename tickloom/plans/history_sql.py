@@ -106,11 +106,11 @@ REPAIRED_TICK_TIMES = f"""
 WITH {READABLE},
 sightings AS (
     SELECT *, {time_of("last_updated")} AS updated_at,
-        (15 * floor(epoch(timestamp - updated_at) / 900 + 0.5))::INT AS offset_minutes,
+        (15 * floor(epoch(timestamp - updated_at) / 900 + 0.5))::BIGINT AS offset_minutes,
         timestamp - to_minutes(offset_minutes) AS utc_time
     FROM readable WHERE id IS NOT NULL
 )
-SELECT id, timestamp, price, offset_minutes, utc_time FROM sightings
+SELECT id, timestamp, price, try_cast(offset_minutes AS INT) AS offset_minutes, utc_time FROM sightings
 QUALIFY bool_and(epoch(utc_time - updated_at) BETWEEN -5 AND 90) OVER (PARTITION BY id, updated_at)
     AND offset_minutes <> 0 AND offset_minutes BETWEEN -12 * 60 AND 14 * 60
 """

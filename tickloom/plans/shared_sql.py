@@ -18,15 +18,17 @@ def time_of(text: str) -> str:
 
 
 def utc(zoned: str) -> str:
+    """A timestamp with a zone as a plain one in UTC, whatever the zone of the connection."""
     return f"make_timestamp(epoch_us({zoned}))"
 
 
 def half_up(value: str, places: int) -> str:
     """Round the shortest decimal form of a double, and not its binary value, half away from zero."""
-    return f"round(({value})::VARCHAR::DECIMAL(38, 20), {places})::DOUBLE"
+    return f"coalesce(round(try_cast(({value})::VARCHAR AS DECIMAL(38, 20)), {places})::DOUBLE, {value})"
 
 
 def change(price: str, base: str) -> str:
+    """The percent change from ``base``, to two places."""
     return half_up(f"({price} - {base}) / nullif({base}, 0) * 100", 2)
 
 
@@ -52,6 +54,7 @@ def coin_fields(coin: str) -> str:
 
 
 def readable(source: str, name: str = "readable") -> str:
+    """The rows of ``source`` that have a readable time, typed, as the table ``name``."""
     return f"""{name} AS (
     SELECT * FROM (SELECT * REPLACE ({time_of("timestamp")} AS timestamp) FROM {source}) WHERE timestamp IS NOT NULL
 )"""

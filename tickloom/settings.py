@@ -80,12 +80,13 @@ class TopicSettings:
 
 @dataclass(frozen=True)
 class TickSettings:
-    """Where ticks are stored."""
+    """Where ticks are stored, and whether each hour has a partition of its own."""
 
     path: str
+    by_hour: bool = False
 
     def open(self) -> TickTable:
-        return TickTable(self.path)
+        return TickTable(self.path, self.by_hour)
 
 
 @dataclass(frozen=True)
@@ -96,6 +97,7 @@ class StreamSettings:
     trigger: str = DEFAULT_TRIGGER
 
     def folder_of(self, stream: str) -> str:
+        """The subfolder of one stream."""
         return f"{self.folder}/{stream}"
 
 
@@ -177,4 +179,5 @@ class Settings:
 
     @classmethod
     def load(cls, path: str) -> Settings:
+        """Read and check a TOML file."""
         return cls(tomllib.loads(Path(path).read_text(encoding="utf-8")))

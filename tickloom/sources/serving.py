@@ -24,6 +24,8 @@ _NO_SUCH_TABLE = ("42P01", "42X05", "42Y07", "42S02")
 
 
 class Store(Protocol):
+    """Named tables that a cycle can append to and replace."""
+
     def write(self, *, append: Mapping[str, DataFrame], replace: Mapping[str, DataFrame]) -> None:
         """Add rows to some tables and replace the rows of others. Missing tables are created."""
 
@@ -123,6 +125,7 @@ class Database:
         return [insert] if keep_older else [f"DELETE FROM {table}", insert]
 
     def _exists(self, table: str) -> bool:
+        """Ask the database itself, which knows how it folds the case of a name. Any other error is passed on."""
         try:
             self._number(f"SELECT COUNT(*) FROM {table} WHERE 1 = 0")
         except Py4JJavaError as error:

@@ -8,27 +8,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom import schemas
-from tickloom.functions.time import as_utc, parse_time, utc_date
+from tickloom.functions.columns import aliased
+from tickloom.functions.time import as_utc, parse_time, utc_date, utc_hour
+from tickloom.sources import files
 
 
 @dataclass(frozen=True)
 class TickTable:
     """Ticks exactly as they came, partitioned by UTC date so that a lookback need not read all history.
 
+    A feed whose days are too large to scan every few minutes should write the table ``by_hour`` as well, at the price
+    of more files. That is fixed by the first write, and readers find it out for themselves.
+
     Readers follow the commit log of the stream, so they never see a batch that did not finish. For the same reason
     they would not see files written by anything else: load old ticks through the stream.
     """
 
     path: str
+    by_hour: bool = False
 
     def writer(self, ticks: DataFrame) -> DataStreamWriter:
         """A writer, not yet started, that appends a stream of ticks. Unreadable times go to the null partition."""
-        dated = ticks.select(*schemas.TICK_COLUMNS, utc_date(parse_time(F.col("timestamp"))).alias("tick_date"))
-        return dated.writeStream.format("parquet").partitionBy("tick_date").option("path", self.path)
+        time = parse_time(F.col("timestamp"))
+        partitions = {"tick_date": utc_date(time)} | ({"tick_hour": utc_hour(time)} if self.by_hour else {})
+        placed = ticks.select(*schemas.TICK_COLUMNS, *aliased(partitions))
+        return placed.writeStream.format("parquet").partitionBy(*partitions).option("path", self.path)
+
+    def has_batches(self, spark: SparkSession) -> bool:
+        """Whether a stream has committed anything to the table."""
+        return bool(files.list_names(spark, f"{self.path}/_spark_metadata/[0-9]*", last=1))
 
     def read(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
-        """All committed ticks, but for dates before that of ``since``. A flat folder of ticks is read whole."""
+        """All committed ticks, but for the partitions that end before ``since``. A flat folder is read whole."""
         ticks = spark.read.schema(schemas.TICK).parquet(self.path)
         if since is not None and "tick_date" in ticks.columns:
-            ticks = ticks.where(F.col("tick_date") >= as_utc(since).date())
+            date, start = F.col("tick_date"), as_utc(since)
+            ticks = ticks.where(date >= start.date())
+            if "tick_hour" in ticks.columns:
+                ticks = ticks.where((date > start.date()) | (F.col("tick_hour") >= start.hour))
         return ticks.select(*schemas.TICK_COLUMNS)

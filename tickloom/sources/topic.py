@@ -14,6 +14,8 @@ from tickloom.sources.dataset import stream_files
 
 
 class Topic(Protocol):
+    """A log of messages that batch jobs and streams can publish to, and that streams can follow."""
+
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """A stream of all messages from the earliest on, shaped as ``schemas.MESSAGE``."""
 
@@ -43,6 +45,7 @@ class KafkaTopic:
 
     @property
     def write_options(self) -> dict[str, str]:
+        """A message counts as sent only once all replicas have it."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all", **self.options}
 
     def subscribe(self, spark: SparkSession) -> DataFrame:

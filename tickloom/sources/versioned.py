@@ -165,6 +165,7 @@ class VersionedTable:
         return rows.drop(_COMMIT, self.date_column)
 
     def _commit(self, changes: DataFrame, *, keep_older: bool, compact: bool = False) -> None:
+        """Write the next version, unless it is there already. It becomes visible with its manifest, which is last."""
         version = self.next_version()
         if self.is_committed(version + 1):
             raise ValueError(f"{self.path} is past version {version}; was the checkpoint of its stream lost?")

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.feed.wire import message_ticks
 from tickloom.functions.time import parse_time
 from tickloom.schemas import TICK_COLUMNS
+from tickloom.sources import files
 from tickloom.sources.tick_table import TickTable
 from tickloom.sources.versioned import VersionedTable
 from tickloom.streaming.runner import DEFAULT_TRIGGER, TableStream, start_stream
@@ -24,6 +25,11 @@ def start_ingest(
     ``history`` is a stream of older ticks to load into the same table. A checkpoint records its sources, so give it on
     every start or on none.
     """
+    # A new checkpoint numbers its batches from 0, and Spark silently skips the numbers that the table has already.
+    spark = messages.sparkSession
+    if not files.exists(spark, f"{checkpoint}/offsets") and table.has_batches(spark):
+        raise ValueError(f"{table.path} was not written from {checkpoint}; restore its checkpoint or start a new table")
+
     ticks = message_ticks(messages)
     return start_stream(table.writer(ticks if history is None else ticks.unionByName(history)), checkpoint, trigger)
 
@@ -33,6 +39,7 @@ class DistinctTicks(TableStream):
 
     @property
     def ticks(self) -> VersionedTable:
+        """The result table, with each tick's time typed as ``tick_time`` so that look-ups can skip by it."""
         return self._table("ticks", time="tick_time")
 
     def prepare(self, messages: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ class PollerSessions(TableStream):
 
     @property
     def sessions(self) -> VersionedTable:
+        """The result table."""
         return self._table("sessions", key=["poller_id", "session_start"])
 
     def prepare(self, responses: DataFrame) -> DataFrame:
@@ -56,6 +57,7 @@ class PollerSessions(TableStream):
         return self.sessions.read()
 
     def _join_up(self, pieces: DataFrame) -> DataFrame:
+        """Merge a poller's pieces of sessions wherever they overlap or lie at most ``max_gap`` apart."""
         in_order = Window.partitionBy("poller_id").orderBy("session_start")
         last_end = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         marked = pieces.withColumn("opens", F.col("session_start") > shift_time(last_end, self.max_gap))
@@ -63,6 +65,7 @@ class PollerSessions(TableStream):
 
 
 def _as_one_session(pieces: DataFrame, session: Column) -> DataFrame:
+    """Add up a poller's pieces that have the same value of ``session``."""
     sessions = pieces.withColumn("session", session).groupBy("poller_id", "session")
     return sessions.agg(
         F.min("session_start").alias("session_start"),
@@ -79,10 +82,12 @@ class DeliveryCheck(TableStream):
 
     @property
     def deliveries(self) -> VersionedTable:
+        """The result table, keyed so that a later message finds its responses."""
         return self._table("deliveries", key=[*_POLL, "response_id"], time="poll_second")
 
     @property
     def _arrivals(self) -> VersionedTable:
+        """When each message arrived, kept for responses that land after it."""
         return self._table("arrivals", time="poll_second")
 
     def prepare(self, responses: DataFrame, messages: DataFrame) -> DataFrame:

@@ -46,10 +46,12 @@ class MinuteCandles(TableStream):
 
     @property
     def candles(self) -> VersionedTable:
+        """The result table. ``open`` and ``close`` keep their times, so that a later batch can displace them."""
         return self._table("candles", key=["id", "minute_start"], time="minute_start")
 
     @property
     def late_messages(self) -> VersionedTable:
+        """The messages that were set aside, whole."""
         return self._table("late_messages", time="broker_time")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -86,10 +88,12 @@ class WindowMovers(TableStream):
 
     @property
     def boards(self) -> VersionedTable:
+        """The result table."""
         return self._table("boards", key=["window_start", "board", "rank"], time="window_start")
 
     @property
     def _spans(self) -> VersionedTable:
+        """The first and last point of every coin in every window."""
         return self._table("spans", key=["window_start", "id"], time="window_start")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -120,6 +124,7 @@ class LiveMetrics(TableStream):
 
     @property
     def history(self) -> MetricHistory:
+        """The result table and what is needed to restate it."""
         return MetricHistory(self.spark, self.folder)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -145,6 +150,7 @@ class PriceAlerts(TableStream):
 
     @property
     def alerts(self) -> VersionedTable:
+        """The result table."""
         return self._table("alerts", key=["id", "timestamp"], time="timestamp")
 
     @property
