@@ -6,14 +6,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.samples import at, frame, records
+from tests.samples import at, frame, messages, records
 from tickloom import schemas
 from tickloom.cli import main
 from tickloom.jobs.analytics import read_boards
+from tickloom.plans.feed import message_quarantine
+from tickloom.plans.schedule import cycle_window_counts
 from tickloom.settings import Settings, SettingsError
 from tickloom.sources.serving import PASSWORD_VARIABLE, FolderStore
 from tickloom.sources.tick_table import TickTable
-from tickloom.sources.topic import KafkaTopic
+from tickloom.sources.topic import FolderTopic, KafkaTopic
 from tickloom.sources.versioned import VersionedTable
 from tickloom.streaming.prices import LatestPrices
 
@@ -38,7 +40,8 @@ def run(spark, tmp_path):
             responses = {{ path = "{tmp_path}/responses", format = "json" }}
             coins = {{ ids = ["up", "down"] }}
             topic = {{ folder = "{tmp_path}/topic" }}
-            ticks = {{ path = "{tmp_path}/ticks" }}
+            ticks = {{ path = "{tmp_path}/ticks.parquet" }}
+            cycle = {{ runs = "{tmp_path}/cycle_runs.parquet" }}
             streams = {{ folder = "{tmp_path}/streams" }}
             store = {{ {store} }}
         """)
@@ -55,6 +58,17 @@ def test_the_three_jobs_run_one_after_the_other(spark, run, tmp_path, caplog):
     assert "24 metric rows" in caplog.text
 
 
+def test_the_folder_of_a_deployment_is_a_dataset(spark, run, tmp_path):
+    run("chain", *NOW)
+    FolderTopic(f"{tmp_path}/topic").archive(messages(spark, [b"made-up junk"]))
+    run("archive", "--catch-up", "--output", f"{tmp_path}/topic_messages.parquet")
+    assert records(cycle_window_counts(spark, str(tmp_path)), "started_at", "tick_count") == [(at(360), 24)]
+    assert message_quarantine(spark, str(tmp_path)).count() == 13
+
+    run("quarantine", f"{tmp_path}/topic_messages.parquet", "--output", f"{tmp_path}/filed")
+    assert records(spark.read.parquet(f"{tmp_path}/filed/outcome=quarantined"), "value") == [(b"made-up junk",)]
+
+
 def test_the_chain_serves_a_database_and_needs_its_password(spark, run, tmp_path, monkeypatch):
     store = f'url = "jdbc:derby:memory:{tmp_path.name};create=true", user = "analytics"'
     monkeypatch.delenv(PASSWORD_VARIABLE, raising=False)
@@ -85,7 +99,7 @@ def test_live_tables_and_upkeep(spark, run, tmp_path):
 
     run("refill")
     run("ingest", "--catch-up")
-    assert TickTable(f"{tmp_path}/ticks").read(spark).count() == 48
+    assert TickTable(f"{tmp_path}/ticks.parquet").read(spark).count() == 48
 
 
 def test_the_served_tables_can_be_read_before_the_first_cycle(spark, run, tmp_path):

@@ -13,13 +13,13 @@ from pyspark.sql import SparkSession
 
 from tickloom import schemas
 from tickloom.jobs import backfill, maintenance, publishing
-from tickloom.jobs.analytics import create_tables, run_cycle
+from tickloom.jobs.analytics import create_tables, record_run, run_cycle
 from tickloom.jobs.chain import run_chain
 from tickloom.plans.directory import named_queries
 from tickloom.session import build_session
 from tickloom.settings import Settings, SettingsError
 from tickloom.sources.dataset import read_files, stream_files
-from tickloom.streaming.ingest import DistinctTicks, start_ingest
+from tickloom.streaming.ingest import DistinctTicks, start_archive, start_ingest
 from tickloom.streaming.monitoring import DeliveryCheck, PollerSessions
 from tickloom.streaming.prices import LatestPrices, LiveMetrics, MinuteCandles, PriceAlerts, WindowMovers
 from tickloom.streaming.publish import start_publishing
@@ -73,16 +73,29 @@ def ingest(spark: SparkSession, settings: Settings, options: argparse.Namespace)
     start_ingest(messages, table, checkpoint, _trigger(settings, options), history).awaitTermination()
 
 
+def archive(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
+    """Stream the topic's raw messages into a Parquet folder, for the queries that audit them."""
+    messages, checkpoint = settings.topic.open().subscribe(spark), settings.streams.folder_of("archive")
+    start_archive(messages, options.output, checkpoint, _trigger(settings, options)).awaitTermination()
+
+
+def quarantine(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
+    """File archived messages as accepted or quarantined, keeping the bytes of those that ingestion loses."""
+    publishing.sort_messages(read_files(spark, options.archive, schemas.MESSAGE), options.output)
+
+
 def cycle(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     """Run one analytics cycle: append the metrics of the lookback and replace both leaderboards."""
     store, now, lookback = settings.store.open(spark), options.now or datetime.now(UTC), settings.cycle.lookback
     ticks = settings.ticks.open().read(spark, since=now - lookback)
     run_cycle(ticks, store, now, lookback=lookback, until=options.until, tables=settings.cycle.tables)
+    if settings.cycle.runs:
+        record_run(spark, settings.cycle.runs, now)
 
 
 def chain(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     """Publish, ingest and run one cycle, in a row."""
-    run_chain(
+    report = run_chain(
         settings.responses.read(spark),
         settings.topic.open(),
         settings.ticks.open(),
@@ -93,6 +106,8 @@ def chain(spark: SparkSession, settings: Settings, options: argparse.Namespace)
         lookback=settings.cycle.lookback,
         tables=settings.cycle.tables,
     )
+    if settings.cycle.runs:
+        record_run(spark, settings.cycle.runs, report.now)
 
 
 def live(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
@@ -159,6 +174,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(ingest, parents=[as_stream]).add_argument(
         "--history", metavar="PATH", help="older ticks to load as well; give it on every start or on none"
     )
+    add(archive, parents=[as_stream, to_table])
+    add(quarantine, parents=[to_table]).add_argument("archive", help="the folder that the archive command writes")
     add(cycle, parents=[at_time]).add_argument(
         "--until", type=datetime.fromisoformat, help="leave out later ticks, to replay a past cycle"
     )

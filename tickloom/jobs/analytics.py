@@ -1,16 +1,17 @@
 """The analytics cycle: recent ticks to metrics and both leaderboards, served from a store."""
 
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 import pandas as pd
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.time import format_time
+from tickloom.functions.time import format_time, instant
 from tickloom.market.boards import GAINERS, LOSERS, leaderboards
 from tickloom.market.metrics import METRIC_TABLE_COLUMNS, first_metric_rows, with_metrics
 from tickloom.market.ticks import LOOKBACK, recent_prices
@@ -19,6 +20,8 @@ from tickloom.sources.workspace import cached, frozen
 
 log = logging.getLogger(__name__)
 
+_REPORT_COLUMN_WIDTH = 40
+
 
 @dataclass(frozen=True)
 class ServedTables:
@@ -76,6 +79,13 @@ def run_cycle(
     return report
 
 
+def record_run(spark: SparkSession, path: str, now: datetime) -> None:
+    """Append a cycle, under a random id, to the table of runs at ``path``. The audits of the schedule read that."""
+    cycle_id = F.xxhash64(F.lit(uuid.uuid4().hex))
+    run = spark.range(1, numPartitions=1).select(cycle_id, instant(now)).toDF(*schemas.CYCLE_RUN.names)
+    run.write.mode("append").parquet(path)
+
+
 def create_boards(store: Store, tables: ServedTables = ServedTables()) -> None:
     """Create both boards empty, unless they exist, so that they can be read before the first cycle."""
     for table in tables.boards.values():
@@ -106,4 +116,5 @@ def _serve(prices: DataFrame, store: Store, tables: ServedTables) -> dict[str, l
 
 
 def _as_table(rows: Sequence[Row]) -> str:
-    return pd.DataFrame([row.asDict() for row in rows], dtype=object).to_string(index=False) if rows else "(none)"
+    table = pd.DataFrame([row.asDict() for row in rows], dtype=object)
+    return table.to_string(index=False, max_colwidth=_REPORT_COLUMN_WIDTH) if rows else "(none)"

@@ -72,6 +72,8 @@ class MetricHistory:
             .groupBy(*_COIN_HOUR)
             .agg(F.sum("points").alias("points"), (F.min("points") == 0).alias("touched"))
         )
+
+        # From each side in turn: how many stored points lie between an hour and the nearest touched one.
         for side, direction in {"from_earlier": F.asc, "from_later": F.desc}.items():
             so_far = Window.partitionBy("id").orderBy(direction("hour")).rowsBetween(Window.unboundedPreceding, 0)
             hours = hours.withColumn("through", F.sum("points").over(so_far))

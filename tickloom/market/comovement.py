@@ -108,6 +108,8 @@ def _watched_pairs(vectors: DataFrame, watchlists: DataFrame) -> DataFrame:
     entries = lists.select(
         "list_id", "pollers", F.array_size("watched").alias("size"), F.posexplode("watched").alias("place", "id")
     ).join(coins, "id")
+
+    # Each stretch of a list meets the whole list in a task of its own. Coins compare by their hours, the rarer first.
     own_stretch = F.col("place") - F.pmod("place", F.lit(_LIST_STRETCH))
     all_stretches = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(_LIST_STRETCH)))
     firsts = entries.select("list_id", own_stretch.alias("stretch"), "pollers", "coin")

@@ -58,6 +58,7 @@ def _legs(points: DataFrame, fall: float, rise: float) -> DataFrame:
     climb = price / low
     stirring, certain = rise / _SAFETY_MARGIN, _SAFETY_MARGIN / fall
 
+    # A point opens a leg if it is the first of its block to climb so far that the walk is certain to be rising.
     series = series.with_columns(low=F.min(price).over(earlier), high=F.max(price).over(earlier))
     series = series.with_columns(climbed=F.coalesce(F.max(climb).over(earlier), F.lit(0.0)))
     series = series.with_columns(opens=F.when((climb > certain) & (F.col("climbed") <= certain), F.col("moment")))

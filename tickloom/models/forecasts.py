@@ -93,6 +93,7 @@ def predict_volatility(ticks: DataFrame, cutoff: datetime) -> Evaluation:
         terms = [baseline, F.col("hour_level"), F.col("calm_move"), F.col("rebound")]
         return add_all(weights[index] * term for index, term in enumerate(terms))
 
+    # The three levels share nine or ten tenths of the weight, since the best guess at a skewed move lies a little low.
     tenths = [shares for shares in product(range(11), repeat=3) if sum(shares) in (9, 10)]
     blends = [[*(share / 10 for share in shares), rebound] for shares in tenths for rebound in (0.0, 1.0)]
     scored = (

@@ -42,6 +42,7 @@ def segments(ticks: DataFrame, count: int = 5, min_returns: int = 10) -> DataFra
         for name, (mean, deviation) in zip(SEGMENT_FEATURES, moments)
     }
 
+    # Number the coins by market cap, and cut them into groups whose sizes differ by one at most, the larger first.
     by_cap = Series.in_blocks(coins, [], ["log_cap", "id"], F.floor(F.col("log_cap") * 1000))
     index, (small, larger_groups) = F.col("place") - 1, divmod(size, count)
     group = F.floor(F.greatest(index / (small + 1), F.try_divide(index - larger_groups, F.lit(small)))).cast("int")

@@ -52,13 +52,17 @@ def _by_block_lanczos(entries: DataFrame, columns: np.ndarray, sums: np.ndarray,
     basis = products = np.empty((len(columns), 0))
     trials = np.column_stack([sums, np.random.default_rng(0).normal(size=(len(columns), _TRIALS_PER_PASS - 1))])
     for _ in range(_MAX_PASSES):
+        # Widen the basis by what is new in the trials. This is the only step that reads the matrix.
         trials = np.linalg.qr(np.hstack([basis, trials])).Q[:, basis.shape[1] :]
         basis, products = np.hstack([basis, trials]), np.hstack([products, _multiply(rows, columns, trials)])
+
+        # Keep the best eigenvectors within the basis. Their residuals are the next trials.
         values, rotation = np.linalg.eigh(basis.T @ products)
         best = np.argsort(-values)[:_TRIALS_KEPT]
         values, basis, products = values[best], basis @ rotation[:, best], products @ rotation[:, best]
         trials = (products - basis * values)[:, :_TRIALS_PER_PASS]
         if np.linalg.norm(trials[:, 0]) <= tolerance * values[0]:
+            # X turns this eigenvector of X'X into one of XX'. The factor sets its length and its sign.
             weights = basis[:, 0] * np.copysign(values[0] ** -0.5, sums @ basis[:, 0])
             return Eigenpair(_project(rows, columns, weights), float(products[:, 0] @ products[:, 0] / values[0]))
     raise ArithmeticError(f"The eigenvector did not converge in {_MAX_PASSES} passes")

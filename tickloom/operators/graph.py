@@ -49,11 +49,14 @@ def _contract(edges: DataFrame, finishing_edges: int) -> tuple[list[_Step], Data
     steps = []
     rest = edges.select(F.col("a").alias("u"), F.col("b").alias("v"), F.struct("cost", "a", "b").alias("edge"))
     while (rest := materialize(rest)).count() > finishing_edges:
+        # Each node points at the far end of its cheapest edge.
         ends = rest.toDF("node", "root", "edge").unionByName(rest.toDF("root", "node", "edge"))
         cheapest = ends.groupBy("node").agg(F.min(F.struct("edge", "root")).alias("pick"))
         picks = materialize(cheapest.select("node", "pick.root", "pick.edge"))
         roots = _follow_to_roots(picks.select("node", "root"))
         steps.append(_Step(picks, roots))
+
+        # Edges inside a merged node go, and of those between two merged nodes only the cheapest stays.
         rest = (
             rest.join(roots.toDF("u", "x"), "u")
             .join(roots.toDF("v", "y"), "v")

@@ -23,31 +23,37 @@ def refine_clusters(
     Every label is in use at the end, unless there are fewer distinct rows than clusters.
     """
     assigned = F.col(label)
-    centres = {group.label: group.centre for group in _summarise(rows, features, assigned)}
-    while centres:
-        labels, distances = sorted(centres), _distances(features, centres)
-        nearest = F.get(F.lit(labels), F.array_position(distances, F.array_min(distances)).cast("int") - 1)
-        own_distance = F.get(distances, F.array_position(F.lit(labels), assigned).cast("int") - 1)
-        groups = _summarise(
-            rows,
-            features,
-            nearest,
-            F.count_if(F.array_min(distances) < own_distance - _NOISE).alias("misplaced"),
-            F.max(F.struct(own_distance.alias("distance"), F.array(*features).alias("point"))).alias("outlier"),
-        )
-        outlier = max(group.outlier for group in groups)
-        unused = set(range(clusters)) - set(centres)
+    groups = _summarise(rows, features, assigned)
+    while groups:
+        centres = {group.label: group.centre for group in groups}
+        nearest, groups = _reassign(rows, features, assigned, centres)
+        outlier, unused = max(group.outlier for group in groups), set(range(clusters)) - set(centres)
         if unused and outlier.distance > _NOISE:
+            # An empty cluster starts again with the row that is furthest from its centre, and with its copies.
             assigned = F.when(F.array(*features) == F.lit(outlier.point), min(unused)).otherwise(assigned)
             groups = _summarise(rows, features, assigned)
         elif sum(group.misplaced for group in groups) <= misplaced_share * sum(group.size for group in groups):
             break
         else:
             assigned = nearest
-        centres = {group.label: group.centre for group in groups}
     return rows.withColumn(label, assigned)
 
 
+def _reassign(
+    rows: DataFrame, features: Sequence[str], assigned: Column, centres: Mapping[int, Sequence[float]]
+) -> tuple[Column, list[Row]]:
+    """The label of each row's nearest centre, and the groups that this gives.
+
+    Each group tells how many of its rows were ``misplaced`` under ``assigned``, and which was the worst ``outlier``.
+    """
+    labels, distances = F.lit(sorted(centres)), _distances(features, centres)
+    nearest = F.get(labels, F.array_position(distances, F.array_min(distances)).cast("int") - 1)
+    own_distance = F.get(distances, F.array_position(labels, assigned).cast("int") - 1)
+    misplaced = F.count_if(F.array_min(distances) < own_distance - _NOISE)
+    outlier = F.max(F.struct(own_distance.alias("distance"), F.array(*features).alias("point")))
+    return nearest, _summarise(rows, features, nearest, misplaced.alias("misplaced"), outlier.alias("outlier"))
+
+
 def _distances(features: Sequence[str], centres: Mapping[int, Sequence[float]]) -> Column:
     """The squared distance of a row to each centre, in order of their labels."""
     points = F.lit([centres[label] for label in sorted(centres)])

@@ -35,12 +35,14 @@ def best_correlated(vectors: DataFrame, threshold: float, slack: float, tile_row
     if sizes.where(F.col("size") > tile_rows).isEmpty():
         return _search(vectors.withColumns({"asks": F.lit(True), "answers": F.lit(True)}), ["group"], threshold)
 
+    # Every vector first asks in its own tile of each hash table.
     hashed = materialize(_with_buckets(vectors.join(sizes, "group"), threshold, tile_rows))
     bucket = ["group", "bucket"]
     tiles = hashed.groupBy(*bucket).agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
     tiled = hashed.join(tiles, bucket).withColumns({"tile": F.pmod(F.xxhash64("id"), "tiles"), "answers": F.lit(True)})
     at_home = materialize(_search(tiled.withColumn("asks", F.lit(True)), [*bucket, "tile"], threshold))
 
+    # In a crowded bucket, those that could still do clearly better then ask in the other tiles.
     hosts = tiled.where(F.col("tiles") > 1).withColumn("asks", F.lit(False))
     other_tiles = F.array_remove(F.sequence(F.lit(0), F.col("tiles") - 1), F.col("tile"))
     visitors = (

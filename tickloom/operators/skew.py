@@ -18,8 +18,9 @@ MIN_HOT_ROWS_SETTING = "spark.tickloom.minHotRows"
 
 _DEFAULT_MIN_HOT_ROWS = 100_000
 
-# A key is hot if it has more rows than one core's fair share, or more than this on any cluster.
-_ALWAYS_HOT_ROWS = 2_000_000
+# A key is hot if it has more than a share of the rows: what falls to one core, or this many if that is less. On a very
+# large table the share grows again, so that there are never more than _MAX_HOT_KEYS.
+_LARGE_SHARE_ROWS = 2_000_000
 
 _BLOCKS_PER_SHARE = 4
 _SAMPLES_PER_BLOCK = 8
@@ -107,9 +108,10 @@ def _choose_cuts(
 
     drawn = _with_position(prepare(source.sample(rate, _SAMPLE_SEED)), order, _SAMPLE_LOT_SEED)
     with cached(drawn.select(*keys, _POSITION)) as sample:
+        # All sizes from here on are counted in sampled rows.
         sizes = sample.groupBy(*keys).count()
         total, largest = (size or 0 for size in sizes.select(F.sum("count"), F.max("count")).first())
-        share = max(min(total / cores, _ALWAYS_HOT_ROWS * rate), min_hot_rows * rate, total / _MAX_HOT_KEYS)
+        share = max(min(total / cores, _LARGE_SHARE_ROWS * rate), min_hot_rows * rate, total / _MAX_HOT_KEYS)
         if largest <= share:
             return None
 

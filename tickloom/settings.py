@@ -123,12 +123,13 @@ class StoreSettings:
 
 @dataclass(frozen=True)
 class CycleSettings:
-    """How far back an analytics cycle looks, and which tables it writes."""
+    """How far back an analytics cycle looks, which tables it writes, and where its ``runs`` are recorded."""
 
     lookback_minutes: float = LOOKBACK / MINUTE
     metrics_table: str = ServedTables.metrics
     gainers_table: str = ServedTables.gainers
     losers_table: str = ServedTables.losers
+    runs: str | None = None
 
     @property
     def lookback(self) -> timedelta:

@@ -66,7 +66,10 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
-        """A new, empty database in the memory of this process, which executors in other processes cannot see."""
+        """A new, empty database in the memory of this process, which executors in other processes cannot see.
+
+        It is meant for tests and trial runs. It loads fastest over one connection, and takes no NaN or infinity.
+        """
         if not is_single_process(spark):
             raise RuntimeError("An embedded database needs a single-process session")
 

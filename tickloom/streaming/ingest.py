@@ -1,4 +1,4 @@
-"""From the topic to a tick table."""
+"""From the topic to a tick table, or to an archive."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,11 @@ def start_ingest(
     return start_stream(table.writer(ticks if history is None else ticks.unionByName(history)), checkpoint, trigger)
 
 
+def start_archive(messages: DataFrame, path: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Copy every message, good or bad, to a Parquet folder, where audits find it after the broker has dropped it."""
+    return start_stream(messages.writeStream.format("parquet").option("path", path), checkpoint, trigger)
+
+
 class DistinctTicks(TableStream):
     """Ingest the topic, storing a tick only if no equal one, in all nine columns, has ever been stored."""
 

@@ -30,6 +30,7 @@ class PollerSessions(TableStream):
         return self._table("sessions", key=["poller_id", "session_start"])
 
     def prepare(self, responses: DataFrame) -> DataFrame:
+        """Each response as a session of its own."""
         status = F.col("status")
         return responses.select(
             "poller_id",
@@ -47,6 +48,8 @@ class PollerSessions(TableStream):
         if not sessions.exists():
             sessions.write(self._join_up(pieces))
             return
+
+        # Stored sessions that a new piece can reach are joined up with the pieces again, and replaced by the result.
         with cached(pieces):
             pollers = pieces.groupBy("poller_id").agg(F.min(shift_time("session_start", -self.max_gap)).alias("since"))
             stored = sessions.read(lambda rows: rows.join(pollers, "poller_id"))
@@ -91,6 +94,7 @@ class DeliveryCheck(TableStream):
         return self._table("arrivals", time="poll_second")
 
     def prepare(self, responses: DataFrame, messages: DataFrame) -> DataFrame:
+        """Both sides in one stream, and so under one checkpoint. Only the rows of responses have a ``response_id``."""
         polls = accepted_polls(responses, ["id"]).select(
             *_identify_poll(format_time("fetched_at"), F.col("coins.id")), "response_id", "poller_id", "fetched_at"
         )
@@ -107,6 +111,7 @@ class DeliveryCheck(TableStream):
             arrivals = batch.where(F.col("response_id").isNull()).select(*_POLL, "broker_time")
             stored_arrivals.write(arrivals)
             if deliveries.exists():
+                # Either side may come first, so both are completed with what earlier batches hold of the same polls.
                 polls = polls.unionByName(deliveries.lookup(arrivals, on=_POLL).select(*polls.columns)).distinct()
                 arrivals = arrivals.unionByName(stored_arrivals.lookup(batch, on=_POLL))
             deliveries.write(self._match(polls, arrivals))
