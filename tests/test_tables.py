@@ -1,5 +1,6 @@
 """Versioned tables, and the upkeep jobs that write them."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -74,6 +75,16 @@ def test_a_lookup_reads_only_the_dates_it_needs(table, rows):
     assert records(table.lookup(rows(("a", at(0), None)))) == [("a", at(0), 1)]
 
 
+def test_a_read_shuffles_only_the_dates_that_several_versions_wrote(table, rows, capsys):
+    table.write(rows(("a", at(0), 1), ("a", at(DAY), 1), (None, None, 1)))
+    table.write(rows(("a", at(DAY), 2), ("a", at(2 * DAY), 2)))
+    assert records(table.read()) == [(None, None, 1), ("a", at(0), 1), ("a", at(DAY), 2), ("a", at(2 * DAY), 2)]
+    table.read().explain("formatted")
+    shuffled, passed = re.findall("PartitionFilters: .*", capsys.readouterr().out)
+    assert "NOT" in shuffled and "NOT" not in passed
+    assert re.findall(r"2025-\d\d-\d\d", passed) == ["2025-03-05", "2025-03-07"]
+
+
 def test_a_batch_spread_over_many_hours_still_finds_all_its_rows_and_skips_others(table, rows):
     stored = [("a", at(1_800 * half_hour), 1) for half_hour in range(400)]
     table.write(rows(*stored, (None, None, 1)))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
@@ -160,10 +161,18 @@ class VersionedTable:
         rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{folder}" for folder in folders))
         rows = narrow(rows) if narrow else rows
         if self.key and len(folders) > 1:
+            is_settled = self._on_unshared_date(folders) if self.time and not narrow else F.lit(False)
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_COMMIT)))
-            rows = rows.withColumn(_COMMIT, age).where(F.col(_COMMIT) == 1)
+            newest = rows.where(~is_settled).withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+            rows = newest.unionByName(rows.where(is_settled))
         return rows.drop(_COMMIT, self.date_column)
 
+    def _on_unshared_date(self, folders: Sequence[str]) -> Column:
+        """Whether only one of ``folders`` has a row's date. Nothing can replace such a row, so it needs no shuffle."""
+        names = files.list_names(self.spark, f"{self.path}/{{{','.join(folders)}}}/{self.date_column}=*")
+        dates = [name.partition("=")[2] for name, count in Counter(names).items() if count == 1]
+        return F.col(self.date_column).cast("string").isin(dates).eqNullSafe(True)
+
     def _commit(self, changes: DataFrame, *, keep_older: bool, compact: bool = False) -> None:
         """Write the next version, unless it is there already. It becomes visible with its manifest, which is last."""
         version = self.next_version()
