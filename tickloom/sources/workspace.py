@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
@@ -38,10 +40,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
-    That cuts their lineage, computes them once for any number of readers, and tells the optimizer their true size.
+    That cuts their lineage, computes them once for any number of readers, and tells the optimizer their true size. The
+    shuffle files that led to them are released at once, instead of at some later garbage collection.
     """
     path = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    with setting(rows.sparkSession, _RELEASE_SHUFFLES_SETTING, "true"):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -57,3 +61,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one SQL setting of the session for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        elif before != value:
+            spark.conf.set(name, before)
