@@ -30,18 +30,25 @@ def awkward_graph() -> list[tuple[float, str, str]]:
     return [*chain, *star, *((float(chance.randrange(3)), f"d{a}", f"d{b}") for a, b in dense)]
 
 
-@pytest.mark.parametrize("finishing_edges", [0, 1_000], ids=["contracted to the end", "in one task"])
-def test_forest_and_components(spark, finishing_edges):
-    edges = frame(spark, "cost double, a string, b string", awkward_graph())
+@pytest.mark.parametrize("partitions", [1, 16])
+def test_forest_and_components(spark, partitions):
+    edges = frame(spark, "cost double, a string, b string", awkward_graph()).repartition(partitions)
     forest, groups = kruskal(awkward_graph())
-    assert records(spanning_forest(edges, finishing_edges)) == forest
+    assert records(spanning_forest(edges)) == forest
 
     members = {}
-    for node, root in records(components(edges.select("a", "b"), finishing_edges)):
+    for node, root in records(components(edges.select("a", "b"))):
         members.setdefault(root, []).append(node)
     assert sorted(members.values()) == sorted(map(sorted, groups))
 
 
+def test_a_scattered_chain_is_contracted_over_several_steps(spark, session_settings):
+    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    chains = spark.range(3_000).where("id != 999").selectExpr("id AS a", "id + 1 AS b").repartition(8)
+    sizes = components(chains).groupBy("root").count()
+    assert records(sizes.select("count")) == [(1_000,), (2_001,)]
+
+
 def test_the_backbone_takes_the_strongest_correlations_first(spark, damaged_dataset):
     pairs = open_dataset(damaged_dataset).sql(market_sql.WATCHLIST_CORRELATIONS).fetchall()
     forest, _ = kruskal([(-round(correlation, 4), a, b) for a, b, _, correlation, _ in pairs])

@@ -1,110 +1,93 @@
-"""Connected components and minimum spanning forests by Boruvka contraction.
+"""Connected components and minimum spanning forests, by contracting a graph until no edge is left.
 
-In each step every node picks its cheapest edge, and the nodes that those edges join become one. That at least halves
-the number of nodes, whatever the length of the chains. Every step is written to the shared folder, so lineage stays
-short and a lost executor costs one step at most. Once the remaining edges are few, one task finishes with union-find.
+Each step removes a fixed share of the nodes, whatever the length of the chains, so there are logarithmically many. Every
+step is written to the shared folder, so lineage stays short and a lost executor costs one step at most.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from itertools import batched
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.walks import walk_groups
+from tickloom.operators.walks import ship_library
 from tickloom.sources.workspace import materialize
 
-FINISHING_EDGES = 250_000
+_BATCHES_PER_BLOCK = 32
 
 
-class _Step(NamedTuple):
-    """One contraction: the edge that each node picked, and the node that it became part of."""
+def components(edges: DataFrame) -> DataFrame:
+    """Every ``node`` of the non-null edges ``(a, b)`` with a ``root``: one member that stands for its whole component.
 
-    picks: DataFrame
-    roots: DataFrame
+    A step contracts each block of edges where it lies, onto the node with the least hash. The roots that one node got in
+    different blocks are the ends of the next step's edges. So even a hub is shuffled only once per block.
+    """
+    steps, rest = [], edges.select("a", "b")
+    while not steps or not rest.isEmpty():
+        steps.append(materialize(_contract_blocks(rest, seed=len(steps))))
+        rest = steps[-1].where(F.col("local_root") != F.col("root")).select("local_root", "root").toDF("a", "b")
 
-
-def spanning_forest(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
-    """Of the edges ``(cost, a, b)``, those whose ends are not joined already by edges that sort before them."""
-    steps, rest = _contract(edges, finishing_edges)
-    flat = rest.select("edge.*", "u", "v")
-    forest = walk_groups(flat, [], flat.columns, _joining_edges, "cost double, a string, b string")
-    for step in steps:
-        forest = forest.unionByName(step.picks.select("edge.*").distinct())
-    return forest
-
-
-def components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
-    """Every ``node`` of the edges ``(a, b)`` with a ``root``: a member that is the same for its whole component."""
-    steps, rest = _contract(edges.withColumn("cost", F.xxhash64("a", "b")), finishing_edges)
-    labels = walk_groups(rest, [], ["u", "v"], _roots_of_nodes, "node string, root string")
-    for step in reversed(steps):
-        merged = step.roots.join(labels.toDF("root", "final"), "root", "left")
+    labels, *earlier = (step.where("is_first").select("node", "root") for step in reversed(steps))
+    for step in earlier:
+        merged = step.join(labels.toDF("root", "final"), "root", "left")
         labels = merged.select("node", F.coalesce("final", "root").alias("root"))
     return labels
 
 
-def _contract(edges: DataFrame, finishing_edges: int) -> tuple[list[_Step], DataFrame]:
-    """The steps taken, and the edges that remain between the contracted nodes ``u`` and ``v``."""
-    steps = []
-    rest = edges.select(F.col("a").alias("u"), F.col("b").alias("v"), F.struct("cost", "a", "b").alias("edge"))
-    while (rest := materialize(rest)).count() > finishing_edges:
-        # Each node points at the far end of its cheapest edge.
-        ends = rest.toDF("node", "root", "edge").unionByName(rest.toDF("root", "node", "edge"))
-        cheapest = ends.groupBy("node").agg(F.min(F.struct("edge", "root")).alias("pick"))
-        picks = materialize(cheapest.select("node", "pick.root", "pick.edge"))
-        roots = _follow_to_roots(picks.select("node", "root"))
-        steps.append(_Step(picks, roots))
+def spanning_forest(edges: DataFrame) -> DataFrame:
+    """Of the edges ``(cost, a, b)``, those whose ends are not joined already by edges that sort before them.
+
+    This is Boruvka's algorithm: every node picks its cheapest edge, and the nodes that those edges join become one.
+    """
+    rest = materialize(edges.select("a", "b", F.struct("cost", "a", "b")).toDF("u", "v", "edge"))
+    picked = rest.select("edge").limit(0)
+    while not rest.isEmpty():
+        ends = rest.toDF("a", "b", "edge").unionByName(rest.toDF("b", "a", "edge"))
+        picks = materialize(ends.groupBy("a").agg(F.min(F.struct("edge", "b")).alias("pick")).select("a", "pick.*"))
+        picked, roots = picked.unionByName(picks.select("edge")), components(picks)
 
         # Edges inside a merged node go, and of those between two merged nodes only the cheapest stays.
-        rest = (
+        rest = materialize(
             rest.join(roots.toDF("u", "x"), "u")
             .join(roots.toDF("v", "y"), "v")
             .where(F.col("x") != F.col("y"))
             .groupBy(F.least("x", "y").alias("u"), F.greatest("x", "y").alias("v"))
             .agg(F.min("edge").alias("edge"))
         )
-    return steps, rest
-
-
-def _follow_to_roots(pointers: DataFrame) -> DataFrame:
-    """Point each node at the end of its chain, by doubling. Every chain ends in two nodes that picked each other."""
-
-    def with_next(links: DataFrame) -> DataFrame:
-        return links.join(links.toDF("root", "next"), "root")
-
-    untied = F.when(F.col("next") == F.col("node"), F.least("node", "root")).otherwise(F.col("root"))
-    pointers = with_next(pointers).select("node", untied.alias("root"))
-    while True:
-        jumped = materialize(with_next(pointers))
-        pointers = jumped.select("node", F.col("next").alias("root"))
-        if jumped.where(F.col("next") != F.col("root")).isEmpty():
-            return pointers
-
-
-def _find(parents: dict[str, str], node: str) -> str:
-    """The root of a node's set. The path to it is halved on the way."""
-    while (parent := parents.setdefault(node, node)) != node:
-        parents[node] = node = parents[parent]
-    return node
-
-
-def _join(parents: dict[str, str], first: str, second: str) -> bool:
-    """Put two nodes in one set, and tell whether they were apart."""
-    first, second = _find(parents, first), _find(parents, second)
-    parents[second] = first
-    return first != second
-
-
-def _joining_edges(edges: Iterator[tuple]) -> Iterator[tuple]:
-    """Kruskal's algorithm on edges in ascending order."""
-    parents = {}
-    return ((cost, a, b) for cost, a, b, u, v in edges if _join(parents, u, v))
-
-
-def _roots_of_nodes(edges: Iterator[tuple]) -> list[tuple[str, str]]:
-    """Each node of the edges with the root of its component."""
-    parents = {}
-    for u, v in edges:
-        _join(parents, u, v)
-    return [(node, _find(parents, node)) for node in parents]
+    return picked.select("edge.*").distinct()
+
+
+def least_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For a block of edges in memory between the nodes ``0 .. n_nodes - 1``, the least node that each can reach."""
+    roots = np.arange(n_nodes)
+    while len(a):
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(further := roots[roots], roots):
+            roots = further
+        apart = roots[a] != roots[b]
+        a, b = roots[a[apart]], roots[b[apart]]
+    return roots
+
+
+def _contract_blocks(edges: DataFrame, seed: int) -> DataFrame:
+    """One row per node and block: its ``local_root`` there, and as ``root`` the first of those by hash."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _BATCHES_PER_BLOCK):
+            a, b, *hashes = pa.concat_batches(some).columns
+            ends = pa.concat_arrays([a, b]).dictionary_encode()
+            numbers, hash_of = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+            hash_of[numbers] = np.concatenate(hashes)
+            by_hash = np.argsort(hash_of)
+            nodes = ends.dictionary.take(by_hash)
+            roots = least_reachable(len(nodes), *np.split(np.argsort(by_hash)[numbers], 2))
+            yield pa.record_batch([nodes, nodes.take(roots)], ["node", "local_root"])
+
+    ship_library()
+    hashed = edges.select("a", "b", *(F.xxhash64(end, F.lit(seed)) for end in "ab"))
+    local = hashed.mapInArrow(contract, edges.toDF("node", "local_root").schema)
+    by_hash = Window.partitionBy("node").orderBy(F.xxhash64("local_root", F.lit(seed)), "local_root")
+    first = F.first("local_root").over(by_hash.rowsBetween(Window.unboundedPreceding, 0))
+    return local.withColumns({"root": first, "is_first": F.row_number().over(by_hash) == 1})
