@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,14 +28,31 @@ def map_slices(
     """Apply ``kernel`` to runs of whole rows that hold about ``slice_bytes`` in a non-null string or binary column."""
 
     def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = pc.binary_length(batch[column]).to_numpy()
-            for start, end in pairwise(run_bounds(np.cumsum(lengths, dtype=np.int64) // slice_bytes)):
-                yield batch.slice(start, end - start)
+        return (batch[part] for batch in batches for part in _slices(batch[column], slice_bytes))
 
     return _map(rows, slices, kernel, output)
 
 
+def apply_to_texts(
+    text: Column, kernel: Callable[[list[str]], Sequence], output: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
+    """A struct of what ``kernel`` computes for each non-null text. The other columns never leave the JVM."""
+    schema = StructType.fromDDL(output)
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(texts: pa.Array) -> pa.Array:
+        results = (list(kernel(texts[part].to_pylist())) for part in _slices(texts, slice_bytes))
+        return pa.concat_batches([pa.record_batch(each, schema=arrow_schema) for each in results]).to_struct_array()
+
+    ship_library()
+    return F.arrow_udf(apply, schema)(text)
+
+
+def _slices(values: pa.Array, slice_bytes: int) -> list[slice]:
+    ends = np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64)
+    return [slice(start, end) for start, end in pairwise(run_bounds(ends // slice_bytes).tolist())]
+
+
 def map_groups(rows: DataFrame, key: str, kernel: Kernel, output: str) -> DataFrame:
     """Apply ``kernel`` to batches of whole groups, sorted by the integer ``key``. The caller bounds a group's size."""
 

@@ -1,17 +1,13 @@
 """A keyed permutation of mixed-radix numbers, as a column expression."""
 
 import hashlib
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STEPS = 10
-
+from tickloom.llm.expressions import bind
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once. Spark shares no subexpressions inside higher-order functions."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+_STEPS = 10
 
 
 def permute(numerals: Column, tweak: Column, secret: str, inverse: bool = False) -> Column:

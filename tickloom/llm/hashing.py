@@ -40,3 +40,18 @@ def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: i
 def extend_grams(grams: np.ndarray, words: np.ndarray, length: int) -> np.ndarray:
     """From the hashes of all runs of ``length - 1`` successive ``words``, those of all runs of ``length``."""
     return grams[:-1] * GOLDEN + words[length - 1 :]
+
+
+class HashLookup:
+    """Finds values in an ascending array of hashes. A table of their leading bits turns most misses away at once."""
+
+    def __init__(self, ascending: np.ndarray):
+        self._hashes, bits = ascending, len(ascending).bit_length() + 4
+        self._shift, self._is_present = 64 - bits, np.zeros(2**bits, bool)
+        self._is_present[ascending >> self._shift] = True
+
+    def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every ``(i, j)`` for which ``values[i]`` is the hash at ``j``, as two arrays."""
+        likely = np.flatnonzero(self._is_present[(values >> self._shift).view(np.int64)])
+        first, stop = (np.searchsorted(self._hashes, values[likely], side) for side in ("left", "right"))
+        return np.repeat(likely, stop - first), ranges(first, stop - first)

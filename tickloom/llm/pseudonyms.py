@@ -14,7 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.feistel import bind, permute
+from tickloom.llm.expressions import bind
+from tickloom.llm.feistel import permute
 
 _ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 _HEX_ALPHABETS = (string.digits, "abcdef", "ABCDEF")

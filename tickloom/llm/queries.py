@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import bpe, chat
+from tickloom.llm import bpe, chat, toxicity
+from tickloom.llm.decontamination import flag_leaks
+from tickloom.llm.jaccard_join import JaccardJoin
+from tickloom.llm.line_dedup import FuzzyLines
+from tickloom.llm.passage_dedup import remove_repeated_passages
 from tickloom.llm.pseudonyms import pseudonymise
 from tickloom.llm.sharding import shard_documents
 from tickloom.llm.tables import read_table
@@ -20,6 +24,35 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return top_inner_products(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out fifth."""
+    docs = _texts(spark, sf_dir)
+    model = toxicity.fit(docs, read_table(spark, sf_dir, "labels").where(~toxicity.is_held_out()))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", toxicity.is_held_out().alias("held_out"), "score", predicted, "evidence")
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each text without the lines that occur earlier in the corpus, exactly or nearly."""
+    return FuzzyLines().deduplicate(_texts(spark, sf_dir)).withColumn("n_removed", F.size("removed_lines"))
+
+
+def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each text without the long passages that occur earlier in the corpus."""
+    return remove_repeated_passages(_texts(spark, sf_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group under links of at least 85% Jaccard similarity between sets of 4-word shingles."""
+    return JaccardJoin(shingle_words=4, threshold=0.85).components(_texts(spark, sf_dir))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which benchmark items each document holds, with up to a fifth of their words edited."""
+    flagged = flag_leaks(_texts(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
+    return flagged.select("doc_id", "contaminated", F.size("leaks").alias("n_leaks"), "leaks")
+
+
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     encoded = bpe.encode(read_table(spark, sf_dir, "documents"), bpe.Tokenizer.from_file(), with_decoded=True)
