@@ -27,7 +27,7 @@ class TokenAutomaton:
             spellings[left + right] = vocabulary[left + right]
         size = max(spellings.values()) + 1
         self._add_gadgets([(spellings[a], spellings[b], spellings[a + b]) for a, b in merges], size)
-        self._index_spellings(spellings, size)
+        self._index_spellings({text: token for text, token in spellings.items() if self._after[token] is not None}, size)
 
     def _add_gadgets(self, rules: Sequence[tuple[int, int, int]], size: int) -> None:
         # A token's family is itself and the families of the tokens made with it as their left half.
@@ -44,8 +44,13 @@ class TokenAutomaton:
         self._start = array("H" if size < 2**16 else "I")
         self._after = [self._start] * size
         for left, right, merged in rules:
-            fresh = _without(self._after[left], unmade[right], self._label[right] + 1)
-            self._after[merged], self._after[left] = self._after[right], fresh
+            between, beyond = self._after[left], self._after[right]
+            if between is None or beyond is None or bisect_right(between, self._label[right]) & 1:
+                # Earlier merges never leave these halves side by side, so the token gets no arcs.
+                self._after[merged] = None
+            else:
+                self._after[merged] = beyond
+                self._after[left] = _without(between, unmade[right], self._label[right] + 1)
             unmade[merged] = unmade[left]
             unmade[left] += family[merged]
             self._label[merged] = unmade[left] - 1
