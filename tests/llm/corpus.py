@@ -28,7 +28,7 @@ def edited(chance: random.Random, words: Sequence[str], edits: int) -> list[str]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]], *clashing: str) -> DataFrame:
-    """Rows of ``doc_id, text`` in several partitions, with a ``note`` and columns of these names that hold ``extra``."""
+    """Rows of ``doc_id, text``, with a ``note`` and columns of these names that hold ``extra``."""
     names = ["note", *clashing]
     schema = ", ".join(["doc_id long, text string", *(f"`{name}` string" for name in names)])
     return frame(spark, schema, [(*row, *["extra"] * len(names)) for row in rows]).coalesce(3)

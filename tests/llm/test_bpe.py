@@ -79,7 +79,11 @@ def test_awkward_texts_get_the_ids_of_the_library_and_come_back(spark, tokenizer
 def test_any_ids_decode_as_in_the_library(spark, tokenizer, library):
     ids = [*random.Random(3).choices(range(400), k=500), 50_256, 60_000]
     rows = frame(spark, "doc_id long, tokens binary", [(1, packed(ids)), (2, None), (3, packed([64]) + b"\x01")])
-    assert records(bpe.decode(rows, tokenizer)) == [(1, library.decode(ids, skip_special_tokens=False)), (2, ""), (3, "a")]
+    assert records(bpe.decode(rows, tokenizer)) == [
+        (1, library.decode(ids, skip_special_tokens=False)),
+        (2, ""),
+        (3, "a"),
+    ]
 
 
 def test_an_empty_table_gives_no_rows(spark, tokenizer):

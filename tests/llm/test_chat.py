@@ -11,7 +11,14 @@ TURNS = "conv_id long, turn long, role string, text string, example string, piec
 
 
 def test_each_reply_is_trained_once_after_all_that_came_before(spark):
-    said = [("system", "Be brief."), ("user", "Hi"), ("assistant", "Héllo 🙂"), ("tool", "42"), ("assistant", ""), ("user", "Bye")]
+    said = [
+        ("system", "Be brief."),
+        ("user", "Hi"),
+        ("assistant", "Héllo 🙂"),
+        ("tool", "42"),
+        ("assistant", ""),
+        ("user", "Bye"),
+    ]
     turns = frame(spark, TURNS, [(7, turn, *row) for turn, row in reversed(list(enumerate(said)))])
     first = "[SYS]Be brief.[/SYS][INST]Hi[/INST][REPLY]Héllo 🙂</s>"
     second = first + "[ROLE]tool[TEXT]42[/TEXT][REPLY]</s>"
@@ -31,13 +38,19 @@ def test_no_text_or_role_can_forge_a_turn(spark):
     said.append(("assistant", "<" + "\\" * 100_000 + "/s>" + "long " * 100_000))
     turns = frame(spark, TURNS, [(1, turn, *row) for turn, row in enumerate(said)])
     examples = chat.prefix_examples(turns, examples_per_task=7)
-    found = examples.select("example", chat.parse_turns(F.col("text")), chat.trainable_text()).orderBy("example").collect()
+    found = examples.select(
+        "example", chat.parse_turns(F.col("text")), chat.trainable_text()
+    ).orderBy("example").collect()
     replies = [turn for turn, (role, _) in enumerate(said) if role == "assistant"]
-    assert [(list(map(tuple, parsed)), loss) for _, parsed, loss in found] == [(said[: turn + 1], said[turn][1]) for turn in replies]
+    assert [(list(map(tuple, parsed)), loss) for _, parsed, loss in found] == [
+        (said[: turn + 1], said[turn][1]) for turn in replies
+    ]
 
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     rows = [(None, None, "assistant", "z"), (None, 1, "user", "b"), (None, 1, None, None), (None, 1, "user", "b")]
     examples = chat.prefix_examples(frame(spark, TURNS, [*rows, (2, 0, "user", "unanswered")]))
-    assert records(examples, "conv_id", "text") == [(None, "[ROLE][TEXT][/TEXT][INST]b[/INST][INST]b[/INST][REPLY]z</s>")]
+    assert records(examples, "conv_id", "text") == [
+        (None, "[ROLE][TEXT][/TEXT][INST]b[/INST][INST]b[/INST][REPLY]z</s>")
+    ]
     assert records(chat.prefix_examples(frame(spark, TURNS, []))) == []

@@ -31,7 +31,9 @@ def test_the_pieces_miss_no_copy_within_the_budget():
 
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
     question = "Which of these rivers flows through three capitals before the sea?"
-    benchmark = frame(spark, ITEMS, [(1, question), (1, question), (None, "an item without any id"), (2, None), (3, "?")])
+    benchmark = frame(
+        spark, ITEMS, [(1, question), (1, question), (None, "an item without any id"), (2, None), (3, "?")]
+    )
     filler = "filler " * 100_000
     rows = [
         (None, "É: WHICH of those rivers, flows through\nthree capitals before sea. Next"),

@@ -21,7 +21,9 @@ CRAMPED = JaccardJoin(shingle_words=3, threshold=0.8, frequent_shingles=100, par
 
 def shingles(text: str | None, length: int = 3) -> set:
     words = re.findall(rb"\S+", (text or "").encode().lower())
-    return {tuple(words[start : start + length]) for start in range(max(len(words) - length + 1, 1))} if words else set()
+    return {
+        tuple(words[start : start + length]) for start in range(max(len(words) - length + 1, 1))
+    } if words else set()
 
 
 def jaccard(a: set, b: set) -> Fraction:
@@ -51,11 +53,15 @@ def links() -> dict[tuple[int, int], Fraction]:
 def test_the_index_answers_exactly_and_derives_many_answers(threshold, monkeypatch):
     chance = random.Random(1)
     bases = [chance.sample(range(150), size) for size in (1, 3, 20, 40, 42, 90)]
-    sets = [set(base[chance.randrange(4) :] + chance.sample(range(150), chance.randrange(3))) or {0} for base in bases * 20]
+    sets = [
+        set(base[chance.randrange(4) :] + chance.sample(range(150), chance.randrange(3))) or {0} for base in bases * 20
+    ]
     elements = np.array([element for each in sets for element in each], np.uint64)
     index, probed = SetIndex(elements, np.array(list(map(len, sets))), threshold), []
     monkeypatch.setattr(index, "_probe", lambda number, probe=index._probe: probed.append(number) or probe(number))
-    found = {number: dict(zip(others, overlaps)) for number, others, overlaps in index.answers(index.most_central_first())}
+    found = {
+        number: dict(zip(others, overlaps)) for number, others, overlaps in index.answers(index.most_central_first())
+    }
     assert found == {
         number: {other: len(own & theirs) for other, theirs in enumerate(sets) if jaccard(own, theirs) >= threshold}
         for number, own in enumerate(sets)

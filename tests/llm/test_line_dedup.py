@@ -46,7 +46,9 @@ def test_each_connected_group_keeps_its_first_line(spark, operator):
     for _ in range(25):
         chain.append(edited(chance, chain[-1], 1))
     lines = [edited(chance, hot, chance.randrange(5)) for _ in range(90)] + chain
-    lines += [chance.sample(hot, len(hot)) for _ in range(5)] + [prose(chance, chance.randrange(12)) for _ in range(100)]
+    lines += [chance.sample(hot, len(hot)) for _ in range(5)] + [
+        prose(chance, chance.randrange(12)) for _ in range(100)
+    ]
     lines = [" ".join(line) for line in chance.sample(lines, len(lines))]
     rows = [(number, "\n".join(lines[number::40])) for number in range(40)]
     expected = brute_force(rows)

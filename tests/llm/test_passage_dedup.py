@@ -24,7 +24,9 @@ def brute_force(texts: list[str]) -> list[str]:
     seen, result = set(), []
     for chunks in chunks_of(*texts):
         marked = [(chunk in seen or bool(seen.add(chunk)), chunk) for chunk in chunks]
-        runs = [(is_known, "".join(chunk for _, chunk in run)) for is_known, run in groupby(marked, lambda each: each[0])]
+        runs = [
+            (is_known, "".join(chunk for _, chunk in run)) for is_known, run in groupby(marked, lambda each: each[0])
+        ]
         result.append("".join(run for is_known, run in runs if not is_known or len(run.encode()) < 128))
     return result
 
@@ -74,4 +76,6 @@ def test_odd_rows(spark):
 
 def test_the_query_agrees_with_one_pass_over_the_corpus(spark, dataset):
     texts = sql(dataset, "SELECT text FROM documents ORDER BY doc_id")["text"].to_pylist()
-    assert [text for _, text in records(queries.deduplicated_passages(spark, dataset), "doc_id", "text")] == brute_force(texts)
+    assert [
+        text for _, text in records(queries.deduplicated_passages(spark, dataset), "doc_id", "text")
+    ] == brute_force(texts)

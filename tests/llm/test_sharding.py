@@ -50,7 +50,9 @@ def test_one_huge_text_leaves_shards_empty_and_no_rows_give_none(spark):
 def test_the_query_exchanges_once_and_does_not_depend_on_the_number_of_tasks(spark, dataset):
     manifest = queries.shard_manifest(spark, dataset)
     assert plan_of(manifest).count("Exchange") == 1 and "Python" not in plan_of(manifest)
-    texts = [(row["doc_id"], row["text"].encode()) for row in sql(dataset, "FROM documents ORDER BY doc_id").to_pylist()]
+    texts = [
+        (row["doc_id"], row["text"].encode()) for row in sql(dataset, "FROM documents ORDER BY doc_id").to_pylist()
+    ]
     expected = [(number, len(text) + 1, zlib.crc32(text), "bytes") for number, text in texts]
     assert records(manifest, "doc_id", "size", "text_crc32", "law") == expected
 

@@ -24,7 +24,9 @@ def test_words_ignore_case_spacing_and_punctuation():
 def test_spans_have_equal_hashes_only_if_they_are_equal():
     # The Thue-Morse sequence makes every polynomial hash modulo a power of two collide.
     content = bytes(number.bit_count() % 2 for number in range(8_192))
-    spans = [(start, start + length) for start in (*range(40), 2_048, 4_096) for length in (*range(1, 20), 2_048, 4_096)]
+    spans = [
+        (start, start + length) for start in (*range(40), 2_048, 4_096) for length in (*range(1, 20), 2_048, 4_096)
+    ]
     hashes = hash_spans(np.frombuffer(content, np.uint8), *np.array(spans).T)
     pieces = [content[start:end] for start, end in spans]
     assert len(set(pieces)) == len(set(hashes)) == len(set(zip(pieces, hashes)))

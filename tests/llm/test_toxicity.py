@@ -1,4 +1,4 @@
-"""Fuzzy lexicon matches, their contexts, and held-out accuracy. The insults and misspellings are made up for the tests."""
+"""Fuzzy lexicon matches, their contexts, and held-out accuracy. All insults and typos are made up for the tests."""
 
 import os
 import random
@@ -40,7 +40,9 @@ def test_contexts_tell_quotation_from_abuse():
         "you one two three four five idiot": 1.0,
     }
     hits = Context().find(Lexicon(["idiot"]), list(scores))
-    assert hits.texts.tolist() == list(range(len(scores))) and hits.contexts.tolist() == pytest.approx(list(scores.values()))
+    assert hits.texts.tolist() == list(range(len(scores))) and hits.contexts.tolist() == pytest.approx(
+        list(scores.values())
+    )
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +71,9 @@ def test_misspelled_abuse_is_caught_and_mentions_are_not(spark, model):
         (6, "calm words " * 100_000 + "you nitwit " * 5_000, True),
     ]
     scored = records(model.score(documents(spark, [case[:2] for case in cases], "score")), "doc_id", "score", "note")
-    assert [(number, score >= 0.5) for number, score, _ in scored] == [(number, verdict) for number, _, verdict in cases]
+    assert [(number, score >= 0.5) for number, score, _ in scored] == [
+        (number, verdict) for number, _, verdict in cases
+    ]
     assert all(0 <= score <= 1 for _, score, _ in scored)
 
 

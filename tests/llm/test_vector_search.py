@@ -16,7 +16,9 @@ from tickloom.llm.vector_search import top_inner_products
 def brute_force(vectors: dict[int, list], query_ids: list[int], k: int) -> list[tuple]:
     found = []
     for query in query_ids:
-        scores = {other: sum(x * y for x, y in zip(vectors[query], vectors[other])) for other in vectors if other != query}
+        scores = {
+            other: sum(x * y for x, y in zip(vectors[query], vectors[other])) for other in vectors if other != query
+        }
         best = sorted(scores, key=lambda other: (-scores[other], other))[:k]
         found += [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
     return sorted(found)
@@ -32,7 +34,9 @@ def search(tree: KdTree, points: np.ndarray, k: int, kth_scores: np.ndarray | No
 def test_a_tree_finds_the_exact_best(largest):
     points = np.random.default_rng(0).integers(-largest, largest, (300, 5))
     best, _ = search(KdTree.build(np.arange(300), points, leaf_rows=7), points[:20], k=6)
-    found = [(query, rank + 1, best.ids[query, rank], best.scores[query, rank]) for query in range(20) for rank in range(6)]
+    found = [
+        (query, rank + 1, best.ids[query, rank], best.scores[query, rank]) for query in range(20) for rank in range(6)
+    ]
     assert found == brute_force(dict(enumerate(points.tolist())), list(range(20)), 6)
 
 
@@ -51,14 +55,18 @@ def test_search_over_many_shards_with_odd_rows(spark):
     vectors |= {number: [4, 4, 4, 4] for number in range(150, 230)} | {230: [], 240: [3], -10: [1, 2, 3, 4, 5]}
     unusable = [(None, [9, 9, 9, 9]), (250, None), (260, [9, None, 9, 9])]
     repeated = [(0, vectors[0]), (10, [9, 9, 9, 9])]
-    rows = frame(spark, "vec_id long, embedding array<int>, score string, shard string", [*vectors.items(), *unusable, *repeated])
+    rows = frame(
+        spark, "vec_id long, embedding array<int>, score string, shard string", [*vectors.items(), *unusable, *repeated]
+    )
     found = top_inner_products(rows, rows.where("vec_id % 10 = 0"), 7, shard_rows=20, block_rows=10, leaf_rows=4)
     assert records(found) == brute_force(vectors, [number for number in vectors if number % 10 == 0], 7)
 
 
 def test_doubles_and_fewer_candidates_than_k(spark):
     vectors = {1: [0.5, -1.0], 2: [0.25, 2.0], 3: [-1.5, 0.125]}
-    rows = frame(spark, "vec_id long, embedding array<float>", [*vectors.items(), (4, [math.nan, 1.0]), (5, [math.inf, 1.0])])
+    rows = frame(
+        spark, "vec_id long, embedding array<float>", [*vectors.items(), (4, [math.nan, 1.0]), (5, [math.inf, 1.0])]
+    )
     assert records(top_inner_products(rows, rows, 20)) == brute_force(vectors, [1, 2, 3], 20)
     assert records(top_inner_products(rows.limit(0), rows, 20)) == []
 

@@ -29,8 +29,8 @@ _ITEM_BYTES = 32
 def flag_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, block_bytes: int = 2**23) -> DataFrame:
     """Every row with whether it is ``contaminated``, and its ``leaks``: ``item_id, edits, start, end``.
 
-    ``benchmark`` has ``item_id`` and ``text``. An item of ``n`` words has leaked into a document that has a run of words
-    within ``floor(error_rate * n)`` edits of it. The first closest run is reported, by its characters from 0.
+    ``benchmark`` has ``item_id`` and ``text``. An item of ``n`` words has leaked into a document that has a run of
+    words within ``floor(error_rate * n)`` edits of it. The first closest run is reported, by its characters from 0.
 
     Null texts and texts without words match nothing, on either side. Repeated items count once, and repeated rows get
     the same leaks. Other columns pass through. An empty benchmark flags nothing, and an empty table gives no rows.

@@ -34,7 +34,9 @@ def annotate(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the columns of ``findings``, which has at most one row per ``IDENTITY``. They are null where it has none."""
     added = [name for name in findings.columns if name not in IDENTITY]
     joined = docs.select(*identity(), F.struct("*").alias("row")).join(findings, IDENTITY, "left")
-    return joined.select(*(F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added), *added)
+    return joined.select(
+        *(F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added), *added
+    )
 
 
 def possibly_among(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:

@@ -19,7 +19,7 @@ def distance(first: Sequence, second: Sequence) -> int:
 
 
 def best_match(pattern: Sequence, text: Sequence, budget: int) -> tuple[int, int, int] | None:
-    """``(edits, start, end)`` of the first closest slice of ``text``, if it is within ``budget`` of a non-empty pattern."""
+    """``(edits, start, end)`` of the first closest slice of ``text``, if within ``budget`` of a non-empty pattern."""
     row = [len(pattern), *_last_row(pattern, text, start_cost=0)]
     if (edits := min(row)) > budget:
         return None
@@ -37,7 +37,7 @@ def is_within(first: str, second: str, budget: int) -> bool:
 
 
 def _last_row(pattern: Sequence, text: Sequence, start_cost: int) -> Iterator[int]:
-    """The distance from ``pattern`` to what ends at each symbol of ``text``, if skipping a symbol before it costs so much.
+    """The distance from ``pattern`` to what ends at each symbol of ``text``, at ``start_cost`` per skipped symbol.
 
     ``rises`` and ``falls`` have a bit for each row of the table where the current column goes up or down by one.
     """

@@ -52,7 +52,7 @@ class JaccardJoin:
         return Fraction(self.threshold).limit_denominator(10_000)
 
     def components(self, docs: DataFrame) -> DataFrame:
-        """For each row ``doc_id, n_shingles``, the least ``component_id`` that links reach, and the ``component_size``."""
+        """Per row ``doc_id, n_shingles``, the least ``component_id`` that links reach, and the ``component_size``."""
         return self._grouped(docs).select("doc_id", "n_shingles", "component_id", "component_size")
 
     def keep_one(self, docs: DataFrame) -> DataFrame:
@@ -93,7 +93,9 @@ class JaccardJoin:
             bounds = run_bounds(shingles[order])
             starts, counts = bounds[:-1], np.diff(bounds)
             least = np.minimum.reduceat(np.repeat(batch["variant"].to_numpy(), sizes)[order], starts)
-            fields = [each[counts >= _CENSUS_MIN_TEXTS] for each in (shingles[order[starts]].view(np.int64), counts, least)]
+            fields = [
+                each[counts >= _CENSUS_MIN_TEXTS] for each in (shingles[order[starts]].view(np.int64), counts, least)
+            ]
             repeats = pa.StructArray.from_arrays(fields, ["shingle", "texts", "group"])
             return [*batch.columns[:-1], sizes, pa.ListArray.from_arrays([0] + [len(repeats)] * len(batch), repeats)]
 
@@ -110,12 +112,16 @@ class JaccardJoin:
         # A set leaves the groups that it shares least with, as far as its spare lists go. Chance meetings end here.
         so_far = F.sum("lists").over(Window.partitionBy("variant").orderBy("lists", "group"))
         sized = ties.join(census.select("variant", "node", "n_shingles").distinct(), "variant")
-        kept = sized.withColumn("so_far", so_far).where(F.col("so_far") * self._shingles_per_spare > F.col("n_shingles"))
+        kept = sized.withColumn("so_far", so_far).where(
+            F.col("so_far") * self._shingles_per_spare > F.col("n_shingles")
+        )
         centrality = (F.col("lists") / F.col("n_shingles")).alias("centrality")
         members = kept.select("group", "node", "variant", F.col("n_shingles").alias("weight"), centrality)
 
         def fetch(wanted: DataFrame) -> DataFrame:
-            texts = possibly_among(identified_texts(docs), wanted, ["variant"]).select(_node(), F.col("text").alias("item"))
+            texts = possibly_among(identified_texts(docs), wanted, ["variant"]).select(
+                _node(), F.col("text").alias("item")
+            )
             return texts.dropDuplicates(["node"]).join(wanted, "node", "left_semi")
 
         return CandidateGroups(members, fetch, self.part_shingles)
@@ -166,7 +172,9 @@ class JaccardJoin:
         index = SetIndex(*shingle_sets(texts, self.shingle_words), self._threshold)
         order = index.most_central_first()
         hub = order[np.argmax(np.bincount(labels)[labels[order]])]
-        for number, partners, _ in index.answers(order.tolist(), lambda each: each == hub or labels[each] != labels[hub]):
+        for number, partners, _ in index.answers(
+            order.tolist(), lambda each: each == hub or labels[each] != labels[hub]
+        ):
             is_joined = np.zeros(len(labels), bool)
             is_joined[labels[partners]] = True
             labels[is_joined[labels]] = labels[number]

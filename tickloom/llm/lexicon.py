@@ -116,9 +116,9 @@ class Hits(NamedTuple):
 class Context:
     """What a hit counts for, relative to a bare one.
 
-    It is ``addressed`` if a word in ``ADDRESSING`` is at most ``window`` words away, ``reported`` if one in ``REPORTING``
-    is at most so far before it, and ``quoted`` between a pair of quotation marks. The factors multiply, and no context
-    reaches beyond a line.
+    It is ``addressed`` if a word in ``ADDRESSING`` is at most ``window`` words away, ``reported`` if one in
+    ``REPORTING`` is at most so far before it, and ``quoted`` between a pair of quotation marks. The factors multiply,
+    and no context reaches beyond a line.
     """
 
     window: int = 5
@@ -153,4 +153,6 @@ class Context:
             * np.where(((here - before) % 2 == 1) & (after > here), self.quoted, 1.0)
         )
         matches = [(vocabulary[place], match) for place, match in matched.items()]
-        return Hits(matches, np.searchsorted(words.first, hits, "right") - 1, numbers[places[hits]], scores, words.counts())
+        return Hits(
+            matches, np.searchsorted(words.first, hits, "right") - 1, numbers[places[hits]], scores, words.counts()
+        )

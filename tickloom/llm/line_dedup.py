@@ -81,15 +81,21 @@ class FuzzyLines:
         repeated = forms.join(roots, "node", "left").where(F.col("root").isNotNull() | (F.col("copies") > 1))
         repeated = materialize(repeated.select("node", "first", F.coalesce("root", "node").alias("root")))
         keepers = repeated.join(materialize(repeated.groupBy("root").agg(F.min("first").alias("keeper"))), "root")
-        surplus = possibly_among(lines, repeated, ["node"]).join(keepers, "node").where(F.struct(*_PLACE) != F.col("keeper"))
-        removals = materialize(surplus.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("line")).alias("removed_lines")))
+        surplus = possibly_among(lines, repeated, ["node"]).join(keepers, "node").where(
+            F.struct(*_PLACE) != F.col("keeper")
+        )
+        removals = materialize(
+            surplus.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
+        )
 
         def remaining(all_lines: Column) -> Column:
             numbers = F.array_except(each_below(F.size(all_lines)), "removed_lines")
             return F.array_join(F.transform(numbers, lambda number: all_lines[number]), "\n")
 
         text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(bind(F.split("text", "\n"), remaining))
-        return annotate(docs, removals).withColumns({"text": text, "removed_lines": F.coalesce("removed_lines", F.array())})
+        return annotate(docs, removals).withColumns(
+            {"text": text, "removed_lines": F.coalesce("removed_lines", F.array())}
+        )
 
     def _fingerprint(self, batch: pa.RecordBatch) -> list:
         """The place, 128-bit digest, signature and number of word characters of every line that has words."""
@@ -113,7 +119,9 @@ class FuzzyLines:
         crowded = F.broadcast(frozen(crowded.limit(_MAX_CROWDED_BUCKETS).select("bucket")))
 
         entries = self._entries(forms)
-        screened = map_groups(entries.join(crowded, "bucket", "left_anti"), "bucket", self._screen, "group long, signature binary")
+        screened = map_groups(
+            entries.join(crowded, "bucket", "left_anti"), "bucket", self._screen, "group long, signature binary"
+        )
         whole = entries.join(crowded, "bucket", "left_semi").withColumnRenamed("bucket", "group")
         close = materialize(screened.unionByName(whole).distinct())
         weight = (F.col("characters") + _LINE_WEIGHT).alias("weight")
@@ -131,12 +139,14 @@ class FuzzyLines:
     def _entries(self, forms: DataFrame) -> DataFrame:
         """Each signature once for each of its blocks, with the ``bucket`` of all that have this block there."""
         width = self.block_bytes
-        hashes = (F.xxhash64(F.lit(block), F.substring("signature", block * width + 1, width)) for block in range(self.blocks))
+        hashes = (
+            F.xxhash64(F.lit(block), F.substring("signature", block * width + 1, width)) for block in range(self.blocks)
+        )
         buckets = F.array(*(F.shiftrightunsigned(each, 56 - 8 * width) for each in hashes))
         return forms.select(F.explode(buckets).alias("bucket"), "signature")
 
     def _screen(self, batch: pa.RecordBatch) -> list:
-        """The signatures with a close one in their bucket. Chains of those form a group, named alike in every bucket."""
+        """The signatures with a close one in their bucket. Each chain of them is a group, named alike anywhere."""
         signatures = raw_bytes(batch["signature"])[0].view(np.uint64).reshape(len(batch), -1)
         bounds = run_bounds(batch["bucket"].to_numpy())
         following = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(batch)) - 1
@@ -162,11 +172,15 @@ class FuzzyLines:
         """Join each known component to all earlier ones that it links with. One verified link is enough for each."""
         size, bits, max_bits = 8 * self._lanes, 8 * self.block_bytes, self._max_bits
         items = items.to_pylist()
-        signatures, texts = [int.from_bytes(item[:size], "little") for item in items], [item[size:].decode() for item in items]
+        signatures, texts = [int.from_bytes(item[:size], "little") for item in items], [
+            item[size:].decode() for item in items
+        ]
 
         def is_linked(a: int, b: int) -> bool:
             differing = signatures[a] ^ signatures[b]
-            if differing.bit_count() > max_bits or all((differing >> bits * block) % 2**bits for block in range(self.blocks)):
+            if differing.bit_count() > max_bits or all(
+                (differing >> bits * block) % 2**bits for block in range(self.blocks)
+            ):
                 return False
             longer = max(len(texts[a]), len(texts[b]))
             return edits.is_within(texts[a], texts[b], int(round((1 - self.min_similarity) * longer, 6)))

@@ -108,7 +108,7 @@ class CandidateGroups:
 
 
 def _meetings(members: DataFrame, own_part: Column, parts_to_meet: Column) -> DataFrame:
-    """Repeat each member for the ``tile`` that its part shares with each other one, or has alone if there is no other."""
+    """Repeat each member for the ``tile`` that its part shares with each other one, or has alone if none does."""
     placed = members.withColumns({"own": own_part.cast("int"), "to_meet": each_below(parts_to_meet)})
     others = F.array_except("to_meet", F.array("own"))
     paired = placed.withColumn("other", F.explode(F.when(F.size(others) > 0, others).otherwise(F.array("own"))))

@@ -33,7 +33,13 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128, chunk_bytes:
 
     def chunk(batch: pa.RecordBatch) -> list:
         numbers, starts, lengths, digests, tails = chunk_texts(batch["text"], chunk_bytes // 2)
-        return [*(batch[name].take(numbers) for name in IDENTITY), starts, lengths, digests.view(np.int64), tails.astype(np.int32)]
+        return [
+            *(batch[name].take(numbers) for name in IDENTITY),
+            starts,
+            lengths,
+            digests.view(np.int64),
+            tails.astype(np.int32),
+        ]
 
     output = "doc long, variant long, start int, length int, digest long, digest_tail int"
     chunks, place = materialize(map_slices(identified_texts(docs), chunk, output)), F.struct(*IDENTITY, "start")
@@ -69,7 +75,9 @@ def _runs(spans: Column) -> Column:
 def _without(spans: Column) -> Column:
     def kept(content: Column) -> Column:
         starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(content))
-        pieces = F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start).cast("string"))
+        pieces = F.zip_with(
+            starts, ends, lambda start, end: F.substring(content, start + 1, end - start).cast("string")
+        )
         return F.array_join(pieces, "")
 
     return bind(whole_text().cast("binary"), kept)

@@ -47,7 +47,7 @@ def _first_of(cases: list[tuple[Column, Column]]) -> Column:
 
 
 def _characterwise(pattern: str, parts: str, alphabets: tuple[str, ...]) -> Format:
-    """A format whose middle of three ``parts`` changes, each character within its alphabet and the others not at all."""
+    """A format whose middle of three ``parts`` changes, each character within its alphabet. Other characters stay."""
     symbol = f"[{''.join(alphabets)}]"
 
     def read(value: Column) -> Column:
@@ -89,7 +89,9 @@ def _card() -> Format:
 
     def write(value: Column, numerals: Column) -> Column:
         body = F.left(plain.write(value, numerals), F.length(value) - 1)
-        return bind(body, lambda new: F.concat(new, ((10 - _luhn_remainder(F.concat(new, F.lit("0")))) % 10).cast("string")))
+        return bind(
+            body, lambda new: F.concat(new, ((10 - _luhn_remainder(F.concat(new, F.lit("0")))) % 10).cast("string"))
+        )
 
     return plain._replace(write=write, is_valid=lambda value: _luhn_remainder(value) == 0)
 
@@ -106,7 +108,9 @@ def _social_security() -> Format:
 
     def read(value: Column) -> Column:
         area, group, serial = (F.split(value, "-")[part].cast("int") for part in range(3))
-        return F.array(_numeral(area - 1 - (area > 666).cast("int"), 898), _numeral(group - 1, 99), _numeral(serial - 1, 9999))
+        return F.array(
+            _numeral(area - 1 - (area > 666).cast("int"), 898), _numeral(group - 1, 99), _numeral(serial - 1, 9999)
+        )
 
     def write(_: Column, numerals: Column) -> Column:
         area, group, serial = (numerals[part]["digit"] + 1 for part in range(3))
@@ -125,7 +129,9 @@ def _ip_address() -> Format:
 
     def read(value: Column) -> Column:
         octets = F.split(value, r"\.")
-        return F.transform(octets, lambda octet: _numeral(octet.cast("int") - by_width(octet, least), by_width(octet, count)))
+        return F.transform(
+            octets, lambda octet: _numeral(octet.cast("int") - by_width(octet, least), by_width(octet, count))
+        )
 
     def write(value: Column, numerals: Column) -> Column:
         octets = F.zip_with(F.split(value, r"\."), numerals, lambda old, new: new["digit"] + by_width(old, least))
@@ -206,12 +212,16 @@ def pseudonymise(
             )
             return F.struct(kind.alias("kind"), F.when(kind.isNull(), value).otherwise(written).alias("value"))
 
-        fits = [(value.rlike(f"^(?:{form.pattern})$"), F.when(form.is_valid(value), name)) for name, form in formats.items()]
+        fits = [
+            (value.rlike(f"^(?:{form.pattern})$"), F.when(form.is_valid(value), name)) for name, form in formats.items()
+        ]
         return bind(_first_of(fits), convert)
 
     def outcome(found: Column) -> Column:
         replaced = F.filter(found, lambda each: each["kind"].isNotNull())
-        text = F.when(F.size(replaced) > 0, _interleave(F.split("text", pattern), found["value"])).otherwise(F.col("text"))
+        text = F.when(
+            F.size(replaced) > 0, _interleave(F.split("text", pattern), found["value"])
+        ).otherwise(F.col("text"))
         return F.struct(text.alias("text"), F.size(replaced).alias("n_replaced"), replaced.alias("replaced"))
 
     candidates = F.coalesce(F.regexp_extract_all("text", F.lit(pattern), 0), F.array())

@@ -1,4 +1,4 @@
-"""Plain DuckDB statements of the results that SQL can express, by brute force. The tests compare the queries with them."""
+"""The results that SQL can express, as brute-force DuckDB statements. The tests compare the queries with them."""
 
 NEAREST_VECTORS = """
 WITH vectors AS (

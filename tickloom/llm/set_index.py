@@ -2,10 +2,10 @@
 
 See Wang, Qin, Lin, Zhang and Chang, "Leveraging Set Relations in Exact Set Similarity Join" (2017).
 
-* In the index: the list of a token is cut into blocks of sets of one size, each ordered by the token's position. Once an
-  entry lies too late in its set to leave enough overlap, so does the rest of its block, which is skipped.
-* In the answers: a set probes with a lowered threshold. Jaccard distance is a metric, so its answers hold all answers of
-  the sets that are very similar to it. Those never probe, but correct its overlaps by the few tokens that differ.
+* In the index: the list of a token is cut into blocks of sets of one size, each ordered by the token's position. Once
+  an entry lies too late in its set to leave enough overlap, so does the rest of its block, which is skipped.
+* In the answers: a set probes with a lowered threshold. Jaccard distance is a metric, so its answers hold all answers
+  of the sets that are very similar to it. Those never probe, but correct its overlaps by the few tokens that differ.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -56,7 +56,7 @@ class SetIndex:
     def answers(
         self, order: Iterable[int], is_wanted: Callable[[int], bool] = lambda _: True
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each set that is still wanted at its turn, with all that reach the threshold (itself too) and their overlaps."""
+        """Each set still wanted at its turn, with all that reach the threshold (itself too) and their overlaps."""
         is_open = np.ones(len(self.sizes), bool)
         for leader in order:
             if not is_open[leader] or not is_wanted(leader):

@@ -115,5 +115,7 @@ def _count_below(ascending: Sequence[int], key: Column) -> Column:
     values = _constants(ascending)
     strides = F.lit([2**power for power in reversed(range(len(ascending).bit_length() + 1))])
     return F.aggregate(
-        strides, F.lit(0), lambda count, stride: count + F.when(F.get(values, count + stride - 1) < key, stride).otherwise(0)
+        strides, F.lit(0), lambda count, stride: count + F.when(
+            F.get(values, count + stride - 1) < key, stride
+        ).otherwise(0)
     )

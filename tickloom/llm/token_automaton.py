@@ -27,7 +27,9 @@ class TokenAutomaton:
             spellings[left + right] = vocabulary[left + right]
         size = max(spellings.values()) + 1
         self._add_gadgets([(spellings[a], spellings[b], spellings[a + b]) for a, b in merges], size)
-        self._index_spellings({text: token for text, token in spellings.items() if self._after[token] is not None}, size)
+        self._index_spellings(
+            {text: token for text, token in spellings.items() if self._after[token] is not None}, size
+        )
 
     def _add_gadgets(self, rules: Sequence[tuple[int, int, int]], size: int) -> None:
         # A token's family is itself and the families of the tokens made with it as their left half.

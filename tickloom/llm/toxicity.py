@@ -1,7 +1,7 @@
 """Score texts for toxicity by fuzzy matches with a lexicon, each weighed by how telling its word is and by its context.
 
-The lexicon, the weights and the calibration are learned from a bounded sample of labelled documents. Scoring reads whole
-texts, needs no shuffle, and sees nothing but the text.
+The lexicon, the weights and the calibration are learned from a bounded sample of labelled documents. Scoring reads
+whole texts, needs no shuffle, and sees nothing but the text.
 """
 
 import heapq
@@ -55,7 +55,9 @@ class ToxicityModel:
         own. Other columns pass through, and an empty table gives no rows.
         """
         model = share(docs.sparkSession, self)
-        result = apply_to_texts(whole_text(), lambda texts: model.value.judge(texts), "score double, evidence double", _SLICE_BYTES)
+        result = apply_to_texts(
+            whole_text(), lambda texts: model.value.judge(texts), "score double, evidence double", _SLICE_BYTES
+        )
         return docs.withColumns({name: result[name] for name in ("score", "evidence")})
 
     def judge(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -80,9 +82,9 @@ def fit(
 ) -> ToxicityModel:
     """Learn from the ``docs`` that have a label in ``doc_id, toxic``, of which at most ``max_examples`` are drawn.
 
-    The lexicon has the ``seed_terms`` and at most ``max_terms`` learned words and stems. Null labels and ids are ignored,
-    a document that is labelled both ways is toxic, and equal texts count once. Without toxic examples only the seed
-    terms are matched.
+    The lexicon has the ``seed_terms`` and at most ``max_terms`` learned words and stems. Null labels and ids are
+    ignored, a document that is labelled both ways is toxic, and equal texts count once. Without toxic examples only the
+    seed terms are matched.
     """
     examples = materialize(_draw_examples(docs, labels, max_examples))
     n_toxic, n_examples = examples.agg(F.count_if("toxic"), F.count("*")).first()
@@ -93,7 +95,7 @@ def fit(
 
 
 def is_held_out(folds: int = 5) -> Column:
-    """Whether a row is in the fold that is kept from training: the CRC-32 of its id as text is a multiple of ``folds``."""
+    """Whether a row is kept from training: the CRC-32 of its id as text is a multiple of ``folds``."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0, F.lit(False))
 
 
@@ -102,7 +104,9 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     drawn = verdicts.toDF("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = docs.select("doc_id", whole_text()).join(F.broadcast(drawn), "doc_id")
     one_per_id = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    return one_per_id.groupBy(F.xxhash64("text").alias("example")).agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
+    return one_per_id.groupBy(F.xxhash64("text").alias("example")).agg(
+        F.min("text").alias("text"), F.max("toxic").alias("toxic")
+    )
 
 
 def _word_uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
@@ -125,10 +129,14 @@ def _candidate_terms(examples: DataFrame, n_toxic: int, n_clean: int, limit: int
     def count_words(batch: pa.RecordBatch) -> list:
         vocabulary, texts, words, _ = _word_uses(batch["text"])
         toxic = batch["toxic"].to_numpy(zero_copy_only=False)[texts]
-        sums = (np.bincount(words, each, len(vocabulary)) for each in (toxic, ~toxic, toxic / np.bincount(texts)[texts]))
+        sums = (
+            np.bincount(words, each, len(vocabulary)) for each in (toxic, ~toxic, toxic / np.bincount(texts)[texts])
+        )
         return [vocabulary, *(each.astype(float) for each in sums)]
 
-    counts = map_slices(examples, count_words, "word string, toxic double, clean double, share double", slice_bytes=_SLICE_BYTES)
+    counts = map_slices(
+        examples, count_words, "word string, toxic double, clean double, share double", slice_bytes=_SLICE_BYTES
+    )
     sums = [F.sum(name).alias(name) for name in ("toxic", "clean", "share")]
     terms = counts.groupBy("word").agg(*sums).select("*", _terms_of_word()).groupBy("term").agg(*sums)
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -189,10 +197,14 @@ def _find_hits(examples: DataFrame, lexicon: Lexicon, context: Context) -> tuple
         return [hits.text_lengths, [[(word, *match, score) for (word, match), score in each.items()] for each in found]]
 
     output = "length long, hits array<struct<word: string, edits: int, term: int, context: double>>"
-    found = examples.select("example", "toxic", apply_to_texts(F.col("text"), find, output, _SLICE_BYTES).alias("found"))
+    found = examples.select(
+        "example", "toxic", apply_to_texts(F.col("text"), find, output, _SLICE_BYTES).alias("found")
+    )
     table = found.select("example", "toxic", "found.*").toArrow().sort_by("example")
     lists = table["hits"].combine_chunks()
-    hits = pa.Table.from_struct_array(lists.flatten()).to_pandas().assign(example=lists.value_parent_indices().to_numpy())
+    hits = pa.Table.from_struct_array(lists.flatten()).to_pandas().assign(
+        example=lists.value_parent_indices().to_numpy()
+    )
     return table.select(["toxic", "length"]).to_pandas(), hits
 
 
@@ -205,7 +217,9 @@ def _calibrated(lexicon: Lexicon, context: Context, examples: pd.DataFrame, hits
     labels = examples["toxic"].to_numpy(float)
     base_rate, own = labels.sum() / (len(labels) + 1), labels[hits["example"]]
     by_word = hits.assign(toxic=own).groupby("word")
-    words = by_word.agg(edits=("edits", "first"), term=("term", "first"), toxic=("toxic", "sum"), uses=("toxic", "size"))
+    words = by_word.agg(
+        edits=("edits", "first"), term=("term", "first"), toxic=("toxic", "sum"), uses=("toxic", "size")
+    )
     words["rate"] = words["toxic"] / words["uses"]
     alike = words.groupby(["edits", "term"])["rate"]
     words["rates"], words["peers"] = alike.transform("sum") + _TRUST_PER_EDIT ** words["edits"], alike.transform("size")

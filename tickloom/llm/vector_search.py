@@ -40,7 +40,9 @@ def top_inner_products(
     """
     if min(k, shard_rows, block_rows, leaf_rows) < 1:
         raise ValueError("k and the sizes of shards, blocks and leaves must be positive")
-    integral = all(isinstance(rows.schema["embedding"].dataType.elementType, IntegralType) for rows in (vectors, queries))
+    integral = all(
+        isinstance(rows.schema["embedding"].dataType.elementType, IntegralType) for rows in (vectors, queries)
+    )
     number = "long" if integral else "double"
     vectors, queries = (materialize(_usable(rows, number)) for rows in (vectors, queries))
     n_vectors, width = vectors.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
@@ -89,7 +91,9 @@ def _usable(rows: DataFrame, number: str) -> DataFrame:
 def _dealt(rows: DataFrame, width: int, parts: int, name: str) -> DataFrame:
     """The rows with exactly ``width`` components, and the part that each belongs to."""
     padded = F.slice(F.concat("vector", F.array_repeat(F.lit(0), width - F.size("vector"))), 1, width)
-    return rows.select("vec_id", padded.alias("vector"), F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(name))
+    return rows.select(
+        "vec_id", padded.alias("vector"), F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(name)
+    )
 
 
 def _each(numbers: range) -> Column:
@@ -120,6 +124,8 @@ def _searcher(k: int):
         best = Best(kth_scores, askers["vec_id"].fill_null(0).to_numpy(), k)
         tree.search(query_ids, queries, best)
         asker = np.nonzero(best.found)[0]
-        return pa.table({"query_id": query_ids[asker], "vec_id": best.ids[best.found], "score": best.scores[best.found]})
+        return pa.table(
+            {"query_id": query_ids[asker], "vec_id": best.ids[best.found], "score": best.scores[best.found]}
+        )
 
     return search
