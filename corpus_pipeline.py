@@ -1,8 +1,8 @@
 """From raw documents to token ids: drop toxic ones, repeated lines, near duplicates and benchmark leaks, then encode.
 
 A stage takes the session, the documents that the stage before kept, and the folder of the corpus, which also holds
-``labels`` and ``benchmark``. All but the last return the columns of ``documents``; other input columns are dropped. Null
-and empty texts pass through every stage and end without tokens, and an empty table stays empty.
+``labels`` and ``benchmark``. All but the last return the columns of ``documents``; other input columns are dropped.
+Null and empty texts pass through every stage and end without tokens, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +39,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold no item of the benchmark."""
-    return _documents(flag_leaks(_documents(docs), read_table(spark, sf_dir, "benchmark")).where(~F.col("contaminated")))
+    return _documents(
+        flag_leaks(_documents(docs), read_table(spark, sf_dir, "benchmark")).where(~F.col("contaminated"))
+    )
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
