@@ -43,6 +43,10 @@ RESPONSE_CASES = {
     "cut after a coin": (200, '[{"id": "alpha"}', "not_json", None),
     "text after the array": (200, "[] oops", "not_json", None),
     "two arrays": (200, "[][]", "not_json", None),
+    "a member after the array": (200, '[{"id":"a"}],"x":1', "not_json", None),
+    "a member and a brace after the array": (200, '[{"id":"a"}],"complete":true}<html>', "not_json", None),
+    "a second array as a member": (200, '[],"content":[{"id":"z"}]', "not_json", None),
+    "a member after an object": (200, '{"a":1},"b":2', "not_json", None),
     "single quotes": (200, "[{'id': 'alpha'}]", "not_json", None),
     "lone object": (200, json.dumps(COIN), "not_array", None),
     "lone number": (200, "7", "not_array", None),
@@ -77,6 +81,8 @@ MESSAGE_CASES = {
     "cut before the last brace": (envelope([COIN])[:-1], "not_envelope", 0),
     "cut in a coin": (envelope([COIN, COIN])[:-40], "not_envelope", 0),
     "text after the envelope": (envelope([COIN]) + b"}", "not_envelope", 0),
+    "a member after the envelope": (envelope([COIN]) + b',"x":1', "not_envelope", 0),
+    "the envelope as a member": (b'1,"content":' + envelope([COIN]), "not_envelope", 0),
     "envelope in an array": (b"[" + envelope([COIN]) + b"]", "not_envelope", 0),
     "no data": (b'{"timestamp": "2025-03-05 10:00:00"}', "bad_data", 0),
     "data in capitals": (b'{"DATA": [{"id": "alpha"}]}', "bad_data", 0),

@@ -15,6 +15,7 @@ from tickloom.feed.responses import judge_responses
 DOCUMENTS = 3_000
 ODD_VALUES = [None, True, "", "12", "NaN", 12, 12.0, -1.5e-7, 2**70, [], [1, {"id": "x"}], {}, {"id": "x", "a": [{}]}]
 NUMBER_FIELDS = ["current_price", "market_cap", "total_volume", "high_24h", "low_24h"]
+TAILS = [*"]},x", ",1", ',"x":1', ',"complete":true', ',"complete":true}', "],[", "},{"]
 MALFORMED = object()
 
 
@@ -33,7 +34,8 @@ def written(document: object, chance: random.Random) -> str:
     """The document as text, which is now and then cut, followed by more, or short of one bracket or separator."""
     text = json.dumps(document, indent=chance.choice([None, 1]))
     mark = chance.choice([index for index, character in enumerate(text) if character in '{}[]:,"'] or [0])
-    damaged = [text[: chance.randrange(len(text))], text[:mark] + text[mark + 1 :], text + chance.choice("]},x")]
+    tail = "".join(chance.choices([*TAILS, f",{text}", f',"content":{text}'], k=chance.choice([1, 1, 2, 3])))
+    damaged = [text[: chance.randrange(len(text))], text[:mark] + text[mark + 1 :], text + tail]
     return chance.choice(damaged) if chance.random() < 0.4 else text
 
 

@@ -27,7 +27,10 @@ def with_document(rows: DataFrame, text: Column, kind: DataType) -> DataFrame:
     syntax_only = F.from_json(wrapped, StructType([schema["complete"]]), _STRICT)
     first = F.col("_parsed")
     is_complete = F.when(first[_ON_ERROR].isNull(), first["complete"]).otherwise(syntax_only["complete"])
-    judged = parsed.withColumn("well_formed", evaluated_once(is_complete.isNotNull()))
+
+    # The text could itself add members to the wrapper, or close it. But no text can also do that to an array.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
+    judged = parsed.withColumn("well_formed", evaluated_once(is_complete.isNotNull() & is_one_value))
     return judged.withColumn("content", F.when(F.col("well_formed"), first["content"])).drop("_parsed")
 
 
