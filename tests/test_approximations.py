@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import open_dataset
 from tests.samples import frame, records
-from tickloom.operators.similarity import best_correlated
+from tickloom.operators.similarity import best_correlated, tiled
 from tickloom.plans import coins, market
 from tickloom.plans.shared_sql import POINTS, READABLE, RETURNS
 
@@ -124,7 +124,19 @@ def test_hashed_search_finds_nearly_all_twins_beside_a_crowd_of_copies(spark):
     crowd = np.tile(chance.normal(size=15), (300, 1))
     vectors = {f"v{index}": vector.tolist() for index, vector in enumerate(np.vstack([originals, echoes, crowd]))}
     rows = frame(spark, "group bigint, id string, vector array<double>", [(0, *item) for item in vectors.items()])
-    found = records(best_correlated(rows, threshold=0.95, slack=0.02, tile_rows=64), "id", "partner", "correlation")
+    found = records(best_correlated(rows, threshold=0.95, tile_rows=64), "id", "partner", "correlation")
     served, wanted = served_share(vectors, {name: twin for name, *twin in found})
     assert len(found) == len({name for name, *_ in found})
     assert served >= 0.97 * wanted > 500
+
+
+def test_a_strong_common_factor_makes_no_tile_larger_and_loses_few_twins(spark):
+    chance = np.random.default_rng(1)
+    matrix = 2 * chance.normal(size=15) + chance.normal(size=(2_000, 15))
+    vectors = {f"v{index}": vector.tolist() for index, vector in enumerate(matrix)}
+    rows = frame(spark, "group bigint, id string, vector array<double>", [(0, *item) for item in vectors.items()])
+    sizes = [size for (size,) in records(tiled(rows, 0.95, tile_rows=64).groupBy("order", "tile").count(), "count")]
+    assert max(sizes) <= 64 and sum(sizes) <= 13 * len(vectors)
+    found = records(best_correlated(rows, threshold=0.95, tile_rows=64), "id", "partner", "correlation")
+    served, wanted = served_share(vectors, {name: twin for name, *twin in found})
+    assert served >= 0.97 * wanted > 100

@@ -52,12 +52,13 @@ def test_the_market_factor_is_the_leading_eigenvector(spark, damaged_dataset, re
     assert np.linalg.norm(products @ loadings - eigenvalue * loadings) <= 1e-3 * eigenvalue
 
 
-@pytest.mark.parametrize("broadcast_columns", [0, 100], ids=["vectors in tables", "vectors broadcast"])
-def test_both_eigenvector_methods_agree_with_numpy(spark, broadcast_columns):
-    matrix = np.outer([1, -2, 3, 4], np.ones(6)) + np.random.default_rng(0).normal(scale=0.5, size=(4, 6))
-    cells = [(str(row), column, value) for (row, column), value in np.ndenumerate(matrix)]
+@pytest.mark.parametrize("shape", [(4, 6), (120, 40)], ids=["fewer rows than trials", "several passes"])
+def test_the_eigenvector_agrees_with_numpy(spark, shape):
+    chance = np.random.default_rng(0)
+    matrix = np.outer(chance.normal(size=shape[0]), np.ones(shape[1])) + chance.normal(scale=0.5, size=shape)
+    cells = [(f"{row:03}", column, value) for (row, column), value in np.ndenumerate(matrix)]
     entries = frame(spark, "row string, column bigint, value double", cells)
-    vector, value = leading_eigenpair(entries, broadcast_columns=broadcast_columns)
+    vector, value = leading_eigenpair(entries)
     values, vectors = np.linalg.eigh(matrix @ matrix.T)
     assert value == pytest.approx(values[-1], rel=1e-4)
     expected = vectors[:, -1] * np.sign(vectors[:, -1].sum())

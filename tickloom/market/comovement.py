@@ -17,6 +17,9 @@ MIN_COMMON_MINUTES = 20
 # A long list is paired in stretches of this many entries, so that its pairs are spread over tasks.
 _LIST_STRETCH = 128
 
+# An hour of one pair is about as much work as so many plain rows.
+_ROWS_PER_PAIR_HOUR = 10
+
 
 def hourly_vectors(returns: DataFrame, column: str) -> DataFrame:
     """One row per ``id`` and ``hour``, with the 60 minute ``values`` of a column; null where a minute has none.
@@ -55,9 +58,7 @@ def backbone(ticks: DataFrame, watchlists: DataFrame, decimals: int = 4) -> Data
     return forest.select("a", "b", 0.0 - F.col("cost")).toDF("id_a", "id_b", "correlation")
 
 
-def twins(
-    ticks: DataFrame, minutes: int = 15, min_distinct: int = 10, threshold: float = 0.95, slack: float = 0.02
-) -> DataFrame:
+def twins(ticks: DataFrame, minutes: int = 15, min_distinct: int = 10, threshold: float = 0.95) -> DataFrame:
     """Each coin's closest look-alike in every clock window of ``minutes``, among coins with a return in all of them."""
     window = floor_micros(F.unix_micros("minute_start"), minutes * MINUTE)
     vectors = (
@@ -66,18 +67,21 @@ def twins(
         .agg(F.sort_array(F.collect_list(F.struct("minute_start", "ret")))["ret"].alias("vector"))
         .where((F.array_size("vector") == minutes) & (F.array_size(F.array_distinct("vector")) >= min_distinct))
     )
-    return best_correlated(vectors, threshold, slack).select(
+    return best_correlated(vectors, threshold).select(
         F.timestamp_micros("group").alias("window_start"), "id", F.col("partner").alias("twin_id"), "correlation"
     )
 
 
 def _correlations(vectors: DataFrame, watchlists: DataFrame, min_minutes: int) -> DataFrame:
-    # A pair follows the hours of its rarer coin, so a coin on every list is only fetched for hours that count.
     """``watched_correlations``, from the ``hourly_vectors`` of the returns."""
-    shared_hours = (
-        _watched_pairs(vectors, watchlists)
-        .join(vectors.toDF("rarer", "hour", "x"), "rarer")
-        .join(vectors.toDF("commoner", "hour", "y"), ["commoner", "hour"])
+    # A pair follows the hours of its rarer coin, so a coin on every list is only fetched for hours that count.
+    wanted = materialize(_watched_pairs(vectors, watchlists)).join(vectors.toDF("rarer", "hour", "x"), "rarer")
+    shared_hours = join_salted(
+        wanted.withColumn("slot", F.struct(F.col("commoner").alias("id"), "hour")),
+        vectors.select(F.struct("id", "hour").alias("slot"), F.col("values").alias("y")),
+        "slot",
+        spread_by="rarer",
+        fan_out=_ROWS_PER_PAIR_HOUR,
     )
     minutes = shared_hours.select(
         F.least("rarer", "commoner").alias("id_a"),

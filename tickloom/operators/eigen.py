@@ -1,22 +1,26 @@
-"""The leading eigenvector of ``X X'`` for a sparse matrix ``X`` of any height. The product is never formed."""
+"""The leading eigenvector of ``A = X X'`` for a sparse matrix ``X`` of any size, by a block Krylov iteration.
+
+``A`` is never formed, and all vectors stay in tables. Each pass multiplies a block of trial vectors by two joins. Only
+the small matrix of their dot products is collected, from which the best combination so far and the next trials follow.
+"""
 
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.walks import ship_library
 from tickloom.sources.workspace import materialize
 
-# Up to this many columns, trial vectors (26 MB at most) are broadcast. Beyond it, vectors stay in tables.
-BROADCAST_COLUMNS = 200_000
-
 _TRIALS_PER_PASS = 16
-_TRIALS_KEPT = 64
-_MAX_PASSES = 2_000
+_VECTORS_KEPT = 48
+_MAX_PASSES = 200
+
+# Directions that are this much weaker than the strongest are rounding noise.
+_RANK_CUTOFF = 1e-10
 
 
 class Eigenpair(NamedTuple):
@@ -26,96 +30,80 @@ class Eigenpair(NamedTuple):
     value: float
 
 
-def leading_eigenpair(
-    entries: DataFrame, tolerance: float = 2e-4, broadcast_columns: int = BROADCAST_COLUMNS
-) -> Eigenpair:
+def leading_eigenpair(entries: DataFrame, tolerance: float = 5e-4) -> Eigenpair:
     """For the non-zero entries ``(row, column, value)`` of ``X``, a unit vector ``(row, loading)`` and its eigenvalue.
 
-    ``column`` is an integer. The residual is at most ``tolerance`` times the eigenvalue, and the loadings do not add up
-    to less than 0. ``entries`` is read several times.
+    The residual is at most ``tolerance`` times the eigenvalue, and the loadings do not add up to less than 0.
     """
-    sums = entries.groupBy("column").agg(F.sum("value").alias("sum"))
-    columns = sums.limit(broadcast_columns + 1).toArrow().sort_by("column")
-    if columns.num_rows == 0:
-        return Eigenpair(entries.select("row", F.col("value").alias("loading")), 0.0)
-    if columns.num_rows > broadcast_columns:
-        return _by_power_iteration(entries, tolerance)
-    return _by_block_lanczos(entries, columns["column"].to_numpy(), columns["sum"].to_numpy(), tolerance)
-
-
-def _by_block_lanczos(entries: DataFrame, columns: np.ndarray, sums: np.ndarray, tolerance: float) -> Eigenpair:
-    """Solve for ``X'X``, which has the same eigenvalue. Each pass over the rows multiplies a block of trial vectors."""
     ship_library()
-    cells = F.collect_list(F.struct("column", "value"))
-    rows = materialize(entries.groupBy("row").agg(cells["column"].alias("columns"), cells["value"].alias("values")))
+    entries = materialize(entries)
+    if entries.isEmpty():
+        return Eigenpair(entries.select("row", F.col("value").alias("loading")), 0.0)
 
-    basis = products = np.empty((len(columns), 0))
-    trials = np.column_stack([sums, np.random.default_rng(0).normal(size=(len(columns), _TRIALS_PER_PASS - 1))])
+    # A row's ``state`` is its part of each vector of the basis, followed by its part of ``A`` times each of them.
+    guesses = [F.lit(1.0), *(F.xxhash64("row", F.lit(seed)) / 2.0**63 for seed in range(1, _TRIALS_PER_PASS))]
+    nothing = F.array().cast("array<double>")
+    rows = entries.select("row").distinct().withColumns(
+        {"basis": nothing, "images": nothing, "trials": F.array(*guesses)}
+    )
     for _ in range(_MAX_PASSES):
-        # Widen the basis by what is new in the trials. This is the only step that reads the matrix.
-        trials = np.linalg.qr(np.hstack([basis, trials])).Q[:, basis.shape[1] :]
-        basis, products = np.hstack([basis, trials]), np.hstack([products, _multiply(rows, columns, trials)])
-
-        # Keep the best eigenvectors within the basis. Their residuals are the next trials.
-        values, rotation = np.linalg.eigh(basis.T @ products)
-        best = np.argsort(-values)[:_TRIALS_KEPT]
-        values, basis, products = values[best], basis @ rotation[:, best], products @ rotation[:, best]
-        trials = (products - basis * values)[:, :_TRIALS_PER_PASS]
-        if np.linalg.norm(trials[:, 0]) <= tolerance * values[0]:
-            # X turns this eigenvector of X'X into one of XX'. The factor sets its length and its sign.
-            weights = basis[:, 0] * np.copysign(values[0] ** -0.5, sums @ basis[:, 0])
-            return Eigenpair(_project(rows, columns, weights), float(products[:, 0] @ products[:, 0] / values[0]))
+        multiplied = rows.join(_times_a(entries, rows.select("row", "trials")), "row")
+        states = materialize(multiplied.select("row", F.concat("basis", "trials", "images", "products").alias("state")))
+        gram = _gram_matrix(states)
+        values, mixtures = _ritz_pairs(gram)
+        basis, images = np.vstack([mixtures, 0 * mixtures]), np.vstack([0 * mixtures, mixtures])
+        residuals = images - basis * values
+        if residuals[:, 0] @ gram @ residuals[:, 0] <= (tolerance * values[0]) ** 2:
+            vector = materialize(states.select("row", _combined(basis[:, :1])[0].alias("loading")))
+            sign = float(np.copysign(1, vector.select(F.sum("loading")).first()[0]))
+            return Eigenpair(vector.withColumn("loading", F.col("loading") * sign), float(values[0]))
+
+        trials = residuals @ np.eye(len(values), _TRIALS_PER_PASS)
+        rows = states.withColumns({"basis": _combined(basis), "images": _combined(images), "trials": _combined(trials)})
     raise ArithmeticError(f"The eigenvector did not converge in {_MAX_PASSES} passes")
 
 
-def _multiply(rows: DataFrame, columns: np.ndarray, trials: np.ndarray) -> np.ndarray:
-    """``X'X`` times ``trials``: every task adds up the share of its rows, and Spark adds up the tasks."""
-    shared = rows.sparkSession.sparkContext.broadcast((columns, trials))
-    names = [f"trial_{index}" for index in range(trials.shape[1])]
+def _times_a(entries: DataFrame, trials: DataFrame) -> DataFrame:
+    """``row, products``: first ``X'`` times the trials, and then ``X`` times that."""
+    sums = F.array(*(F.sum(F.col("value") * F.col("trials")[index]) for index in range(_TRIALS_PER_PASS)))
+    by_column = entries.join(trials, "row").groupBy("column").agg(sums.alias("trials"))
+    return entries.join(by_column, "column").groupBy("row").agg(sums.alias("products"))
 
-    def share_of_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        labels, vectors = shared.value
-        total = np.zeros_like(vectors)
-        for batch in batches:
-            for row_columns, values in zip(batch["columns"], batch["values"]):
-                places = labels.searchsorted(row_columns)
-                total[places] += np.outer(values, values @ vectors[places])
-        touched = np.flatnonzero(total.any(axis=1))
-        yield pd.DataFrame(total[touched], columns=names).assign(place=touched)
 
-    schema = ", ".join([*(f"{name} double" for name in names), "place bigint"])
-    shares = rows.select("columns", "values").mapInPandas(share_of_partition, schema)
-    summed = shares.groupBy("place").agg(*(F.sum(name).alias(name) for name in names)).toArrow().to_pandas()
-    shared.destroy()
-    product = np.zeros_like(trials)
-    product[summed["place"]] = summed[names]
-    return product
+def _as_matrix(states: pa.Array) -> np.ndarray:
+    return states.flatten().to_numpy().reshape(len(states), -1)
 
 
-def _project(rows: DataFrame, columns: np.ndarray, weights: np.ndarray) -> DataFrame:
-    """``X`` times the vector that has ``weights`` at ``columns``."""
+def _combined(weights: np.ndarray) -> Column:
+    """A row's ``state`` times a small matrix."""
 
-    @F.pandas_udf("double")
-    def dot(row_columns: pd.Series, values: pd.Series) -> pd.Series:
-        return pd.Series([row @ weights[columns.searchsorted(labels)] for labels, row in zip(row_columns, values)])
+    def multiply(states: pa.Array) -> pa.Array:
+        product = _as_matrix(states) @ weights
+        return pa.ListArray.from_arrays(np.arange(0, product.size + 1, weights.shape[1]), product.ravel())
 
-    return rows.select("row", dot("columns", "values").alias("loading"))
+    return F.arrow_udf(multiply, "array<double>")("state")
 
 
-def _by_power_iteration(entries: DataFrame, tolerance: float) -> Eigenpair:
-    """Takes more passes, each of two joins, but holds no vector in any one place."""
-    loading, product = F.col("loading"), F.col("product")
-    vector = entries.select("row").distinct().withColumn("loading", 1 + F.xxhash64("row") / 2.0**63)
-    for _ in range(_MAX_PASSES):
-        weights = entries.join(vector, "row").groupBy("column").agg(F.sum(F.col("value") * loading).alias("weight"))
-        products = entries.join(weights, "column").groupBy("row").agg(F.sum(F.expr("value * weight")).alias("product"))
-        both = materialize(vector.join(products, "row"))
-        square, overlap, product_square, total = both.select(
-            F.sum(loading * loading), F.sum(loading * product), F.sum(product * product), F.sum(loading)
-        ).first()
-        value = overlap / square
-        if product_square / square - value**2 <= (tolerance * value) ** 2:
-            scale = float(np.copysign(square**-0.5, total))
-            return Eigenpair(both.select("row", (loading * scale).alias("loading")), value)
-        vector = both.select("row", (product * product_square**-0.5).alias("loading"))
-    raise ArithmeticError(f"The eigenvector did not converge in {_MAX_PASSES} passes")
+def _gram_matrix(states: DataFrame) -> np.ndarray:
+    """The dot products between all vectors of the state."""
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.ravel(sum((matrix := _as_matrix(batch["state"])).T @ matrix for batch in batches)).astype(float)
+        yield pa.record_batch({"cell": np.arange(len(cells)), "value": cells})
+
+    sums = states.select("state").mapInArrow(of_partition, "cell long, value double").groupBy("cell").sum("value")
+    cells = sums.toArrow().sort_by("cell")[1].to_numpy()
+    return cells.reshape(round(len(cells) ** 0.5), -1)
+
+
+def _ritz_pairs(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The largest eigenvalues of ``A`` within the basis, and the mixtures of the basis that are their unit vectors."""
+    size = len(gram) // 2
+    overlaps, projected = gram[:size, :size], gram[:size, size:]
+    scales = 1 / np.sqrt(np.where(overlaps.diagonal() > 0, overlaps.diagonal(), np.inf))
+    strengths, directions = np.linalg.eigh(overlaps * np.outer(scales, scales))
+    real = strengths > _RANK_CUTOFF * strengths[-1]
+    orthonormal = scales[:, None] * directions[:, real] / np.sqrt(strengths[real])
+    values, rotation = np.linalg.eigh(orthonormal.T @ projected @ orthonormal)
+    best = np.argsort(-values)[:_VECTORS_KEPT]
+    return values[best], orthonormal @ rotation[:, best]

@@ -1,9 +1,11 @@
 """Find for each vector one that correlates with it almost as well as any, without comparing all pairs.
 
-A group that fits in one tile is searched exactly, by one matrix product. A larger one is first hashed by random
-hyperplanes (Charikar, 2002) into buckets of about a tile, in enough tables that a pair at the threshold is very likely
-to meet. A bucket can still be crowded, when many vectors are alike. It is then cut into tiles. A vector that finds a
-partner in its own tile that no other could beat by more than the slack is done, and the rest visit the other tiles.
+The vectors of a group are sorted by which sides of some random hyperplanes they lie on (Charikar, 2002), which puts
+similar ones close together, and that order is cut into equal tiles. Each tile is searched by one matrix product. This
+is repeated in enough independent orders that a pair at the threshold is very likely to share a tile in one of them.
+
+The hyperplanes pass through the mean of the group, and tiles are cut by rank. So neither a common factor nor a crowd of
+copies can make a tile larger.
 """
 
 import math
@@ -14,87 +16,72 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.series import Series
+from tickloom.operators.skew import over_series
 from tickloom.operators.walks import ship_library
 from tickloom.sources.workspace import materialize
 
-TILE_ROWS = 2_048
+TILE_ROWS = 128
 
-_MISS_PROBABILITY = 0.02
+_MISS_PROBABILITY = 0.01
+_PLANES = 60
 _MATCH_SCHEMA = "group bigint, id string, partner string, correlation double"
 
 
-def best_correlated(vectors: DataFrame, threshold: float, slack: float, tile_rows: int = TILE_ROWS) -> DataFrame:
+def best_correlated(vectors: DataFrame, threshold: float, tile_rows: int = TILE_ROWS) -> DataFrame:
     """For rows ``(group, id, vector)``: at most one ``(group, id, partner, correlation)`` each, from the same group.
 
     ``group`` is an integer and no vector is constant. The correlation is the true one, and at least ``threshold``. Of
-    the rows that have such a partner, about 98% or more get one that is within ``slack`` of their best.
+    the rows that have such a partner, nearly all get their best or one that is almost as good.
     """
-    ship_library()
-    vectors = materialize(vectors)
-    sizes = vectors.groupBy("group").agg(F.count("*").alias("size"))
-    if sizes.where(F.col("size") > tile_rows).isEmpty():
-        return _search(vectors.withColumns({"asks": F.lit(True), "answers": F.lit(True)}), ["group"], threshold)
-
-    # Every vector first asks in its own tile of each hash table.
-    hashed = materialize(_with_buckets(vectors.join(sizes, "group"), threshold, tile_rows))
-    bucket = ["group", "bucket"]
-    tiles = hashed.groupBy(*bucket).agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
-    tiled = hashed.join(tiles, bucket).withColumns({"tile": F.pmod(F.xxhash64("id"), "tiles"), "answers": F.lit(True)})
-    at_home = materialize(_search(tiled.withColumn("asks", F.lit(True)), [*bucket, "tile"], threshold))
-
-    # In a crowded bucket, those that could still do clearly better then ask in the other tiles.
-    hosts = tiled.where(F.col("tiles") > 1).withColumn("asks", F.lit(False))
-    other_tiles = F.array_remove(F.sequence(F.lit(0), F.col("tiles") - 1), F.col("tile"))
-    visitors = (
-        hosts.join(at_home.where(F.col("correlation") >= 1 - slack), ["group", "id"], "left_anti")
-        .withColumn("tile", F.explode(other_tiles))
-        .withColumns({"asks": F.lit(True), "answers": F.lit(False)})
-    )
-    found = at_home.unionByName(_search(hosts.unionByName(visitors), [*bucket, "tile"], threshold))
+
+    def search(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.sort_values("id")
+        points = np.stack(tile["vector"].to_list())
+        scores = points @ points.T
+        np.fill_diagonal(scores, -np.inf)
+        partners, correlations = tile["id"].to_numpy()[scores.argmax(axis=1)], np.minimum(scores.max(axis=1), 1.0)
+        return tile[["group", "id"]].assign(partner=partners, correlation=correlations)[correlations >= threshold]
+
+    found = tiled(vectors, threshold, tile_rows).groupBy("group", "order", "tile").applyInPandas(search, _MATCH_SCHEMA)
     best = found.groupBy("group", "id").agg(F.max(F.struct("correlation", "partner")).alias("best"))
     return best.select("group", "id", "best.partner", "best.correlation")
 
 
-def _standardised(vectors: pd.Series) -> np.ndarray:
-    """Centred and scaled to length 1, so that a dot product is a correlation."""
-    matrix = np.stack(vectors.to_list())
-    centred = matrix - matrix.mean(axis=1, keepdims=True)
-    return centred / np.linalg.norm(centred, axis=1, keepdims=True)
-
-
-def _search(rows: DataFrame, tile: list[str], threshold: float) -> DataFrame:
-    """Within each tile, give every row that ``asks`` the best other row that ``answers``."""
-
-    def search_tile(members: pd.DataFrame) -> pd.DataFrame:
-        members = members.sort_values("id")
-        points, asks, answers = _standardised(members["vector"]), members["asks"], members["answers"]
-        askers, hosts = np.flatnonzero(asks), np.flatnonzero(answers)
-        partners, correlations = np.empty(len(askers), int), np.empty(len(askers))
-        for start in range(0, len(askers), TILE_ROWS):
-            part = slice(start, start + TILE_ROWS)
-            scores = np.where(askers[part, None] == hosts, -np.inf, points[askers[part]] @ points[hosts].T)
-            partners[part], correlations[part] = hosts[scores.argmax(axis=1)], scores.max(axis=1)
-        found = members.iloc[askers][["group", "id"]].assign(
-            partner=members["id"].to_numpy()[partners], correlation=np.minimum(correlations, 1.0)
-        )
-        return found[found["correlation"] >= threshold]
-
-    narrow = rows.select(*tile, "id", "vector", "asks", "answers")
-    return narrow.groupBy(*tile).applyInPandas(search_tile, _MATCH_SCHEMA)
-
-
-def _with_buckets(vectors: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    """One row per vector and hash table. The number of tables and of hyperplanes follows from the group's ``size``."""
-    same_side = 1 - math.acos(threshold) / math.pi
-
-    def hash_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            halvings = np.ceil(np.log2(batch["size"] / tile_rows)).clip(lower=0).astype(int)
-            for planes, members in batch.drop(columns="size").groupby(halvings):
-                points = _standardised(members["vector"])
-                tables = math.ceil(math.log(_MISS_PROBABILITY, 1 - same_side**planes)) if planes else 1
-                for table in range(tables):
-                    sides = points @ np.random.default_rng(table).normal(size=(points.shape[1], planes)) > 0
-                    yield members.assign(bucket=(table << planes) + sides @ (1 << np.arange(planes)))
-
-    return vectors.mapInPandas(hash_batches, "group bigint, id string, vector array<double>, bucket bigint")
+def tiled(vectors: DataFrame, threshold: float, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Each standardised vector once per ``order`` of its group, in a ``tile`` of at most ``tile_rows``."""
+    ship_library()
+    units = materialize(vectors.mapInPandas(_standardise, vectors.schema))
+    places = units.select("group", F.posexplode("vector")).groupBy("group", "pos")
+    means = places.agg(F.avg("col").alias("mean"), F.count("*").alias("size"))
+    centres = means.groupBy("group", "size").agg(
+        F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre")
+    )
+
+    # Seen from the centre of a narrow group, two vectors are about twice as far apart as from the origin.
+    same_side = max(1 - 2 * math.acos(threshold) / math.pi, 0.5)
+    tiles = F.ceil(F.col("size") / tile_rows)
+    needed = F.ceil(math.log(_MISS_PROBABILITY) / F.log(1 - F.pow(same_side, F.log2(tiles))))
+    orders = F.explode(F.sequence(F.lit(1), F.coalesce(needed, F.lit(1)).cast("int")))
+    copies = units.join(materialize(centres), "group").withColumn("order", orders)
+    coded = copies.mapInPandas(_add_codes, copies.drop("centre").withColumn("code", F.lit(0).cast("long")).schema)
+    numbered = over_series(materialize(coded), ["group", "order"], ["code", "id"], Series.numbered)
+    tile = F.floor((F.col("place") - 1) * tiles / F.col("size")).alias("tile")
+    return numbered.select("group", "order", tile, "id", "vector")
+
+
+def _standardise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Centre each vector and scale it to length 1, so that a dot product is a correlation."""
+    for batch in batches:
+        matrix = np.stack(batch["vector"].to_list())
+        centred = matrix - matrix.mean(axis=1, keepdims=True)
+        yield batch.assign(vector=list(centred / np.linalg.norm(centred, axis=1, keepdims=True)))
+
+
+def _add_codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One bit for each hyperplane of a row's order."""
+    for batch in batches:
+        for order, rows in batch.groupby("order"):
+            points = np.stack(rows["vector"].to_list()) - np.stack(rows["centre"].to_list())
+            sides = points @ np.random.default_rng(order).normal(size=(points.shape[1], _PLANES)) > 0
+            yield rows.drop(columns="centre").assign(code=sides @ (1 << np.arange(_PLANES)))

@@ -42,8 +42,7 @@ def walk_groups(
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
     ship_library()
-    narrow = rows.select(*keys, *values)
-    grouped = narrow.repartition(*keys) if keys else narrow.repartition(1)
+    grouped = rows.select(*keys, *values).repartition(*keys)
     return grouped.sortWithinPartitions(*keys, *values).mapInArrow(walk_partition, schema)
 
 
