@@ -38,6 +38,8 @@ TABLE_STREAMS = {
     WindowMovers: ([MESSAGES], streams_sql.STREAM_WINDOW_MOVERS),
     LiveMetrics: ([MESSAGES], streams_sql.STREAM_METRICS),
     PriceAlerts: ([MESSAGES], streams_sql.STREAM_PRICE_ALERTS),
+    TopicTraffic: ([MESSAGES], streams_sql.STREAM_TOPIC_TRAFFIC),
+    SilentCoins: ([MESSAGES], streams_sql.STREAM_SILENT_COINS),
     PollerSessions: ([RESPONSES], streams_sql.STREAM_POLLER_SESSIONS),
     DeliveryCheck: ([RESPONSES, MESSAGES], streams_sql.STREAM_DELIVERY_CHECK),
 }
@@ -92,23 +94,45 @@ def test_table_survives_disorder_restarts_and_a_replay(after_rough_runs, damaged
     assert_same_rows(after_rough_runs[stream].result(), expected_rows(damaged_dataset, statement))
 
 
-@pytest.mark.parametrize(
-    ("stream", "statement"),
-    [(TopicTraffic, streams_sql.STREAM_TOPIC_TRAFFIC), (SilentCoins, streams_sql.STREAM_SILENT_COINS)],
-    ids=["TopicTraffic", "SilentCoins"],
-)
-def test_watermarked_table_survives_restarts_with_little_state(spark, damaged_dataset, tmp_path, stream, statement):
-    in_broker_order = pq.read_table(table_path(damaged_dataset, MESSAGES)).sort_by("broker_time")
-    live, part_rows = stream(spark, f"{tmp_path}/stream"), in_broker_order.num_rows // PARTS + 1
-    landing = Path(table_path(str(tmp_path), MESSAGES))
-    landing.mkdir()
-    for part in range(PARTS):
-        pq.write_table(in_broker_order.slice(part * part_rows, part_rows), landing / f"part-{part}.parquet")
-        query = live.start(stream_table(spark, str(tmp_path), MESSAGES), trigger=UNTIL_CAUGHT_UP)
-        query.awaitTermination()
-    expected = expected_rows(damaged_dataset, statement)
-    assert_same_rows(live.read(), expected)
-    assert query.lastProgress.stateOperators[0].numRowsTotal < expected.num_rows / 2
+@pytest.mark.parametrize("stream", [TopicTraffic, SilentCoins], ids=lambda stream: stream.__name__)
+def test_no_message_is_lost_when_one_partition_is_read_after_the_others(spark, dataset, tmp_path, stream):
+    table = pq.read_table(table_path(dataset, MESSAGES)).sort_by(
+        [("partition_id", "ascending"), ("broker_time", "ascending")]
+    )
+    topic, file_rows = FolderTopic(str(tmp_path / "topic"), {"maxFilesPerTrigger": "1"}), table.num_rows // 4 + 1
+    Path(topic.path).mkdir()
+    for part in range(4):
+        pq.write_table(table.slice(part * file_rows, file_rows), f"{topic.path}/part-{part}.parquet")
+    found = stream(spark, f"{tmp_path}/stream").catch_up(topic.subscribe(spark))
+    assert_same_rows(found, expected_rows(dataset, TABLE_STREAMS[stream][1]))
+
+
+@pytest.mark.parametrize("stream", [LiveMetrics, PriceAlerts, PollerSessions], ids=lambda stream: stream.__name__)
+def test_a_batch_opens_no_date_before_its_own(spark, tmp_path, monkeypatch, stream):
+    monkeypatch.setattr(versioned, "MERGE_EVERY", 16)
+    (name,), _ = TABLE_STREAMS[stream]
+
+    def land(*seconds: int) -> None:
+        sent = frame(
+            spark, schemas.MESSAGE, [(0, second, at(second), quote(second, second + 1.0)) for second in seconds]
+        )
+        landed = frame(spark, schemas.RESPONSE, [(second, 1, at(second), 200) for second in seconds])
+        (sent if name == MESSAGES else landed).coalesce(1).write.mode("append").parquet(table_path(str(tmp_path), name))
+
+    def catch_up(folder: str):
+        return stream(spark, f"{tmp_path}/{folder}").catch_up(stream_table(spark, str(tmp_path), name))
+
+    land(0, 30, 60)
+    catch_up("stream")
+    old_files = {file: file.read_bytes() for file in tmp_path.glob("stream/*/commit=*/day=2025-03-05/*.parquet")}
+    for file in old_files:
+        file.write_bytes(b"corrupted for the test")
+    land(200_000, 200_030)
+    found = catch_up("stream")
+    for file, content in old_files.items():
+        file.write_bytes(content)
+    assert old_files
+    assert_same_rows(found, catch_up("at_once"))
 
 
 def test_ingest_stores_every_message_once_across_restarts(spark, damaged_dataset, tmp_path):
@@ -206,3 +230,14 @@ def test_a_late_response_joins_two_sessions(spark, tmp_path):
 
     assert land(0, 840) == [(at(0), at(0), 1), (at(840), at(840), 1)]
     assert land(420, 1260.5) == [(at(0), at(840), 3), (at(1260.5), at(1260.5), 1)]
+
+
+def test_a_late_message_withdraws_a_notice_of_silence(spark, tmp_path):
+    topic, stream = FolderTopic(f"{tmp_path}/topic"), SilentCoins(spark, f"{tmp_path}/stream")
+
+    def notices_after(*minutes: int) -> list[tuple]:
+        topic.archive(frame(spark, schemas.MESSAGE, [(0, 0, at(60 * minute), quote(0, 1.0)) for minute in minutes]))
+        return records(stream.catch_up(topic.subscribe(spark)))
+
+    assert notices_after(0, 14) == [("alpha", at(0), at(0), 1)]
+    assert notices_after(7) == []

@@ -81,6 +81,11 @@ def account_for_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def poll_signature(stamp: Column, ids: Column) -> Column:
+    """A digest of a poll's time text and coin ids, by which a response and its messages find each other."""
+    return F.unhex(F.sha2(F.to_json(F.struct(stamp.alias("stamp"), ids.alias("ids"))), 256)).alias("signature")
+
+
 def market_cap_order(market_cap: Column, *then: Column) -> list[Column]:
     """Ascending sort keys that order by falling market cap and then by the rising ``then``, all with nulls last."""
     falling_cap = F.bitwise_not(market_cap)

@@ -1,114 +1,109 @@
 """A table of full-history metrics that takes in new and late points without recomputing that history.
 
-A point changes only its own row and the few after it, and those depend only on the few before it. But "a few rows" can
-be any length of time. So a side table counts the points of each coin and hour, which tells exactly which hours must be
-read. Beyond those counts, the work of an update follows the size of the update and not that of the table.
+Metrics look a few rows back, but "a few rows" can be any length of time. So every row also stores the prices before it,
+and every coin has a closing row, later than any tick, that holds its last prices. An update therefore reads only its
+own coins, each from its oldest new point on. For a coin whose points come in order, that is the closing row alone.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.time import HOUR, floor_time
+from tickloom.functions.time import DAY, micros
 from tickloom.market.metrics import Metrics
 from tickloom.market.ticks import point_series
 from tickloom.operators.series import Series
+from tickloom.sources import pruning
 from tickloom.sources.versioned import VersionedTable
 from tickloom.sources.workspace import cached
 
 _KEY = ["id", "timestamp"]
-_COIN_HOUR = ["id", "hour"]
+
+# The time of the closing rows lies beyond the year 9999, where no readable time does.
+_CLOSING_MICROS = micros(3_000_000 * DAY)
 
 
 @dataclass(frozen=True)
 class MetricHistory:
-    """One row per price point with ``metrics``, and the ``status`` of its last write: ``new`` or ``restated``."""
+    """One row per price point with ``metrics``, and the ``status`` of its last write: ``new``, ``restated`` or null."""
 
     spark: SparkSession
     folder: str
     metrics: Metrics = Metrics()
 
     @property
-    def table(self) -> VersionedTable:
-        """The result table."""
+    def _table(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/points", key=_KEY, time="timestamp")
 
-    @property
-    def _counts(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/points_per_hour", key=_COIN_HOUR, time="hour")
+    def read(self) -> DataFrame:
+        """All points."""
+        return _points_among(self._table.read())
+
+    def read_from(self, starts: DataFrame, version: int) -> DataFrame:
+        """The points of each ``id`` in ``starts`` from its ``since`` on, as ``version`` left them."""
+        return _points_among(self._rows_from(starts, self._table.after(version)))
 
     def update(self, points: DataFrame, version: int | None = None) -> DataFrame:
-        """Take in one price per coin and time, and return the rows that had to be written. The higher price stands.
+        """Take in one price per coin and time, and return the rows that are new or restated. The higher price stands.
 
         A stream passes its batch number as ``version``, which makes a replayed batch harmless.
         """
-        version = self.table.next_version() if version is None else version
-        table = self.table.at(version)
-        if not table.exists():
-            table.write(self.metrics.over(point_series(points)).withColumn("status", F.lit("new")))
-            return table.written_by(version)
-
-        self._count_points_of(version - 1)
-        with cached(points), cached(self._hours_to_read(points, version)) as hours:
-            in_reach = table.touched_by(hours, "hour", HOUR)
-            stored = table.read(lambda rows: _with_hour(rows.where(in_reach)).join(hours, _COIN_HOUR, "left_semi"))
-            merged = self._beside_stored(points, stored)
-            with cached(merged.rows):
-                table.write(self._changed_rows(merged))
-        return table.written_by(version)
-
-    def _count_points_of(self, version: int) -> None:
-        """Counts are brought up to date just before they are needed, so a stop between two writes loses none."""
-        new_points = _with_hour(self.table.written_by(version).where(F.col("status") == "new"))
-        self._counts.at(version).accumulate(new_points.withColumn("points", F.lit(1)), F.sum("points").alias("points"))
-
-    def _hours_to_read(self, points: DataFrame, version: int) -> DataFrame:
-        """The hours that ``points`` fall in, and on either side as many more as the metrics reach across."""
-        touched = _with_hour(points).select(*_COIN_HOUR).distinct()
-        stored = self._counts.at(version).read(lambda counts: counts.join(touched, "id", "left_semi"))
-        hours = (
-            stored.unionByName(touched.withColumn("points", F.lit(0)))
-            .groupBy(*_COIN_HOUR)
-            .agg(F.sum("points").alias("points"), (F.min("points") == 0).alias("touched"))
+        version = self._table.next_version() if version is None else version
+        table = self._table.at(version)
+        with cached(points):
+            starts = points.groupBy("id").agg(F.min("timestamp").alias("since"))
+            incoming = points.unionByName(starts.select("id", _closing_time()), allowMissingColumns=True)
+            if table.exists():
+                merged = self._beside_stored(incoming, self._rows_from(starts, table), starts)
+                with cached(merged.rows):
+                    table.write(self._changed_rows(merged))
+            else:
+                table.write(self._measured(point_series(incoming)).withColumn("status", F.lit("new")))
+        return _points_among(table.written_by(version)).where(F.col("status").isNotNull())
+
+    @staticmethod
+    def _rows_from(starts: DataFrame, table: VersionedTable) -> DataFrame:
+        return table.read(pruning.from_each(starts, "id", table.time, table.date_column))
+
+    @property
+    def _values(self) -> Column:
+        return F.array("price", *self.metrics.names)
+
+    def _beside_stored(self, incoming: DataFrame, stored: DataFrame, starts: DataFrame) -> Series:
+        """Every point of either side with the price that stands now, after the prices that lead up to the first."""
+        leads = stored.groupBy("id").agg(F.min_by("earlier", "timestamp").alias("earlier")).join(starts, "id")
+        lead_in = leads.select("id", "since", F.posexplode("earlier").alias("age", "price")).select(
+            "id",
+            F.timestamp_micros(F.unix_micros("since") - F.col("age") - 1).alias("timestamp"),
+            "price",
+            F.lit(True).alias("is_lead_in"),
         )
+        rows = stored.select(*_KEY, "price", F.struct(self._values.alias("values"), "earlier").alias("stored"))
+        for more in (incoming, lead_in):
+            rows = rows.unionByName(more, allowMissingColumns=True)
+        return point_series(rows).with_ties_merged(**{name: F.max(name) for name in ("price", "stored", "is_lead_in")})
 
-        # From each side in turn: how many stored points lie between an hour and the nearest touched one.
-        for side, direction in {"from_earlier": F.asc, "from_later": F.desc}.items():
-            so_far = Window.partitionBy("id").orderBy(direction("hour")).rowsBetween(Window.unboundedPreceding, 0)
-            hours = hours.withColumn("through", F.sum("points").over(so_far))
-            through_last_touched = F.max(F.when(F.col("touched"), F.col("through"))).over(so_far)
-            hours = hours.withColumn(side, F.col("through") - F.col("points") - through_last_touched)
-        points_between = F.least("from_earlier", "from_later")
-        return hours.where(points_between < self.metrics.reach).select(*_COIN_HOUR)
+    def _measured(self, series: Series) -> DataFrame:
+        """Add the metrics, and as ``earlier`` the prices that they look back at, the latest first."""
 
-    @property
-    def _stored_names(self) -> dict[str, str]:
-        return {name: f"stored_{name}" for name in ("price", *self.metrics.names)}
+        def derive(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            lags = (F.lag("price", age).over(window) for age in range(1, self.metrics.reach + 1))
+            return self.metrics.derive(rows.withColumn("earlier", F.array_compact(F.array(*lags))), window)
 
-    def _beside_stored(self, points: DataFrame, stored: DataFrame) -> Series:
-        """Every point of either side with the price that stands now, and with its stored values if it has any."""
-        before = stored.withColumnsRenamed(self._stored_names).withColumn("price", F.col("stored_price"))
-        both = point_series(before.unionByName(points, allowMissingColumns=True))
-        return both.with_ties_merged(**{name: F.max(name) for name in ("price", *self._stored_names.values())})
+        return series.with_neighbours(derive, before=self.metrics.reach)
 
     def _changed_rows(self, merged: Series) -> DataFrame:
-        """The rows that are new, or whose price or metrics are no longer the stored ones."""
+        """The rows that are new or no longer as stored. One that differs only in its earlier prices has no status."""
+        status = F.when(F.col("stored").isNull(), "new").when(self._values != F.col("stored.values"), "restated")
+        rows = self._measured(merged).where(F.col("is_lead_in").isNull()).withColumn("status", status)
+        changed = rows.where(F.col("status").isNotNull() | (F.col("earlier") != F.col("stored.earlier")))
+        return changed.drop("stored", "is_lead_in")
 
-        def derive(rows: DataFrame, window: WindowSpec) -> DataFrame:
-            repriced_at = F.when(~F.col("price").eqNullSafe(F.col("stored_price")), F.col("timestamp"))
-            last_repriced = F.max(repriced_at).over(window.rowsBetween(Window.unboundedPreceding, 0))
-            oldest_used = F.lag("timestamp", self.metrics.reach).over(window)
-            marked = rows.withColumns({"last_repriced": last_repriced, "oldest_used": oldest_used})
-            return self.metrics.derive(marked, window)
-
-        # Only the affected rows are sure to have all their predecessors among the hours that were read.
-        is_affected = F.col("last_repriced") >= F.coalesce("oldest_used", "last_repriced")
-        now, before = F.array(*self._stored_names), F.array(*self._stored_names.values())
-        changed = merged.with_neighbours(derive, before=self.metrics.reach).where(is_affected & (now != before))
-        status = F.when(F.col("stored_price").isNull(), "new").otherwise("restated")
-        return changed.select(*_KEY, *self._stored_names, status.alias("status"))
-
-
-def _with_hour(points: DataFrame) -> DataFrame:
-    return points.withColumn("hour", floor_time("timestamp", HOUR))
+
+def _closing_time() -> Column:
+    return F.timestamp_micros(F.lit(_CLOSING_MICROS)).alias("timestamp")
+
+
+def _points_among(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("timestamp") < _closing_time()).drop("earlier")

@@ -5,7 +5,7 @@ partitions, and inside a day they prune row groups and pages by their statistics
 """
 
 import heapq
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from itertools import pairwise
 
@@ -39,6 +39,17 @@ def touched_by(batch: DataFrame, batch_time: str, time: str, date: str, length:
     return in_dates & in_times
 
 
+def from_each(starts: DataFrame, key: str, time: str, date: str) -> Callable[[DataFrame], DataFrame]:
+    """Narrows a table to the rows of each ``key`` in ``starts`` from its ``since`` on. Earlier dates are not opened.
+
+    This scans ``starts`` right away.
+    """
+    (first_moment,) = starts.select(F.min(F.unix_micros("since"))).first()
+    earliest = F.timestamp_micros(F.lit(first_moment).cast("long"))
+    in_reach = (F.col(date) >= utc_date(earliest)) & (F.col(time) >= earliest)
+    return lambda rows: rows.where(in_reach).join(starts, key).where(F.col(time) >= F.col("since")).drop("since")
+
+
 def _bridged(spans: Sequence[tuple[int, int]], most: int) -> list[tuple[int, int]]:
     """Join ascending spans across all but the widest gaps between them, so that ``most`` remain."""
     if not spans:

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.feed.responses import FIRST_ERROR_STATUS, THROTTLED_STATUS, accepted_polls
-from tickloom.feed.wire import read_envelopes
-from tickloom.functions.time import SECOND, floor_time, format_time, micros, parse_time, shift_time
+from tickloom.feed.wire import poll_signature, read_envelopes
+from tickloom.functions.time import SECOND, format_time, micros, parse_time, shift_time
 from tickloom.market.ticks import LOOKBACK
 from tickloom.sources.versioned import VersionedTable
 from tickloom.sources.workspace import cached
 from tickloom.streaming.runner import TableStream
+from tickloom.streaming.sessions import SessionTable
 
 _SESSION_COUNTS = ("response_count", "error_count", "throttled_count")
 _POLL = ["poll_second", "signature"]
@@ -25,57 +26,26 @@ class PollerSessions(TableStream):
     max_gap: timedelta = LOOKBACK
 
     @property
-    def sessions(self) -> VersionedTable:
+    def sessions(self) -> SessionTable:
         """The result table."""
-        return self._table("sessions", key=["poller_id", "session_start"])
+        return SessionTable(self.spark, f"{self.folder}/sessions", "poller_id", _SESSION_COUNTS, self.max_gap)
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        """Each response as a session of its own."""
         status = F.col("status")
         return responses.select(
             "poller_id",
-            F.col("fetched_at").alias("session_start"),
-            F.col("fetched_at").alias("session_end"),
+            F.col("fetched_at").alias("time"),
             F.lit(1).alias("response_count"),
             (status.isNull() | (status >= FIRST_ERROR_STATUS)).cast("int").alias("error_count"),
             status.eqNullSafe(THROTTLED_STATUS).cast("int").alias("throttled_count"),
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        # All responses in a bucket of one gap belong to one session, so even the busiest poller has few pieces.
-        pieces = _as_one_session(batch, floor_time("session_start", self.max_gap))
-        sessions = self.sessions.at(version)
-        if not sessions.exists():
-            sessions.write(self._join_up(pieces))
-            return
-
-        # Stored sessions that a new piece can reach are joined up with the pieces again, and replaced by the result.
-        with cached(pieces):
-            pollers = pieces.groupBy("poller_id").agg(F.min(shift_time("session_start", -self.max_gap)).alias("since"))
-            stored = sessions.read(lambda rows: rows.join(pollers, "poller_id"))
-            in_reach = stored.where(F.col("session_end") >= F.col("since")).drop("since")
-            sessions.write(self._join_up(pieces.unionByName(in_reach)), removed=in_reach.select(*sessions.key))
+        self.sessions.add(batch, version)
 
     def read(self) -> DataFrame:
         return self.sessions.read()
 
-    def _join_up(self, pieces: DataFrame) -> DataFrame:
-        """Merge a poller's pieces of sessions wherever they overlap or lie at most ``max_gap`` apart."""
-        in_order = Window.partitionBy("poller_id").orderBy("session_start")
-        last_end = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        marked = pieces.withColumn("opens", F.col("session_start") > shift_time(last_end, self.max_gap))
-        return _as_one_session(marked, F.count_if("opens").over(in_order))
-
-
-def _as_one_session(pieces: DataFrame, session: Column) -> DataFrame:
-    """Add up a poller's pieces that have the same value of ``session``."""
-    sessions = pieces.withColumn("session", session).groupBy("poller_id", "session")
-    return sessions.agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        *(F.sum(name).alias(name) for name in _SESSION_COUNTS),
-    ).drop("session")
-
 
 @dataclass(frozen=True)
 class DeliveryCheck(TableStream):
@@ -147,5 +117,4 @@ class DeliveryCheck(TableStream):
 
 def _identify_poll(stamp: Column, ids: Column) -> list[Column]:
     """What a response and its messages share: the second of the poll, and a digest of its stamp and coin ids."""
-    digest = F.sha2(F.to_json(F.struct(stamp.alias("stamp"), ids.alias("ids"))), 256)
-    return [parse_time(stamp).alias("poll_second"), F.unhex(digest).alias("signature")]
+    return [parse_time(stamp).alias("poll_second"), poll_signature(stamp, ids)]

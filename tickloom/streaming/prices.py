@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.feed.wire import PRICE_FIELDS, flatten_envelopes, read_envelopes
 from tickloom.functions.numbers import percent_change
-from tickloom.functions.time import MINUTE, floor_time, interval, shift_time, utc_date
+from tickloom.functions.time import MINUTE, floor_time, interval, shift_time
 from tickloom.jobs.restatement import MetricHistory
 from tickloom.market.boards import rank_boards
 from tickloom.market.cycles import CYCLE_INTERVAL
@@ -16,6 +16,7 @@ from tickloom.market.metrics import METRICS, Metrics
 from tickloom.market.ticks import LOOKBACK, TICK_ORDER, price_points, priced_ticks, readable_ticks
 from tickloom.operators.throttle import throttle
 from tickloom.schemas import MESSAGE
+from tickloom.sources import pruning
 from tickloom.sources.versioned import VersionedTable
 from tickloom.sources.workspace import cached
 from tickloom.streaming.runner import AggregateStream, TableStream
@@ -134,7 +135,7 @@ class LiveMetrics(TableStream):
         self.history.update(price_points(batch), version)
 
     def read(self) -> DataFrame:
-        return self.history.table.read().select("timestamp", "id", "price", *METRICS)
+        return self.history.read().select("timestamp", "id", "price", *METRICS)
 
 
 @dataclass(frozen=True)
@@ -142,7 +143,7 @@ class PriceAlerts(TableStream):
     """An alert whenever ``change_1min`` reaches ``min_change`` either way, at most one per coin and ``pause``.
 
     A late tick can raise an alert that silences the next, and so on. So a coin's alerts are worked out again from its
-    earliest restated point on, and those that no longer hold are withdrawn.
+    oldest new point on, and those that no longer hold are withdrawn.
     """
 
     min_change: float = 1.0
@@ -153,47 +154,40 @@ class PriceAlerts(TableStream):
         """The result table."""
         return self._table("alerts", key=["id", "timestamp"], time="timestamp")
 
-    @property
-    def _moves(self) -> VersionedTable:
-        """The few points that are large enough to alert, so that a late tick does not have all others read again."""
-        return self._table("moves", key=["id", "timestamp"], time="timestamp")
-
     def prepare(self, messages: DataFrame) -> DataFrame:
         return _priced(messages)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        history = MetricHistory(self.spark, self.folder, Metrics(["change_1min"]))
+        history, alerts = MetricHistory(self.spark, self.folder, Metrics(["change_1min"])), self.alerts.at(version)
         written = history.update(price_points(batch), version)
-        is_move, is_restated = F.abs("change_1min") >= self.min_change, F.col("status") == "restated"
-        new_moves = written.where(is_move).select("id", "timestamp", "price", "change_1min")
-
-        moves, alerts = self._moves.at(version), self.alerts.at(version)
-        if alerts.exists():
-            moves.write(new_moves, removed=written.where(is_restated).select(*moves.key))
-            self._revise(written.where(is_move | is_restated), version)
-        else:
-            moves.write(new_moves)
-            alerts.write(self._alerts_among(moves.written_by(version)))
+        if not alerts.exists():
+            alerts.write(self._alerts_among(self._moves(written)))
+            return
+
+        # Only a coin with a large move or a restated point can have other alerts now. The alert before that stands.
+        time, matters = F.col("timestamp"), self._is_move | (F.col("status") == "restated")
+        with cached(written.where(matters).groupBy("id").agg(F.min(time).alias("since"))) as starts:
+            if starts.isEmpty():
+                alerts.write(self._moves(written))
+                return
+            pauses = starts.withColumns({"revised_from": F.col("since"), "since": shift_time("since", -self.pause)})
+            standing = alerts.read(pruning.from_each(pauses, "id", alerts.time, alerts.date_column))
+            earlier = standing.where(time < F.col("revised_from")).drop("revised_from")
+            with (
+                cached(self._moves(history.read_from(starts, version)).unionByName(earlier)) as moves,
+                cached(self._alerts_among(moves)) as revised,
+            ):
+                alerts.write(revised, removed=standing.select(*alerts.key))
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
-    def _revise(self, touched: DataFrame, version: int) -> None:
-        """Work out each coin's alerts again from its first ``touched`` point on. The alert before that still stands."""
-        alerts, time, since = self.alerts.at(version), F.col("timestamp"), F.col("since")
-        pause_before = shift_time(since, -self.pause)
-        with cached(touched.groupBy("id").agg(F.min(time).alias("since"))) as coins:
-            (first_moment,) = coins.select(F.min(F.unix_micros(pause_before))).first()
-            earliest = F.timestamp_micros(F.lit(first_moment).cast("long"))
-            in_reach = (F.col(alerts.date_column) >= utc_date(earliest)) & (time >= earliest)
-
-            def of_coins(rows: DataFrame) -> DataFrame:
-                return rows.where(in_reach).join(coins, "id")
-
-            standing = alerts.read(lambda rows: of_coins(rows).where(time > pause_before))
-            moves = self._moves.after(version).read(lambda rows: of_coins(rows).where(time >= since))
-            candidates = moves.unionByName(standing.where(time < since)).drop("since")
-            alerts.write(self._alerts_among(candidates), removed=standing.select(*alerts.key))
+    @property
+    def _is_move(self) -> Column:
+        return F.abs("change_1min") >= self.min_change
+
+    def _moves(self, points: DataFrame) -> DataFrame:
+        return points.where(self._is_move).select("id", "timestamp", "price", "change_1min")
 
     def _alerts_among(self, moves: DataFrame) -> DataFrame:
         return moves.join(throttle(moves, ["id"], "timestamp", self.pause), ["id", "timestamp"], "left_semi")

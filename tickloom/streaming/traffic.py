@@ -1,7 +1,7 @@
 """Live views of the topic by the broker's clock.
 
-Unlike a poller's clock, the broker's runs forward within each partition. So these streams can use a watermark, and
-their state stays as small as the last few minutes.
+That clock runs forward only within a partition, and one partition can be read any distance behind another. So these
+streams use no watermark either, and a message counts whenever it is read.
 """
 
 from dataclasses import dataclass
@@ -11,61 +11,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.feed.wire import LOST_VERDICTS, account_for_messages, message_ticks
-from tickloom.functions.columns import aliased
-from tickloom.functions.time import HOUR, MINUTE, floor_time, interval
+from tickloom.functions.time import MINUTE, floor_time, micros
 from tickloom.market.ticks import LOOKBACK
 from tickloom.sources.versioned import VersionedTable
-from tickloom.streaming.runner import AggregateStream
+from tickloom.streaming.runner import TableStream
+from tickloom.streaming.sessions import SessionTable
 
 
-@dataclass(frozen=True)
-class TopicTraffic(AggregateStream):
-    """Per partition and minute: the messages that the broker took, their bytes, their ticks, and how many were lost.
-
-    A minute is written as soon as it has a message, and corrected until the stream is ``max_lag`` past it. That must
-    cover how far one partition can be read behind another.
-    """
-
-    max_lag: timedelta = HOUR
+class TopicTraffic(TableStream):
+    """Per partition and minute: the messages that the broker took, their bytes, their ticks, and how many were lost."""
 
     @property
     def table(self) -> VersionedTable:
+        """The result table."""
         return self._table("traffic", key=["minute_start", "partition_id"], time="minute_start")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        accounts = account_for_messages(messages).withWatermark("broker_time", interval(self.max_lag))
-        counts = {
-            "message_count": F.count("*"),
-            "lost_messages": F.count_if(F.col("verdict").isin(*LOST_VERDICTS)),
-            "tick_count": F.sum("record_count"),
-            "byte_count": F.sum(F.coalesce("byte_count", F.lit(0))),
-        }
-        minutes = accounts.groupBy(F.window("broker_time", interval(MINUTE)), "partition_id").agg(*aliased(counts))
-        return minutes.select(F.col("window.start").alias("minute_start"), "partition_id", *counts)
+        return account_for_messages(messages).select(
+            floor_time("broker_time", MINUTE).alias("minute_start"),
+            "partition_id",
+            F.lit(1).alias("message_count"),
+            F.col("verdict").isin(*LOST_VERDICTS).cast("int").alias("lost_messages"),
+            F.col("record_count").alias("tick_count"),
+            F.coalesce("byte_count", F.lit(0)).alias("byte_count"),
+        )
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        counts = [F.sum(name).alias(name) for name in batch.columns if name not in self.table.key]
+        self.table.at(version).accumulate(batch, *counts)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
 
 
 @dataclass(frozen=True)
-class SilentCoins(AggregateStream):
+class SilentCoins(TableStream):
     """One row whenever a coin has been in no message for ``silence``, in whole minutes, with the run that this ended.
 
     After one lookback of silence a coin drops out of the metrics without a word, be it delisted or its poller down.
-    The row is written once the stream is ``max_lag`` past the silence.
+    The row appears once the topic is ``grace`` past the silence, and goes again if a message read later disproves it.
     """
 
     silence: timedelta = LOOKBACK
-    max_lag: timedelta = 2 * MINUTE
-
-    output_mode = "append"
+    grace: timedelta = 2 * MINUTE
 
     @property
-    def table(self) -> VersionedTable:
-        return self._table("silences", time="last_minute")
+    def runs(self) -> SessionTable:
+        """Every run of minutes in which a coin was heard, whether or not it has ended."""
+        return SessionTable(self.spark, f"{self.folder}/runs", "id", ["tick_count"], self.silence)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        # With times cut to the minute, each task sends one row per coin and minute, however hot the coin.
         ticks = message_ticks(messages, ["id"], keep=["broker_time"]).where(F.col("id").isNotNull())
-        heard = ticks.select("id", floor_time("broker_time", MINUTE).alias("minute"))
-        run = F.session_window("minute", interval(self.silence + MINUTE / 2))
-        summary = {"first_minute": F.min("minute"), "last_minute": F.max("minute"), "tick_count": F.count("*")}
-        runs = heard.withWatermark("minute", interval(self.max_lag)).groupBy("id", run).agg(*aliased(summary))
-        return runs.select("id", *summary)
+        return ticks.select("id", floor_time("broker_time", MINUTE).alias("time"), F.lit(1).alias("tick_count"))
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        self.runs.add(batch, version)
+
+    def read(self) -> DataFrame:
+        runs, end = self.runs.read().toDF(
+            "id", "first_minute", "last_minute", "tick_count"
+        ), F.unix_micros("last_minute")
+        (newest,) = runs.select(F.max(end)).first()
+        return runs.where(end + micros(self.silence + self.grace) < F.lit(newest))
