@@ -68,6 +68,19 @@ def test_range_and_pair_joins_stay_equi_joins_when_nothing_can_be_broadcast(
     assert not re.search("CartesianProduct|Broadcast|SinglePartition|Python", plan)
 
 
+def test_crossovers_compute_the_averages_once(spark, small_dataset, plan_of):
+    plan = plan_of(named_queries()["average_crossovers"](spark, small_dataset))
+    assert "ticks.parquet" not in plan and plan.count("Exchange") <= 3
+
+
+def test_fitting_the_volatility_blend_does_not_multiply_the_training_rows(spark, dataset, plan_of, monkeypatch):
+    frame_type, plans = type(spark.range(0)), []
+    first = frame_type.first
+    monkeypatch.setattr(frame_type, "first", lambda rows: plans.append(plan_of(rows)) or first(rows))
+    named_queries()["volatility_forecast"](spark, dataset)
+    assert 2 < len(plans) <= 8 and not re.search("Generate|hashpartitioning", "".join(plans))
+
+
 @pytest.mark.parametrize(
     ("by_hour", "skipped", "kept_hours"),
     [(False, "tick_date=2025-03-04", [4, 5, 24]), (True, "tick_date=2025-03-05/tick_hour=4", [5, 24])],

@@ -11,6 +11,7 @@ from tickloom.market.ticks import close_series, minute_closes, point_series, pri
 from tickloom.operators.series import Series, row_place, running_max
 from tickloom.operators.skew import over_series
 from tickloom.operators.smoothing import Decayed, with_decayed_sums
+from tickloom.sources.workspace import materialize
 
 BACKTEST_PAIRS = ((3, 5), (5, 20), (20, 60))
 
@@ -119,7 +120,8 @@ def crossovers(ticks: DataFrame) -> DataFrame:
         return rows.withColumn("previous", F.lag("direction").over(window))
 
     sided = point_series(price_points(ticks)).with_neighbours(with_direction, before=averages.reach)
-    pairs = point_series(sided.where(F.col("direction").isNotNull())).with_neighbours(with_previous, before=1)
+    sided = materialize(sided.where(F.col("direction").isNotNull()).drop("oldest"))
+    pairs = point_series(sided).with_neighbours(with_previous, before=1)
     turns = pairs.where(F.col("direction") != F.col("previous"))
     return turns.select("id", "timestamp", "direction", "price", "sma", "ema")
 

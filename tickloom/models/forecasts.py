@@ -3,12 +3,12 @@
 The first two are trained on ticks before a cutoff and scored on those after it, next to a naive baseline.
 """
 
-import json
 import logging
 from datetime import datetime
-from itertools import product
+from itertools import combinations
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -27,6 +27,9 @@ _BAD_PRINT = 0.15
 
 _BUCKET_MINUTES = 5
 
+_FITTING_PASSES = 6
+_LEAST_MISS = 1e-5
+
 
 class Evaluation(NamedTuple):
     """Predictions for the later period and their mean error, which is ``None`` if there are none."""
@@ -82,27 +85,14 @@ def predict_volatility(ticks: DataFrame, cutoff: datetime) -> Evaluation:
 
     The baseline is the geometric mean of the current move and the median move in training. The forecast blends it with
     the coin's median move over the last hour and its current move cleared of jumps, and adds the rebound that is due if
-    the last price was a bad print. One pass over the training period scores all blends, the baseline among them.
+    the last price was a bad print. The weights are fitted to the training period, starting from the baseline.
     """
     examples = materialize(_volatility_examples(ticks))
     training = examples.where(shift_time("bucket_start", 2 * _BUCKET_MINUTES * MINUTE) <= instant(cutoff))
     typical = training.select(F.percentile_approx("next_move", 0.5)).first()[0]
     baseline = F.col("current_move") if typical is None else F.sqrt(F.col("current_move") * typical)
-
-    def blend(weights: Column) -> Column:
-        terms = [baseline, F.col("hour_level"), F.col("calm_move"), F.col("rebound")]
-        return add_all(weights[index] * term for index, term in enumerate(terms))
-
-    # The three levels share nine or ten tenths of the weight, since the best guess at a skewed move lies a little low.
-    tenths = [shares for shares in product(range(11), repeat=3) if sum(shares) in (9, 10)]
-    blends = [[*(share / 10 for share in shares), rebound] for shares in tenths for rebound in (0.0, 1.0)]
-    scored = (
-        training.withColumn("weights", F.explode(F.from_json(F.lit(json.dumps(blends)), "array<array<double>>")))
-        .groupBy("weights")
-        .agg(F.avg(F.abs(blend(F.col("weights")) - F.col("next_move"))).alias("error"))
-    )
-    best = scored.orderBy("error", "weights").first()
-    forecast = blend(F.lit(best.weights)) if best else F.col("hour_level")
+    terms = [baseline, F.col("hour_level"), F.col("calm_move"), F.col("rebound")]
+    forecast = F.col("hour_level") if typical is None else _least_absolute_fit(training, terms, F.col("next_move"))
 
     later = examples.where(F.col("bucket_start") >= instant(cutoff)).withColumn("forecast", forecast)
     misses = [F.abs(guess - F.col("next_move")) for guess in (F.col("forecast"), baseline)]
@@ -111,6 +101,36 @@ def predict_volatility(ticks: DataFrame, cutoff: datetime) -> Evaluation:
     return Evaluation(later.select("id", "bucket_start", "current_move", "next_move", "forecast"), *errors)
 
 
+def _least_absolute_fit(training: DataFrame, terms: list[Column], target: Column) -> Column:
+    """The blend of ``terms`` with weights of at least 0 and a small mean absolute error, by reweighted least squares.
+
+    Each pass is one aggregate without a key. The first term alone is the start, and no blend that is worse is returned.
+    """
+    size = len(terms)
+    weights, tried = np.eye(size)[0], []
+    for _ in range(_FITTING_PASSES):
+        blend = add_all(term * float(weight) for term, weight in zip(terms, weights))
+        # Misses that are far below the mean of the pass before count as that small, or they would outweigh all others.
+        miss, floor = F.abs(blend - target), max(tried[-1][0] / 100 if tried else 0, _LEAST_MISS)
+        rows = training.select(
+            F.array(*terms, target).alias("x"), miss.alias("miss"), F.greatest(miss, F.lit(floor)).alias("by")
+        )
+        moments = (f"sum(x[{row}] * x[{column}] / by)" for row in range(size) for column in range(size + 1))
+        error, *sums = rows.selectExpr("avg(miss)", *moments).first()
+        tried.append((error, blend))
+        weights = _non_negative_solution(*np.hsplit(np.reshape(sums, (size, -1)), [size]))
+    return min(tried, key=lambda attempt: attempt[0])[1]
+
+
+def _non_negative_solution(products: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Solve a few normal equations with no weight below 0, by trying every set of weights that are left free."""
+    size, solutions = len(products), [np.zeros(len(products))]
+    for free in (list(chosen) for count in range(size) for chosen in combinations(range(size), count + 1)):
+        solutions.append(np.zeros(size))
+        solutions[-1][free] = np.linalg.lstsq(products[np.ix_(free, free)], targets[free, 0])[0]
+    return max((weights for weights in solutions if weights.min() >= 0), key=lambda weights: weights @ targets[:, 0])
+
+
 def _volatility_examples(ticks: DataFrame) -> DataFrame:
     """Every complete bucket that is followed by another, with its features and that one's move as ``next_move``."""
     bucket, size = _BUCKET_MINUTES * MINUTE, F.abs("ret")
