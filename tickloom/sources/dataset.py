@@ -18,8 +18,8 @@ TABLES = {
     "watchlists": schemas.WATCHLIST,
 }
 
-# Spark cannot split a row group, and compressed JSON is slow to parse. So a table of documents that is one file no
-# larger than a row group is dealt out to several tasks first. Any other table is split by its files and row groups.
+# Spark cannot split a row group, and compressed JSON is slow to parse. So a table of documents whose scan would leave
+# most cores idle is dealt out to more tasks first.
 _DOCUMENT_SCHEMAS = (schemas.RESPONSE, schemas.MESSAGE)
 _ROW_GROUP_BYTES = 128 * 2**20
 _DOCUMENT_BYTES_PER_TASK = 2**18
@@ -62,8 +62,9 @@ def stream_files(
 
 def _dealt_out(loaded: DataFrame, path: str, schema: StructType) -> DataFrame:
     spark, rows = loaded.sparkSession, loaded.select(*schema.names)
-    if schema not in _DOCUMENT_SCHEMAS or not files.is_file(spark, path):
+    if schema not in _DOCUMENT_SCHEMAS:
         return rows
-    size = files.file_size(spark, path)
+    file_count, size = files.count_and_size(spark, path)
+    splits = max(file_count, size // _ROW_GROUP_BYTES, 1)
     tasks = min(size // _DOCUMENT_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 and size <= _ROW_GROUP_BYTES else rows
+    return rows.repartition(tasks) if tasks >= 2 * splits else rows

@@ -24,10 +24,28 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
+def count_and_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files there are at or under ``path``, and their length in bytes. A pattern counts as nothing."""
     system, location = _resolve(spark, path)
-    return system.getFileStatus(location).getLen()
+    if not system.exists(location):
+        return 0, 0
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is free."""
+    (system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def create_until_exit(spark: SparkSession, path: str) -> None:
+    """Create a folder that is removed when the application ends. One that is there already is left as it is."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location) and system.mkdirs(location):
+        system.deleteOnExit(location)
 
 
 def list_names(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:

@@ -1,6 +1,7 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-What is kept there outlives any executor. Nothing is ever deleted from it, because lazy results may still read it.
+What is kept there outlives any executor. Intermediate steps stay until the application ends, because lazy results may
+still read them. Everything else stays for good.
 """
 
 import re
@@ -11,9 +12,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEPS_OF_THIS_PROCESS = f"steps-{uuid.uuid4().hex}"
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -34,7 +38,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/tickloom/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/tickloom/{spark.sparkContext.applicationId}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,10 +51,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     That cuts their lineage, computes them once for any number of readers, and tells the optimizer their true size. The
     shuffle files that led to them are released at once, instead of at some later garbage collection.
     """
-    path = new_folder(rows.sparkSession, "step")
-    with setting(rows.sparkSession, _RELEASE_SHUFFLES_SETTING, "true"):
-        rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    steps = f"{_application_folder(spark)}/{_STEPS_OF_THIS_PROCESS}"
+    files.create_until_exit(spark, steps)
+    with setting(spark, _RELEASE_SHUFFLES_SETTING, "true"):
+        rows.write.parquet(path := f"{steps}/{uuid.uuid4().hex}")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def frozen(few_rows: DataFrame) -> DataFrame:
