@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,11 +11,12 @@ from tests import samples
 from tests.compare import assert_same_rows
 from tests.samples import at, envelope, frame, records, series, stamp, ticks
 from tickloom import schemas
-from tickloom.jobs import backfill, maintenance
+from tickloom.jobs import backfill, curation, maintenance
 from tickloom.jobs.restatement import MetricHistory
 from tickloom.market.metrics import Metrics
 from tickloom.market.ticks import point_series, price_points, recent_prices
 from tickloom.sources import versioned
+from tickloom.sources.outputs import replace_table
 from tickloom.sources.tick_table import TickTable
 from tickloom.sources.versioned import VersionedTable
 
@@ -95,28 +97,63 @@ def test_a_batch_spread_over_many_hours_still_finds_all_its_rows_and_skips_other
 
 
 def test_a_lookback_on_the_compact_table_skips_earlier_dates(spark, tmp_path):
-    tables = maintenance.compact(ticks(spark, series("alpha", [1.0, 2.0, 3.0], start=-30)), str(tmp_path))
-    (day_before,) = tmp_path.glob("ticks/*/tick_date=2025-03-04/*.parquet")
+    stored = ticks(spark, series("alpha", [1.0, 2.0, 3.0], start=-30), series("alpha", [1.0], start=-2 * DAY))
+    maintenance.compact(stored, str(tmp_path))
+    (day_before,) = tmp_path.glob("ticks/tick_date=2025-03-04/*.parquet")
     day_before.write_bytes(b"corrupted for the test")
-    assert records(recent_prices(tables.ticks.since(at(1)), at(421)), "timestamp", "price") == [(at(30), 3.0)]
+    recent = TickTable(f"{tmp_path}/ticks").read(spark, since=at(1))
+    assert records(recent_prices(recent, at(421)), "timestamp", "price") == [(at(30), 3.0)]
 
 
-def test_compaction_twice_does_not_double_the_table(spark, tmp_path):
-    stored = ticks(spark, series("alpha", [1.0, 2.0, 3.0], step=DAY / 2), [("n/a", "alpha")] * 2).repartition(3)
+def test_compaction_twice_does_not_double_the_table_for_any_reader(spark, tmp_path):
+    untuned = spark.newSession()
+    untuned.conf.set("spark.sql.parquet.outputTimestampType", "INT96")
+    stored = ticks(untuned, series("alpha", [1.0, 2.0, 3.0], step=DAY / 2), [("n/a", "alpha")] * 2).repartition(3)
     maintenance.compact(stored, str(tmp_path))
-    tables = maintenance.compact(stored, str(tmp_path))
-    assert tables.ticks.read().columns == list(schemas.TICK_COLUMNS)
-    assert records(tables.ticks.read(), "timestamp") == [(at(0),), (at(DAY / 2),), (at(DAY),)]
-    assert records(tables.quarantine.read(), "timestamp") == [("n/a",), ("n/a",)]
-    dates = sorted(Path(file).parent.name for file in tables.ticks.read().inputFiles())
-    assert dates == ["tick_date=2025-03-05", "tick_date=2025-03-06"]
+    assert maintenance.compact(stored, str(tmp_path)).ticks.columns == list(schemas.TICK_COLUMNS)
+    assert records(spark.read.parquet(f"{tmp_path}/ticks"), "timestamp") == [(at(0),), (at(DAY / 2),), (at(DAY),)]
+    assert pq.read_table(tmp_path / "quarantine")["timestamp"].to_pylist() == ["n/a", "n/a"]
+    written = sorted(tmp_path.glob("ticks/**/*.parquet"))
+    assert [file.parent.name for file in written] == ["tick_date=2025-03-05", "tick_date=2025-03-06"]
+    assert pq.read_metadata(written[0]).row_group(0).column(0).statistics.has_min_max
 
 
 def test_thinning_again_removes_nothing(spark, tmp_path):
     stored = ticks(spark, series("alpha", [1.0, 2.0, 3.0, 4.0], step=1_800), series("alpha", [4.0], start=5_400))
-    once = maintenance.apply_retention(stored, at(3_600), str(tmp_path)).read()
+    once = maintenance.apply_retention(stored, at(3_600), str(tmp_path))
     assert records(once, "price", "stands_for") == [(2.0, 2), (3.0, 1), (4.0, 1), (4.0, 1)]
-    assert_same_rows(maintenance.apply_retention(once, at(3_600), str(tmp_path)).read(), once)
+    before = once.toArrow()
+    assert_same_rows(maintenance.apply_retention(once, at(3_600), str(tmp_path)), before)
+    assert pq.read_table(tmp_path / "ticks").num_rows == 4
+
+
+def test_a_replacement_that_fails_leaves_the_table_as_it_was(rows, tmp_path):
+    table = replace_table(rows(("a", at(0), 1)), str(tmp_path), "table")
+    with pytest.raises(Exception, match="made-up failure"):
+        replace_table(
+            table.select(F.raise_error(F.lit("made-up failure")).cast("long").alias("value")), str(tmp_path), "table"
+        )
+    assert records(table) == [("a", at(0), 1)]
+
+
+def test_curation_gives_each_tick_the_first_verdict_that_applies(spark, tmp_path):
+    stored = ticks(
+        spark,
+        series("alpha", [10.0, 10.0, 12.0, 10.0, 10.0, 12.5]),
+        series("ALPHA ", [9.0], start=120),
+        series("alpha", [10.0, 10.0], start=420, step=1, last_updated="2025-03-05T00:00:00.999Z"),
+        [("n/a", None, None, 0.0), (stamp(0), " ", None, 0.0), (stamp(0), "alpha", None, 0.0)],
+    )
+    for _ in range(2):
+        tables = curation.curate(stored, str(tmp_path))
+    faults = dict.fromkeys(["bad_time", "no_id", "bad_price", "untimely", "spike", "repeat"], 1)
+    assert tables.counts == {"kept": 6, **faults}
+    assert records(tables.quarantine.where("price > 0"), "verdict", "id", "timestamp") == [
+        ("repeat", "ALPHA ", stamp(120)),
+        ("spike", "alpha", stamp(150)),
+        ("untimely", "alpha", stamp(421)),
+    ]
+    assert recent_prices(TickTable(f"{tmp_path}/ticks").read(spark, since=at(0)), at(420)).count() == 6
 
 
 def test_merging_the_same_messages_again_changes_nothing(spark, tmp_path):
@@ -153,7 +190,7 @@ def test_a_late_point_restates_the_rows_that_look_back_at_it_across_any_gap(spar
     written = history.update(price_points(late))
     assert records(written.groupBy("status").count()) == [("new", 1), ("restated", 10)]
     from_scratch = Metrics().over(point_series(price_points(sparse.union(late))))
-    assert_same_rows(history.table.read().drop("status"), from_scratch)
+    assert_same_rows(history.read().drop("status"), from_scratch)
     assert history.update(price_points(late)).count() == 0
 
 

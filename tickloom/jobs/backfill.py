@@ -4,16 +4,18 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from tickloom.functions.time import utc_date
 from tickloom.market.cycles import metrics_as_first_seen, metrics_of_all_cycles
 from tickloom.market.ticks import LOOKBACK
+from tickloom.sources.outputs import DATE_COLUMN, read_back
 from tickloom.sources.versioned import VersionedTable
 
 
-def append_cycles(ticks: DataFrame, cycles: DataFrame, path: str, lookback: timedelta = LOOKBACK) -> VersionedTable:
-    """Append what each of ``cycles`` would have, overlaps included, to the metrics table at ``path``."""
-    table = VersionedTable(ticks.sparkSession, path, time="timestamp")
-    table.write(metrics_of_all_cycles(ticks, cycles, lookback))
-    return table
+def append_cycles(ticks: DataFrame, cycles: DataFrame, path: str, lookback: timedelta = LOOKBACK) -> DataFrame:
+    """Append what each of ``cycles`` would have, overlaps included, to the Parquet table ``path``, and read it."""
+    rows = metrics_of_all_cycles(ticks, cycles, lookback)
+    rows.withColumn(DATE_COLUMN, utc_date("timestamp")).write.parquet(path, "append", DATE_COLUMN)
+    return read_back(rows, path)
 
 
 def load_cycles_once(ticks: DataFrame, cycles: DataFrame, path: str, lookback: timedelta = LOOKBACK) -> VersionedTable:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tickloom.feed.wire import PRICE_FIELDS, message_ticks
 from tickloom.functions.columns import latest
 from tickloom.functions.time import HOUR, floor_time, instant, parse_time
-from tickloom.market.ticks import PRICE_COLUMNS, TICK_ORDER, identified_ticks, readable_ticks
+from tickloom.market.ticks import PRICE_COLUMNS, TICK_ORDER, has_text_time, identified_ticks, readable_ticks
+from tickloom.sources.outputs import replace_table
 from tickloom.sources.versioned import VersionedTable
 from tickloom.sources.workspace import cached
 
@@ -17,20 +18,15 @@ from tickloom.sources.workspace import cached
 class CompactTicks(NamedTuple):
     """The two tables that ``compact`` writes. Together they hold every tick."""
 
-    ticks: VersionedTable
-    quarantine: VersionedTable
+    ticks: DataFrame
+    quarantine: DataFrame
 
 
 def compact(ticks: DataFrame, folder: str) -> CompactTicks:
-    """Rewrite ticks with typed times, by ``tick_date``, in few large files. Unreadable ones go to a quarantine."""
-    spark = ticks.sparkSession
-    tables = CompactTicks(
-        VersionedTable(spark, f"{folder}/ticks", time="timestamp", date_column="tick_date"),
-        VersionedTable(spark, f"{folder}/quarantine"),
-    )
-    tables.quarantine.replace(ticks.where(parse_time(F.col("timestamp")).isNull()), compact=True)
-    tables.ticks.replace(readable_ticks(ticks), compact=True)
-    return tables
+    """Rewrite ticks as ``folder/ticks``, typed and by date. Unreadable ones go to ``folder/quarantine``."""
+    unreadable = parse_time(F.col("timestamp")).isNull() if has_text_time(ticks) else F.isnull("timestamp")
+    quarantine = replace_table(ticks.where(unreadable), folder, "quarantine")
+    return CompactTicks(replace_table(readable_ticks(ticks), folder, "ticks", by_date=True), quarantine)
 
 
 def thin_history(ticks: DataFrame, cutoff: datetime) -> DataFrame:
@@ -49,11 +45,9 @@ def thin_history(ticks: DataFrame, cutoff: datetime) -> DataFrame:
     return prices.where(~is_old).unionByName(hours.select("id", "last.*", "stands_for"))
 
 
-def apply_retention(ticks: DataFrame, cutoff: datetime, path: str) -> VersionedTable:
-    """Replace the table at ``path`` with the thinned history."""
-    table = VersionedTable(ticks.sparkSession, path, time="timestamp")
-    table.replace(thin_history(ticks, cutoff))
-    return table
+def apply_retention(ticks: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
+    """Replace the table ``folder/ticks`` with the thinned history, and read it back."""
+    return replace_table(thin_history(ticks, cutoff), folder, "ticks", by_date=True)
 
 
 def price_table(spark: SparkSession, path: str) -> VersionedTable:

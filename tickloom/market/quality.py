@@ -1,5 +1,6 @@
 """Find what is wrong in the tick table: repeats, holes, frozen quotes and bad prints."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -90,24 +91,38 @@ def frozen_quotes(ticks: DataFrame, max_age: timedelta = LOOKBACK, min_polls: in
     return aged.where((F.col("poll_count") >= min_polls) & (F.col("age_seconds") > max_age.total_seconds()))
 
 
-def bad_prints(
-    ticks: DataFrame, side_points: int = 5, min_points: int = 5, usual_ratios: tuple[float, float] = (0.8, 1.2)
-) -> DataFrame:
-    """Points whose price is out of line with the median of itself and ``side_points`` points on either side."""
-    lowest, highest = usual_ratios
-    price = F.col("price")
+@dataclass(frozen=True)
+class SpikeRule:
+    """A price is a spike if it is out of line with the median of itself and ``side_points`` prices on either side."""
+
+    side_points: int = 5
+    min_points: int = 5
+    usual_ratios: tuple[float, float] = (0.8, 1.2)
+
+    @property
+    def is_spike(self) -> Column:
+        """True for the spikes among rated rows, and false or null for the others."""
+        return ~F.col("ratio").between(*self.usual_ratios)
+
+    def rate(self, series: Series) -> DataFrame:
+        """Add the ``local_median`` and the price's ``ratio`` to it, wherever the price could be a spike."""
+        (lowest, highest), price = self.usual_ratios, F.col("price")
+
+        def with_median(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            offsets = range(-self.side_points, self.side_points + 1)
+            near = {f"near_{index}": F.lead(price, offset).over(window) for index, offset in enumerate(offsets)}
+            count = add_all(F.col(name).isNotNull().cast("int") for name in near)
+            median = sorted_median(F.sort_array(F.array(*near), asc=False), count)
+
+            # A price in line with all its neighbours is in line with their median, so few neighbourhoods need sorting.
+            is_suspect = (price / F.least(*near) > highest) | (price / F.greatest(*near) < lowest)
+            local_median = F.when(is_suspect & (count >= self.min_points), median).alias("local_median")
+            return rows.withColumns(near).select(*rows.columns, local_median)
 
-    def with_median(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        offsets = range(-side_points, side_points + 1)
-        near = {f"near_{index}": F.lead(price, offset).over(window) for index, offset in enumerate(offsets)}
-        count = add_all(F.col(name).isNotNull().cast("int") for name in near)
-        median = sorted_median(F.sort_array(F.array(*near), asc=False), count)
+        points = series.with_neighbours(with_median, before=self.side_points, after=self.side_points)
+        return points.withColumn("ratio", price / F.col("local_median"))
 
-        # A price in line with all its neighbours is in line with their median, so few neighbourhoods need sorting.
-        is_suspect = (price / F.least(*near) > highest) | (price / F.greatest(*near) < lowest)
-        local_median = F.when(is_suspect & (count >= min_points), median).alias("local_median")
-        return rows.withColumns(near).select(*rows.columns, local_median)
 
-    points = point_series(price_points(ticks)).with_neighbours(with_median, before=side_points, after=side_points)
-    rated = points.withColumn("ratio", price / F.col("local_median"))
-    return rated.where(~F.col("ratio").between(lowest, highest))
+def bad_prints(ticks: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFrame:
+    """The price points that are spikes."""
+    return rule.rate(point_series(price_points(ticks))).where(rule.is_spike)

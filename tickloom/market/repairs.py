@@ -44,11 +44,12 @@ def local_time_ticks(ticks: DataFrame, fresh: tuple[timedelta, timedelta] = (-5
 def id_spellings(ticks: DataFrame) -> DataFrame:
     """The ids that differ from another only in case or outer spaces, each with the commonest spelling of its coin.
 
-    Metrics take ids exactly, so every such spelling is a series of its own whose ticks the main series lacks.
+    Metrics take ids exactly, so every such spelling is a series of its own whose ticks the main series lacks. Among
+    equally common spellings, the trimmed one in lower case is the main one.
     """
     counts = ticks.where(F.col("id").isNotNull()).groupBy("id").agg(F.count("*").alias("tick_count"))
     spellings = materialize(counts.withColumn("plain_id", F.lower(F.trim("id"))))
-    commonest = F.min(F.struct(-F.col("tick_count"), "id"))["id"]
+    commonest = F.min(F.struct(-F.col("tick_count"), F.col("id") != F.col("plain_id"), "id"))["id"]
     coins = spellings.groupBy("plain_id").agg(commonest.alias("main_id"), F.sum("tick_count").alias("coin_ticks"))
     strays = spellings.join(coins, "plain_id").where(F.col("id") != F.col("main_id"))
     return strays.select("id", "main_id", "tick_count", (F.col("tick_count") / F.col("coin_ticks")).alias("share"))

@@ -31,7 +31,7 @@ CLOSE_BLOCK = DAY
 
 def with_typed_time(ticks: DataFrame) -> DataFrame:
     """Turn ``timestamp`` from text into a time, null where it is unreadable. One that is typed already stays."""
-    if not _has_text_time(ticks):
+    if not has_text_time(ticks):
         return ticks
     return ticks.withColumn("timestamp", evaluated_once(parse_time(F.col("timestamp"))))
 
@@ -51,7 +51,7 @@ def recent_prices(
 ) -> DataFrame:
     """The price series from ``now - lookback`` on. Ticks stamped in the future stay, unless after ``until``."""
     start = as_utc(now) - lookback
-    if _has_text_time(ticks):
+    if has_text_time(ticks):
         ticks = ticks.where(may_be_since(F.col("timestamp"), start))
     recent = price_series(ticks).where(F.col("timestamp") >= instant(start))
     return recent if until is None else recent.where(F.col("timestamp") <= instant(until))
@@ -112,5 +112,6 @@ def minute_returns(ticks: DataFrame) -> DataFrame:
     return pairs.select("id", "minute_start", "close", ratio.alias("ratio"), F.log(ratio).alias("ret"))
 
 
-def _has_text_time(ticks: DataFrame) -> bool:
+def has_text_time(ticks: DataFrame) -> bool:
+    """Whether ``timestamp`` is still the text that the poller wrote."""
     return isinstance(ticks.schema["timestamp"].dataType, StringType)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.feed.wire import PRICE_FIELDS, message_ticks
 from tickloom.functions.time import utc_date
-from tickloom.jobs import maintenance
+from tickloom.jobs import curation, maintenance
 from tickloom.jobs.restatement import MetricHistory
 from tickloom.market import catalog, quality, repairs
 from tickloom.market.metrics import CHANGES, MOVING_STATS, Metrics, metric_history, true_spans
@@ -83,10 +83,17 @@ def id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.id_spellings(read_table(spark, data_dir, "ticks"))
 
 
+def curated_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the tick table for metrics, and give every curated or quarantined tick with its verdict."""
+    tables = curation.curate(read_table(spark, data_dir, "ticks"), new_folder(spark, "curated"))
+    rejected = curation.with_clean_key(tables.quarantine).select("time", "coin", "price", "verdict")
+    return tables.ticks.select("timestamp", "id", "price", F.lit("kept").alias("verdict")).union(rejected)
+
+
 def tick_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the ticks typed and partitioned by date, and sum up the new table and its quarantine by date and coin."""
     tables = maintenance.compact(read_table(spark, data_dir, "ticks"), new_folder(spark, "compact"))
-    written = tables.ticks.read().unionByName(tables.quarantine.read().drop("timestamp"), allowMissingColumns=True)
+    written = tables.ticks.unionByName(tables.quarantine.drop("timestamp"), allowMissingColumns=True)
     return written.groupBy(utc_date("timestamp").alias("tick_date"), "id").agg(
         F.count("*").alias("tick_count"),
         F.count("price").alias("priced_count"),
@@ -98,7 +105,7 @@ def tick_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_retention(spark: SparkSession, data_dir: str, cutoff: datetime = RETENTION_CUTOFF) -> DataFrame:
     """The table that is left when history before ``cutoff`` is thinned to one tick per coin and hour."""
     ticks = read_table(spark, data_dir, "ticks")
-    return maintenance.apply_retention(ticks, cutoff, new_folder(spark, "retained")).read()
+    return maintenance.apply_retention(ticks, cutoff, new_folder(spark, "retained"))
 
 
 def tick_backlog_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,11 +116,43 @@ QUALIFY bool_and(epoch(utc_time - updated_at) BETWEEN -5 AND 90) OVER (PARTITION
 """
 
 ID_VARIANTS = """
-SELECT id, first(id) OVER (coin ORDER BY count(*) DESC, id) AS main_id, count(*) AS tick_count,
+SELECT id, first(id) OVER (coin ORDER BY count(*) DESC, id <> lower(trim(id, ' ')), id) AS main_id,
+    count(*) AS tick_count,
     count(*) / sum(count(*)) OVER coin AS share
 FROM ticks WHERE id IS NOT NULL GROUP BY id WINDOW coin AS (PARTITION BY lower(trim(id, ' '))) QUALIFY id <> main_id
 """
 
+CURATED_TICKS = f"""
+WITH cleaned AS (
+    SELECT {time_of("timestamp")} AS time, {time_of("last_updated")} AS updated, price,
+        nullif(translate(trim(id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS coin
+    FROM ticks
+),
+checked AS (
+    SELECT time AS timestamp, coin AS id, price, CASE
+        WHEN time IS NULL THEN 'bad_time'
+        WHEN coin IS NULL THEN 'no_id'
+        WHEN price IS NULL OR price <= 0 OR NOT isfinite(price) THEN 'bad_price'
+        WHEN abs(epoch(date_trunc('second', time)) - epoch(date_trunc('second', updated))) > 420 THEN 'untimely'
+    END AS verdict
+    FROM cleaned
+),
+rated AS (
+    SELECT timestamp, id, price,
+        count(*) OVER near >= 5 AND price / median(price) OVER near NOT BETWEEN 0.8 AND 1.2 AS is_spike
+    FROM checked WHERE verdict IS NULL
+    WINDOW near AS (PARTITION BY id ORDER BY timestamp, price ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING)
+)
+FROM checked WHERE verdict IS NOT NULL
+UNION ALL
+SELECT timestamp, id, price, CASE
+    WHEN is_spike THEN 'spike'
+    WHEN row_number() OVER (PARTITION BY id, timestamp, is_spike ORDER BY price DESC) > 1 THEN 'repeat'
+    ELSE 'kept'
+END
+FROM rated
+"""
+
 TICK_TABLE_COMPACTION = f"""
 SELECT time::DATE AS tick_date, id, count(*) AS tick_count, count(price) AS priced_count,
     min(time) AS first_time, max(time) AS last_time

@@ -10,7 +10,7 @@ from tickloom.sources.workspace import new_folder
 
 def scheduled_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics table after all scheduled cycles have appended to it, overlapping lookbacks included."""
-    return backfill.append_cycles(*_ticks_and_cycles(spark, data_dir), new_folder(spark, "metrics")).read()
+    return backfill.append_cycles(*_ticks_and_cycles(spark, data_dir), new_folder(spark, "metrics"))
 
 
 def metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tickloom import schemas
 from tickloom.functions.columns import aliased
@@ -39,11 +41,24 @@ class TickTable:
         return bool(files.list_names(spark, f"{self.path}/_spark_metadata/[0-9]*", last=1))
 
     def read(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
-        """All committed ticks, but for the partitions that end before ``since``. A flat folder is read whole."""
-        ticks = spark.read.schema(schemas.TICK).parquet(self.path)
+        """All committed ticks, but for the partitions that end before ``since``. A flat folder is read whole.
+
+        This also reads the tables that compaction, retention and curation write, whose times are typed.
+        """
+        ticks = spark.read.schema(self._schema(spark)).parquet(self.path)
         if since is not None and "tick_date" in ticks.columns:
             date, start = F.col("tick_date"), as_utc(since)
             ticks = ticks.where(date >= start.date())
             if "tick_hour" in ticks.columns:
                 ticks = ticks.where((date > start.date()) | (F.col("tick_hour") >= start.hour))
         return ticks.select(*schemas.TICK_COLUMNS)
+
+    def _schema(self, spark: SparkSession) -> StructType:
+        """The tick columns, with the time as the files have it. A table without files has the raw text."""
+        if self.has_batches(spark):
+            return schemas.TICK
+        try:
+            time = spark.read.parquet(self.path).schema["timestamp"]
+        except AnalysisException:
+            return schemas.TICK
+        return StructType([time, *schemas.TICK[1:]])

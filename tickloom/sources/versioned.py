@@ -15,14 +15,14 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.time import as_utc, instant, utc_date
+from tickloom.functions.time import utc_date
 from tickloom.operators.joins import join_null_safe
 from tickloom.sources import files, pruning
 from tickloom.sources.workspace import cached
@@ -87,10 +87,9 @@ class VersionedTable:
         manifest = self._manifest(self.next_version() - 1)
         return _standing(self._newest_rows(manifest.schema, manifest.folders, narrow))
 
-    def since(self, moment: datetime) -> DataFrame:
-        """The current rows whose ``time`` is ``moment`` or later. Earlier dates are not read."""
-        is_recent = (F.col(self.date_column) >= as_utc(moment).date()) & (F.col(self.time) >= instant(moment))
-        return self.read(lambda rows: rows.where(is_recent))
+    def first_schema(self) -> StructType:
+        """The columns as the first write declared them."""
+        return StructType([field for field in StructType.fromJson(self._manifest(0).schema) if field.name != _REMOVED])
 
     def written_by(self, version: int) -> DataFrame:
         """The rows that one version wrote."""
@@ -137,9 +136,9 @@ class VersionedTable:
         else:
             self.write(per_key(rows))
 
-    def replace(self, rows: DataFrame, *, compact: bool = False) -> None:
-        """Put ``rows`` in place of everything. ``compact`` spends a shuffle on few, even files in time order."""
-        self._commit(rows.withColumn(_REMOVED, F.lit(False)), keep_older=False, compact=compact)
+    def replace(self, rows: DataFrame) -> None:
+        """Put ``rows`` in place of everything."""
+        self._commit(rows.withColumn(_REMOVED, F.lit(False)), keep_older=False)
 
     def superseded(self) -> list[str]:
         """Folders that the newest version does not use. They can go while no job reads or writes the table."""
@@ -173,7 +172,7 @@ class VersionedTable:
         dates = [name.partition("=")[2] for name, count in Counter(names).items() if count == 1]
         return F.col(self.date_column).cast("string").isin(dates).eqNullSafe(True)
 
-    def _commit(self, changes: DataFrame, *, keep_older: bool, compact: bool = False) -> None:
+    def _commit(self, changes: DataFrame, *, keep_older: bool) -> None:
         """Write the next version, unless it is there already. It becomes visible with its manifest, which is last."""
         version = self.next_version()
         if self.is_committed(version + 1):
@@ -181,7 +180,7 @@ class VersionedTable:
         if self.is_committed(version):
             return
         older = self._manifest(version - 1).folders if keep_older and version else []
-        written, schema = self._save(changes, version, compact=compact)
+        written, schema = self._save(changes, version, compact=False)
 
         due = [folder for folder in older if folder >= _folder_prefix(_oldest_due_for_merging(version))]
         newest = self._save(self._newest_rows(schema, [*due, written]), version, compact=True)[0] if due else written
