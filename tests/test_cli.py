@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.samples import at, frame, messages, records
+from tests.samples import at, frame, messages, records, series, ticks
 from tickloom import schemas
 from tickloom.cli import main
 from tickloom.jobs.analytics import read_boards
@@ -35,12 +35,14 @@ def run(spark, tmp_path):
             response = {"response_id": poll, "poller_id": 1, "fetched_at": at(30 * poll).isoformat(), "status": 200}
             print(json.dumps(response | {"body": body}), file=landed)
 
-    def run_command(*arguments: str, store: str = f'folder = "{tmp_path}/served"') -> None:
+    def run_command(
+        *arguments: str, store: str = f'folder = "{tmp_path}/served"', ticks: str = "ticks.parquet"
+    ) -> None:
         (tmp_path / "settings.toml").write_text(f"""
             responses = {{ path = "{tmp_path}/responses", format = "json" }}
             coins = {{ ids = ["up", "down"] }}
             topic = {{ folder = "{tmp_path}/topic" }}
-            ticks = {{ path = "{tmp_path}/ticks.parquet" }}
+            ticks = {{ path = "{tmp_path}/{ticks}" }}
             cycle = {{ runs = "{tmp_path}/cycle_runs.parquet" }}
             streams = {{ folder = "{tmp_path}/streams" }}
             store = {{ {store} }}
@@ -94,14 +96,45 @@ def test_live_tables_and_upkeep(spark, run, tmp_path):
     run("replay", f"{tmp_path}/cycles", "--output", f"{tmp_path}/metrics")
     run("compact", "--output", f"{tmp_path}/compact")
     run("thin", "--before", "2025-03-06", "--output", f"{tmp_path}/thin")
-    written = [VersionedTable(spark, f"{tmp_path}/{name}") for name in ("metrics", "compact/ticks", "thin")]
-    assert [table.read().count() for table in written] == [6, 24, 2]
+    run("curate", "--output", f"{tmp_path}/curated")
+    assert VersionedTable(spark, f"{tmp_path}/metrics").read().count() == 6
+    assert [
+        spark.read.parquet(f"{tmp_path}/{name}/ticks").count() for name in ("compact", "thin", "curated")
+    ] == [24, 2, 24]
 
     run("refill")
     run("ingest", "--catch-up")
     assert TickTable(f"{tmp_path}/ticks.parquet").read(spark).count() == 48
 
 
+def test_a_cycle_runs_on_the_compact_table_without_opening_earlier_dates(spark, run, tmp_path):
+    earlier = series("old", [1.0, 1.0], start=-3 * 86_400, step=86_400)
+    ticks(
+        spark, earlier, series("up", range(100, 112)), series("down", range(100, 88, -1))
+    ).write.parquet(f"{tmp_path}/flat")
+    run("compact", "--output", f"{tmp_path}/compact", ticks="flat")
+    (before_lookback,) = tmp_path.glob("compact/ticks/tick_date=2025-03-03/*.parquet")
+    before_lookback.write_bytes(b"corrupted for the test")
+    run("cycle", *NOW, ticks="compact/ticks")
+    assert records(read_boards(FolderStore(spark, f"{tmp_path}/served")), "board", "rank", "id") == BOARDS
+
+
+def test_pending_polls_stay_pending_until_they_are_acknowledged_and_are_then_sent_once(
+    spark, run, tmp_path, monkeypatch
+):
+    def outcomes() -> list[tuple]:
+        return records(spark.read.parquet(f"{tmp_path}/polls/outcomes").groupBy("outcome", "record_count").count())
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit, match="12 polls were not acknowledged"):
+        patch.setattr(FolderTopic, "publish", lambda _, rows: rows.selectExpr("raise_error('made-up timeout')").first())
+        run("pending", "--output", f"{tmp_path}/polls")
+    assert outcomes() == [("unacknowledged", None, 12)]
+    for expected in [("published", 2, 12), ("on_topic", None, 12)]:
+        run("pending", "--output", f"{tmp_path}/polls")
+        assert outcomes() == [expected]
+    assert FolderTopic(f"{tmp_path}/topic").read(spark).count() == 12
+
+
 def test_the_served_tables_can_be_read_before_the_first_cycle(spark, run, tmp_path):
     run("init")
     assert records(read_boards(FolderStore(spark, f"{tmp_path}/served"))) == []

@@ -51,6 +51,15 @@ def test_a_write_that_fails_changes_no_table_of_the_database(spark):
     assert records(own_tables.select(F.lower("TABLENAME"))) == [(TABLES.gainers,), (TABLES.losers,)]
 
 
+def test_the_metrics_table_is_read_evenly_by_several_tasks(spark):
+    times = frame(spark, "timestamp timestamp", [(None,), (at(10**6),), *((at(second / 2),) for second in range(240))])
+    database = Database.embedded(spark)
+    database.write(append={"times": times}, replace={})
+    found = database.read("times", split_by="timestamp")
+    assert records(found) == records(times)
+    assert max(records(found.groupBy(F.spark_partition_id()).count(), "count")) == (25,)
+
+
 def test_failed_tasks_lose_and_double_no_served_row(spark, store):
     rows = frame(spark, "number int", [(number,) for number in range(100)])
     store.write(append={"numbers": failing_once(rows)}, replace={})

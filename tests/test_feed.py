@@ -133,6 +133,8 @@ def test_kafka_is_read_from_the_earliest_offset_and_survives_lost_ones(spark):
         "minPartitions": "64",
     }
     assert topic.write_options.items() >= {"topic": "prices", "kafka.acks": "all"}.items()
+    assert topic.write_options["kafka.delivery.timeout.ms"] == topic.write_options["kafka.max.block.ms"] == "10000"
+    assert KafkaTopic("broker:9092", "prices", ack_seconds=3).write_options["kafka.request.timeout.ms"] == "1500"
     connector = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     messages = from_kafka_records(frame(spark, connector, [(None, b"{}", "prices", 3, 17, at(0))]))
     assert_same_rows(messages, frame(spark, schemas.MESSAGE, [(3, 17, at(0), b"{}")]))

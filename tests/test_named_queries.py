@@ -17,10 +17,14 @@ QUERIES = named_queries()
 SKEW_AWARE = [
     "analytics_cycle",
     "change_span_audit",
+    "coin_beta",
     "coin_directory",
     "comovement_groups",
+    "curated_ticks",
     "cycle_warmup_audit",
     "exponential_average",
+    "market_breadth",
+    "market_dominance",
     "metrics_upsert",
     "moving_stats_history",
     "poller_outages",
@@ -28,6 +32,7 @@ SKEW_AWARE = [
     "republish_ticks",
     "scheduled_cycles",
     "shared_poll_plan",
+    "watchlist_correlations",
     "watchlist_leaderboards",
     "watchlist_value_at_risk",
 ]
@@ -70,11 +75,17 @@ def test_query_agrees_with_its_sql_when_hot_keys_are_split(on_lopsided_tables, l
     assert_agrees_with_sql(name, on_lopsided_tables[name], lopsided_dataset)
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name != "serving_tables_init"])
 def test_query_gives_no_rows_on_empty_tables(on_empty_tables, name):
     assert on_empty_tables[name].result() == []
 
 
+def test_the_served_tables_are_set_up_even_without_ticks(spark, empty_dataset):
+    columns = QUERIES["serving_tables_init"](spark, empty_dataset).collect()
+    assert [column.row_count for column in columns] == [0] * 15
+    assert [column.column_name for column in columns if not column.nullable] == ["rank", "rank"]
+
+
 def test_every_query_says_what_it_is_for():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []
     guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()

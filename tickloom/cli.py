@@ -12,13 +12,14 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from tickloom import schemas
-from tickloom.jobs import backfill, maintenance, publishing
-from tickloom.jobs.analytics import create_tables, record_run, run_cycle
+from tickloom.jobs import backfill, curation, maintenance, publishing
+from tickloom.jobs.analytics import create_tables, describe_tables, record_run, run_cycle
 from tickloom.jobs.chain import run_chain
 from tickloom.plans.directory import named_queries
 from tickloom.session import build_session
 from tickloom.settings import Settings, SettingsError
 from tickloom.sources.dataset import read_files, stream_files
+from tickloom.sources.workspace import shared_folder
 from tickloom.streaming.ingest import DistinctTicks, start_archive, start_ingest
 from tickloom.streaming.monitoring import DeliveryCheck, PollerSessions
 from tickloom.streaming.prices import LatestPrices, LiveMetrics, MinuteCandles, PriceAlerts, WindowMovers
@@ -44,8 +45,10 @@ LIVE_TABLES = {
 
 
 def init(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
-    """Create the metrics table and both leaderboards empty, unless they exist."""
-    create_tables(settings.store.open(spark), settings.cycle.tables)
+    """Create the metrics table and both leaderboards empty, unless they exist, and show how the store has them."""
+    store = settings.store.open(spark)
+    create_tables(store, settings.cycle.tables)
+    describe_tables(spark, store, settings.cycle.tables).show(100, truncate=False)
 
 
 def validate(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
@@ -58,6 +61,17 @@ def publish(spark: SparkSession, settings: Settings, options: argparse.Namespace
     publishing.publish_responses(settings.responses.read(spark), settings.topic.open(), settings.coins.selection(spark))
 
 
+def pending(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
+    """Publish the landed polls that the topic lacks, and record every response's outcome."""
+    responses, selection = settings.responses.read(spark), settings.coins.selection(spark)
+    archived = read_files(spark, options.archive, schemas.MESSAGE) if options.archive else None
+    outcomes = publishing.publish_pending(responses, settings.topic.open(), options.output, archived, selection)
+    counts = dict(outcomes.groupBy("outcome").count().collect())
+    logging.getLogger(__name__).info("Outcomes of the landed polls: %s", counts)
+    if "unacknowledged" in counts:
+        raise SystemExit(f"{counts['unacknowledged']} polls were not acknowledged, and stay pending")
+
+
 def follow(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     """Publish responses as they land, each of them once."""
     responses, topic = settings.responses.stream(spark), settings.topic.open()
@@ -137,6 +151,11 @@ def compact(spark: SparkSession, settings: Settings, options: argparse.Namespace
     maintenance.compact(settings.ticks.open().read(spark), options.output)
 
 
+def curate(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
+    """Copy the ticks that are fit for metrics into a clean table, and quarantine the others with the reason."""
+    curation.curate(settings.ticks.open().read(spark), options.output)
+
+
 def thin(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> None:
     """Copy the tick table, keeping one tick per coin and hour before a cutoff."""
     maintenance.apply_retention(settings.ticks.open().read(spark), options.before, options.output)
@@ -170,6 +189,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(init)
     add(validate, parents=[to_table])
     add(publish)
+    add(pending, parents=[to_table]).add_argument(
+        "--archive", metavar="PATH", help="messages that were published, but that the broker may no longer hold"
+    )
     add(follow, parents=[as_stream])
     add(ingest, parents=[as_stream]).add_argument(
         "--history", metavar="PATH", help="older ticks to load as well; give it on every start or on none"
@@ -184,6 +206,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(replay, parents=[to_table]).add_argument("cycles", help="a Parquet table of cycle_id and started_at")
     add(refill)
     add(compact, parents=[to_table])
+    add(curate, parents=[to_table])
     add(thin, parents=[to_table]).add_argument("--before", required=True, type=datetime.fromisoformat)
 
     named = add(query, epilog=_query_listing(), formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -202,6 +225,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         settings = Settings.load(options.settings) if options.settings else Settings({})
         spark = build_session(f"tickloom {options.command.__name__}", settings.spark)
+        # A job may need this only once a coin turns hot, which is a bad moment to find that it is not set.
+        shared_folder(spark)
         options.command(spark, settings, options)
     except SettingsError as error:
         parser.error(str(error))

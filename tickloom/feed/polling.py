@@ -15,16 +15,19 @@ def shared_pages(watchlists: DataFrame, ticks: DataFrame, page_size: int = PAGE_
     """Deal all watched coins into the fewest requests of ``page_size``, by falling market cap and then by id.
 
     A popular coin is otherwise fetched once per poller that lists it, which earns throttling and shortens the span of
-    every metric that counts rows. Entries that the provider has never quoted are left out.
+    every metric that counts rows. Entries without a stored tick come last, with ``is_quoted`` false: each is either a
+    new listing or a mistake.
     """
     watched = watchlist_entries(watchlists).groupBy("id").agg(F.count("*").alias("watcher_count"))
-    coins = watched.join(coin_summaries(ticks).select("id", "market_cap"), "id")
+    quoted = coin_summaries(ticks).select("id", "market_cap", F.lit(False).alias("is_unknown"))
+    coins = watched.join(quoted, "id", "left").fillna({"is_unknown": True})
     sortable = coins.withColumns({"market": F.lit("all"), "smallness": -F.coalesce("market_cap", F.lit(0))})
     index = F.col("place") - 1
-    return over_series(materialize(sortable), ["market"], ["smallness", "id"], Series.numbered).select(
+    return over_series(materialize(sortable), ["market"], ["is_unknown", "smallness", "id"], Series.numbered).select(
         (F.floor(index / page_size) + 1).alias("page"),
         (index % page_size + 1).cast("int").alias("position"),
         "id",
         "market_cap",
         "watcher_count",
+        (~F.col("is_unknown")).alias("is_quoted"),
     )

@@ -3,7 +3,7 @@
 import logging
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
 
 import pandas as pd
@@ -98,6 +98,19 @@ def create_tables(store: Store, tables: ServedTables = ServedTables()) -> None:
     create_boards(store, tables)
 
 
+def describe_tables(spark: SparkSession, store: Store, tables: ServedTables = ServedTables()) -> DataFrame:
+    """Every column of the three served tables as the store reports it, with the number of rows of its table."""
+    columns = []
+    for label, table in asdict(tables).items():
+        schema, row_count = store.describe(table)
+        for position, field in enumerate(schema, 1):
+            columns.append(
+                (label, position, field.name.lower(), field.dataType.simpleString(), field.nullable, row_count)
+            )
+    names = "served_table string, position int, column_name string, data_type string, nullable boolean, row_count long"
+    return spark.createDataFrame(columns, names)
+
+
 def read_boards(store: Store, tables: ServedTables = ServedTables()) -> DataFrame:
     """Both served boards, told apart by ``board``."""
     boards = [store.read(table).select(F.lit(name).alias("board"), "*") for name, table in tables.boards.items()]

@@ -2,12 +2,24 @@
 
 import logging
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickloom.feed.responses import VERDICTS, CoinSelection, is_accepted, judge_responses, to_envelopes
-from tickloom.feed.wire import LOST_VERDICTS, account_for_messages, encode_envelopes, repack_ticks
+from tickloom.feed.wire import (
+    LOST_VERDICTS,
+    account_for_messages,
+    encode_envelopes,
+    poll_signature,
+    read_envelopes,
+    repack_ticks,
+)
+from tickloom.functions.time import format_time
+from tickloom.sources.outputs import replace_table
 from tickloom.sources.topic import Topic
+from tickloom.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +45,46 @@ def publish_responses(responses: DataFrame, topic: Topic, selection: CoinSelecti
     return counts
 
 
+def publish_pending(
+    responses: DataFrame,
+    topic: Topic,
+    folder: str,
+    archive: DataFrame | None = None,
+    selection: CoinSelection = CoinSelection(),
+) -> DataFrame:
+    """Publish the accepted polls that neither the topic nor its ``archive`` holds, and replace ``folder/outcomes``.
+
+    That table has each response's ``outcome``: ``rejected``, ``repeat`` (it landed before), ``on_topic``, ``published``
+    or ``unacknowledged``. Spark does not tell which messages of a failed write arrived, so all of them are then
+    unacknowledged. The next run finds those that did on the topic, and sends the rest.
+    """
+    spark = responses.sparkSession
+    judged = materialize(selection.apply(judge_responses(responses).drop("body")))
+    sent = topic.read(spark) if archive is None else topic.read(spark).unionByName(archive)
+    heard = read_envelopes(sent, ["id"]).select(poll_signature(F.col("timestamp"), F.col("data.id"))).distinct()
+    firsts = judged.where(is_accepted()).groupBy("poller_id", "fetched_at").agg(
+        F.min("response_id").alias("response_id")
+    )
+
+    signature = poll_signature(format_time("fetched_at"), F.col("coins.id"))
+    reason = F.when(~is_accepted(), "rejected").when(F.isnull("is_first"), "repeat").when(F.col("is_heard"), "on_topic")
+    plan = materialize(
+        judged.select("response_id", "poller_id", "verdict", signature, F.array_size("coins").alias("record_count"))
+        .join(firsts.select("response_id", F.lit(True).alias("is_first")), "response_id", "left")
+        .join(heard.withColumn("is_heard", F.lit(True)), "signature", "left")
+        .select("response_id", "poller_id", reason.alias("outcome"), "record_count")
+    )
+    pending = judged.join(plan.where(F.isnull("outcome")), "response_id", "left_semi")
+    try:
+        topic.publish(encode_envelopes(to_envelopes(pending)))
+        outcomes = plan.fillna({"outcome": "published"})
+    except (Py4JJavaError, PySparkException):
+        log.exception("The topic did not acknowledge all pending polls")
+        outcomes = plan.fillna({"outcome": "unacknowledged"})
+    published_count = F.when(F.col("outcome") == "published", F.col("record_count"))
+    return replace_table(outcomes.withColumn("record_count", published_count), folder, "outcomes")
+
+
 def refill_topic(ticks: DataFrame, topic: Topic) -> None:
     """Publish the whole tick table again, so that ingesting the topic gives back exactly its rows.
 

@@ -1,7 +1,7 @@
 """Connected components and minimum spanning forests, by contracting a graph until no edge is left.
 
-Each step removes a fixed share of the nodes, whatever the length of the chains, so there are logarithmically many. Every
-step is written to the shared folder, so lineage stays short and a lost executor costs one step at most.
+Each step removes a fixed share of the nodes, whatever the length of the chains, so there are logarithmically many.
+Every step is written to the shared folder, so lineage stays short and a lost executor costs one step at most.
 """
 
 from collections.abc import Iterator
@@ -21,8 +21,8 @@ _BATCHES_PER_BLOCK = 32
 def components(edges: DataFrame) -> DataFrame:
     """Every ``node`` of the non-null edges ``(a, b)`` with a ``root``: one member that stands for its whole component.
 
-    A step contracts each block of edges where it lies, onto the node with the least hash. The roots that one node got in
-    different blocks are the ends of the next step's edges. So even a hub is shuffled only once per block.
+    A step contracts each block of edges where it lies, onto the node with the least hash. The roots that one node got
+    in different blocks are the ends of the next step's edges. So even a hub is shuffled only once per block.
     """
     steps, rest = [], edges.select("a", "b")
     while not steps or not rest.isEmpty():

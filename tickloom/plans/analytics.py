@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.jobs.analytics import ServedTables, create_tables, run_cycle
+from tickloom.jobs.analytics import ServedTables, create_tables, describe_tables, run_cycle
 from tickloom.jobs.chain import run_chain
 from tickloom.market import boards, metrics
 from tickloom.market.ticks import LOOKBACK, recent_prices
@@ -29,7 +29,16 @@ def analytics_cycle(spark: SparkSession, data_dir: str, now: datetime = END_OF_T
     store = scratch_store(spark)
     if not run_cycle(read_table(spark, data_dir, "ticks"), store, now).row_count:
         create_tables(store)
-    return store.read(ServedTables.metrics)
+    return store.read(ServedTables.metrics, split_by="timestamp")
+
+
+def serving_tables_init(spark: SparkSession, data_dir: str, now: datetime = END_OF_TICKS) -> DataFrame:
+    """Set up an empty store, run a cycle and set it up again, and give the columns and sizes that it then reports."""
+    store = scratch_store(spark)
+    create_tables(store)
+    run_cycle(read_table(spark, data_dir, "ticks"), store, now)
+    create_tables(store)
+    return describe_tables(spark, store)
 
 
 def metrics_report(spark: SparkSession, data_dir: str, now: datetime = END_OF_TICKS) -> DataFrame:

@@ -18,6 +18,14 @@ def publish_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return wire.list_coins(topic.read(spark))
 
 
+def publish_pending_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish only the landed polls that the topic still lacks, and give every response's outcome."""
+    landed, archive = (read_table(spark, data_dir, name) for name in ("api_responses", "topic_messages"))
+    return publishing.publish_pending(
+        landed, FolderTopic(new_folder(spark, "topic")), new_folder(spark, "polls"), archive
+    )
+
+
 def republish_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill a lost topic from the tick table, and list the coins that a consumer finds in it."""
     topic = FolderTopic(new_folder(spark, "topic"))

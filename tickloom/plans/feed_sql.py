@@ -9,6 +9,27 @@ SELECT polls.timestamp, len(coins)::INT AS coin_count, position, {", ".join(COIN
 FROM polls LEFT JOIN quotes USING (response_id)
 """
 
+PUBLISH_PENDING_POLLS = f"""
+WITH {RESPONSES}, {MESSAGES},
+heard AS (SELECT DISTINCT timestamp, to_json([coin ->> 'id' FOR coin IN coins]) AS ids FROM envelopes),
+landed AS (
+    SELECT response_id, timestamp, to_json([coin ->> 'id' FOR coin IN coins]) AS ids, len(coins) AS coin_count,
+        min(response_id) OVER (PARTITION BY poller_id, fetched_at) AS first_id
+    FROM polls
+)
+SELECT response_id, poller_id,
+    CASE
+        WHEN first_id IS NULL THEN 'rejected'
+        WHEN first_id < response_id THEN 'repeat'
+        WHEN heard.ids IS NOT NULL THEN 'on_topic'
+        ELSE 'published'
+    END AS outcome,
+    if(outcome = 'published', coin_count, NULL)::INT AS record_count
+FROM api_responses
+LEFT JOIN landed USING (response_id)
+LEFT JOIN heard ON heard.timestamp = landed.timestamp AND heard.ids = landed.ids
+"""
+
 REPUBLISH_TICKS = """
 WITH numbered AS (
     SELECT *, row_number() OVER (
@@ -132,11 +153,12 @@ coins AS (
     FROM readable GROUP BY id
 ),
 watched AS (
-    SELECT id, market_cap, count(*) AS watcher_count,
-        row_number() OVER (ORDER BY market_cap DESC NULLS LAST, id) - 1 AS larger_coins
-    FROM entries JOIN coins USING (id) GROUP BY id, market_cap
+    SELECT id, market_cap, count(*) AS watcher_count, count(coins.id) > 0 AS is_quoted,
+        row_number() OVER (ORDER BY count(coins.id) = 0, market_cap DESC NULLS LAST, id) - 1 AS larger_coins
+    FROM entries LEFT JOIN coins USING (id) GROUP BY id, market_cap
 )
-SELECT larger_coins // 20 + 1 AS page, (larger_coins % 20 + 1)::INT AS position, id, market_cap, watcher_count
+SELECT larger_coins // 20 + 1 AS page, (larger_coins % 20 + 1)::INT AS position, id, market_cap, watcher_count,
+    is_quoted
 FROM watched
 """
 

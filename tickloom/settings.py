@@ -23,7 +23,7 @@ from tickloom.market.ticks import LOOKBACK
 from tickloom.sources.dataset import read_files, stream_files
 from tickloom.sources.serving import PASSWORD_VARIABLE, Database, FolderStore, Store
 from tickloom.sources.tick_table import TickTable
-from tickloom.sources.topic import FolderTopic, KafkaTopic, Topic
+from tickloom.sources.topic import ACK_SECONDS, FolderTopic, KafkaTopic, Topic
 from tickloom.streaming.runner import DEFAULT_TRIGGER
 
 
@@ -67,6 +67,7 @@ class TopicSettings:
     name: str | None = None
     folder: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
+    ack_seconds: float = ACK_SECONDS
 
     def __post_init__(self) -> None:
         if bool(self.folder) == bool(self.servers and self.name):
@@ -75,7 +76,7 @@ class TopicSettings:
     def open(self) -> Topic:
         if self.folder:
             return FolderTopic(self.folder, self.options)
-        return KafkaTopic(self.servers, self.name, self.options)
+        return KafkaTopic(self.servers, self.name, self.options, self.ack_seconds)
 
 
 @dataclass(frozen=True)

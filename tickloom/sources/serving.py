@@ -5,11 +5,13 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
-from typing import Protocol
+from functools import cached_property
+from itertools import pairwise
+from typing import NamedTuple, Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tickloom.sources.versioned import VersionedTable
 from tickloom.sources.workspace import is_single_process, new_folder
@@ -17,20 +19,31 @@ from tickloom.sources.workspace import is_single_process, new_folder
 PASSWORD_VARIABLE = "TICKLOOM_DATABASE_PASSWORD"
 
 _STAGING_ATTEMPTS = 3
+_READERS = 10
 _DERBY = "jdbc:derby:"
 
 # The SQL states for a missing table or schema, in PostgreSQL, in Derby, and in most other databases.
 _NO_SUCH_TABLE = ("42P01", "42X05", "42Y07", "42S02")
 
 
+class Description(NamedTuple):
+    """A table as its store reports it."""
+
+    schema: StructType
+    row_count: int
+
+
 class Store(Protocol):
     """Named tables that a cycle can append to and replace."""
 
     def write(self, *, append: Mapping[str, DataFrame], replace: Mapping[str, DataFrame]) -> None:
         """Add rows to some tables and replace the rows of others. Missing tables are created."""
 
-    def read(self, table: str) -> DataFrame:
-        """The rows of a table that exists."""
+    def read(self, table: str, split_by: str | None = None) -> DataFrame:
+        """The rows of a table that exists. For a large one, name a time column by which several tasks can share it."""
+
+    def describe(self, table: str) -> Description:
+        """The definition and size of a table that exists."""
 
     def create(self, table: str, schema: StructType) -> None:
         """Create an empty table, unless it exists."""
@@ -86,15 +99,32 @@ class Database:
                 statements += self._moves(staged, table, rows.columns, keep_older=table not in replace)
             self._execute(*statements)
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.jdbc(self.url, table, properties={"fetchsize": "10000", **self.properties})
+    def read(self, table: str, split_by: str | None = None) -> DataFrame:
+        """Tasks divide the seconds of the minute. Ranges of time would be uneven, as a few ticks are hours off."""
+        shares = None
+        if split_by:
+            (time,) = self._quoted([split_by])
+            second = f"SECOND({time})" if self.url.startswith(_DERBY) else f"EXTRACT(SECOND FROM {time})"
+            bounds = pairwise(range(0, 61, 60 // _READERS))
+            shares = [f"{time} IS NULL", *(f"{second} >= {low} AND {second} < {high}" for low, high in bounds)]
+        properties = {"fetchsize": "10000", **self._properties}
+        return self.spark.read.jdbc(self.url, table, predicates=shares, properties=properties)
+
+    def describe(self, table: str) -> Description:
+        # Spark takes every column that it reads to be nullable, so that is asked of the database.
+        fields = self.read(table).schema.fields
+        with self._transaction() as connection:
+            columns = connection.createStatement().executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+            nullable = [bool(columns.isNullable(place)) for place in range(1, len(fields) + 1)]
+        schema = StructType([StructField(each.name, each.dataType, may) for each, may in zip(fields, nullable)])
+        return Description(schema, self._number(f"SELECT COUNT(*) FROM {table}"))
 
     def create(self, table: str, schema: StructType) -> None:
         if not self._exists(table):
             self._save(_no_rows(self.spark, schema), table, "ignore")
 
     def _save(self, rows: DataFrame, table: str, mode: str) -> None:
-        properties = {"numPartitions": str(self.connections), "batchsize": "10000", **self.properties}
+        properties = {"numPartitions": str(self.connections), "batchsize": "10000", **self._properties}
         rows.write.jdbc(self.url, table, mode, properties)
 
     @contextmanager
@@ -121,12 +151,30 @@ class Database:
         if not self._exists(table):
             rename = "RENAME TABLE {} TO {}" if self.url.startswith(_DERBY) else "ALTER TABLE {} RENAME TO {}"
             return [rename.format(staged, table.rpartition(".")[2])]
-        with self._transaction() as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-        names = ", ".join(f"{quote}{name}{quote}" for name in columns)
+        names = ", ".join(self._quoted(columns))
         insert = f"INSERT INTO {table} ({names}) SELECT {names} FROM {staged}"
         return [insert] if keep_older else [f"DELETE FROM {table}", insert]
 
+    def _quoted(self, names: Sequence[str]) -> list[str]:
+        with self._transaction() as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+        return [f"{quote}{name}{quote}" for name in names]
+
+    @cached_property
+    def _properties(self) -> dict[str, str]:
+        """``properties`` with a ``driver``. Java's own registry does not see the jars that are added at submit time."""
+        if "driver" in self.properties:
+            return dict(self.properties)
+        jvm = self.spark._jvm
+        loader = jvm.org.apache.spark.util.Utils.getContextOrSparkClassLoader()
+        offered = jvm.java.util.ServiceLoader.load(loader.loadClass("java.sql.Driver"), loader)
+        for driver in jvm.org.apache.commons.collections4.IterableUtils.toList(offered):
+            if driver.acceptsURL(self.url):
+                return {**self.properties, "driver": driver.getClass().getName()}
+        raise LookupError(
+            f"No JDBC driver for {self.url.split(':')[1]} was found; add its jar with --jars or --packages"
+        )
+
     def _exists(self, table: str) -> bool:
         """Ask the database itself, which knows how it folds the case of a name. Any other error is passed on."""
         try:
@@ -151,11 +199,12 @@ class Database:
     @contextmanager
     def _transaction(self) -> Iterator:
         """A JDBC connection whose work is committed as a whole. Spark's own source runs no statements but its own."""
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        jvm, settings = self.spark._jvm, dict(self._properties)
+        registry, driver = jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry, settings.pop("driver")
+        registry.register(driver)
+        properties = jvm.java.util.Properties()
+        properties.putAll(settings)
+        with closing(registry.get(driver).connect(self.url, properties)) as connection:
             connection.setAutoCommit(False)
             try:
                 yield connection
@@ -178,9 +227,13 @@ class FolderStore:
         for table, rows in replace.items():
             self._table(table).replace(rows)
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, split_by: str | None = None) -> DataFrame:
         return self._table(table).read()
 
+    def describe(self, table: str) -> Description:
+        """Parquet enforces no constraints, so this is the definition that the table was created with."""
+        return Description(self._table(table).first_schema(), self.read(table).count())
+
     def create(self, table: str, schema: StructType) -> None:
         if not self._table(table).exists():
             self._table(table).write(_no_rows(self.spark, schema))

@@ -12,6 +12,8 @@ from tickloom import schemas
 from tickloom.sources import files
 from tickloom.sources.dataset import stream_files
 
+ACK_SECONDS = 10
+
 
 class Topic(Protocol):
     """A log of messages that batch jobs and streams can publish to, and that streams can follow."""
@@ -19,6 +21,9 @@ class Topic(Protocol):
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """A stream of all messages from the earliest on, shaped as ``schemas.MESSAGE``."""
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages that the topic holds now, shaped as ``schemas.MESSAGE``."""
+
     def publish(self, messages: DataFrame) -> None:
         """Send the ``value`` of every row."""
 
@@ -30,12 +35,14 @@ class Topic(Protocol):
 class KafkaTopic:
     """A Kafka topic. It needs Spark's Kafka connector, and delivers at least once.
 
-    ``options`` go to the connector as they are, for instance ``maxOffsetsPerTrigger`` or ``minPartitions``.
+    ``options`` go to the connector as they are, for instance ``maxOffsetsPerTrigger`` or ``minPartitions``. A write
+    fails if the broker has not acknowledged one of its messages within ``ack_seconds``.
     """
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    ack_seconds: float = ACK_SECONDS
 
     @property
     def read_options(self) -> dict[str, str]:
@@ -45,8 +52,14 @@ class KafkaTopic:
 
     @property
     def write_options(self) -> dict[str, str]:
-        """A message counts as sent only once all replicas have it."""
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all", **self.options}
+        """A message counts as sent only once all replicas have it. The time allows for one lost request."""
+        limit = round(self.ack_seconds * 1000)
+        waits = {"delivery.timeout": limit, "max.block": limit, "request.timeout": limit // 2}
+        delivery = {"kafka.acks": "all", **{f"kafka.{name}.ms": str(wait) for name, wait in waits.items()}}
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **delivery, **self.options}
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return from_kafka_records(spark.read.format("kafka").options(**self.read_options).load())
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         # Even a topic with a single partition is then parsed on all cores.
@@ -74,8 +87,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 class FolderTopic:
     """Messages in Parquet files: an archived topic, or a stand-in where there is no broker.
 
-    Messages published here get a ``broker_time``, but no partition or offset. ``options`` go to the file source, for
-    instance ``maxFilesPerTrigger``.
+    Messages published here get a ``broker_time``, but no partition or offset. They are acknowledged when their
+    files are committed. ``options`` go to the file source, for instance ``maxFilesPerTrigger``.
     """
 
     path: str
@@ -85,7 +98,8 @@ class FolderTopic:
         return stream_files(spark, self.path, schemas.MESSAGE, options=self.options)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All messages published so far."""
+        if not files.exists(spark, self.path):
+            return spark.createDataFrame([], schemas.MESSAGE).limit(0)
         return spark.read.schema(schemas.MESSAGE).parquet(self.path)
 
     def archive(self, messages: DataFrame) -> None:
