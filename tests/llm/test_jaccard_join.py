@@ -83,6 +83,15 @@ def test_pairs_hold_every_link_between_different_texts(spark, links):
     assert records(CRAMPED.pairs(documents(spark, rows))) == expected
 
 
+def test_pages_of_one_template_with_too_much_of_their_own_never_meet(spark, monkeypatch):
+    chance = random.Random(2)
+    template = prose(chance, 85)
+    pages = [" ".join([*template, *(f"{word}{page}" for word in prose(chance, 15))]) for page in range(200)]
+    monkeypatch.setattr(JaccardJoin, "_merge", None)
+    found = JaccardJoin(shingle_words=3).components(documents(spark, enumerate(pages)))
+    assert records(found, "component_id") == [(page,) for page in range(200)]
+
+
 def test_one_of_each_group_stays_among_null_and_repeated_ids(spark):
     rows = [(None, "a b c"), (None, "d e f"), (5, "A B C"), (5, "g h i"), (6, "j"), (6, "j"), (7, None), (8, None)]
     kept = JaccardJoin().keep_one(documents(spark, rows, "doc", "variant", "row"))

@@ -11,9 +11,9 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def part_of(key: str, parts: Column | int) -> Column:
+def part_of(key: str, parts: Column | int, seed: int = 0) -> Column:
     """Which of so many parts a row falls into, by a hash of ``key``."""
-    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+    return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(parts)).cast("int")
 
 
 def each_below(stop: Column | int) -> Column:

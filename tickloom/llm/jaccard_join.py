@@ -107,24 +107,32 @@ class JaccardJoin:
         by_shingle = Window.partitionBy("shingle")
         least, most = F.min("variant").over(by_shingle), F.max("variant").over(by_shingle)
         shared = self._prefixes(docs, census).withColumn("group", F.coalesce("group", F.when(least != most, least)))
-        ties = shared.where(F.col("group").isNotNull()).groupBy("variant", "group").agg(F.sum("lists").alias("lists"))
+        by_group = shared.where(F.col("group").isNotNull()).groupBy("variant", "group")
+        ties = by_group.agg(F.sum("lists").alias("lists"), F.min("position").alias("position"))
 
         # A set leaves the groups that it shares least with, as far as its spare lists go. Chance meetings end here.
-        so_far = F.sum("lists").over(Window.partitionBy("variant").orderBy("lists", "group"))
-        sized = ties.join(census.select("variant", "node", "n_shingles").distinct(), "variant")
-        kept = sized.withColumn("so_far", so_far).where(
-            F.col("so_far") * self._shingles_per_spare > F.col("n_shingles")
+        by_set, size = Window.partitionBy("variant"), F.col("n_shingles")
+        sized = ties.join(census.select("variant", "node", "n_shingles").distinct(), "variant").withColumns(
+            {
+                "so_far": F.sum("lists").over(by_set.orderBy("lists", "group")),
+                "elsewhere": F.sum("lists").over(by_set) - F.col("lists"),
+            }
         )
-        centrality = (F.col("lists") / F.col("n_shingles")).alias("centrality")
-        members = kept.select("group", "node", "variant", F.col("n_shingles").alias("weight"), centrality)
+        kept = sized.where(F.col("so_far") * self._shingles_per_spare > size)
+
+        # No other member has the unshared shingles that come before a group's lists. So pages that have a template in
+        # common and too much of their own are ruled out without meeting each other.
+        own = F.greatest(F.col("position") - F.col("elsewhere"), F.lit(0))
+        members = kept.withColumns({"weight": size, "centrality": F.struct((-own).alias("minus_own"), "lists")})
+        least_union = size - F.col("top_centrality.minus_own")
+        may_link = (size - own) * self._threshold.denominator >= least_union * self._threshold.numerator
 
         def fetch(wanted: DataFrame) -> DataFrame:
-            texts = possibly_among(identified_texts(docs), wanted, ["variant"]).select(
-                _node(), F.col("text").alias("item")
-            )
-            return texts.dropDuplicates(["node"]).join(wanted, "node", "left_semi")
+            texts = possibly_among(identified_texts(docs), wanted, ["variant"])
+            items = texts.select(_node(), F.col("text").alias("item")).dropDuplicates(["node"])
+            return items.join(wanted, "node", "left_semi")
 
-        return CandidateGroups(members, fetch, self.part_shingles)
+        return CandidateGroups(members, fetch, self.part_shingles, may_link)
 
     @property
     def _shingles_per_spare(self) -> int:
@@ -152,20 +160,24 @@ class JaccardJoin:
             found, places = lookup.find(shingles)
             counts[found], groups[found] = count_of[places], group_of[places]
 
-            sets, lengths = owners(sizes), self._prefix_lengths(sizes)
-            prefix = np.argsort(sets << 40 | counts, kind="stable")[ranges(offsets_of(sizes)[:-1], lengths)]
-            rare, common = prefix[counts[prefix] == 0], prefix[counts[prefix] > 0]
+            lengths = self._prefix_lengths(sizes)
+            prefixes = np.argsort(owners(sizes) << 40 | counts, kind="stable")[ranges(offsets_of(sizes)[:-1], lengths)]
+            sets, positions = owners(lengths), ranges(0, lengths)
+            keys, groups, is_rare = shingles[prefixes], groups[prefixes], counts[prefixes] == 0
+
+            rare, common = np.flatnonzero(is_rare), np.flatnonzero(~is_rare)
             common = common[np.lexsort((groups[common], sets[common]))]
             bounds = run_bounds(sets[common], groups[common])
             rows = np.concatenate([rare, common[bounds[:-1]]])
+            lists = np.concatenate([np.ones(len(rare), np.int64), np.diff(bounds)])
 
             # Rows that know their group get a key of their own, so that they spread evenly.
-            keys, is_rare = shingles[rows], counts[rows] == 0
-            keys[~is_rare] += mix(batch["doc"].to_numpy().view(np.uint64))[sets[rows[~is_rare]]]
-            lists = np.concatenate([np.ones(len(rare), np.int64), np.diff(bounds)])
-            return [keys.view(np.int64), batch["variant"].take(sets[rows]), pa.array(groups[rows], mask=is_rare), lists]
+            keys[common] += mix(batch["doc"].to_numpy().view(np.uint64))[sets[common]]
+            known = pa.array(groups[rows], mask=is_rare[rows])
+            return [keys[rows].view(np.int64), batch["variant"].take(sets[rows]), known, lists, positions[rows]]
 
-        return map_slices(identified_texts(docs), cut_prefixes, "shingle long, variant long, group long, lists long")
+        output = "shingle long, variant long, group long, lists int, position int"
+        return map_slices(identified_texts(docs), cut_prefixes, output)
 
     def _merge(self, texts: pa.Array, labels: np.ndarray) -> np.ndarray:
         """Links within the component of one set add nothing, so only that set and those outside it need answers."""

@@ -1,9 +1,9 @@
 """Verify candidate groups of any size in tasks of bounded size, without ever listing their pairs.
 
 A similarity operator proposes groups such that any two linked items share one. A group that fits in a tile is compared
-in one task. A larger one is cut into parts, each of which also gets the group's most central member, and that already
-connects a family of near copies at linear cost. Whatever is then still outside the group's largest component meets all
-the other members in a second round of tiles, so no link that matters is lost.
+in one task. A larger one is dealt into overlapping parts, each of which also gets the group's most central member, and
+that already connects a family of near copies at linear cost. Whatever is then still outside the group's largest
+component meets all the other members in a second pass of tiles, so no link that matters is lost.
 """
 
 from collections.abc import Callable
@@ -31,23 +31,32 @@ class CandidateGroups:
     """``members`` has one row per ``group`` and binary ``node``, with its positive ``weight`` and its ``centrality``.
 
     ``fetch`` takes some of those rows and returns each of their nodes once, with the ``item`` to compare. A task holds
-    items of about twice ``part_weight`` at most.
+    items of about twice ``part_weight`` at most. ``may_link`` can rule members out by their own columns and by the
+    ``top_centrality`` of their group.
     """
 
-    def __init__(self, members: DataFrame, fetch: Callable[[DataFrame], DataFrame], part_weight: int):
+    def __init__(
+        self,
+        members: DataFrame,
+        fetch: Callable[[DataFrame], DataFrame],
+        part_weight: int,
+        may_link: Column | str = "true",
+    ):
         members = materialize(members)
         groups = members.groupBy("group").agg(
             F.count("*").alias("n_members"),
             F.ceil(F.sum("weight") / part_weight).alias("parts"),
             F.max(F.struct("centrality", "node"))["node"].alias("centre"),
+            F.max("centrality").alias("top_centrality"),
         )
-        self._members = materialize(members.join(materialize(groups.where(F.col("n_members") > 1)), "group"))
+        groups = materialize(groups.where(F.col("n_members") > 1))
+        self._members = materialize(members.join(groups, "group").where(may_link))
         self._items, self._part_weight = materialize(fetch(self._members)), part_weight
 
     def components(self, merge: Merge) -> DataFrame:
         """Every linked ``node`` with a ``root`` that stands for its connected component."""
-        own_part = F.array(part_of("node", F.col("parts")))
-        parts = F.when(F.col("node") == F.col("centre"), each_below(F.col("parts"))).otherwise(own_part)
+        own_parts = F.array_distinct(F.array(*(part_of("node", F.col("parts"), seed) for seed in range(2))))
+        parts = F.when(F.col("node") == F.col("centre"), each_below(F.col("parts"))).otherwise(own_parts)
         tiles = self._members.withColumn("part", F.explode(parts)).withColumn("tile", F.xxhash64("group", "part"))
         roots = components(self._merged(tiles.withColumn("root", F.col("node")), merge))
 
