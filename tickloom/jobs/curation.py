@@ -1,4 +1,4 @@
-"""Split the unchecked tick table into ticks that are fit for metrics and a quarantine with the reason for each other."""
+"""Split the unchecked tick table into ticks that are fit for metrics and a quarantine with reasons for the others."""
 
 import logging
 import string
