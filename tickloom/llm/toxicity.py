@@ -21,12 +21,12 @@ from tickloom.llm.words import Words
 from tickloom.sources.workspace import materialize
 
 _SLICE_BYTES = 2**20
-_STEM_LENGTHS = range(4, 9)
+_STEM_LENGTHS = range(3, 9)
 
 # A term is a candidate if it is this many times more common in toxic documents. So many candidates are considered.
 _MIN_LIFT, _CANDIDATES_PER_TERM = 10, 10
 # A toxic document is explained by this many hits. A term must help to explain so many documents.
-_EXPLAINING_HITS, _MIN_SUPPORT = 3, 2
+_EXPLAINING_HITS, _MIN_SUPPORT = 5, 2
 # A stem is passed over if a longer term has this share of its hits.
 _STEM_SHARE = 0.8
 
@@ -119,7 +119,7 @@ def _word_uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.nd
 
 
 def _terms_of_word() -> Column:
-    stems = (F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit(STEM_MARK))) for n in _STEM_LENGTHS)
+    stems = (F.when(F.length("word") > n, F.concat(F.left("word", F.lit(n)), F.lit(STEM_MARK))) for n in _STEM_LENGTHS)
     return F.explode(F.array_compact(F.array(F.col("word"), *stems))).alias("term")
 
 
