@@ -4,8 +4,10 @@ import random
 
 from pyspark.sql import functions as F
 
+from tests.llm.corpus import sql
 from tests.samples import frame, records
 from tickloom.llm import chat
+from tickloom.llm.__main__ import main
 
 TURNS = "conv_id long, turn long, role string, text string, example string, pieces string"
 
@@ -54,3 +56,10 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
         (None, "[ROLE][TEXT][/TEXT][INST]b[/INST][INST]b[/INST][REPLY]z</s>")
     ]
     assert records(chat.prefix_examples(frame(spark, TURNS, []))) == []
+
+
+def test_the_command_line_writes_an_example_for_every_reply(spark, small_dataset, tmp_path):
+    main(["chat_examples", small_dataset, "--output", f"{tmp_path}/examples"])
+    found = records(spark.read.parquet(f"{tmp_path}/examples").select(chat.trainable_text().alias("reply")))
+    replies = sql(small_dataset, "SELECT text FROM conversations WHERE role = 'assistant'")["text"].to_pylist()
+    assert [reply for (reply,) in found] == sorted(replies)

@@ -78,6 +78,11 @@ def pseudonymised_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pseudonymise(_texts(spark, sf_dir), spark.conf.get(SECRET_SETTING, TRIAL_SECRET))
 
 
+def chat_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One training example for each assistant reply, with its loss mask."""
+    return chat.prefix_examples(read_table(spark, sf_dir, "conversations"))
+
+
 def example_audit(turns: DataFrame) -> DataFrame:
     """Format conversations as training examples, and digest the turns and trainable text that can be read back."""
     examples = chat.prefix_examples(turns, keep_unanswered=True)

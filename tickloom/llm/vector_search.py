@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tickloom.llm.expressions import part_of
 from tickloom.llm.kd_tree import Best, KdTree, lowest
 from tickloom.operators.walks import ship_library
 from tickloom.sources.workspace import materialize
@@ -91,9 +92,7 @@ def _usable(rows: DataFrame, number: str) -> DataFrame:
 def _dealt(rows: DataFrame, width: int, parts: int, name: str) -> DataFrame:
     """The rows with exactly ``width`` components, and the part that each belongs to."""
     padded = F.slice(F.concat("vector", F.array_repeat(F.lit(0), width - F.size("vector"))), 1, width)
-    return rows.select(
-        "vec_id", padded.alias("vector"), F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(name)
-    )
+    return rows.select("vec_id", padded.alias("vector"), part_of("vec_id", parts).alias(name))
 
 
 def _each(numbers: range) -> Column:
