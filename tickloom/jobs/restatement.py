@@ -52,14 +52,15 @@ class MetricHistory:
         version = self._table.next_version() if version is None else version
         table = self._table.at(version)
         with cached(points):
-            starts = points.groupBy("id").agg(F.min("timestamp").alias("since"))
-            incoming = points.unionByName(starts.select("id", _closing_time()), allowMissingColumns=True)
             if table.exists():
-                merged = self._beside_stored(incoming, self._rows_from(starts, table), starts)
-                with cached(merged.rows):
-                    table.write(self._changed_rows(merged))
+                starts = points.groupBy("id").agg(*(F.min("timestamp").alias(name) for name in ("since", "start")))
+                with cached(self._rows_from(starts, table)) as stored:
+                    merged = self._beside_stored(_with_closing_rows(points, points), stored)
+                    with cached(merged.rows):
+                        table.write(self._changed_rows(merged))
             else:
-                table.write(self._measured(point_series(incoming)).withColumn("status", F.lit("new")))
+                series = point_series(_with_closing_rows(points, points.select("id").distinct()))
+                table.write(self._measured(series).withColumn("status", F.lit("new")))
         return _points_among(table.written_by(version)).where(F.col("status").isNotNull())
 
     @staticmethod
@@ -70,12 +71,12 @@ class MetricHistory:
     def _values(self) -> Column:
         return F.array("price", *self.metrics.names)
 
-    def _beside_stored(self, incoming: DataFrame, stored: DataFrame, starts: DataFrame) -> Series:
+    def _beside_stored(self, incoming: DataFrame, stored: DataFrame) -> Series:
         """Every point of either side with the price that stands now, after the prices that lead up to the first."""
-        leads = stored.groupBy("id").agg(F.min_by("earlier", "timestamp").alias("earlier")).join(starts, "id")
-        lead_in = leads.select("id", "since", F.posexplode("earlier").alias("age", "price")).select(
+        leads = stored.groupBy("id", "start").agg(F.min_by("earlier", "timestamp").alias("earlier"))
+        lead_in = leads.select("id", "start", F.posexplode("earlier").alias("age", "price")).select(
             "id",
-            F.timestamp_micros(F.unix_micros("since") - F.col("age") - 1).alias("timestamp"),
+            F.timestamp_micros(F.unix_micros("start") - F.col("age") - 1).alias("timestamp"),
             "price",
             F.lit(True).alias("is_lead_in"),
         )
@@ -105,5 +106,9 @@ def _closing_time() -> Column:
     return F.timestamp_micros(F.lit(_CLOSING_MICROS)).alias("timestamp")
 
 
+def _with_closing_rows(points: DataFrame, coins: DataFrame) -> DataFrame:
+    return points.unionByName(coins.select("id", _closing_time()), allowMissingColumns=True)
+
+
 def _points_among(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("timestamp") < _closing_time()).drop("earlier")

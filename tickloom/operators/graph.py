@@ -86,7 +86,8 @@ def _contract_blocks(edges: DataFrame, seed: int) -> DataFrame:
             yield pa.record_batch([nodes, nodes.take(roots)], ["node", "local_root"])
 
     ship_library()
-    hashed = edges.select("a", "b", *(F.xxhash64(end, F.lit(seed)) for end in "ab"))
+    # In a fixed order, a task that is run again forms the same blocks.
+    hashed = edges.sortWithinPartitions("a", "b").select("a", "b", *(F.xxhash64(end, F.lit(seed)) for end in "ab"))
     local = hashed.mapInArrow(contract, edges.toDF("node", "local_root").schema)
     by_hash = Window.partitionBy("node").orderBy(F.xxhash64("local_root", F.lit(seed)), "local_root")
     first = F.first("local_root").over(by_hash.rowsBetween(Window.unboundedPreceding, 0))

@@ -77,11 +77,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one SQL setting of the session for the length of a block."""
     before = spark.conf.get(name, None)
+    if before == value:
+        yield
+        return
     spark.conf.set(name, value)
     try:
         yield
     finally:
         if before is None:
             spark.conf.unset(name)
-        elif before != value:
+        else:
             spark.conf.set(name, before)
