@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, plan_of, sql
 from tests.samples import failing_once, frame, records
 from tickloom.llm import queries
-from tickloom.llm.sharding import histogram_shards, shard_documents
+from tickloom.llm.sharding import HistogramSort, shard_documents
 
 
 def assert_gapless(placed: pd.DataFrame) -> None:
@@ -21,7 +21,7 @@ def test_clustered_keys_are_sorted_and_balanced_within_the_tolerance(spark):
     chance = random.Random(0)
     keys = [-(2**63), 2**63 - 1, None, *(10**15 + chance.randrange(10**4) for _ in range(3_000)), *range(-1_000, 1_000)]
     rows = frame(spark, "key long, size long", [(key, chance.choice([None, 1, 5, 9])) for key in keys])
-    placed = histogram_shards(failing_once(rows), F.col("key"), F.col("size"), 3, tolerance=0.005).toPandas()
+    placed = HistogramSort(failing_once(rows), F.col("key"), F.col("size"), 3, tolerance=0.005).exchange().toPandas()
     sizes = placed.groupby("shard")["size"].sum()
     assert len(placed) == len(keys) and (abs(sizes / sizes.mean() - 1) <= 0.01).all()
     assert placed.sort_values(["shard", "slot"])["key"].fillna(0).is_monotonic_increasing
@@ -40,6 +40,13 @@ def test_a_hot_text_is_divided_and_odd_rows_are_placed(spark):
     assert_gapless(placed)
 
 
+def test_a_row_that_is_a_third_of_the_table_is_divided_too(spark):
+    rows = [(None, "same") if number % 3 == 0 else (number, f"{number:04}") for number in range(960)]
+    placed = shard_documents(documents(spark, rows), 16).toPandas()
+    assert placed.groupby("shard").size().tolist() == [60] * 16
+    assert_gapless(placed)
+
+
 def test_one_huge_text_leaves_shards_empty_and_no_rows_give_none(spark):
     placed = shard_documents(documents(spark, [(1, "a"), (2, "b" * 10**6), (3, "c")]), 16).toPandas()
     assert len(placed) == 3 and placed["shard"].between(0, 15).all()

@@ -34,56 +34,72 @@ def shard_documents(docs: DataFrame, shards: int, tolerance: float = 0.001) -> D
     """Add ``size``, ``shard`` and ``slot`` to documents, which are put in a repeatable pseudo-random order.
 
     The size is the UTF-8 length of the text plus 1 for a separator, so a null text has size 1. Equal texts lie next to
-    each other, and are only divided between shards where the balance needs it. Rows that also share their id stay in
-    one shard. See ``histogram_shards`` for the rest.
+    each other, and are only divided between shards where the balance needs it. See ``HistogramSort`` for the rest.
     """
-    by_text = F.shiftleft(F.xxhash64("text"), _SPREAD_BITS)
-    key = by_text.bitwiseOR(F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _SPREAD_BITS))
+
+    def sort(rows: DataFrame, *spread_by: str) -> HistogramSort:
+        spread = F.shiftrightunsigned(F.xxhash64(*spread_by), 64 - _SPREAD_BITS)
+        key = F.shiftleft(F.xxhash64("text"), _SPREAD_BITS).bitwiseOR(spread)
+        return HistogramSort(rows, key, F.col("size"), shards, tolerance)
+
     sized = docs.withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1)
-    return histogram_shards(sized, key, F.col("size"), shards, tolerance, ties=[F.col("doc_id"), F.xxhash64("text")])
+    plan = sort(sized, "doc_id")
+    if plan.is_held_by_ties:
+        # Only a number tells repeated rows apart. Writing it down lets the counts and the exchange see the same one.
+        plan = sort(materialize(sized.withColumn("slot", F.monotonically_increasing_id())), "doc_id", "slot")
+    return plan.exchange(ties=[F.col("doc_id"), F.xxhash64("text")])
 
 
-def histogram_shards(
-    rows: DataFrame, key: Column, size: Column, shards: int, tolerance: float = 0.001, ties: Sequence[Column] = ()
-) -> DataFrame:
-    """Add ``shard`` and a gapless ``slot`` from 0, which order the rows by the integer ``key`` and then by ``ties``.
+class HistogramSort:
+    """The splitters that cut ``rows``, in the order of an integer ``key``, into ``shards`` of nearly equal ``size``.
 
-    Each boundary is within ``tolerance`` of a shard's mean size from its ideal place, or else at the nearest change of
-    key. A null key or size counts as 0, and so does a negative size. Repeated rows get successive slots, shards may be
-    empty, and an empty table gives no rows. Input columns named ``shard`` or ``slot`` are replaced.
+    Each is within ``tolerance`` of a shard's mean size from its ideal place, or else at the nearest change of key.
+    ``is_held_by_ties`` tells whether rows with one key were the cause of that. A null key or size counts as 0, and so
+    does a negative size.
 
     A shard is cut further into ranges, one for each shuffle partition of the session, so no task sorts a whole shard.
     The counts below each cut tell every range its first slot.
     """
-    if shards < 1 or tolerance < 0:
-        raise ValueError("There must be at least one shard, and the tolerance cannot be negative")
-    key = F.coalesce(key.cast("long"), F.lit(0)).alias("key")
-    weights = materialize(rows.select(key, F.greatest(size.cast("long"), F.lit(0)).alias("size")))
-    per_shard = math.ceil(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / shards)
-    n_ranges = shards * per_shard
-    goals = [(number / shards, tolerance / shards) for number in range(1, shards)]
-    goals += [(number / n_ranges, _RANGE_TOLERANCE / n_ranges) for number in range(n_ranges) if number % per_shard]
-    found = _find_cuts(weights, goals)
-
-    cuts = sorted({cut for cut in found if cut.rows})
-    shard_starts, range_starts = ([0, *sorted(cut.rows for cut in some)] for some in (found[: shards - 1], cuts))
-    shard_of_range = [bisect_right(shard_starts, start) - 1 for start in range_starts]
-    first_slots = [start - shard_starts[shard] for start, shard in zip(range_starts, shard_of_range)]
-
-    keyed = rows.select(key, F.struct(F.lit(0), *ties).alias("ties"), F.struct("*").alias("row"))
-    placed = keyed.withColumn("range", _count_below([cut.last_key for cut in cuts], F.col("key")))
-    place = F.row_number().over(Window.partitionBy("range").orderBy("key", "ties")) - 1
-    return placed.repartitionById(len(range_starts), F.col("range")).select(
-        *(F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in ("shard", "slot")),
-        F.get(_constants(shard_of_range), "range").cast("int").alias("shard"),
-        (F.get(_constants(first_slots), "range") + place).alias("slot"),
-    )
-
 
-def _find_cuts(weights: DataFrame, goals: Sequence[tuple[float, float]]) -> list[_Cut]:
-    """For each ``(share, slack)``, a cut with that share of all bytes before it, give or take the slack."""
+    def __init__(self, rows: DataFrame, key: Column, size: Column, shards: int, tolerance: float = 0.001):
+        if shards < 1 or tolerance < 0:
+            raise ValueError("There must be at least one shard, and the tolerance cannot be negative")
+        self._rows, self._key = rows, F.coalesce(key.cast("long"), F.lit(0)).alias("key")
+        weights = materialize(rows.select(self._key, F.greatest(size.cast("long"), F.lit(0)).alias("size")))
+        per_shard = math.ceil(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / shards)
+        n_ranges = shards * per_shard
+        goals = [(number / shards, tolerance / shards) for number in range(1, shards)]
+        goals += [(number / n_ranges, _RANGE_TOLERANCE / n_ranges) for number in range(n_ranges) if number % per_shard]
+
+        cuts, tied = _find_cuts(weights, goals)
+        self._shard_starts = [0, *sorted(cut.rows for cut in cuts[: shards - 1])]
+        self._cuts = sorted({cut for cut in cuts if cut.rows})
+        self.is_held_by_ties = any(goal < shards - 1 for goal in tied)
+
+    def exchange(self, ties: Sequence[Column] = ()) -> DataFrame:
+        """The rows with their ``shard`` and a gapless ``slot`` from 0, in the order of the key and then of ``ties``.
+
+        Repeated rows get successive slots, shards may be empty, and an empty table gives no rows. Input columns named
+        ``shard`` or ``slot`` are replaced.
+        """
+        starts = [0, *(cut.rows for cut in self._cuts)]
+        shards = [bisect_right(self._shard_starts, start) - 1 for start in starts]
+        first_slots = [start - self._shard_starts[shard] for start, shard in zip(starts, shards)]
+
+        keyed = self._rows.select(self._key, F.struct(F.lit(0), *ties).alias("ties"), F.struct("*").alias("row"))
+        placed = keyed.withColumn("range", _count_below([cut.last_key for cut in self._cuts], F.col("key")))
+        place = F.row_number().over(Window.partitionBy("range").orderBy("key", "ties")) - 1
+        return placed.repartitionById(len(starts), F.col("range")).select(
+            *(F.col("row")[name].alias(name) for name in self._rows.columns if name.lower() not in ("shard", "slot")),
+            F.get(_constants(shards), "range").cast("int").alias("shard"),
+            (F.get(_constants(first_slots), "range") + place).alias("slot"),
+        )
+
+
+def _find_cuts(weights: DataFrame, goals: Sequence[tuple[float, float]]) -> tuple[list[_Cut], set[int]]:
+    """For each ``(share, slack)``, a cut with about that share of all bytes before it, and the goals lost to ties."""
     least, most, total = weights.agg(F.min("key"), F.max("key"), F.sum("size")).first()
-    cuts = [_Cut(0, 0, 0)] * len(goals)
+    cuts, tied = [_Cut(0, 0, 0)] * len(goals), set()
     brackets = dict.fromkeys(range(len(goals)), (least, most)) if total else {}
     while brackets:
         spans = set(brackets.values())
@@ -94,15 +110,18 @@ def _find_cuts(weights: DataFrame, goals: Sequence[tuple[float, float]]) -> list
         _, lows, highs, counts, sizes = zip(*histogram)
         edges = [_Cut(0, 0, 0), *map(_Cut, highs, accumulate(counts), accumulate(sizes))]
 
-        for goal in list(brackets):
+        unmet, brackets = list(brackets), {}
+        for goal in unmet:
             target, slack = (share * total for share in goals[goal])
             bar = bisect_right(edges, target, key=lambda edge: edge.size) - 1
             cuts[goal] = min(edges[bar : bar + 2], key=lambda edge: abs(edge.size - target))
-            if abs(cuts[goal].size - target) <= slack or lows[bar] == highs[bar]:
-                del brackets[goal]
-            else:
+            if abs(cuts[goal].size - target) <= slack:
+                continue
+            if lows[bar] < highs[bar]:
                 brackets[goal] = lows[bar], highs[bar]
-    return cuts
+            elif counts[bar] > 1:
+                tied.add(goal)
+    return cuts, tied
 
 
 def _constants(values: Sequence[int]) -> Column:
