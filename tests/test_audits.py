@@ -5,7 +5,7 @@ import json
 from tests import samples
 from tests.samples import at, envelope, frame, records, series, stamp, ticks
 from tickloom import schemas
-from tickloom.feed import polling, waste
+from tickloom.feed import health, polling, waste
 from tickloom.market import cycles, overview
 from tickloom.market.metrics import true_spans
 from tickloom.market.repairs import id_spellings
@@ -109,3 +109,20 @@ def test_the_shared_plan_asks_for_coins_without_a_tick_last(spark):
 def test_the_plain_spelling_of_an_id_wins_a_tie(spark):
     stored = ticks(spark, *(series(spelling, [1.0]) for spelling in ("alpha", "ALPHA", " alpha")))
     assert records(id_spellings(stored), "id", "main_id") == [(" alpha", "alpha"), ("ALPHA", "alpha")]
+
+
+def test_an_outage_runs_from_the_first_failure_to_the_next_accepted_poll(spark):
+    answers = [(429, "[]"), (200, "cut"), (200, "[]"), (200, "[]"), (None, None)]
+    landed = frame(spark, schemas.RESPONSE, [(9 - poll, 1, at(poll), *answer) for poll, answer in enumerate(answers)])
+    assert records(health.outages(landed)) == [(1, 5, at(4), at(4), 1, 0, None), (1, 9, at(0), at(1), 2, 1, at(2))]
+
+
+def test_offsets_are_missing_only_between_two_messages_of_one_partition(spark):
+    rows = [(0, 5, at(0)), (0, 6, at(1)), (0, 70_000, at(2)), (1, 8, at(3))]
+    assert records(health.lost_offsets(frame(spark, schemas.MESSAGE, rows))) == [(0, 7, 69_999, 69_993, at(1), at(2))]
+
+
+def test_a_clock_half_a_zone_step_off_is_rounded_up(spark):
+    sent = samples.messages(spark, [envelope([None], stamp(ahead)) for ahead in (-451, -450, -420, 449, 450)])
+    found = records(health.clock_offsets(sent), "offset_minutes", "message_count", "too_late_count")
+    assert found == [(-15, 1, 1), (0, 3, 1), (15, 1, 0)]

@@ -128,11 +128,11 @@ def test_a_batch_opens_no_date_before_its_own(spark, tmp_path, monkeypatch, stre
     for file in old_files:
         file.write_bytes(b"corrupted for the test")
     land(200_000, 200_030)
-    found = catch_up("stream")
+    catch_up("stream")
     for file, content in old_files.items():
         file.write_bytes(content)
     assert old_files
-    assert_same_rows(found, catch_up("at_once"))
+    assert_same_rows(stream(spark, f"{tmp_path}/stream").read(), catch_up("at_once"))
 
 
 def test_ingest_stores_every_message_once_across_restarts(spark, damaged_dataset, tmp_path):
