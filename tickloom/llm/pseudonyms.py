@@ -83,15 +83,17 @@ def _luhn_remainder(number: Column) -> Column:
 
 
 def _card() -> Format:
-    """Payment cards that pass the Luhn check. The first digit stays, and the last is worked out again."""
-    grouped = "|".join(rf"\d{{3}}{gap}(?:\d{{4}}{gap}\d{{4}}{gap}\d{{4}}|\d{{6}}{gap}\d{{4,5}})" for gap in " -")
-    plain = _characterwise(rf"{_NUMBER_START}\d(?:\d{{12,18}}|{grouped}){_NUMBER_END}", "(.)(.*)(.)", _ALPHABETS[:1])
+    """Payment cards that pass the Luhn check. The first two digits stay, and the last is worked out again."""
+    grouped = "|".join(rf"\d{{4}}{gap}(?:\d{{4}}{gap}\d{{4}}{gap}\d{{4}}|\d{{6}}{gap}\d{{4,5}})" for gap in " -")
+    # A year just before a grouped number must not be taken for its first group.
+    pattern = rf"{_NUMBER_START}(?:\d{{13,19}}|(?!19|20)(?:{grouped})){_NUMBER_END}"
+    plain = _characterwise(pattern, "(..)(.*)(.)", _ALPHABETS[:1])
+
+    def with_check_digit(body: Column) -> Column:
+        return F.concat(body, F.pmod(-_luhn_remainder(F.concat(body, F.lit("0"))), F.lit(10)).cast("string"))
 
     def write(value: Column, numerals: Column) -> Column:
-        body = F.left(plain.write(value, numerals), F.length(value) - 1)
-        return bind(
-            body, lambda new: F.concat(new, ((10 - _luhn_remainder(F.concat(new, F.lit("0")))) % 10).cast("string"))
-        )
+        return bind(F.left(plain.write(value, numerals), F.length(value) - 1), with_check_digit)
 
     return plain._replace(write=write, is_valid=lambda value: _luhn_remainder(value) == 0)
 
@@ -219,9 +221,8 @@ def pseudonymise(
 
     def outcome(found: Column) -> Column:
         replaced = F.filter(found, lambda each: each["kind"].isNotNull())
-        text = F.when(
-            F.size(replaced) > 0, _interleave(F.split("text", pattern), found["value"])
-        ).otherwise(F.col("text"))
+        rewritten = _interleave(F.split("text", pattern), found["value"])
+        text = F.when(F.size(replaced) > 0, rewritten).otherwise(F.col("text"))
         return F.struct(text.alias("text"), F.size(replaced).alias("n_replaced"), replaced.alias("replaced"))
 
     candidates = F.coalesce(F.regexp_extract_all("text", F.lit(pattern), 0), F.array())
