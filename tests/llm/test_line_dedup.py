@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import connected, documents, edited, prose
-from tests.samples import records
-from tickloom.llm import edits
+from tests.samples import frame, records
+from tickloom.llm import edits, hamming_join
+from tickloom.llm.hamming_join import HammingJoin
 from tickloom.llm.line_dedup import FuzzyLines
 from tickloom.llm.simhash import simhash
 from tickloom.llm.words import Words
@@ -16,11 +17,14 @@ from tickloom.llm.words import Words
 
 def signatures(lines: list[str]) -> np.ndarray:
     words = Words(lines)
-    return simhash(words.hashes(), words.counts(), lanes=3)
+    return simhash(words.hashes(), words.counts(), size=24)
 
 
 def are_close(one: np.ndarray, other: np.ndarray) -> bool:
-    return np.bitwise_count(one ^ other).sum() <= 32 and (one == other).reshape(8, 3).all(axis=1).any()
+    if np.bitwise_count(one ^ other).sum() > 38:
+        return False
+    equal = np.tile(one == other, 2)
+    return any(equal[start : start + 2].all() and equal[start + 2 : start + 8].any() for start in range(0, 24, 2))
 
 
 def brute_force(rows: list[tuple[int, str]]) -> list[tuple[int, str]]:
@@ -38,7 +42,10 @@ def brute_force(rows: list[tuple[int, str]]) -> list[tuple[int, str]]:
 
 
 @pytest.mark.parametrize(
-    "operator", [FuzzyLines(), FuzzyLines(crowded_lines=8, part_characters=4_000)], ids=["roomy", "crowded and cut"]
+    "operator", [FuzzyLines(), FuzzyLines(signatures=HammingJoin(shard_rows=8), part_characters=4_000)], ids=[
+        "roomy",
+        "crowded and cut",
+    ]
 )
 def test_each_connected_group_keeps_its_first_line(spark, operator):
     chance = random.Random(0)
@@ -56,6 +63,24 @@ def test_each_connected_group_keeps_its_first_line(spark, operator):
     assert sum(text.count("\n") + 1 for _, text in expected) < len(set(lines)) - 50
 
 
+@pytest.mark.parametrize("skew", [64, 10**6], ids=["by block", "by block and extra byte"])
+def test_close_signatures_are_chained_and_the_pigeonhole_bound_holds(spark, monkeypatch, skew):
+    monkeypatch.setattr(hamming_join, "_USUAL_SKEW", skew)
+    chance = np.random.default_rng(0)
+    bases = chance.integers(0, 2, (100, 192), np.uint8)
+    flipped = [(number, 11) for number in range(50)] + [(number, 30) for number in range(50, 100)] + [(0, 6)] * 150
+    copies = [bases[number] ^ (chance.permutation(192) < bits) for number, bits in flipped]
+    packed = np.packbits([*bases, *copies], axis=1)
+    assert all(are_close(packed[number], packed[100 + number]) for number in range(50))
+
+    rows = frame(spark, "node long, signature binary", enumerate(map(bytes, packed)))
+    memberships = records(HammingJoin(shard_rows=200).groups(rows))
+    found = connected({each for membership in memberships for each in membership}, memberships)
+    close = [(bytes(one), bytes(other)) for one, other in combinations(packed, 2) if are_close(one, other)]
+    assert all(other in found[one] for one, other in close)
+    assert {signature for _, signature in memberships} == {signature for pair in close for signature in pair}
+
+
 def test_odd_rows(spark):
     long = " ".join(prose(random.Random(1), 50_000))
     cases = [
@@ -74,7 +99,7 @@ def test_odd_rows(spark):
     assert found == [(number, text, removed, "extra") for number, _, text, removed in cases]
 
 
-@pytest.mark.parametrize("length, recall", [(50, 0.75), (150, 0.95)])
+@pytest.mark.parametrize("length, recall", [(15, 0.75), (50, 0.97)])
 def test_signatures_find_most_lines_with_one_edited_word(length, recall):
     chance = random.Random(2)
     pairs = [[" ".join(line := prose(chance, length)), " ".join(edited(chance, line, 1))] for _ in range(200)]

@@ -53,8 +53,8 @@ def _slices(values: pa.Array, slice_bytes: int) -> list[slice]:
     return [slice(start, end) for start, end in pairwise(run_bounds(ends // slice_bytes).tolist())]
 
 
-def map_groups(rows: DataFrame, key: str, kernel: Kernel, output: str) -> DataFrame:
-    """Apply ``kernel`` to batches of whole groups, sorted by the integer ``key``. The caller bounds a group's size."""
+def map_groups(rows: DataFrame, key: str, kernel: Kernel, output: str, order: Sequence[str] = ()) -> DataFrame:
+    """Apply ``kernel`` to batches of whole groups of an integer ``key``. The caller bounds the size of a group."""
 
     def whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -67,7 +67,7 @@ def map_groups(rows: DataFrame, key: str, kernel: Kernel, output: str) -> DataFr
         if held:
             yield pa.concat_batches(held)
 
-    return _map(rows.repartition(key).sortWithinPartitions(key), whole_groups, kernel, output)
+    return _map(rows.repartition(key).sortWithinPartitions(key, *order), whole_groups, kernel, output)
 
 
 def _map(rows: DataFrame, recut: Callable, kernel: Kernel, output: str) -> DataFrame:
@@ -114,6 +114,13 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def binary_runs(matrix: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
+    """The bytes of each run of rows between these ``bounds``, by default of each single row."""
+    bounds = np.arange(len(matrix) + 1) if bounds is None else bounds
+    offsets = (bounds * matrix.shape[1] * matrix.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (offsets, matrix.tobytes()))])
+
+
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast an object of bounded size together with its code, so that a Python worker loads it only once."""
     ship_library()

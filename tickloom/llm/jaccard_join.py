@@ -58,7 +58,7 @@ class JaccardJoin:
     def keep_one(self, docs: DataFrame) -> DataFrame:
         """The first document of every component, once even if its row is repeated, with all its columns."""
         surplus = materialize(self._grouped(docs).where(F.struct(*IDENTITY) != F.col("first")).select(*IDENTITY))
-        rows = docs.groupBy(*identity()).agg(F.first(F.struct(*(docs[name] for name in docs.columns))).alias("row"))
+        rows = docs.select(*identity(), F.struct("*").alias("row")).dropDuplicates(IDENTITY)
         return rows.join(surplus, IDENTITY, "left_anti").select("row.*")
 
     def pairs(self, docs: DataFrame) -> DataFrame:
@@ -120,12 +120,16 @@ class JaccardJoin:
         )
         kept = sized.where(F.col("so_far") * self._shingles_per_spare > size)
 
-        # No other member has the unshared shingles that come before a group's lists. So pages that have a template in
-        # common and too much of their own are ruled out without meeting each other.
+        # No other member has the unshared shingles that come before a group's lists. So pages of one template, or
+        # copies of one text, that have too much of their own are ruled out without meeting each other.
         own = F.greatest(F.col("position") - F.col("elsewhere"), F.lit(0))
-        members = kept.withColumns({"weight": size, "centrality": F.struct((-own).alias("minus_own"), "lists")})
-        least_union = size - F.col("top_centrality.minus_own")
-        may_link = (size - own) * self._threshold.denominator >= least_union * self._threshold.numerator
+
+        def could_reach(union: Column) -> Column:
+            return (size - own) * self._threshold.denominator >= union * self._threshold.numerator
+
+        centrality = F.struct((-own).alias("minus_own"), "lists")
+        members = kept.where(could_reach(size)).withColumns({"weight": size, "centrality": centrality})
+        may_link = could_reach(F.greatest(size - F.col("top_centrality.minus_own"), own + F.col("least_weight")))
 
         def fetch(wanted: DataFrame) -> DataFrame:
             texts = possibly_among(identified_texts(docs), wanted, ["variant"])
@@ -172,7 +176,7 @@ class JaccardJoin:
             lists = np.concatenate([np.ones(len(rare), np.int64), np.diff(bounds)])
 
             # Rows that know their group get a key of their own, so that they spread evenly.
-            keys[common] += mix(batch["doc"].to_numpy().view(np.uint64))[sets[common]]
+            keys[common] += mix(sum(batch[name].to_numpy() for name in IDENTITY).view(np.uint64))[sets[common]]
             known = pa.array(groups[rows], mask=is_rare[rows])
             return [keys[rows].view(np.int64), batch["variant"].take(sets[rows]), known, lists, positions[rows]]
 
@@ -184,9 +188,8 @@ class JaccardJoin:
         index = SetIndex(*shingle_sets(texts, self.shingle_words), self._threshold)
         order = index.most_central_first()
         hub = order[np.argmax(np.bincount(labels)[labels[order]])]
-        for number, partners, _ in index.answers(
-            order.tolist(), lambda each: each == hub or labels[each] != labels[hub]
-        ):
+        answers = index.answers(order.tolist(), lambda each: each == hub or labels[each] != labels[hub])
+        for number, partners, _ in answers:
             is_joined = np.zeros(len(labels), bool)
             is_joined[labels[partners]] = True
             labels[is_joined[labels]] = labels[number]

@@ -6,7 +6,6 @@ connected group keeps its first occurrence. See Manku, Jain and Das Sarma, "Dete
 (2007).
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,54 +15,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import edits
-from tickloom.llm.batches import map_groups, map_slices, owners, ranges, raw_bytes, run_bounds
+from tickloom.llm.batches import binary_runs, map_slices, owners, ranges
 from tickloom.llm.documents import IDENTITY, annotate, identified_texts, possibly_among
-from tickloom.llm.expressions import bind, each_below, part_of
-from tickloom.llm.hashing import hash_spans, mix
+from tickloom.llm.expressions import bind, each_below
+from tickloom.llm.hamming_join import HammingJoin
+from tickloom.llm.hashing import hash_spans
 from tickloom.llm.linking import CandidateGroups
 from tickloom.llm.simhash import simhash
 from tickloom.llm.words import Words
-from tickloom.operators.graph import least_reachable
-from tickloom.sources.workspace import frozen, materialize
+from tickloom.sources.workspace import materialize
 
 _PLACE = [*IDENTITY, "line"]
 
-# One line in so many is looked at to tell which buckets are crowded, and at most so many of those are broadcast.
-_CROWD_SAMPLING, _MAX_CROWDED_BUCKETS = 64, 100_000
 # What a line weighs in a tile besides its characters.
 _LINE_WEIGHT = 500
 
 
 @dataclass(frozen=True)
 class FuzzyLines:
-    """Two lines are linked if their signatures are close and ``1 - edits / longer length`` reaches ``min_similarity``.
+    """Two lines are linked if ``signatures`` finds them close and ``1 - edits / longer length >= min_similarity``.
 
-    Signatures are close if one of their ``blocks`` blocks of ``block_bytes`` is equal and at most ``max_bit_share`` of
-    their bits differ. By the pigeonhole principle, that includes all that differ in fewer bits than there are blocks.
-    More blocks find more distant lines, and wider ones keep the buckets small on a larger corpus.
-
-    The other settings decide only where the work runs: from what size a bucket is cut into parts instead of being
-    gathered, and how many characters a part holds.
+    ``part_characters`` only decides how much text a task verifies at a time.
     """
 
     min_similarity: float = 0.8
-    blocks: int = 8
-    block_bytes: int = 3
-    max_bit_share: float = 1 / 6
-    crowded_lines: int = 512
+    signatures: HammingJoin = HammingJoin()
     part_characters: int = 2**20
 
     def __post_init__(self):
-        if not 0 < self.min_similarity <= 1 or self.blocks < 1 or not 1 <= self.block_bytes <= 7:
-            raise ValueError("The similarity must be above 0 and at most 1, and blocks must have 1 to 7 bytes")
-
-    @property
-    def _lanes(self) -> int:
-        return math.ceil(self.blocks * self.block_bytes / 8)
-
-    @property
-    def _max_bits(self) -> int:
-        return round(64 * self._lanes * self.max_bit_share)
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("The similarity must be above 0 and at most 1")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Every row with its surplus lines cut from ``text``, and their numbers (from 0) as ``removed_lines``.
@@ -81,21 +62,17 @@ class FuzzyLines:
         repeated = forms.join(roots, "node", "left").where(F.col("root").isNotNull() | (F.col("copies") > 1))
         repeated = materialize(repeated.select("node", "first", F.coalesce("root", "node").alias("root")))
         keepers = repeated.join(materialize(repeated.groupBy("root").agg(F.min("first").alias("keeper"))), "root")
-        surplus = possibly_among(lines, repeated, ["node"]).join(keepers, "node").where(
-            F.struct(*_PLACE) != F.col("keeper")
-        )
-        removals = materialize(
-            surplus.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
-        )
+        occurrences = possibly_among(lines, repeated, ["node"]).join(keepers, "node")
+        surplus = occurrences.where(F.struct(*_PLACE) != F.col("keeper")).groupBy(*IDENTITY)
+        removals = materialize(surplus.agg(F.sort_array(F.collect_set("line")).alias("removed_lines")))
 
         def remaining(all_lines: Column) -> Column:
             numbers = F.array_except(each_below(F.size(all_lines)), "removed_lines")
             return F.array_join(F.transform(numbers, lambda number: all_lines[number]), "\n")
 
         text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(bind(F.split("text", "\n"), remaining))
-        return annotate(docs, removals).withColumns(
-            {"text": text, "removed_lines": F.coalesce("removed_lines", F.array())}
-        )
+        removed = F.coalesce("removed_lines", F.array())
+        return annotate(docs, removals).withColumns({"text": text, "removed_lines": removed})
 
     def _fingerprint(self, batch: pa.RecordBatch) -> list:
         """The place, 128-bit digest, signature and number of word characters of every line that has words."""
@@ -107,23 +84,13 @@ class FuzzyLines:
         return [
             *(batch[name].take(owners(n_lines)[used]) for name in IDENTITY),
             ranges(0, n_lines)[used],
-            _binary_rows(digests.view(np.uint8)),
-            _binary_rows(simhash(hashes, ends - starts, self._lanes)),
+            binary_runs(digests),
+            binary_runs(simhash(hashes, ends - starts, self.signatures.size)),
             np.add.reduceat(words.ends - words.starts, starts),
         ]
 
     def _candidates(self, docs: DataFrame, forms: DataFrame) -> CandidateGroups:
-        sampling = min(_CROWD_SAMPLING, self.crowded_lines)
-        sizes = self._entries(forms.where(part_of("node", sampling) == 0)).groupBy("bucket").count()
-        crowded = sizes.where(F.col("count") * sampling >= self.crowded_lines).orderBy(F.desc("count"), "bucket")
-        crowded = F.broadcast(frozen(crowded.limit(_MAX_CROWDED_BUCKETS).select("bucket")))
-
-        entries = self._entries(forms)
-        screened = map_groups(
-            entries.join(crowded, "bucket", "left_anti"), "bucket", self._screen, "group long, signature binary"
-        )
-        whole = entries.join(crowded, "bucket", "left_semi").withColumnRenamed("bucket", "group")
-        close = materialize(screened.unionByName(whole).distinct())
+        close = materialize(self.signatures.groups(forms))
         weight = (F.col("characters") + _LINE_WEIGHT).alias("weight")
         members = possibly_among(forms, close, ["signature"]).join(close, "signature")
         members = members.select("group", "node", "first.*", weight, F.col("copies").alias("centrality"))
@@ -136,51 +103,20 @@ class FuzzyLines:
 
         return CandidateGroups(members, fetch, self.part_characters)
 
-    def _entries(self, forms: DataFrame) -> DataFrame:
-        """Each signature once for each of its blocks, with the ``bucket`` of all that have this block there."""
-        width = self.block_bytes
-        hashes = (
-            F.xxhash64(F.lit(block), F.substring("signature", block * width + 1, width)) for block in range(self.blocks)
-        )
-        buckets = F.array(*(F.shiftrightunsigned(each, 56 - 8 * width) for each in hashes))
-        return forms.select(F.explode(buckets).alias("bucket"), "signature")
-
-    def _screen(self, batch: pa.RecordBatch) -> list:
-        """The signatures with a close one in their bucket. Each chain of them is a group, named alike anywhere."""
-        signatures = raw_bytes(batch["signature"])[0].view(np.uint64).reshape(len(batch), -1)
-        bounds = run_bounds(batch["bucket"].to_numpy())
-        following = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(batch)) - 1
-        rows, pairs = np.flatnonzero(following), [np.empty((2, 0), np.int64)]
-        for step in range(1, following.max() + 1):
-            near = rows[np.bitwise_count(signatures[rows] ^ signatures[rows + step]).sum(axis=1) <= self._max_bits]
-            pairs.append(np.stack([near, near + step]))
-            rows = rows[following[rows] > step]
-
-        chains = least_reachable(len(batch), *np.concatenate(pairs, axis=1))
-        rows = np.flatnonzero(np.bincount(chains)[chains] > 1)
-        names = np.zeros(len(batch), np.uint64)
-        np.maximum.at(names, chains[rows], mix(signatures[rows].sum(axis=1)))
-        return [names[chains[rows]].view(np.int64), batch["signature"].take(rows)]
-
     def _prepare(self, batch: pa.RecordBatch) -> list:
         """Each line as its signature followed by its normalised text."""
         words = Words(batch["text"].to_pylist())
-        signatures = simhash(words.hashes(), words.counts(), self._lanes)
+        signatures = simhash(words.hashes(), words.counts(), self.signatures.size)
         return [batch["node"], [bytes(head) + line.encode() for head, line in zip(signatures, words.normalised())]]
 
     def _merge(self, items: pa.Array, labels: np.ndarray) -> np.ndarray:
         """Join each known component to all earlier ones that it links with. One verified link is enough for each."""
-        size, bits, max_bits = 8 * self._lanes, 8 * self.block_bytes, self._max_bits
-        items = items.to_pylist()
-        signatures, texts = [int.from_bytes(item[:size], "little") for item in items], [
-            item[size:].decode() for item in items
-        ]
+        size, items = self.signatures.size, items.to_pylist()
+        bits = [int.from_bytes(item[:size], "little") for item in items]
+        texts = [item[size:].decode() for item in items]
 
         def is_linked(a: int, b: int) -> bool:
-            differing = signatures[a] ^ signatures[b]
-            if differing.bit_count() > max_bits or all(
-                (differing >> bits * block) % 2**bits for block in range(self.blocks)
-            ):
+            if not self.signatures.is_close(bits[a] ^ bits[b]):
                 return False
             longer = max(len(texts[a]), len(texts[b]))
             return edits.is_within(texts[a], texts[b], int(round((1 - self.min_similarity) * longer, 6)))
@@ -196,8 +132,3 @@ class FuzzyLines:
         for members in merged:
             labels[members] = members[0]
         return labels
-
-
-def _binary_rows(matrix: np.ndarray) -> pa.Array:
-    fixed = pa.Array.from_buffers(pa.binary(matrix.shape[1]), len(matrix), [None, pa.py_buffer(matrix.tobytes())])
-    return fixed.cast(pa.binary())

@@ -1,9 +1,9 @@
 """Verify candidate groups of any size in tasks of bounded size, without ever listing their pairs.
 
 A similarity operator proposes groups such that any two linked items share one. A group that fits in a tile is compared
-in one task. A larger one is dealt into overlapping parts, each of which also gets the group's most central member, and
-that already connects a family of near copies at linear cost. Whatever is then still outside the group's largest
-component meets all the other members in a second pass of tiles, so no link that matters is lost.
+in one task. A larger one is dealt into small, overlapping parts, each of which also gets the group's most central
+member, and that already connects a family of near copies at linear cost. Whatever is then still outside the group's
+largest component meets all the other members in a second pass of tiles, so no link that matters is lost.
 """
 
 from collections.abc import Callable
@@ -26,13 +26,16 @@ Merge = Callable[[pa.Array, np.ndarray], np.ndarray]
 # Takes the items of a tile, and returns the numbers of both ends and a measure of every link among them.
 Compare = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
+# A group with more members than the first is divided, into parts of about the second. Those only have to connect it.
+_WHOLE_MEMBERS, _PART_MEMBERS = 256, 32
+
 
 class CandidateGroups:
     """``members`` has one row per ``group`` and binary ``node``, with its positive ``weight`` and its ``centrality``.
 
     ``fetch`` takes some of those rows and returns each of their nodes once, with the ``item`` to compare. A task holds
     items of about twice ``part_weight`` at most. ``may_link`` can rule members out by their own columns and by the
-    ``top_centrality`` of their group.
+    ``top_centrality`` and ``least_weight`` of their group.
     """
 
     def __init__(
@@ -43,11 +46,14 @@ class CandidateGroups:
         may_link: Column | str = "true",
     ):
         members = materialize(members)
+        size, by_weight = F.count("*"), F.ceil(F.sum("weight") / part_weight)
+        is_divided = (by_weight > 1) | (size > _WHOLE_MEMBERS)
         groups = members.groupBy("group").agg(
-            F.count("*").alias("n_members"),
-            F.ceil(F.sum("weight") / part_weight).alias("parts"),
+            size.alias("n_members"),
+            F.when(is_divided, F.greatest(by_weight, F.ceil(size / _PART_MEMBERS))).otherwise(1).alias("parts"),
             F.max(F.struct("centrality", "node"))["node"].alias("centre"),
             F.max("centrality").alias("top_centrality"),
+            F.min("weight").alias("least_weight"),
         )
         groups = materialize(groups.where(F.col("n_members") > 1))
         self._members = materialize(members.join(groups, "group").where(may_link))
@@ -91,14 +97,20 @@ class CandidateGroups:
         return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "measure").distinct()
 
     def _unsettled(self, labelled: DataFrame) -> DataFrame:
-        """The groups with several components: the ``main`` one, and how many parts it and the others fill."""
-        weights = labelled.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
-        groups = weights.groupBy("group").agg(
+        """The groups with several components: the ``main`` one, and how many parts it and the others fill.
+
+        The parts of the main one are no larger than what they must meet, which spreads the work at little extra cost.
+        """
+        weights = labelled.groupBy("group", "parts", "root").agg(F.sum("weight").alias("weight"))
+        groups = weights.groupBy("group", "parts").agg(
             F.max(F.struct("weight", "root"))["root"].alias("main"),
-            F.ceil(F.max("weight") / self._part_weight).alias("inner_parts"),
-            F.ceil((F.sum("weight") - F.max("weight")) / self._part_weight).alias("outer_parts"),
+            F.max("weight").alias("inside"),
+            (F.sum("weight") - F.max("weight")).alias("outside"),
         )
-        return groups.where(F.col("outer_parts") > 0)
+        inside, outside = F.col("inside"), F.col("outside")
+        inner_parts = F.greatest(inside / self._part_weight, F.least(inside / outside, "parts"))
+        parts = {"inner_parts": F.ceil(inner_parts), "outer_parts": F.ceil(outside / self._part_weight)}
+        return groups.where(outside > 0).withColumns(parts).select("group", "main", *parts)
 
     def _merged(self, tiles: DataFrame, merge: Merge) -> DataFrame:
         """Edges that span what is connected in each tile: at most one for each of its rows."""
@@ -112,8 +124,9 @@ class CandidateGroups:
             moved = np.flatnonzero(labels != np.arange(len(batch)))
             return [batch["node"].take(moved), batch["node"].take(labels[moved])]
 
+        # In a fixed order, a task that is run again picks the same edges.
         filled = tiles.select("tile", "node", "root").join(self._items, "node")
-        return map_groups(filled, "tile", merge_tiles, "a binary, b binary")
+        return map_groups(filled, "tile", merge_tiles, "a binary, b binary", order=["node"])
 
 
 def _meetings(members: DataFrame, own_part: Column, parts_to_meet: Column) -> DataFrame:

@@ -9,14 +9,14 @@ from tickloom.llm.hashing import mix
 _LOW_BITS, _BYTE_COUNT = np.uint64(0x0101010101010101), 255
 
 
-def simhash(words: np.ndarray, counts: np.ndarray, lanes: int) -> np.ndarray:
-    """A row of ``8 * lanes`` bytes for each run of ``counts`` word hashes, none of which may be empty.
+def simhash(words: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """A row of ``size`` bytes, a multiple of 8, for each run of ``counts`` word hashes. No run may be empty.
 
     Each bit is the majority vote of the run's distinct words. Counting a word once keeps long texts of one language
     from all voting like its most frequent words.
     """
     if not len(counts):
-        return np.empty((0, 8 * lanes), np.uint8)
+        return np.empty((0, size), np.uint8)
     tagged = np.sort(owners(counts).view(np.uint64) << 32 | words >> 32)
     tagged = tagged[run_bounds(tagged)[:-1]]
     bounds, voters = run_bounds(tagged >> 32), tagged & 0xFFFFFFFF
@@ -24,8 +24,8 @@ def simhash(words: np.ndarray, counts: np.ndarray, lanes: int) -> np.ndarray:
     n_pieces = -(-n_voters // _BYTE_COUNT)
     pieces = np.repeat(bounds[:-1], n_pieces) + ranges(0, n_pieces) * _BYTE_COUNT
 
-    packed = np.empty((len(pieces), lanes, 8), np.uint64)
-    for lane in range(lanes):
+    packed = np.empty((len(pieces), size // 8, 8), np.uint64)
+    for lane in range(size // 8):
         ballots = mix(voters, lane)
         for bit in range(8):
             packed[:, lane, bit] = np.add.reduceat(ballots >> bit & _LOW_BITS, pieces)
