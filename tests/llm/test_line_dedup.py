@@ -14,6 +14,8 @@ from tickloom.llm.line_dedup import FuzzyLines
 from tickloom.llm.simhash import simhash
 from tickloom.llm.words import Words
 
+CRAMPED = FuzzyLines(signatures=HammingJoin(shard_rows=8), part_bytes=4_000)
+
 
 def signatures(lines: list[str]) -> np.ndarray:
     words = Words(lines)
@@ -41,12 +43,7 @@ def brute_force(rows: list[tuple[int, str]]) -> list[tuple[int, str]]:
     return result
 
 
-@pytest.mark.parametrize(
-    "operator", [FuzzyLines(), FuzzyLines(signatures=HammingJoin(shard_rows=8), part_characters=4_000)], ids=[
-        "roomy",
-        "crowded and cut",
-    ]
-)
+@pytest.mark.parametrize("operator", [FuzzyLines(), CRAMPED], ids=["roomy", "crowded and cut"])
 def test_each_connected_group_keeps_its_first_line(spark, operator):
     chance = random.Random(0)
     hot, chain = prose(chance, 50), [prose(chance, 80)]

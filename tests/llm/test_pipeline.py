@@ -45,9 +45,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, write_corpus):
         clashing = docs.selectExpr("*", "1 AS score", "1 AS removed_lines", "1 AS doc", "1 AS contaminated")
         kept = materialize(stage(spark, clashing, data_dir))
         assert kept.dtypes == docs.dtypes
-        dropped[name], docs = [
-            number for (number,) in records(docs.select("doc_id").exceptAll(kept.select("doc_id")))
-        ], kept
+        gone = records(docs.select("doc_id").exceptAll(kept.select("doc_id")))
+        dropped[name], docs = [number for (number,) in gone], kept
     assert list(dropped.values()) == [list(range(20)), [200], [60, 202], [203]]
     assert records(docs.where("doc_id = 201"), "text", "n_chars") == [("a line of its own", 17)]
 

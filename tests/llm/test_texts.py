@@ -55,3 +55,11 @@ def test_the_shortcuts_never_change_a_verdict():
         first, second = " ".join(words), " ".join(edited(chance, words, chance.randrange(6)))
         distance = edits.distance(first, second)
         assert edits.is_within(first, second, distance) and not edits.is_within(first, second, distance - 1)
+
+
+@repeatable
+@given(st.lists(st.tuples(*[st.text("aéè語話🙂 ", max_size=12)] * 3), max_size=6))
+def test_counting_bytes_never_accepts_too_many_edits_of_characters(parts):
+    first, second = ("".join(part[0] + part[side][:2] for part in parts) for side in (1, 2))
+    distance = edits.distance(first, second)
+    assert edits.is_within(first, second, distance) and not edits.is_within(first, second, distance - 1)

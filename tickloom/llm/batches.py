@@ -34,14 +34,14 @@ def map_slices(
 
 
 def apply_to_texts(
-    text: Column, kernel: Callable[[list[str]], Sequence], output: str, slice_bytes: int = SLICE_BYTES
+    text: Column, kernel: Callable[[pa.Array], Sequence], output: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """A struct of what ``kernel`` computes for each non-null text. The other columns never leave the JVM."""
     schema = StructType.fromDDL(output)
     arrow_schema = to_arrow_schema(schema)
 
     def apply(texts: pa.Array) -> pa.Array:
-        results = (list(kernel(texts[part].to_pylist())) for part in _slices(texts, slice_bytes))
+        results = (list(kernel(texts[part])) for part in _slices(texts, slice_bytes))
         return pa.concat_batches([pa.record_batch(each, schema=arrow_schema) for each in results]).to_struct_array()
 
     ship_library()

@@ -7,7 +7,7 @@ shuffled for that: the benchmark is broadcast in blocks of bounded size, and the
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -19,7 +19,7 @@ from tickloom.llm import edits
 from tickloom.llm.batches import map_slices, owners, ranges, run_bounds, share
 from tickloom.llm.documents import IDENTITY, annotate, identified_texts, whole_text
 from tickloom.llm.hashing import HashLookup, extend_grams
-from tickloom.llm.words import Words
+from tickloom.llm.words import Texts, Words
 from tickloom.sources.workspace import materialize
 
 # What an item weighs in a block besides its text.
@@ -54,7 +54,7 @@ def _search_block(docs: DataFrame, items: DataFrame, error_rate: float) -> DataF
 
     def search(batch: pa.RecordBatch) -> list:
         ids, index = shared.value
-        numbers, found, *rest = np.array(list(index.search(batch["text"].to_pylist())), np.int64).reshape(-1, 5).T
+        numbers, found, *rest = np.array(list(index.search(batch["text"])), np.int64).reshape(-1, 5).T
         return [*(batch[name].take(numbers) for name in IDENTITY), [ids[item] for item in found], *rest]
 
     output = "doc long, variant long, item_id long, edits int, start int, end int"
@@ -66,7 +66,7 @@ def _search_block(docs: DataFrame, items: DataFrame, error_rate: float) -> DataF
 class PieceIndex:
     """The words of some items, and the hashes of the pieces that they are split into."""
 
-    def __init__(self, items: Sequence[str], error_rate: float):
+    def __init__(self, items: Texts, error_rate: float):
         words = Words(items)
         self._words, self._first, self._sizes = words.hashes(), words.first, words.counts()
         self._budgets = np.minimum(np.round(self._sizes * error_rate, 6).astype(np.int64), self._sizes - 1)
@@ -82,7 +82,7 @@ class PieceIndex:
         order = np.argsort(hashes)
         self._pieces, self._piece_items, self._piece_starts = HashLookup(hashes[order]), item[order], starts[order]
 
-    def search(self, texts: Sequence[str]) -> Iterator[tuple[int, int, int, int, int]]:
+    def search(self, texts: Texts) -> Iterator[tuple[int, int, int, int, int]]:
         """``(text, item, edits, start, end)`` for each text and each item that it holds."""
         words, best = Words(texts), {}
         hashes = words.hashes()
@@ -91,8 +91,8 @@ class PieceIndex:
             budget = best[text, item][0] - 1 if (text, item) in best else self._budgets[item]
             if budget >= 0 and (match := edits.best_match(pattern, hashes[low:high].tolist(), budget)):
                 distance, start, end = match
-                origin = words.text_starts[text]
-                best[text, item] = distance, words.starts[low + start] - origin, words.ends[low + end - 1] - origin
+                span = words.starts[low + start], words.ends[low + end - 1]
+                best[text, item] = distance, *(words.characters_before(place, text) for place in span)
         return ((*pair, *match) for pair, match in best.items())
 
     def _grams(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

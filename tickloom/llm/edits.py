@@ -5,9 +5,8 @@ See Myers, "A Fast Bit-Vector Algorithm for Approximate String Matching Based on
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from os.path import commonprefix
 
-_ANCHOR = 8
+_ANCHOR, _STRETCH = 6, 128
 
 
 def distance(first: Sequence, second: Sequence) -> int:
@@ -33,7 +32,7 @@ def is_within(first: str, second: str, budget: int) -> bool:
     """Whether ``distance(first, second) <= budget``. Cheap bounds settle most cases."""
     if abs(len(first) - len(second)) > budget:
         return False
-    return _upper_bound(first, second) <= budget or distance(*_differing_parts(first, second)) <= budget
+    return _aligns_greedily(first.encode(), second.encode(), budget) or distance(first, second) <= budget
 
 
 def _last_row(pattern: Sequence, text: Sequence, start_cost: int) -> Iterator[int]:
@@ -56,21 +55,25 @@ def _last_row(pattern: Sequence, text: Sequence, start_cost: int) -> Iterator[in
         yield edits
 
 
-def _differing_parts(first: str, second: str) -> tuple[str, str]:
-    """Both strings reversed and without their common ends, which leaves their distance as it is."""
-    head = len(commonprefix([first, second]))
-    first, second = first[head:][::-1], second[head:][::-1]
-    tail = len(commonprefix([first, second]))
-    return first[tail:], second[tail:]
-
-
-def _upper_bound(first: str, second: str) -> int:
-    """The cost of one alignment, found by cutting both strings at a common piece near their middles."""
-    if first == second:
-        return 0
-    if min(len(first), len(second)) < 3 * _ANCHOR:
-        return max(map(len, _differing_parts(first, second)))
-    middle, expected, reach = len(first) // 2, len(second) // 2, abs(len(first) - len(second)) + len(second) // 4
-    found = second.find(first[middle : middle + _ANCHOR], max(expected - reach, 0), expected + reach + _ANCHOR)
-    cut = expected if found < 0 else found
-    return _upper_bound(first[:middle], second[:cut]) + _upper_bound(first[middle:], second[cut:])
+def _aligns_greedily(first: bytes, second: bytes, budget: int) -> bool:
+    """Whether one alignment is within the budget: after each difference, it skips to a near piece that both have.
+
+    It counts bytes, and those are never fewer than the characters that they edit.
+    """
+    here = there = 0
+    while max(len(first) - here, len(second) - there) > budget:
+        length = min(len(first) - here, len(second) - there, _STRETCH)
+        differing = int.from_bytes(first[here : here + length]) ^ int.from_bytes(second[there : there + length])
+        common = length - (differing.bit_length() + 7) // 8
+        here, there = here + common, there + common
+        if common == _STRETCH:
+            continue
+
+        skip = 0
+        while (found := second.find(first[here + skip : here + skip + _ANCHOR], there, there + 2 * skip + 16)) < 0:
+            skip += 1 + skip // 2
+        skipped = max(skip, found - there)
+        if not 0 < skipped <= budget or here + skip >= len(first):
+            return max(len(first) - here, len(second) - there) <= budget
+        here, there, budget = here + skip, found, budget - skipped
+    return True

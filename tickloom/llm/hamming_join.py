@@ -70,8 +70,8 @@ class HammingJoin:
         if differing.bit_count() > self.max_bits:
             return False
         twice, width = differing.to_bytes(self.size, "little") * 2, self.block_bytes
-        ends = range(width, self.size + 1, width)
-        return any(not any(twice[end - width : end]) and 0 in twice[end : end + self.extra_bytes] for end in ends)
+        equal_blocks = (end for end in range(width, self.size + 1, width) if twice.count(0, end - width, end) == width)
+        return any(0 in twice[end : end + self.extra_bytes] for end in equal_blocks)
 
     def groups(self, rows: DataFrame) -> DataFrame:
         """``group, signature`` for rows of a distinct ``node`` and its ``signature``. Any two close ones share a group.

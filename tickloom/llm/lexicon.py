@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tickloom.llm.words import Words
+from tickloom.llm.words import Texts, Words
 
 STEM_MARK = "*"
 
@@ -126,7 +126,7 @@ class Context:
     reported: float = 0.3
     quoted: float = 0.1
 
-    def find(self, lexicon: Lexicon, texts: Sequence[str]) -> Hits:
+    def find(self, lexicon: Lexicon, texts: Texts) -> Hits:
         """Every word of the texts that matches the lexicon. A distinct word is matched once."""
         words = Words(texts)
         vocabulary, places = words.vocabulary()
@@ -135,7 +135,7 @@ class Context:
         numbers[list(matched)] = np.arange(len(matched))
         hits = np.flatnonzero(numbers[places] >= 0)
 
-        breaks = np.append(-1, np.flatnonzero(words.characters == ord("\n")))
+        breaks = np.append(-1, words.places_of("\n"))
         line = np.searchsorted(breaks, words.starts[hits])
         line_start, line_end = breaks[line - 1], breaks[line]
         low = np.maximum(hits - self.window, np.searchsorted(words.starts, line_start))
@@ -145,7 +145,7 @@ class Context:
             found = np.flatnonzero(np.fromiter(map(cues.__contains__, vocabulary), bool)[places])
             return np.searchsorted(found, stop) > np.searchsorted(found, start)
 
-        marks = np.flatnonzero(np.logical_or.reduce([words.characters == ord(mark) for mark in QUOTATION_MARKS]))
+        marks = words.places_of(QUOTATION_MARKS)
         before, here, after = (np.searchsorted(marks, at) for at in (line_start, words.starts[hits], line_end))
         scores = (
             np.where(has_cue(ADDRESSING, low, high), self.addressed, 1.0)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm import edits
 from tickloom.llm.batches import binary_runs, map_slices, owners, ranges
-from tickloom.llm.documents import IDENTITY, annotate, identified_texts, possibly_among
+from tickloom.llm.documents import IDENTITY, annotate, identified_texts, identity, possibly_among, whole_text
 from tickloom.llm.expressions import bind, each_below
 from tickloom.llm.hamming_join import HammingJoin
 from tickloom.llm.hashing import hash_spans
@@ -27,7 +27,7 @@ from tickloom.sources.workspace import materialize
 
 _PLACE = [*IDENTITY, "line"]
 
-# What a line weighs in a tile besides its characters.
+# What a line weighs in a tile besides its words.
 _LINE_WEIGHT = 500
 
 
@@ -35,12 +35,12 @@ _LINE_WEIGHT = 500
 class FuzzyLines:
     """Two lines are linked if ``signatures`` finds them close and ``1 - edits / longer length >= min_similarity``.
 
-    ``part_characters`` only decides how much text a task verifies at a time.
+    ``part_bytes`` only decides how much text a task verifies at a time.
     """
 
     min_similarity: float = 0.8
     signatures: HammingJoin = HammingJoin()
-    part_characters: int = 2**20
+    part_bytes: int = 2**20
 
     def __post_init__(self):
         if not 0 < self.min_similarity <= 1:
@@ -53,13 +53,15 @@ class FuzzyLines:
         that loses all its lines becomes empty. Repeated rows are one document and keep the same lines. Other columns
         pass through, and an empty table gives no rows.
         """
-        output = "doc long, variant long, line int, node binary, signature binary, characters int"
+        output = "doc long, variant long, line int, node binary, signature binary, word_bytes int"
         lines = materialize(map_slices(identified_texts(docs), self._fingerprint, output))
-        by_form = lines.groupBy("node", "signature", "characters")
+        by_form = lines.groupBy("node", "signature", "word_bytes")
         forms = materialize(by_form.agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies")))
-        roots = self._candidates(docs, forms).components(self._merge)
+        roots = materialize(self._candidates(docs, forms).components(self._merge))
 
-        repeated = forms.join(roots, "node", "left").where(F.col("root").isNotNull() | (F.col("copies") > 1))
+        has_copies = F.col("copies") > 1
+        suspects = forms.where(has_copies).union(possibly_among(forms.where(~has_copies), roots, ["node"]))
+        repeated = suspects.join(roots, "node", "left").where(has_copies | F.col("root").isNotNull())
         repeated = materialize(repeated.select("node", "first", F.coalesce("root", "node").alias("root")))
         keepers = repeated.join(materialize(repeated.groupBy("root").agg(F.min("first").alias("keeper"))), "root")
         occurrences = possibly_among(lines, repeated, ["node"]).join(keepers, "node")
@@ -75,9 +77,9 @@ class FuzzyLines:
         return annotate(docs, removals).withColumns({"text": text, "removed_lines": removed})
 
     def _fingerprint(self, batch: pa.RecordBatch) -> list:
-        """The place, 128-bit digest, signature and number of word characters of every line that has words."""
+        """The place, 128-bit digest, signature and size of the words of every line that has words."""
         split = pc.split_pattern(batch["text"], "\n")
-        n_lines, words = split.value_lengths().to_numpy(), Words(split.flatten().to_pylist())
+        n_lines, words = split.value_lengths().to_numpy(), Words(split.flatten())
         hashes, used = words.hashes(), np.flatnonzero(words.counts())
         starts, ends = words.first[used], words.first[used + 1]
         digests = np.stack([hash_spans(hashes, starts, ends, seed) for seed in (1, 2)], axis=1)
@@ -91,21 +93,22 @@ class FuzzyLines:
 
     def _candidates(self, docs: DataFrame, forms: DataFrame) -> CandidateGroups:
         close = materialize(self.signatures.groups(forms))
-        weight = (F.col("characters") + _LINE_WEIGHT).alias("weight")
+        weight = (F.col("word_bytes") + _LINE_WEIGHT).alias("weight")
         members = possibly_among(forms, close, ["signature"]).join(close, "signature")
         members = members.select("group", "node", "first.*", weight, F.col("copies").alias("centrality"))
 
         def fetch(wanted: DataFrame) -> DataFrame:
-            lines = identified_texts(docs).select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line", "text"))
+            holders = possibly_among(docs.select(*identity(), "text"), wanted, ["doc"])
+            lines = holders.select(*IDENTITY, F.posexplode(F.split(whole_text(), "\n")).alias("line", "text"))
             texts = possibly_among(lines, wanted, _PLACE).dropDuplicates(_PLACE)
             named = texts.join(wanted.select(*_PLACE, "node").dropDuplicates(_PLACE), _PLACE)
             return map_slices(named.select("node", "text"), self._prepare, "node binary, item binary")
 
-        return CandidateGroups(members, fetch, self.part_characters)
+        return CandidateGroups(members, fetch, self.part_bytes)
 
     def _prepare(self, batch: pa.RecordBatch) -> list:
         """Each line as its signature followed by its normalised text."""
-        words = Words(batch["text"].to_pylist())
+        words = Words(batch["text"])
         signatures = simhash(words.hashes(), words.counts(), self.signatures.size)
         return [batch["node"], [bytes(head) + line.encode() for head, line in zip(signatures, words.normalised())]]
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.batches import apply_to_texts, map_slices, run_bounds, share
 from tickloom.llm.documents import whole_text
 from tickloom.llm.lexicon import STEM_MARK, Context, Lexicon, Match
-from tickloom.llm.words import Words
+from tickloom.llm.words import Texts, Words
 from tickloom.sources.workspace import materialize
 
 _SLICE_BYTES = 2**20
@@ -60,7 +60,7 @@ class ToxicityModel:
         )
         return docs.withColumns({name: result[name] for name in ("score", "evidence")})
 
-    def judge(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    def judge(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The scores and the evidence of some texts."""
         hits = self.context.find(self.lexicon, texts)
         weights = _weights(np.array([self._chance(*each) for each in hits.matches]), self.base_rate)
@@ -111,7 +111,7 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Dat
 
 def _word_uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The vocabulary of some texts, and for each word in each text: the text, the word and how often it is there."""
-    words = Words(texts.to_pylist())
+    words = Words(texts)
     vocabulary, places = words.vocabulary()
     uses = np.sort(words.text_numbers() << 32 | places)
     bounds = run_bounds(uses)
@@ -190,16 +190,14 @@ def _explaining_terms(precisions: dict[str, float], uses: pd.DataFrame, max_term
 def _find_hits(examples: DataFrame, lexicon: Lexicon, context: Context) -> tuple[pd.DataFrame, pd.DataFrame]:
     """The label and length of each example, and one row for each of its matched words."""
 
-    def find(texts: list[str]) -> list:
-        hits, found = context.find(lexicon, texts), [{} for _ in texts]
+    def find(texts: pa.Array) -> list:
+        hits, found = context.find(lexicon, texts), [{} for _ in range(len(texts))]
         for text, word, score in zip(hits.texts, hits.words, hits.contexts.tolist()):
             found[text][hits.matches[word]] = found[text].get(hits.matches[word], 0) + score
         return [hits.text_lengths, [[(word, *match, score) for (word, match), score in each.items()] for each in found]]
 
     output = "length long, hits array<struct<word: string, edits: int, term: int, context: double>>"
-    found = examples.select(
-        "example", "toxic", apply_to_texts(F.col("text"), find, output, _SLICE_BYTES).alias("found")
-    )
+    found = examples.withColumn("found", apply_to_texts(F.col("text"), find, output, _SLICE_BYTES))
     table = found.select("example", "toxic", "found.*").toArrow().sort_by("example")
     lists = table["hits"].combine_chunks()
     hits = pa.Table.from_struct_array(lists.flatten()).to_pandas().assign(

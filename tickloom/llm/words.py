@@ -6,30 +6,39 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tickloom.llm.batches import offsets_of, owners
+from tickloom.llm.batches import offsets_of, owners, ranges, raw_bytes
 from tickloom.llm.hashing import hash_spans
 
-# Kana and Han characters. They are written without spaces, so each counts as a word.
+# Kana and Han characters. They are written without spaces, so each counts as a word. All take three bytes.
 _UNSPACED = range(0x3040, 0xA000)
 
+Texts = pa.Array | Sequence[str]
+
 
 class Words:
-    """The words of some texts. A word is a run of letters, marks and digits, in lower case.
+    """The words of some non-null texts. A word is a run of letters, marks and digits, in lower case.
 
-    ``characters`` holds the code points of all texts, each followed by a line feed. ``starts`` and ``ends`` place the
+    ``content`` holds the UTF-8 bytes of all texts, each followed by a line feed. ``starts`` and ``ends`` place the
     words in it and ``text_starts`` the texts. The words of text ``i`` are those from ``first[i]`` to ``first[i + 1]``.
     """
 
-    def __init__(self, texts: Sequence[str]):
-        self.characters = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), np.uint32)
-        self.text_starts = offsets_of(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
-        self._folded = _fold(self.characters)
+    def __init__(self, texts: Texts):
+        lowered = pc.utf8_lower(pa.array(texts, pa.string()))
+        content, self.text_starts = raw_bytes(pc.binary_join_element_wise(lowered, "", "\n"))
+        is_wide = content > 0x7F
+        self.content, self._wide_starts = content, np.flatnonzero(content >= 0xC0)
+        self._wide = np.frombuffer(content[is_wide].tobytes().decode().encode("utf-32-le"), np.uint32)
+
+        inside = is_wide | (content - np.uint8(ord("a")) < 26) | (content - np.uint8(ord("0")) < 10)
+        signs = self._wide_starts[~_is_in_words(self._wide)]
+        inside[ranges(signs, 2 + (content[signs] >= 0xE0) + (content[signs] >= 0xF0))] = False
+        joined = np.zeros(len(content) + 1, bool)
+        joined[1:-1] = inside[1:] & inside[:-1]
+        unspaced = self._wide_starts[(self._wide >= _UNSPACED.start) & (self._wide < _UNSPACED.stop)]
+        joined[unspaced] = joined[unspaced + 3] = False
 
-        inside = self._folded != 0
-        joined = np.zeros(len(inside) + 1, bool)
-        joins = inside & ((self._folded < _UNSPACED.start) | (self._folded >= _UNSPACED.stop))
-        joined[1:-1] = joins[1:] & joins[:-1]
         self.starts = np.flatnonzero(inside & ~joined[:-1])
         self.ends = np.flatnonzero(inside & ~joined[1:]) + 1
         self.first = np.searchsorted(self.starts, self.text_starts)
@@ -44,32 +53,41 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        return hash_spans(self._folded, self.starts, self.ends)
+        return hash_spans(self.content, self.starts, self.ends)
 
     def vocabulary(self) -> tuple[list[str], np.ndarray]:
         """The distinct words, and for each word its place among them."""
         places = pa.array(self.hashes()).dictionary_encode().indices.to_numpy()
         examples = np.empty(places.max(initial=-1) + 1, np.int64)
         examples[places] = np.arange(len(places))
-        return self._spell(examples), places
+        return self._spaced(examples)[0].decode().split(" ")[:-1], places
 
     def normalised(self) -> list[str]:
         """Each text as its words with one space between them."""
-        spelled = self._spell(slice(None))
-        return [" ".join(spelled[start:end]) for start, end in pairwise(self.first.tolist())]
-
-    def _spell(self, chosen: np.ndarray | slice) -> list[str]:
-        folded = self._folded.tobytes().decode("utf-32-le")
-        return [folded[start:end] for start, end in zip(self.starts[chosen].tolist(), self.ends[chosen].tolist())]
-
-
-def _fold(characters: np.ndarray) -> np.ndarray:
-    """The lower case of each character that can be part of a word, and 0 for any other."""
-    table = np.zeros(characters.max(initial=127) + 1, np.uint32)
-    table[:128] = table[characters[characters > 127]] = 1
+        spaced, offsets = self._spaced(slice(None))
+        return [spaced[start:end][:-1].decode() for start, end in pairwise(offsets[self.first].tolist())]
+
+    def places_of(self, characters: str) -> np.ndarray:
+        """Where in ``content`` any of these characters is."""
+        narrow = [np.flatnonzero(self.content == ord(each)) for each in characters if each.isascii()]
+        wide = self._wide_starts[np.isin(self._wide, list(map(ord, characters)))]
+        return np.sort(np.concatenate([*narrow, wide]))
+
+    def characters_before(self, place: int, text: int) -> int:
+        """How many characters of a text come before a place in ``content``."""
+        return np.count_nonzero(self.content[self.text_starts[text] : place] & 0xC0 != 0x80)
+
+    def _spaced(self, chosen: np.ndarray | slice) -> tuple[bytes, np.ndarray]:
+        """The chosen words, each followed by a space, and their offsets."""
+        lengths = self.ends[chosen] - self.starts[chosen] + 1
+        spaced, offsets = self.content[ranges(self.starts[chosen], lengths)], offsets_of(lengths)
+        spaced[offsets[1:] - 1] = ord(" ")
+        return spaced.tobytes(), offsets
+
+
+def _is_in_words(code_points: np.ndarray) -> np.ndarray:
+    table = np.zeros(code_points.max(initial=0) + 1, bool)
+    table[code_points] = True
     present = np.flatnonzero(table)
-    table[present] = [
-        ord(character.lower()[0]) if unicodedata.category(character)[0] in "LMN" else 0
-        for character in map(chr, present.tolist())
-    ]
-    return table.take(characters)
+    table[present] = [unicodedata.category(chr(code))[0] in "LMN" for code in present.tolist()]
+    return table[code_points]
