@@ -51,16 +51,17 @@ class MetricHistory:
         """
         version = self._table.next_version() if version is None else version
         table = self._table.at(version)
+        closing_rows = points.select("id").distinct().select("id", _closing_time())
+        incoming = points.unionByName(closing_rows, allowMissingColumns=True)
         with cached(points):
             if table.exists():
                 starts = points.groupBy("id").agg(*(F.min("timestamp").alias(name) for name in ("since", "start")))
                 with cached(self._rows_from(starts, table)) as stored:
-                    merged = self._beside_stored(_with_closing_rows(points, points), stored)
+                    merged = self._beside_stored(incoming, stored)
                     with cached(merged.rows):
                         table.write(self._changed_rows(merged))
             else:
-                series = point_series(_with_closing_rows(points, points.select("id").distinct()))
-                table.write(self._measured(series).withColumn("status", F.lit("new")))
+                table.write(self._measured(point_series(incoming)).withColumn("status", F.lit("new")))
         return _points_among(table.written_by(version)).where(F.col("status").isNotNull())
 
     @staticmethod
@@ -106,9 +107,5 @@ def _closing_time() -> Column:
     return F.timestamp_micros(F.lit(_CLOSING_MICROS)).alias("timestamp")
 
 
-def _with_closing_rows(points: DataFrame, coins: DataFrame) -> DataFrame:
-    return points.unionByName(coins.select("id", _closing_time()), allowMissingColumns=True)
-
-
 def _points_among(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("timestamp") < _closing_time()).drop("earlier")
