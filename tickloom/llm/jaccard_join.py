@@ -166,8 +166,9 @@ class JaccardJoin:
 
             lengths = self._prefix_lengths(sizes)
             prefixes = np.argsort(owners(sizes) << 40 | counts, kind="stable")[ranges(offsets_of(sizes)[:-1], lengths)]
-            sets, positions = owners(lengths), ranges(0, lengths)
             keys, groups, is_rare = shingles[prefixes], groups[prefixes], counts[prefixes] == 0
+            # Positions only serve to thin out large groups, so rare shingles get 0, which costs no space.
+            sets, positions = owners(lengths), np.where(is_rare, 0, ranges(0, lengths))
 
             rare, common = np.flatnonzero(is_rare), np.flatnonzero(~is_rare)
             common = common[np.lexsort((groups[common], sets[common]))]

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import map_groups, run_bounds
+from tickloom.llm.documents import possibly_among
 from tickloom.llm.expressions import each_below, part_of
 from tickloom.operators.graph import components
 from tickloom.sources.workspace import materialize
@@ -26,8 +27,10 @@ Merge = Callable[[pa.Array, np.ndarray], np.ndarray]
 # Takes the items of a tile, and returns the numbers of both ends and a measure of every link among them.
 Compare = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-# A group with more members than the first is divided, into parts of about the second. Those only have to connect it.
-_WHOLE_MEMBERS, _PART_MEMBERS = 256, 32
+# A group with more members than this is divided. Its first parts only have to connect it, so they are small, unless
+# that would make them more than any cluster has use for.
+_WHOLE_MEMBERS = 256
+_PART_MEMBERS, _ENOUGH_PARTS = 32, 20_000
 
 
 class CandidateGroups:
@@ -47,10 +50,11 @@ class CandidateGroups:
     ):
         members = materialize(members)
         size, by_weight = F.count("*"), F.ceil(F.sum("weight") / part_weight)
+        by_size = F.least(F.ceil(size / _PART_MEMBERS), F.lit(_ENOUGH_PARTS))
         is_divided = (by_weight > 1) | (size > _WHOLE_MEMBERS)
         groups = members.groupBy("group").agg(
             size.alias("n_members"),
-            F.when(is_divided, F.greatest(by_weight, F.ceil(size / _PART_MEMBERS))).otherwise(1).alias("parts"),
+            F.when(is_divided, F.greatest(by_weight, by_size)).otherwise(1).alias("parts"),
             F.max(F.struct("centrality", "node"))["node"].alias("centre"),
             F.max("centrality").alias("top_centrality"),
             F.min("weight").alias("least_weight"),
@@ -64,7 +68,7 @@ class CandidateGroups:
         own_parts = F.array_distinct(F.array(*(part_of("node", F.col("parts"), seed) for seed in range(2))))
         parts = F.when(F.col("node") == F.col("centre"), each_below(F.col("parts"))).otherwise(own_parts)
         tiles = self._members.withColumn("part", F.explode(parts)).withColumn("tile", F.xxhash64("group", "part"))
-        roots = components(self._merged(tiles.withColumn("root", F.col("node")), merge))
+        roots = components(_merged(tiles.withColumn("root", F.col("node")), self._items, merge))
 
         divided = self._members.where(F.col("parts") > 1)
         if divided.isEmpty():
@@ -79,7 +83,8 @@ class CandidateGroups:
         outer, inner, is_outside = F.col("outer_parts"), F.col("inner_parts"), F.col("root") != F.col("main")
         own = F.when(is_outside, part_of("node", outer)).otherwise(outer + part_of("node", inner))
         tiles = _meetings(labelled.join(unsettled, "group"), own, F.when(is_outside, outer + inner).otherwise(outer))
-        return components(self._merged(tiles, merge).unionByName(roots.toDF("a", "b")))
+        items = possibly_among(self._items, divided, ["node"])
+        return components(_merged(tiles, items, merge).unionByName(roots.toDF("a", "b")))
 
     def links(self, compare: Compare) -> DataFrame:
         """Every link once, as the nodes ``a < b`` and their ``measure``. All parts of a large group meet for this."""
@@ -112,21 +117,22 @@ class CandidateGroups:
         parts = {"inner_parts": F.ceil(inner_parts), "outer_parts": F.ceil(outside / self._part_weight)}
         return groups.where(outside > 0).withColumns(parts).select("group", "main", *parts)
 
-    def _merged(self, tiles: DataFrame, merge: Merge) -> DataFrame:
-        """Edges that span what is connected in each tile: at most one for each of its rows."""
-
-        def merge_tiles(batch: pa.RecordBatch) -> list:
-            items, roots, labels = batch["item"], batch["root"].to_pylist(), np.arange(len(batch))
-            for start, end in pairwise(run_bounds(batch["tile"].to_numpy()).tolist()):
-                first_with = {}
-                known = [first_with.setdefault(root, number) for number, root in enumerate(roots[start:end])]
-                labels[start:end] = start + merge(items[start:end], np.array(known))
-            moved = np.flatnonzero(labels != np.arange(len(batch)))
-            return [batch["node"].take(moved), batch["node"].take(labels[moved])]
-
-        # In a fixed order, a task that is run again picks the same edges.
-        filled = tiles.select("tile", "node", "root").join(self._items, "node")
-        return map_groups(filled, "tile", merge_tiles, "a binary, b binary", order=["node"])
+
+def _merged(tiles: DataFrame, items: DataFrame, merge: Merge) -> DataFrame:
+    """Edges that span what is connected in each tile: at most one for each of its rows."""
+
+    def merge_tiles(batch: pa.RecordBatch) -> list:
+        texts, roots, labels = batch["item"], batch["root"].to_pylist(), np.arange(len(batch))
+        for start, end in pairwise(run_bounds(batch["tile"].to_numpy()).tolist()):
+            first_with = {}
+            known = [first_with.setdefault(root, number) for number, root in enumerate(roots[start:end])]
+            labels[start:end] = start + merge(texts[start:end], np.array(known))
+        moved = np.flatnonzero(labels != np.arange(len(batch)))
+        return [batch["node"].take(moved), batch["node"].take(labels[moved])]
+
+    # Which edges are picked depends on the order of the rows, so they are written down before they are shuffled.
+    filled = tiles.select("tile", "node", "root").join(items, "node")
+    return materialize(map_groups(filled, "tile", merge_tiles, "a binary, b binary"))
 
 
 def _meetings(members: DataFrame, own_part: Column, parts_to_meet: Column) -> DataFrame:
