@@ -49,12 +49,15 @@ def test_the_best_match_is_the_first_closest_slice(pattern, text, budget):
 
 
 def test_the_shortcuts_never_change_a_verdict():
-    chance = random.Random(0)
+    chance, plain = random.Random(0), 0
     for _ in range(200):
         words = prose(chance, 30)
         first, second = " ".join(words), " ".join(edited(chance, words, chance.randrange(6)))
         distance = edits.distance(first, second)
         assert edits.is_within(first, second, distance) and not edits.is_within(first, second, distance - 1)
+        assert not edits.is_plainly_within(first, second, distance - 1)
+        plain += edits.is_plainly_within(first, second, 2 * distance)
+    assert plain > 160
 
 
 @repeatable
@@ -63,3 +66,4 @@ def test_counting_bytes_never_accepts_too_many_edits_of_characters(parts):
     first, second = ("".join(part[0] + part[side][:2] for part in parts) for side in (1, 2))
     distance = edits.distance(first, second)
     assert edits.is_within(first, second, distance) and not edits.is_within(first, second, distance - 1)
+    assert not edits.is_plainly_within(first, second, distance - 1)

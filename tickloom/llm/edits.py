@@ -3,64 +3,48 @@
 See Myers, "A Fast Bit-Vector Algorithm for Approximate String Matching Based on Dynamic Programming" (1999).
 """
 
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
+from itertools import repeat
+from os.path import commonprefix
 
 _ANCHOR, _STRETCH = 6, 128
 
 
 def distance(first: Sequence, second: Sequence) -> int:
     """The fewest insertions, deletions and substitutions that turn one sequence into the other."""
-    if not first or not second:
-        return len(first) + len(second)
-    *_, last = _last_row(first, second, start_cost=1)
-    return last
+    ((rises, falls),) = deque(_columns(first, second, start_cost=1), maxlen=1)
+    return len(second) + rises.bit_count() - falls.bit_count()
 
 
 def best_match(pattern: Sequence, text: Sequence, budget: int) -> tuple[int, int, int] | None:
     """``(edits, start, end)`` of the first closest slice of ``text``, if within ``budget`` of a non-empty pattern."""
-    row = [len(pattern), *_last_row(pattern, text, start_cost=0)]
+    row = _last_row(pattern, text, start_cost=0)
     if (edits := min(row)) > budget:
         return None
     end = row.index(edits)
     before = text[max(end - len(pattern) - edits, 0) : end]
-    backwards = [len(pattern), *_last_row(pattern[::-1], before[::-1], start_cost=1)]
+    backwards = _last_row(pattern[::-1], before[::-1], start_cost=1)
     return edits, end - backwards.index(edits), end
 
 
 def is_within(first: str, second: str, budget: int) -> bool:
-    """Whether ``distance(first, second) <= budget``. Cheap bounds settle most cases."""
+    """Whether ``distance(first, second) <= budget``. Common ends are cut off first, which changes no distance."""
     if abs(len(first) - len(second)) > budget:
         return False
-    return _aligns_greedily(first.encode(), second.encode(), budget) or distance(first, second) <= budget
+    for _ in range(2):
+        common = len(commonprefix([first, second]))
+        first, second = first[common:][::-1], second[common:][::-1]
+    return distance(first, second) <= budget
 
 
-def _last_row(pattern: Sequence, text: Sequence, start_cost: int) -> Iterator[int]:
-    """The distance from ``pattern`` to what ends at each symbol of ``text``, at ``start_cost`` per skipped symbol.
-
-    ``rises`` and ``falls`` have a bit for each row of the table where the current column goes up or down by one.
-    """
-    places = defaultdict(int)
-    for place, symbol in enumerate(pattern):
-        places[symbol] |= 1 << place
-    top, all_rows = len(pattern) - 1, (1 << len(pattern)) - 1
-    rises, falls, edits = all_rows, 0, len(pattern)
-    for symbol in text:
-        equal = places.get(symbol, 0)
-        level = ((((equal & rises) + rises) ^ rises) | equal | falls) & all_rows
-        gains, losses = falls | (all_rows ^ (level | rises)), rises & level
-        edits += (gains >> top) - (losses >> top)
-        gains = gains << 1 | start_cost
-        rises, falls = (losses << 1 | ~(level | gains)) & all_rows, gains & level
-        yield edits
-
-
-def _aligns_greedily(first: bytes, second: bytes, budget: int) -> bool:
+def is_plainly_within(one: str, other: str, budget: int) -> bool:
     """Whether one alignment is within the budget: after each difference, it skips to a near piece that both have.
 
-    It counts bytes, and those are never fewer than the characters that they edit.
+    This is much faster than ``is_within`` and implies it. It counts bytes, and those are never fewer than the
+    characters that they edit.
     """
-    here = there = 0
+    first, second, here, there = one.encode(), other.encode(), 0, 0
     while max(len(first) - here, len(second) - there) > budget:
         length = min(len(first) - here, len(second) - there, _STRETCH)
         differing = int.from_bytes(first[here : here + length]) ^ int.from_bytes(second[there : there + length])
@@ -77,3 +61,24 @@ def _aligns_greedily(first: bytes, second: bytes, budget: int) -> bool:
             return max(len(first) - here, len(second) - there) <= budget
         here, there, budget = here + skip, found, budget - skipped
     return True
+
+
+def _last_row(pattern: Sequence, text: Sequence, start_cost: int) -> list[int]:
+    """The distance from ``pattern`` to what ends at each place in ``text``, at ``start_cost`` per skipped symbol."""
+    columns = enumerate(_columns(pattern, text, start_cost))
+    return [place * start_cost + rises.bit_count() - falls.bit_count() for place, (rises, falls) in columns]
+
+
+def _columns(pattern: Sequence, text: Sequence, start_cost: int) -> Iterator[tuple[int, int]]:
+    """Each column of the table of distances, as one bit for each row where it rises and one where it falls."""
+    places = defaultdict(int)
+    for place, symbol in enumerate(pattern):
+        places[symbol] |= 1 << place
+    rises = all_rows = (1 << len(pattern)) - 1
+    yield rises, (falls := 0)
+    for equal in map(places.get, text, repeat(0)):
+        level = (((equal & rises) + rises) ^ rises) | equal | falls
+        gains = (falls | (all_rows ^ (level | rises))) << 1 | start_cost
+        rises = ((rises & level) << 1 | (all_rows ^ (level | gains))) & all_rows
+        falls = gains & level & all_rows
+        yield rises, falls

@@ -7,6 +7,7 @@ packed, many to a row.
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -55,12 +56,12 @@ class HammingJoin:
         if self.size % 8 or not 1 <= self.block_bytes <= 3 or not self.block_bytes <= self.extra_bytes < self.size:
             raise ValueError("Blocks of 1 to 3 bytes must fill whole 64-bit words, with at least as many extra bytes")
 
-    @property
+    @cached_property
     def size(self) -> int:
         """The bytes in a signature."""
         return self.blocks * self.block_bytes
 
-    @property
+    @cached_property
     def max_bits(self) -> int:
         """In how many bits close signatures can differ."""
         return int(8 * self.size * self.max_bit_share)

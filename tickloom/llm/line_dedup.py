@@ -6,7 +6,10 @@ connected group keeps its first occurrence. See Manku, Jain and Das Sarma, "Dete
 (2007).
 """
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -113,25 +116,32 @@ class FuzzyLines:
         return [batch["node"], [bytes(head) + line.encode() for head, line in zip(signatures, words.normalised())]]
 
     def _merge(self, items: pa.Array, labels: np.ndarray) -> np.ndarray:
-        """Join each known component to all earlier ones that it links with. One verified link is enough for each."""
+        """A quick test connects most lines, and the exact distance is only computed between those left apart."""
         size, items = self.signatures.size, items.to_pylist()
         bits = [int.from_bytes(item[:size], "little") for item in items]
         texts = [item[size:].decode() for item in items]
 
-        def is_linked(a: int, b: int) -> bool:
+        def is_linked(is_within: Callable[[str, str, int], bool], a: int, b: int) -> bool:
             if not self.signatures.is_close(bits[a] ^ bits[b]):
                 return False
             longer = max(len(texts[a]), len(texts[b]))
-            return edits.is_within(texts[a], texts[b], int(round((1 - self.min_similarity) * longer, 6)))
+            return is_within(texts[a], texts[b], int(round((1 - self.min_similarity) * longer, 6)))
 
-        known, merged = {}, []
+        known = {}
         for number, label in enumerate(labels.tolist()):
             known.setdefault(label, []).append(number)
-        for new in sorted(known.values(), key=len, reverse=True):
-            joined, apart = [new], []
-            for old in merged:
-                (joined if any(is_linked(a, b) for a in new for b in old) else apart).append(old)
-            merged = [*apart, [number for members in reversed(joined) for number in members]]
-        for members in merged:
+        groups = _joined_up(known.values(), partial(is_linked, edits.is_plainly_within))
+        for members in _joined_up(groups, partial(is_linked, edits.is_within)):
             labels[members] = members[0]
         return labels
+
+
+def _joined_up(groups: Iterable[list[int]], is_linked: Callable[[int, int], bool]) -> list[list[int]]:
+    """Join each group to all earlier ones that it links with. One link is enough, so most pairs are not tried."""
+    merged = []
+    for new in sorted(groups, key=len, reverse=True):
+        joined, apart = [], []
+        for old in merged:
+            (joined if any(is_linked(a, b) for a in new for b in old) else apart).append(old)
+        merged = [*apart, list(chain(*joined, new))]
+    return merged
