@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import zero_below
 from tickloom.market.metrics import Metrics
-from tickloom.market.ticks import close_series, minute_closes, point_series, price_points, priced_ticks
+from tickloom.market.ticks import close_history, point_series, price_points, priced_ticks
 from tickloom.operators.series import Series, row_place, running_max
 from tickloom.operators.skew import over_series
 from tickloom.operators.smoothing import Decayed, with_decayed_sums
@@ -35,7 +35,10 @@ def true_ema(ticks: DataFrame, span: int = Metrics.ema_rows) -> DataFrame:
     def averages(series: Series) -> DataFrame:
         term = F.when(F.col("seq") == 1, price).otherwise((1 - decay) * price)
         numbered = plain.over(series.with_totals(seq=row_place()))
-        return with_decayed_sums(numbered, ["id"], "seq", {"true_ema": Decayed(term, decay)})
+
+        # Whole series are smoothed in the tasks that numbered them.
+        row_count = series.row_count if series.is_cut else 0
+        return with_decayed_sums(numbered, ["id"], "seq", {"true_ema": Decayed(term, decay)}, row_count=row_count)
 
     order = ["timestamp", "price"]
     rows = over_series(ticks.select("id", *order), ["id"], order, averages, prepare=priced_ticks)
@@ -86,9 +89,9 @@ def rsi(ticks: DataFrame, periods: int = 14) -> DataFrame:
 def _smoothed_moves(ticks: DataFrame, sums: dict[str, Decayed]) -> DataFrame:
     """Minute closes with ``sums``, whose terms may use the ``move`` from the previous close and the place ``seq``."""
     previous = running_max(F.struct("minute_start", "close"), inclusive=False)
-    closes = close_series(minute_closes(ticks)).with_totals(seq=row_place(), previous=previous)
+    closes = close_history(ticks).with_totals(seq=row_place(), previous=previous)
     moves = closes.to_frame().withColumn("move", F.coalesce(F.col("close") - F.col("previous.close"), F.lit(0.0)))
-    return with_decayed_sums(moves, ["id"], "seq", sums)
+    return with_decayed_sums(moves, ["id"], "seq", sums, row_count=closes.row_count)
 
 
 def breakouts(ticks: DataFrame, closes: int = 20, deviations: float = 2.0) -> DataFrame:
@@ -100,7 +103,7 @@ def breakouts(ticks: DataFrame, closes: int = 20, deviations: float = 2.0) -> Da
         mean, deviation = F.avg("close").over(frame), F.stddev_samp("close").over(frame)
         return rows.withColumns({"band_mean": F.when(is_full, mean), "band_deviation": deviation})
 
-    banded = close_series(minute_closes(ticks)).with_neighbours(with_band, before=closes)
+    banded = close_history(ticks).with_neighbours(with_band, before=closes)
     scored = banded.withColumn("z_score", F.try_divide(F.col("close") - F.col("band_mean"), "band_deviation"))
     side = F.when(F.col("z_score") > 0, "upper").otherwise("lower")
     return scored.where(F.abs("z_score") > deviations).withColumn("side", side)
@@ -141,7 +144,7 @@ def backtest(ticks: DataFrame, pairs: Sequence[tuple[int, int]] = BACKTEST_PAIRS
         next_return = F.log(F.lead("close").over(window) / F.col("close")).alias("next_return")
         return rows.withColumns(means).select(*rows.columns, next_return, F.array(*rules).alias("rules"))
 
-    positions = close_series(minute_closes(ticks)).with_neighbours(with_positions, before=lengths[-1], after=1)
+    positions = close_history(ticks).with_neighbours(with_positions, before=lengths[-1], after=1)
     earned = F.coalesce(F.sum(F.when(F.col("is_long"), F.col("next_return"))), F.lit(0.0))
     held = F.log(F.max_by("close", "minute_start") / F.min_by("close", "minute_start"))
     return (

@@ -83,9 +83,14 @@ def minute_closes(ticks: DataFrame, **aggregates: Column) -> DataFrame:
     return minutes.agg(latest("price").alias("close"), *aliased(aggregates))
 
 
-def close_series(closes: DataFrame) -> Series:
-    """Rows with one ``minute_start`` each per ``id``, as series."""
-    return Series.by_time(closes, ["id"], ["minute_start"], CLOSE_BLOCK)
+def close_series(closes: DataFrame, row_count: int = 0) -> Series:
+    """Rows with one ``minute_start`` each per ``id``, as series in tasks sized for ``row_count`` rows in all."""
+    return Series.by_time(closes, ["id"], ["minute_start"], CLOSE_BLOCK, row_count)
+
+
+def close_history(ticks: DataFrame) -> Series:
+    """The minute closes of ``ticks`` as series. The ticks are counted right away, to size the tasks."""
+    return close_series(minute_closes(ticks), ticks.count())
 
 
 def at_minute(column: str, offset: int, window: WindowSpec) -> Column:

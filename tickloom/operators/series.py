@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import aliased
 from tickloom.functions.time import floor_micros, micros
 from tickloom.operators.joins import join_null_safe
+from tickloom.operators.tasks import in_bounded_tasks
 
 BLOCK = "_block"
 
@@ -72,23 +73,36 @@ class Series:
     Rows that tie on ``keys`` and ``order`` must be copies of each other. If ``rows`` has a ``BLOCK`` column, that must
     never decrease along a series; without one, each series is a single block. Keys may be null unless there are blocks
     and ``few_blocks`` is false. That flag promises that one row per block is small enough to broadcast.
+    ``row_count`` is the number of rows that the tasks were sized for, or 0 if that was left to Spark.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     few_blocks: bool = False
+    row_count: int = 0
 
     @classmethod
-    def in_blocks(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column) -> Series:
-        """Cut each series wherever the integer ``block`` changes."""
+    def whole(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int) -> Series:
+        """Leave each series in one piece, in tasks that are sized for ``row_count`` rows in all."""
+        return cls(in_bounded_tasks(rows, keys, row_count), keys, order, row_count=row_count)
+
+    @classmethod
+    def in_blocks(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, row_count: int = 0
+    ) -> Series:
+        """Cut each series wherever the integer ``block`` changes. Tasks are sized for ``row_count`` rows in all."""
         # Joining on a nullable block would add a filter to one side only, and the sides would not share their shuffle.
-        return cls(rows.withColumn(BLOCK, F.coalesce(block, F.lit(_BLOCK_OF_NULLS))), keys, order)
+        block = F.coalesce(block, F.lit(_BLOCK_OF_NULLS))
+        dealt = in_bounded_tasks(rows, [*keys, block], row_count)
+        return cls(dealt.withColumn(BLOCK, block), keys, order, row_count=row_count)
 
     @classmethod
-    def by_time(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], width: timedelta) -> Series:
+    def by_time(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], width: timedelta, row_count: int = 0
+    ) -> Series:
         """Cut each series, whose first ``order`` column is a time, into blocks of ``width``."""
-        return cls.in_blocks(rows, keys, order, floor_micros(F.unix_micros(order[0]), width))
+        return cls.in_blocks(rows, keys, order, floor_micros(F.unix_micros(order[0]), width), row_count)
 
     @property
     def is_cut(self) -> bool:

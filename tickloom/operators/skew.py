@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.joins import join_null_safe
 from tickloom.operators.series import BLOCK, Series
+from tickloom.operators.tasks import rows_per_task
 from tickloom.sources.workspace import cached, frozen, materialize
 
 MIN_HOT_ROWS_SETTING = "spark.tickloom.minHotRows"
@@ -18,10 +19,8 @@ MIN_HOT_ROWS_SETTING = "spark.tickloom.minHotRows"
 
 _DEFAULT_MIN_HOT_ROWS = 100_000
 
-# A key is hot if it has more than a share of the rows: what falls to one core, or this many if that is less. On a very
-# large table the share grows again, so that there are never more than _MAX_HOT_KEYS.
-_LARGE_SHARE_ROWS = 2_000_000
-
+# A key is hot if it has more than a share of the rows: what falls to one core, or to one task if that is less. On a
+# very large table the share grows again, so that there are never more than _MAX_HOT_KEYS.
 _BLOCKS_PER_SHARE = 4
 _SAMPLES_PER_BLOCK = 8
 
@@ -47,12 +46,14 @@ def over_series(
     Blocks of fixed time suit series with at most one row per second. This is for those without such a bound, where one
     coin, one instant or one repeated row can be most of a table.
 
-    To choose the cuts, ``source`` is sampled right away, so materialize it first if it is costly. Steps that work row
-    by row, such as parsing, belong in ``prepare``, which that pass applies only to the sample.
+    To choose the cuts and the number of tasks, ``source`` is sampled right away, so materialize it first if it is
+    costly. Steps that work row by row, such as parsing, belong in ``prepare``, which that pass applies only to the
+    sample.
     """
-    rows, cuts = prepare(source), _choose_cuts(source, prepare, keys, order)
+    rows = prepare(source)
+    row_count, cuts = _size_and_cuts(source, prepare, keys, order)
     if cuts is None:
-        return compute(Series(rows, keys, order))
+        return compute(Series.whole(rows, keys, order, row_count))
 
     # A filter, unlike a join, is pushed down to the scan. A cold key that shares a hash just takes the other route.
     hashes, cut_counts = zip(*cuts.select(F.xxhash64(*keys), F.array_size(_CUTS)).collect())
@@ -62,8 +63,9 @@ def over_series(
     blocks = materialize(_with_blocks(rows.where(is_hot), keys, order, cuts, max(cut_counts)))
 
     # Hot rows compress so well that, without a set number of tasks, adaptive execution would put them together again.
-    hot = Series(blocks.repartition(sum(cut_counts) + len(hashes), *keys, BLOCK), keys, order, few_blocks=True)
-    return compute(Series(rows.where(~is_hot), keys, order)).unionByName(compute(hot))
+    dealt = blocks.repartition(sum(cut_counts) + len(hashes), *keys, BLOCK)
+    hot = Series(dealt, keys, order, few_blocks=True, row_count=row_count)
+    return compute(Series.whole(rows.where(~is_hot), keys, order, row_count)).unionByName(compute(hot))
 
 
 def join_salted(
@@ -98,10 +100,10 @@ def _with_position(rows: DataFrame, order: Sequence[str], seed: int) -> DataFram
     return rows.withColumn(_POSITION, F.struct(*order, F.rand(seed).alias("_lot")))
 
 
-def _choose_cuts(
+def _size_and_cuts(
     source: DataFrame, prepare: Callable[[DataFrame], DataFrame], keys: Sequence[str], order: Sequence[str]
-) -> DataFrame | None:
-    """One row per hot key with the ascending positions at which to cut it, or ``None`` if no key is hot."""
+) -> tuple[int, DataFrame | None]:
+    """About how many rows there are, and the ascending positions at which to cut each hot key, if there is one."""
     min_hot_rows, cores = _min_hot_rows(source), source.sparkSession.sparkContext.defaultParallelism
     samples_per_share = _SAMPLES_PER_BLOCK * _BLOCKS_PER_SHARE
     rate = min(1.0, samples_per_share / min_hot_rows)
@@ -111,9 +113,10 @@ def _choose_cuts(
         # All sizes from here on are counted in sampled rows.
         sizes = sample.groupBy(*keys).count()
         total, largest = (size or 0 for size in sizes.select(F.sum("count"), F.max("count")).first())
-        share = max(min(total / cores, _LARGE_SHARE_ROWS * rate), min_hot_rows * rate, total / _MAX_HOT_KEYS)
+        row_count, task_size = round(total / rate), rows_per_task(source.sparkSession) * rate
+        share = max(min(total / cores, task_size), min_hot_rows * rate, total / _MAX_HOT_KEYS)
         if largest <= share:
-            return None
+            return row_count, None
 
         # Thinning leaves a few positions per block, so even the hottest key has a bounded number to sort.
         thinning = min(1.0, samples_per_share / share)
@@ -123,7 +126,7 @@ def _choose_cuts(
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(_POSITION))
         chosen = candidates.withColumn("_is_cut", F.pmod(place, F.lit(stride)) == 0).where("_is_cut")
         cuts = frozen(chosen.groupBy(*keys).agg(F.sort_array(F.collect_list(_POSITION)).alias(_CUTS)))
-    return None if cuts.isEmpty() else cuts
+    return row_count, None if cuts.isEmpty() else cuts
 
 
 def _with_blocks(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import add_all
+from tickloom.operators.tasks import in_bounded_tasks
 
 # What a stretch leaves of a term at the least. Its square is about the smallest double.
 _STRETCH_WEIGHT = 1e-150
@@ -37,9 +38,17 @@ class Decayed(NamedTuple):
 
 
 def with_decayed_sums(
-    rows: DataFrame, keys: Sequence[str], place: str, sums: Mapping[str, Decayed], block_rows: int = _MIN_BLOCK_ROWS
+    rows: DataFrame,
+    keys: Sequence[str],
+    place: str,
+    sums: Mapping[str, Decayed],
+    block_rows: int = _MIN_BLOCK_ROWS,
+    row_count: int = 0,
 ) -> DataFrame:
-    """Add the level of each recurrence to series whose rows are numbered from 1, without gaps, in ``place``."""
+    """Add the level of each recurrence to series whose rows are numbered from 1, without gaps, in ``place``.
+
+    Given a ``row_count``, the blocks are dealt to tasks that are sized for so many rows in all.
+    """
     length = min(recurrence.stretch_rows for recurrence in sums.values())
     overlap = 2 * max(recurrence.stretch_rows for recurrence in sums.values())
     index = F.col(place) - 1
@@ -47,6 +56,7 @@ def with_decayed_sums(
 
     home, needed_in = (F.floor((index + ahead) / max(block_rows, overlap)) for ahead in (0, overlap))
     copies = rows.withColumn("_part", F.explode(F.sequence(home, needed_in)))
+    copies = in_bounded_tasks(copies, [*keys, "_part"], row_count)
     terms = {name: term / F.pow(decay, offset) for name, (term, decay) in sums.items()}
     scaled = copies.withColumns({"_stretch": F.floor(index / length), **terms})
 
