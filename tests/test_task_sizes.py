@@ -67,3 +67,10 @@ def test_a_series_too_long_for_a_task_is_cut_even_if_it_is_a_small_share(spark,
     found = [size for (size,) in records(over_series(stored, ["id"], ["timestamp"], sizes))]
     assert sum(found) == TICK_COUNT
     assert max(found) <= ROWS_PER_TASK
+
+
+@pytest.mark.parametrize(
+    "name", ["ohlc_candles", "timed_price_changes", "resampled_prices", "rolling_day_range", "approx_chart_points"]
+)
+def test_charts_are_drawn_in_more_tasks_than_cores(in_small_tasks, name):
+    assert largest_share(in_small_tasks(name), F.spark_partition_id()) < 0.15

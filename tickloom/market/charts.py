@@ -1,4 +1,7 @@
-"""Price series reshaped by the clock: candles, regular grids, true-time changes, rolling ranges and thinned lines."""
+"""Price series reshaped by the clock: candles, regular grids, true-time changes, rolling ranges and thinned lines.
+
+Each function counts its ticks right away, to size its tasks. Materialize them first if they are costly.
+"""
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
@@ -12,6 +15,7 @@ from tickloom.functions.numbers import percent_change
 from tickloom.functions.time import DAY, HOUR, MINUTE, SECOND, floor_micros, floor_time, micros, shift_time
 from tickloom.market.ticks import LOOKBACK, POINT_BLOCK, POLL_INTERVAL, price_points
 from tickloom.operators.series import with_time_frames
+from tickloom.operators.tasks import in_bounded_tasks
 from tickloom.operators.walks import walk_groups
 
 CANDLE_WIDTHS = (MINUTE, 5 * MINUTE, HOUR, DAY)
@@ -26,6 +30,7 @@ def candles(ticks: DataFrame, widths: Sequence[timedelta] = CANDLE_WIDTHS) -> Da
     block = floor_time("timestamp", math.lcm(*(width // MINUTE for width in widths)) * MINUTE)
     price = F.col("price")
     points = price_points(ticks).withColumn("block", block).repartition("id", "block")
+    points = in_bounded_tasks(points, ["id", "block"], ticks.count())
     single = points.withColumns({"open": price, "high": price, "low": price, "close": price, "point_count": F.lit(1)})
     minutes = _rolled_up(single, "timestamp", floor_time("timestamp", MINUTE).alias("minute"))
     buckets = [
@@ -61,8 +66,8 @@ def changes_over_time(
         return rows.withColumns(bases)
 
     reach = [end for horizon in horizons.values() for end in (-horizon - tolerance, -horizon)]
-    width = max(POINT_BLOCK, tolerance)
-    based = with_time_frames(price_points(ticks), ["id"], "timestamp", with_bases, reach=reach, width=width)
+    points, width = price_points(ticks), max(POINT_BLOCK, tolerance)
+    based = with_time_frames(points, ["id"], "timestamp", with_bases, reach=reach, width=width, row_count=ticks.count())
     return based.withColumns({name: percent_change(F.col("price"), F.col(name)) for name in horizons})
 
 
@@ -73,7 +78,7 @@ def regular_grid(ticks: DataFrame, step: timedelta = POLL_INTERVAL, max_age: tim
     last = F.least(F.unix_micros("next_time") - 1, start + micros(max_age))
     grid = F.explode(F.when(first <= last, F.sequence(first, last, F.lit(length))))
     return (
-        _with_next_time(price_points(ticks), max_age)
+        _points_with_next_time(ticks, max_age)
         .select("id", grid.alias("grid_time"), "price", F.col("timestamp").alias("source_time"))
         .withColumn("grid_time", F.timestamp_micros("grid_time"))
     )
@@ -86,7 +91,7 @@ def time_weighted_averages(ticks: DataFrame, max_age: timedelta = LOOKBACK) -> D
     hours = F.explode(F.sequence(floor_micros(start, HOUR), end - 1, F.lit(micros(HOUR))))
     stood = F.least(end, hour + micros(HOUR)) - F.greatest(start, hour)
     return (
-        _with_next_time(price_points(ticks), max_age)
+        _points_with_next_time(ticks, max_age)
         .withColumn("hour", hours)
         .groupBy("id", F.timestamp_micros(hour).alias("hour_start"))
         .agg(
@@ -96,13 +101,14 @@ def time_weighted_averages(ticks: DataFrame, max_age: timedelta = LOOKBACK) -> D
     )
 
 
-def _with_next_time(points: DataFrame, within: timedelta) -> DataFrame:
-    """Add the time of the coin's next point. It may be null if that is further away than ``within``."""
+def _points_with_next_time(ticks: DataFrame, within: timedelta) -> DataFrame:
+    """Each point with the time of its coin's next one. It may be null if that is further away than ``within``."""
 
     def derive(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumn("next_time", F.lead("timestamp").over(window))
 
-    return with_time_frames(points, ["id"], "timestamp", derive, reach=[within], width=max(POINT_BLOCK, within))
+    points, width = price_points(ticks), max(POINT_BLOCK, within)
+    return with_time_frames(points, ["id"], "timestamp", derive, reach=[within], width=width, row_count=ticks.count())
 
 
 def rolling_range(ticks: DataFrame, hours: int = 24) -> DataFrame:
@@ -127,6 +133,7 @@ def rolling_range(ticks: DataFrame, hours: int = 24) -> DataFrame:
     whole_hours = sent.select("id", F.col("hour") + F.col("offset"), "high", "low", "points", F.lit("leaving"))
 
     rows = own.union(leaving).union(whole_hours).withColumn("hour", floor_micros(F.col("moment"), HOUR))
+    rows = in_bounded_tasks(rows, ["id", "hour"], 2 * ticks.count())
     block = Window.partitionBy("id", "hour")
     frames = {
         "own": block.orderBy("moment").rowsBetween(Window.unboundedPreceding, -1),
@@ -180,5 +187,6 @@ def thinned_lines(ticks: DataFrame, tolerance: float = 0.005) -> DataFrame:
 
     moment = F.unix_micros("timestamp")
     points = price_points(ticks).withColumns({"day": floor_micros(moment, DAY), "moment": moment})
-    kept = walk_groups(points, ["id", "day"], ["moment", "price"], ends_of_stretches, "moment bigint, price double")
+    output = "moment bigint, price double"
+    kept = walk_groups(points, ["id", "day"], ["moment", "price"], ends_of_stretches, output, ticks.count())
     return kept.select("id", F.timestamp_micros("moment").alias("timestamp"), "price")

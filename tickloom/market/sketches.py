@@ -32,7 +32,9 @@ def move_quantiles(
         return rows.withColumn("move", F.when(is_recent, (F.col("price") - base) / base * 100))
 
     width = max(POINT_BLOCK, max_gap)
-    points = with_time_frames(price_points(ticks), ["id"], "timestamp", with_move, reach=[-max_gap], width=width)
+    points = with_time_frames(
+        price_points(ticks), ["id"], "timestamp", with_move, reach=[-max_gap], width=width, row_count=ticks.count()
+    )
     quantiles = F.percentile_approx("move", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     hours = (
         points.where(F.col("move").isNotNull())

@@ -199,16 +199,25 @@ def _up_to(window: WindowSpec, end: int) -> WindowSpec:
 
 
 def with_time_frames(
-    rows: DataFrame, keys: Sequence[str], time: str, derive: Derive, *, reach: Sequence[timedelta], width: timedelta
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    derive: Derive,
+    *,
+    reach: Sequence[timedelta],
+    width: timedelta,
+    row_count: int = 0,
 ) -> DataFrame:
     """Apply ``derive``, which looks a bounded time away from each row, in blocks of ``width`` and in one shuffle.
 
     ``reach`` lists the ends of the stretches it looks at, relative to the row: ``[-MINUTE]`` for the minute before it.
     No stretch may be longer than ``width``. The window is ordered by microseconds, so it takes range frames.
+    Given a ``row_count``, the tasks are sized for so many rows in all.
     """
     moment = F.unix_micros(time)
     home = floor_micros(moment, width)
     needed_in = F.array_distinct(F.array(home, *(floor_micros(moment - micros(end), width) for end in reach)))
     window = Window.partitionBy(*keys, BLOCK).orderBy("_moment")
     copies = rows.select("*", F.explode(needed_in).alias(BLOCK), moment.alias("_moment"))
-    return derive(copies, window).where(F.col(BLOCK) == home).drop(BLOCK, "_moment")
+    dealt = in_bounded_tasks(copies, [*keys, BLOCK], row_count)
+    return derive(dealt, window).where(F.col(BLOCK) == home).drop(BLOCK, "_moment")

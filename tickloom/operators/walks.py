@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickloom.operators.tasks import in_bounded_tasks
+
 _BATCH_ROWS = 10_000
 
 
@@ -25,11 +27,13 @@ def walk_groups(
     values: Sequence[str],
     walk: Callable[[Iterator[tuple]], Iterable[tuple]],
     output: str,
+    row_count: int = 0,
 ) -> DataFrame:
     """Feed ``walk`` the non-null ``values`` of each group in ascending order, and return the keys with what it yields.
 
     ``output`` declares the yielded columns. Rows are streamed, so a group is never held in memory and many small groups
     cost no more than a few large ones. A group does run in one task: the caller must choose keys that bound its size.
+    Given a ``row_count``, the tasks are sized for so many rows in all.
     """
     schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(output)])
     arrow_schema = to_arrow_schema(schema)
@@ -42,7 +46,7 @@ def walk_groups(
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
     ship_library()
-    grouped = rows.select(*keys, *values).repartition(*keys)
+    grouped = in_bounded_tasks(rows.select(*keys, *values).repartition(*keys), keys, row_count)
     return grouped.sortWithinPartitions(*keys, *values).mapInArrow(walk_partition, schema)
 
 
