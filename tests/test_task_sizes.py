@@ -74,3 +74,7 @@ def test_a_series_too_long_for_a_task_is_cut_even_if_it_is_a_small_share(spark,
 )
 def test_charts_are_drawn_in_more_tasks_than_cores(in_small_tasks, name):
     assert largest_share(in_small_tasks(name), F.spark_partition_id()) < 0.15
+
+
+def test_cycles_are_appended_by_more_tasks_than_cores(in_small_tasks):
+    assert largest_share(in_small_tasks("scheduled_cycles"), F.input_file_name()) < 0.15
