@@ -78,3 +78,7 @@ def test_charts_are_drawn_in_more_tasks_than_cores(in_small_tasks, name):
 
 def test_cycles_are_appended_by_more_tasks_than_cores(in_small_tasks):
     assert largest_share(in_small_tasks("scheduled_cycles"), F.input_file_name()) < 0.15
+
+
+def test_cycles_are_loaded_once_by_more_tasks_than_cores(in_small_tasks):
+    assert largest_share(in_small_tasks("metrics_upsert"), F.input_file_name()) < 0.15
