@@ -82,3 +82,13 @@ def test_cycles_are_appended_by_more_tasks_than_cores(in_small_tasks):
 
 def test_cycles_are_loaded_once_by_more_tasks_than_cores(in_small_tasks):
     assert largest_share(in_small_tasks("metrics_upsert"), F.input_file_name()) < 0.15
+
+
+@pytest.mark.parametrize("name", ["max_drawdown", "price_spikes"])
+def test_series_of_points_are_windowed_in_more_tasks_than_cores(spark, in_small_tasks, name):
+    found, tracker = in_small_tasks(name), spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    found.write.format("noop").mode("append").save()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup() if job not in earlier]
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) >= TICK_COUNT / ROWS_PER_TASK

@@ -30,7 +30,7 @@ def stored_per_coin(ticks: DataFrame) -> DataFrame:
 def ticker_periods(ticks: DataFrame) -> DataFrame:
     """One numbered ``version`` per unbroken run of a coin's symbol, valid until the next one starts."""
     named = identified_ticks(ticks.where(F.col("symbol").isNotNull()))
-    symbols = point_series(named.groupBy("id", "timestamp").agg(F.max("symbol").alias("symbol")))
+    symbols = point_series(named.groupBy("id", "timestamp").agg(F.max("symbol").alias("symbol")), ticks.count())
     placed = symbols.with_totals(
         place=row_place(),
         size=series_sum(F.lit(1)),

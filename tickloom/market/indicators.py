@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import zero_below
 from tickloom.market.metrics import Metrics
-from tickloom.market.ticks import close_history, point_series, price_points, priced_ticks
+from tickloom.market.ticks import close_history, point_history, point_series, priced_ticks
 from tickloom.operators.series import Series, row_place, running_max
 from tickloom.operators.skew import over_series
 from tickloom.operators.smoothing import Decayed, with_decayed_sums
@@ -122,7 +122,7 @@ def crossovers(ticks: DataFrame) -> DataFrame:
     def with_previous(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumn("previous", F.lag("direction").over(window))
 
-    sided = point_series(price_points(ticks)).with_neighbours(with_direction, before=averages.reach)
+    sided = point_history(ticks).with_neighbours(with_direction, before=averages.reach)
     sided = materialize(sided.where(F.col("direction").isNotNull()).drop("oldest"))
     pairs = point_series(sided).with_neighbours(with_previous, before=1)
     turns = pairs.where(F.col("direction") != F.col("previous"))

@@ -14,8 +14,7 @@ from tickloom.market.ticks import (
     POLL_INTERVAL,
     TICK_ORDER,
     identified_ticks,
-    point_series,
-    price_points,
+    point_history,
     with_typed_time,
 )
 from tickloom.operators.series import Series
@@ -125,4 +124,4 @@ class SpikeRule:
 
 def bad_prints(ticks: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFrame:
     """The price points that are spikes."""
-    return rule.rate(point_series(price_points(ticks))).where(rule.is_spike)
+    return rule.rate(point_history(ticks)).where(rule.is_spike)

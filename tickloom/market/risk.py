@@ -7,7 +7,7 @@ from tickloom.feed.watchlists import watchlist_entries
 from tickloom.functions.numbers import correlation, varies
 from tickloom.functions.time import DAY, HOUR, MINUTE, floor_time
 from tickloom.market.comovement import hourly_vectors
-from tickloom.market.ticks import minute_returns, point_series, price_points
+from tickloom.market.ticks import minute_returns, point_history
 from tickloom.operators.medians import flagged_median, with_median_flag
 from tickloom.operators.series import Series, row_place, running_max, series_sum
 from tickloom.operators.skew import join_salted, over_series
@@ -37,7 +37,7 @@ def worst_falls(ticks: DataFrame) -> DataFrame:
     earliness = (-F.unix_micros(time)).alias("earliness")
 
     # An episode is named after the last time the price stood at its peak, and ends with the point that regains it.
-    points = point_series(price_points(ticks)).with_totals(
+    points = point_history(ticks).with_totals(
         peak=running_max(F.struct(price, earliness, time)),
         episode=running_max(F.struct(price, time), inclusive=False),
     )

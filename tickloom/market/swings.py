@@ -14,8 +14,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.market.ticks import point_series, price_points
-from tickloom.operators.series import row_place, running_max
+from tickloom.market.ticks import point_history, point_series
+from tickloom.operators.series import Series, row_place, running_max
 from tickloom.operators.walks import walk_groups
 from tickloom.sources.workspace import materialize
 
@@ -38,21 +38,23 @@ def swings(ticks: DataFrame, reversal: float = 0.01) -> DataFrame:
             elif price > extreme if rising else price < extreme:
                 extreme_at, extreme = moment, price
 
+    history = point_history(ticks)
     found = walk_groups(
-        _legs(price_points(ticks), fall, rise),
+        _legs(history, fall, rise),
         ["id", "leg"],
         ["moment", "price"],
         confirmed_extremes,
         "kind string, timestamp bigint, price double, confirmed_at bigint",
+        history.row_count,
     )
     timed = materialize(found.withColumns({name: F.timestamp_micros(name) for name in ("timestamp", "confirmed_at")}))
     numbered = point_series(timed).with_totals(swing_no=row_place()).to_frame()
     return numbered.select("id", "swing_no", "kind", "timestamp", "price", "confirmed_at")
 
 
-def _legs(points: DataFrame, fall: float, rise: float) -> DataFrame:
+def _legs(points: Series, fall: float, rise: float) -> DataFrame:
     """The points that can matter, each under its ``leg``. One that starts a leg also ends the leg before."""
-    series = point_series(points.withColumn("moment", F.unix_micros("timestamp")))
+    series = points.with_columns(moment=F.unix_micros("timestamp"))
     earlier = series.block_window.rowsBetween(Window.unboundedPreceding, -1)
     price, low, high = F.col("price"), F.col("low"), F.col("high")
     climb = price / low

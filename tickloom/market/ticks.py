@@ -72,9 +72,14 @@ def price_points(ticks: DataFrame) -> DataFrame:
     return priced_ticks(ticks).groupBy("id", "timestamp").agg(F.max("price").alias("price"))
 
 
-def point_series(points: DataFrame) -> Series:
-    """Rows with one ``timestamp`` each per ``id``, as series."""
-    return Series.by_time(points, ["id"], ["timestamp"], POINT_BLOCK)
+def point_series(points: DataFrame, row_count: int = 0) -> Series:
+    """Rows with one ``timestamp`` each per ``id``, as series in tasks sized for ``row_count`` rows in all."""
+    return Series.by_time(points, ["id"], ["timestamp"], POINT_BLOCK, row_count)
+
+
+def point_history(ticks: DataFrame) -> Series:
+    """The price points of ``ticks`` as series. The ticks are counted right away, to size the tasks."""
+    return point_series(price_points(ticks), ticks.count())
 
 
 def minute_closes(ticks: DataFrame, **aggregates: Column) -> DataFrame:
