@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.samples import at, envelope, messages, records, stamp
+from tickloom.jobs.curation import judge_ticks
 from tickloom.market.boards import leaderboards
 from tickloom.market.metrics import with_metrics
 from tickloom.market.ticks import recent_prices
@@ -45,6 +46,12 @@ def test_all_five_metrics_take_one_shuffle_and_one_window(lookback, plan_of):
     assert (plan.count("Exchange"), plan.count("Window [")) == (1, 1)
 
 
+def test_all_verdicts_on_ticks_take_one_scan_one_shuffle_and_one_sort(spark, small_dataset, plan_of):
+    plan = plan_of(judge_ticks(read_table(spark, small_dataset, "ticks")))
+    assert "ticks.parquet" in plan
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Sort [")) == (1, 1, 1)
+
+
 def test_leaderboards_cut_each_partition_down_before_both_shuffles(lookback, plan_of):
     plan = plan_of(leaderboards(lookback))
     assert len(re.findall(r"WindowGroupLimit .*Partial", plan)) == plan.count("Exchange") == 2

@@ -1,5 +1,6 @@
 """Versioned tables, and the upkeep jobs that write them."""
 
+import math
 import re
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from tickloom.jobs import backfill, curation, maintenance
 from tickloom.jobs.restatement import MetricHistory
 from tickloom.market.metrics import Metrics
 from tickloom.market.ticks import point_series, price_points, recent_prices
+from tickloom.operators.skew import MIN_HOT_ROWS_SETTING
 from tickloom.sources import versioned
 from tickloom.sources.outputs import replace_table
 from tickloom.sources.tick_table import TickTable
@@ -156,6 +158,35 @@ def test_curation_gives_each_tick_the_first_verdict_that_applies(spark, tmp_path
     assert recent_prices(TickTable(f"{tmp_path}/ticks").read(spark, since=at(0)), at(420)).count() == 6
 
 
+@pytest.mark.parametrize("min_hot_rows", [100_000, 4], ids=["whole series", "series in blocks"])
+def test_curation_looks_past_faulty_ticks_and_spikes(spark, tmp_path, session_settings, min_hot_rows):
+    session_settings({MIN_HOT_ROWS_SETTING: str(min_hot_rows)})
+    # Made-up ticks: each sound price stands among faulty ones, and the highest price of one instant is a spike.
+    stored = ticks(
+        spark,
+        series("alpha", [10.0] * 12),
+        series("alpha", [10.5, 10.5, 99.0, 1.0], start=150, step=0),
+        series(" Alpha", [500.0] * 36, step=10, last_updated=stamp(-DAY)),
+        series("alpha", [0.0, None, -1.0, math.nan, math.inf, 0.0] * 2),
+        series("copied", [7.0] * 80, step=0),
+        series(None, [0.0, None, 1.0, 9.0] * 20),
+        [("n/a", "alpha", None, 500.0), (None,)] * 2,
+    )
+    tables = curation.curate(stored, str(tmp_path))
+    faults = {"bad_time": 4, "no_id": 80, "bad_price": 12, "untimely": 36, "spike": 2, "repeat": 81}
+    assert tables.counts == {"kept": 13, **faults}
+    assert dict(records(tables.quarantine.groupBy("verdict").count())) == faults
+    assert records(tables.ticks.where("price != 10"), "id", "timestamp", "price") == [
+        ("alpha", at(150), 10.5),
+        ("copied", at(0), 7.0),
+    ]
+
+
+def test_curating_no_ticks_counts_none(spark, tmp_path):
+    tables = curation.curate(ticks(spark), str(tmp_path))
+    assert (tables.counts, tables.ticks.count(), tables.quarantine.count()) == ({}, 0, 0)
+
+
 def test_merging_the_same_messages_again_changes_nothing(spark, tmp_path):
     stored = ticks(spark, series("changed", [1.0]), series("erased", [1.0]), series("filled", [None]))
     prices = {"changed": 0.5, "erased": None, "filled": 2.0, "new": 3.0}

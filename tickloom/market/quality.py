@@ -114,12 +114,13 @@ class SpikeRule:
             median = sorted_median(F.sort_array(F.array(*near), asc=False), count)
 
             # A price in line with all its neighbours is in line with their median, so few neighbourhoods need sorting.
-            is_suspect = (price / F.least(*near) > highest) | (price / F.greatest(*near) < lowest)
+            to_least, to_greatest = F.try_divide(price, F.least(*near)), F.try_divide(price, F.greatest(*near))
+            is_suspect = (to_least > highest) | (to_greatest < lowest)
             local_median = F.when(is_suspect & (count >= self.min_points), median).alias("local_median")
             return rows.withColumns(near).select(*rows.columns, local_median)
 
         points = series.with_neighbours(with_median, before=self.side_points, after=self.side_points)
-        return points.withColumn("ratio", price / F.col("local_median"))
+        return points.withColumn("ratio", F.try_divide(price, "local_median"))
 
 
 def bad_prints(ticks: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFrame:

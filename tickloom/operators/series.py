@@ -130,6 +130,17 @@ class Series:
         """Add columns that are computed row by row, or over ``block_window``."""
         return self.with_rows(self.rows.withColumns(columns))
 
+    def split_by(self, column: str) -> Series:
+        """One series for each value of ``column`` in each of these. The rows keep their blocks and their tasks."""
+        return replace(self, keys=[*self.keys, column], order=[name for name in self.order if name != column])
+
+    def through(self, step: Callable[[Series], DataFrame]) -> Series:
+        """The rows that ``step`` returns, back in their blocks. It must pass on the columns that it does not know."""
+        if not self.is_cut:
+            return self.with_rows(step(self))
+        rows = step(self.with_columns(_home=F.col(BLOCK))).withColumnRenamed("_home", BLOCK)
+        return self.with_rows(in_bounded_tasks(rows, self._block_keys, self.row_count))
+
     def with_ties_merged(self, **aggregates: Column) -> Series:
         """Aggregate the rows that tie on ``order``. They must be few, as this shares the shuffle of the windows."""
         together = self.rows.repartition(*self._block_keys)
