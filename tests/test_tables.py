@@ -1,6 +1,7 @@
 """Versioned tables, and the upkeep jobs that write them."""
 
 import math
+import random
 import re
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from tickloom.jobs import backfill, curation, maintenance
 from tickloom.jobs.restatement import MetricHistory
 from tickloom.market.metrics import Metrics
 from tickloom.market.ticks import point_series, price_points, recent_prices
+from tickloom.operators.series import Series
 from tickloom.operators.skew import MIN_HOT_ROWS_SETTING
 from tickloom.sources import versioned
 from tickloom.sources.outputs import replace_table
@@ -225,6 +227,61 @@ def test_a_late_point_restates_the_rows_that_look_back_at_it_across_any_gap(spar
     assert history.update(price_points(late)).count() == 0
 
 
+def test_points_in_any_order_restate_exactly_the_rows_that_change(spark, tmp_path):
+    # Made-up ticks: late, repeated and raised prices, in blocks that hold from one point to hundreds.
+    chance, history = random.Random(1), MetricHistory(spark, str(tmp_path))
+    unusable = [*series(None, [1.0]), *series("dense", [None, 0.0, math.nan]), ("n/a", "dense", None, 9.0)]
+
+    def scattered(count: int, **steps: int) -> list[dict]:
+        times = [(coin, step * chance.randrange(900)) for coin, step in steps.items() for _ in range(count)]
+        return [tick for coin, time in times for tick in series(coin, [chance.choice([2.0, 2.0, 3.0, 5.0])], time)]
+
+    batches = [
+        scattered(600, dense=60, middling=1_500, sparse=20_000) + series("edge", [1.0] * 720, step=60),
+        scattered(12, dense=60, middling=1_500, sparse=20_000, newcomer=60) + series("edge", [2.0], start=21_599),
+        series("dense", [4.0] * 15, start=DAY) + series("newcomer", [4.0], start=-DAY) + series("single", [4.0] * 2),
+    ]
+    seen, before = [], {}
+    for batch in batches:
+        seen += batch
+        written = history.update(price_points(ticks(spark, batch, batch, unusable)))
+        from_scratch = Metrics().over(point_series(price_points(ticks(spark, seen))))
+        after = {row[:2]: row for row in records(from_scratch)}
+        changed = {key: row for key, row in after.items() if row != before.get(key)}
+        expected = [(*row, "restated" if key in before else "new") for key, row in changed.items()]
+        assert records(written, *from_scratch.columns, "status") == expected
+        before = after
+    assert history.update(price_points(ticks(spark, unusable))).count() == 0
+    assert records(history.read(), *from_scratch.columns) == list(after.values())
+
+
+def test_a_late_point_has_only_the_rows_around_it_measured_again(spark, tmp_path, monkeypatch):
+    history, windowed, with_neighbours = MetricHistory(spark, str(tmp_path)), [], Series.with_neighbours
+    history.update(price_points(ticks(spark, series("alpha", range(100, 700)))))
+
+    def counted(points: Series, *args, **options):
+        windowed.append(points.rows.count())
+        return with_neighbours(points, *args, **options)
+
+    monkeypatch.setattr(Series, "with_neighbours", counted)
+    assert history.update(price_points(ticks(spark, series("alpha", [1.0], start=601)))).count() == 11
+    assert 0 < sum(windowed) < 50
+
+
+def test_the_first_points_of_a_history_are_read_once_without_a_cache(spark, tmp_path, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    stored = ticks(spark, series("alpha", range(100, 150), step=3_600))
+    monkeypatch.setattr(type(stored), "persist", lambda rows: pytest.fail("The whole history was cached"))
+    written = MetricHistory(spark, str(tmp_path)).update(price_points(stored.mapInArrow(count_rows, stored.schema)))
+    assert written.count() == rows_read.value == 50
+
+
 def test_a_flat_folder_of_ticks_can_be_read_as_the_tick_table(spark, tmp_path):
     stored = ticks(spark, series("alpha", [1.0, 2.0]))
     stored.write.parquet(f"{tmp_path}/flat")

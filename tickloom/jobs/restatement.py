Stop late_tick_restatement from redoing work on the whole history

Symptom: late_tick_restatement ran several stages twice and read 2,603 MB, nearly all of it from caches, for 0.09 GB of input.
Evidence: The cache of all points kept the two window branches from sharing a shuffle, so the first load listed the coins and shuffled 3.2 million points twice. The update found each coin's start twice, cached the stored rows before and after merging them, and measured all of them again.
Fix: Each step now runs once. Closing rows come out of the window pass, so the first load needs no cache. An update passes over the stored rows once, and keeps and measures only those near a new or raised price.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1956 -> 1720 s, shuffle 6.19 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 27.52 -> 6.94 GB, longest task 23 -> 33 s, peak JVM execution memory of a task 738 -> 906 MB; at 6 GB of input CPU 7146 -> 6459 s, shuffle 36.43 -> 28.41 GB, spill 1.22 -> 0.00 GB, read 124.56 -> 41.14 GB, longest task 18 -> 26 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 1619 -> 1417 s, shuffle 5.47 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 23.89 -> 6.75 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 738 -> 872 MB.

@@ -3,6 +3,7 @@
 Metrics look a few rows back, but "a few rows" can be any length of time. So every row also stores the prices before it,
 and every coin has a closing row, later than any tick, that holds its last prices. An update therefore reads only its
 own coins, each from its oldest new point on. For a coin whose points come in order, that is the closing row alone.
+Of the rows that it reads, it measures again only those near a new or raised price.
 """
 
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.time import DAY, micros
 from tickloom.market.metrics import Metrics
 from tickloom.market.ticks import point_series
-from tickloom.operators.series import Series
+from tickloom.operators.series import Derive, Series
 from tickloom.sources import pruning
 from tickloom.sources.versioned import VersionedTable
 from tickloom.sources.workspace import cached
@@ -51,17 +52,16 @@ class MetricHistory:
         """
         version = self._table.next_version() if version is None else version
         table = self._table.at(version)
-        closing_rows = points.select("id").distinct().select("id", _closing_time())
-        incoming = points.unionByName(closing_rows, allowMissingColumns=True)
-        with cached(points):
-            if table.exists():
-                starts = points.groupBy("id").agg(*(F.min("timestamp").alias(name) for name in ("since", "start")))
-                with cached(self._rows_from(starts, table)) as stored:
-                    merged = self._beside_stored(incoming, stored)
-                    with cached(merged.rows):
-                        table.write(self._changed_rows(merged))
-            else:
-                table.write(self._measured(point_series(incoming)).withColumn("status", F.lit("new")))
+        if table.exists():
+            with cached(points), cached(_starts(points)) as starts:
+                merged = self._near_news(self._beside_stored(points, self._rows_from(starts, table)))
+                with cached(merged.rows) as rows:
+                    # The write has several readers of these rows, which would all set out to fill an empty cache.
+                    rows.count()
+                    table.write(self._changed_rows(merged))
+        else:
+            # The windows inside the blocks and at their edges share one shuffle, but only if no cache lies beneath it.
+            table.write(self._measured(point_series(points), self._derive).withColumn("status", F.lit("new")))
         return _points_among(table.written_by(version)).where(F.col("status").isNotNull())
 
     @staticmethod
@@ -72,35 +72,63 @@ class MetricHistory:
     def _values(self) -> Column:
         return F.array("price", *self.metrics.names)
 
-    def _beside_stored(self, incoming: DataFrame, stored: DataFrame) -> Series:
-        """Every point of either side with the price that stands now, after the prices that lead up to the first."""
-        leads = stored.groupBy("id", "start").agg(F.min_by("earlier", "timestamp").alias("earlier"))
-        lead_in = leads.select("id", "start", F.posexplode("earlier").alias("age", "price")).select(
-            "id",
-            F.timestamp_micros(F.unix_micros("start") - F.col("age") - 1).alias("timestamp"),
-            "price",
-            F.lit(True).alias("is_lead_in"),
-        )
+    def _beside_stored(self, points: DataFrame, stored: DataFrame) -> Series:
+        """Every point of either side with the price that stands now, and with what was ``stored`` for it."""
         rows = stored.select(*_KEY, "price", F.struct(self._values.alias("values"), "earlier").alias("stored"))
-        for more in (incoming, lead_in):
-            rows = rows.unionByName(more, allowMissingColumns=True)
-        return point_series(rows).with_ties_merged(**{name: F.max(name) for name in ("price", "stored", "is_lead_in")})
+        both = point_series(rows.unionByName(points, allowMissingColumns=True))
+        return both.with_ties_merged(price=F.max("price"), stored=F.max("stored"))
+
+    def _near_news(self, merged: Series) -> Series:
+        """The points within reach of one that ``is_news``, being new or raised, or of either end of their block."""
+        reach, is_news = self.metrics.reach, F.isnull("stored") | ~F.col("price").eqNullSafe(F.col("stored.values")[0])
+        unchanged = F.count_if(~F.col("is_news")).over(merged.block_window.rowsBetween(-reach, reach))
+        rows = merged.rows.withColumn("is_news", is_news).withColumn("is_near", unchanged < 2 * reach + 1)
+        return merged.with_rows(rows.where("is_near").drop("is_near"))
+
+    def _derive(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
+        """Add the metrics, as ``earlier`` the prices that they look back at, the latest first, and ``is_last``."""
+        lags = (F.lag("price", age).over(window) for age in range(1, self.metrics.reach + 1))
+        context = {"earlier": F.array_compact(F.array(*lags)), "is_last": F.lead("timestamp").over(window).isNull()}
+        return self.metrics.derive(rows.withColumns(context), window)
+
+    def _measured(self, series: Series, derive: Derive, lead_in: DataFrame | None = None) -> DataFrame:
+        """The rows of ``series`` with the columns of ``derive``, and a closing row for each coin."""
+        return self._closed(series.with_neighbours(derive, before=self.metrics.reach, after=1, lead_in=lead_in))
+
+    def _closed(self, rows: DataFrame) -> DataFrame:
+        """Put a closing row after each row that ``is_last`` of its coin, unless it is one itself."""
+        is_unclosed, closes = F.col("is_last") & (F.col("timestamp") < _closing_time()), F.col("closes")
+        copies = F.when(is_unclosed, F.lit([False, True])).otherwise(F.lit([False]))
+        last_prices = F.slice(F.array_prepend("earlier", F.col("price")), 1, self.metrics.reach)
+        closing = {"timestamp": _closing_time(), "earlier": last_prices} | dict.fromkeys(["price", *self.metrics.names])
+        columns = {name: F.when(closes, value).otherwise(F.col(name)) for name, value in closing.items()}
+        return rows.withColumn("closes", F.explode(copies)).withColumns(columns).drop("is_last", "closes")
 
-    def _measured(self, series: Series) -> DataFrame:
-        """Add the metrics, and as ``earlier`` the prices that they look back at, the latest first."""
+    def _changed_rows(self, merged: Series) -> DataFrame:
+        """The rows that are new or no longer as stored. One that differs only in its earlier prices has no status."""
 
         def derive(rows: DataFrame, window: WindowSpec) -> DataFrame:
-            lags = (F.lag("price", age).over(window) for age in range(1, self.metrics.reach + 1))
-            return self.metrics.derive(rows.withColumn("earlier", F.array_compact(F.array(*lags))), window)
-
-        return series.with_neighbours(derive, before=self.metrics.reach)
+            sees_news = F.max("is_news").over(window.rowsBetween(-self.metrics.reach, 0))
+            return self._derive(rows.withColumn("sees_news", sees_news), window)
 
-    def _changed_rows(self, merged: Series) -> DataFrame:
-        """The rows that are new or no longer as stored. One that differs only in its earlier prices has no status."""
+        # The other rows stay as stored. They only lend their prices, and may lack some of the points before them.
+        rows = self._measured(merged, derive, _lead_in(merged.rows)).where("sees_news").drop("is_news", "sees_news")
         status = F.when(F.col("stored").isNull(), "new").when(self._values != F.col("stored.values"), "restated")
-        rows = self._measured(merged).where(F.col("is_lead_in").isNull()).withColumn("status", status)
-        changed = rows.where(F.col("status").isNotNull() | (F.col("earlier") != F.col("stored.earlier")))
-        return changed.drop("stored", "is_lead_in")
+        is_changed = F.col("status").isNotNull() | (F.col("earlier") != F.col("stored.earlier"))
+        return rows.withColumn("status", status).where(is_changed).drop("stored")
+
+
+def _starts(points: DataFrame) -> DataFrame:
+    """The oldest time of each coin, as ``since``."""
+    # If these stayed partitioned by coin, adaptive execution could not split a hot coin in a join with them.
+    return points.groupBy("id").agg(F.min("timestamp").alias("since")).hint("rebalance")
+
+
+def _lead_in(merged: DataFrame) -> DataFrame:
+    """The prices before each coin's first point in ``merged``, with their ``age``. Its first stored row has them."""
+    stored = merged.where(F.col("stored").isNotNull())
+    leads = stored.groupBy("id").agg(F.min_by("stored.earlier", "timestamp").alias("earlier"))
+    return leads.select("id", F.posexplode("earlier").alias("age", "price"))
 
 
 def _closing_time() -> Column:

@@ -184,10 +184,18 @@ class Series:
         """The rows with their ``place`` in the series, from 1."""
         return self.with_totals(place=row_place()).to_frame()
 
-    def with_neighbours(self, derive: Derive, *, before: int = 0, after: int = 0) -> DataFrame:
-        """Apply ``derive``, which may look at most ``before`` rows back and ``after`` rows ahead."""
+    def with_neighbours(
+        self, derive: Derive, *, before: int = 0, after: int = 0, lead_in: DataFrame | None = None
+    ) -> DataFrame:
+        """Apply ``derive``, which may look at most ``before`` rows back and ``after`` rows ahead.
+
+        A cut series can continue the rows of ``lead_in``, which are looked at but not returned. They need only the
+        keys, the columns that ``derive`` looks back at, and an ``age`` that is lowest for the latest one.
+        """
         window = self.block_window
         if not self.is_cut:
+            if lead_in is not None:
+                raise ValueError("Only a series in blocks can have a lead-in")
             return derive(self.rows, window)
 
         def among_last(count: int) -> Column:
@@ -201,6 +209,10 @@ class Series:
 
         # The rows that lack neighbours in their own block find them all among the edges of the blocks.
         edges = marked.where((F.col("_place") <= reach) | F.col("_tail"))
+        if lead_in is not None:
+            # Having no block, these come first.
+            edges = edges.unionByName(lead_in.withColumn("_place", -F.col("age")).drop("age"), allowMissingColumns=True)
+            lacks_neighbours &= F.col(BLOCK).isNotNull()
         outer = derive(edges, Window.partitionBy(*self.keys).orderBy(BLOCK, "_place")).where(lacks_neighbours)
         return inner.unionByName(outer).drop(BLOCK, *marks)
 
