@@ -1,8 +1,10 @@
 """Versioned tables, and the upkeep jobs that write them."""
 
+import json
 import math
 import random
 import re
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,6 +21,7 @@ from tickloom.market.metrics import Metrics
 from tickloom.market.ticks import point_series, price_points, recent_prices
 from tickloom.operators.series import Series
 from tickloom.operators.skew import MIN_HOT_ROWS_SETTING
+from tickloom.operators.tasks import ROWS_PER_TASK_SETTING
 from tickloom.sources import versioned
 from tickloom.sources.outputs import replace_table
 from tickloom.sources.tick_table import TickTable
@@ -74,6 +77,29 @@ def test_merging_keeps_the_rows_and_few_folders(table, rows, monkeypatch):
     assert len(folders) + len(table.superseded()) == len(list(Path(table.path).glob("commit=*")))
 
 
+def test_a_counted_table_knows_its_size_through_merges_and_empty_writes(table, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "MERGE_EVERY", 2)
+    counted, sizes = replace(table, counted=True), []
+    for coins in ("", "", "ab", "bc", "c", ""):
+        counted.write(rows(*((coin, at(0), 1) for coin in coins)))
+        sizes.append(counted.row_count())
+    assert sizes == [0, 0, 2, 3, 4, 4]
+    counted.replace(rows(("a", at(0), 1)))
+    assert counted.row_count() == 1
+
+
+def test_a_table_whose_manifest_has_no_counts_can_be_continued(table, rows, monkeypatch):
+    def without_counts(spark, path: str, text: str) -> None:
+        write_text(spark, path, json.dumps({name: json.loads(text)[name] for name in ("schema", "written", "folders")}))
+
+    write_text = versioned.files.write_text
+    with monkeypatch.context() as patch:
+        patch.setattr(versioned.files, "write_text", without_counts)
+        table.write(rows(("a", at(0), 1), ("b", at(0), 1)))
+    replace(table, counted=True).write(rows(("a", at(0), 2)))
+    assert records(table.read(), "id", "value") == [("a", 2), ("b", 1)]
+
+
 def test_a_lookup_reads_only_the_dates_it_needs(table, rows):
     table.write(rows(("a", at(0), 1), ("a", at(DAY), 2)))
     (other_day,) = Path(table.path).glob("commit=*/day=2025-03-06/*.parquet")
@@ -205,6 +231,24 @@ def test_merging_the_same_messages_again_changes_nothing(spark, tmp_path):
         ]
 
 
+@pytest.mark.parametrize("rows_per_task", [250_000, 4])
+def test_a_merge_copes_with_nulls_and_copies_in_tasks_of_any_size(spark, tmp_path, session_settings, rows_per_task):
+    session_settings({ROWS_PER_TASK_SETTING: str(rows_per_task)})
+    # Made-up ticks and messages, some of them deliberately broken.
+    unusable = [(stamp(0), None, None, 1.0), ("n/a", "copied", None, 9.0), (None,)]
+    stored = ticks(spark, series("copied", [1.0, None, 2.0] * 9, step=0), series("unpriced", [None]), unusable)
+    coins = [None, {"current_price": 5.0}, {"id": "copied", "current_price": 2.0}, {"id": "unpriced"}, {"id": ""}]
+    table = maintenance.price_table(spark, str(tmp_path))
+    maintenance.load_prices(table, stored)
+    for values in ([envelope(coins, stamp(0)), envelope(coins, None), b"{", None] * 2, []):
+        maintenance.merge_messages(table, samples.messages(spark, values))
+        assert records(table.read(), "id", "price", "action") == [
+            ("", None, "inserted"),
+            ("copied", 2.0, "kept"),
+            ("unpriced", None, "kept"),
+        ]
+
+
 def test_cycles_loaded_one_by_one_and_again_equal_one_load(spark, tmp_path):
     stored = ticks(spark, series("alpha", range(100, 127)), series(None, [1.0, 2.0], start=400, step=0))
     cycles = frame(spark, schemas.CYCLE_RUN, [(1, at(420)), (2, at(780))])

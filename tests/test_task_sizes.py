@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.samples import at, frame, records, series, ticks
+from tests.samples import at, envelope, frame, messages, records, series, stamp, ticks
 from tickloom import schemas
+from tickloom.jobs import maintenance
 from tickloom.operators.series import BLOCK
 from tickloom.operators.skew import over_series
 from tickloom.operators.tasks import ROWS_PER_TASK_SETTING
@@ -84,6 +85,22 @@ def test_cycles_are_loaded_once_by_more_tasks_than_cores(in_small_tasks):
     assert largest_share(in_small_tasks("metrics_upsert"), F.input_file_name()) < 0.15
 
 
+def test_prices_are_loaded_and_read_back_in_more_tasks_than_cores(spark, many_coins, session_settings, tmp_path):
+    # A few thousand rows are far below the size under which Spark merges all partitions.
+    smallest_partition = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    session_settings({ROWS_PER_TASK_SETTING: str(ROWS_PER_TASK), smallest_partition: "1"})
+    settings, table = spark.conf.getAll, maintenance.price_table(spark, str(tmp_path))
+    maintenance.load_prices(table, read_table(spark, many_coins, "ticks"))
+    assert largest_share(table.read(), F.input_file_name()) < 0.15
+
+    coins = [{"id": coin, "current_price": 99.0} for coin in ("coin 0", "newcomer")]
+    maintenance.merge_messages(table, messages(spark, [envelope(coins, stamp(0))]))
+    assert largest_share(table.read(), F.spark_partition_id()) < 0.15
+    actions = dict(records(table.read().groupBy("action").count()))
+    assert actions == {"inserted": 1, "updated": 1, "kept": TICK_COUNT - 1}
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("name", ["max_drawdown", "price_spikes"])
 def test_series_of_points_are_windowed_in_more_tasks_than_cores(spark, in_small_tasks, name):
     found, tracker = in_small_tasks(name), spark.sparkContext.statusTracker()

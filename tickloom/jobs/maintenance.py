@@ -6,10 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.feed.wire import PRICE_FIELDS, message_ticks
+from tickloom.feed.wire import PAGE_SIZE, PRICE_FIELDS, message_ticks
 from tickloom.functions.columns import latest
 from tickloom.functions.time import HOUR, floor_time, instant, parse_time
 from tickloom.market.ticks import PRICE_COLUMNS, TICK_ORDER, has_text_time, identified_ticks, readable_ticks
+from tickloom.operators.tasks import tasks_sized_for
 from tickloom.sources.outputs import replace_table
 from tickloom.sources.versioned import VersionedTable
 from tickloom.sources.workspace import cached
@@ -52,22 +53,28 @@ def apply_retention(ticks: DataFrame, cutoff: datetime, folder: str) -> DataFram
 
 def price_table(spark: SparkSession, path: str) -> VersionedTable:
     """One price per coin and time, with the ``action`` that last touched it."""
-    return VersionedTable(spark, path, key=["id", "timestamp"], time="timestamp")
+    return VersionedTable(spark, path, key=["id", "timestamp"], time="timestamp", counted=True, in_key_order=True)
 
 
 def load_prices(table: VersionedTable, ticks: DataFrame) -> None:
     """Fill a new price table with the highest stored price of each key. One that exists stays as it is."""
     if not table.exists():
         prices = identified_ticks(ticks).groupBy(*table.key).agg(F.max("price").alias("price"))
-        table.write(prices.withColumn("action", F.lit("kept")))
+        with tasks_sized_for(ticks.sparkSession, ticks.count()):
+            table.write(prices.withColumn("action", F.lit("kept")))
 
 
 def merge_messages(table: VersionedTable, messages: DataFrame) -> None:
     """Insert new keys and update changed prices. The message the broker took last wins, but a null erases no price."""
     ticks = identified_ticks(message_ticks(messages, PRICE_FIELDS, keep=["broker_time"]))
-    with cached(ticks.groupBy(*table.key).agg(latest("price", "broker_time").alias("price"))) as incoming:
+    incoming = ticks.groupBy(*table.key).agg(latest("price", "broker_time").alias("price"))
+
+    # Counting the ticks would parse them twice. A page of coins per message is near enough to size the tasks.
+    spark, tick_count = messages.sparkSession, messages.count() * PAGE_SIZE
+    with tasks_sized_for(spark, tick_count), cached(incoming):
         stored = table.lookup(incoming).withColumnRenamed("price", "stored_price")
         is_changed = F.col("price").isNotNull() & ~F.col("price").eqNullSafe(F.col("stored_price"))
         action = F.when(F.col("action").isNull(), "inserted").when(is_changed, "updated")
         merged = incoming.join(stored, list(table.key), "left").select(*incoming.columns, action.alias("action"))
-        table.write(merged.where(F.col("action").isNotNull()))
+        with tasks_sized_for(spark, tick_count + table.row_count()):
+            table.write(merged.where(F.col("action").isNotNull()))

@@ -5,10 +5,13 @@ the sorts and hash tables that follow, so it would hand one task millions of the
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tickloom.sources.workspace import setting
+
 ROWS_PER_TASK_SETTING = "spark.tickloom.rowsPerTask"
 """Session setting: about how many rows one task sorts or aggregates."""
 
@@ -30,3 +33,24 @@ def in_bounded_tasks(rows: DataFrame, keys: Sequence[Column | str], row_count: i
     cores = spark.sparkContext.defaultParallelism
     waves = math.ceil(row_count / (cores * rows_per_task(spark)))
     return rows.repartition(waves * cores, *keys) if waves > 1 else rows
+
+
+@contextmanager
+def tasks_sized_for(spark: SparkSession, row_count: int) -> Iterator[None]:
+    """Give the scans and shuffles of the actions in a block enough tasks for up to about ``row_count`` rows.
+
+    Unlike ``in_bounded_tasks`` this leaves the plan alone, so an aggregate still reduces a hot key before the shuffle.
+    Shuffles that turn out tiny are still merged.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(row_count / (cores * rows_per_task(spark)))
+    if tasks <= cores:
+        yield
+        return
+    partitions = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    with (
+        setting(spark, "spark.sql.files.minPartitionNum", str(tasks)),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions)),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionNum", str(tasks)),
+    ):
+        yield

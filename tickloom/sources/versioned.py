@@ -13,17 +13,18 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.time import utc_date
 from tickloom.operators.joins import join_null_safe
+from tickloom.operators.tasks import in_bounded_tasks
 from tickloom.sources import files, pruning
 from tickloom.sources.workspace import cached
 
@@ -37,11 +38,15 @@ Narrow = Callable[[DataFrame], DataFrame]
 
 
 class _Manifest(NamedTuple):
-    """One version: the schema of its files, the folder it wrote itself, and all folders that it is read from."""
+    """One version: the schema of its files, the folder it wrote itself, and all folders that it is read from.
+
+    ``row_counts`` has the number of rows of those among them that were counted.
+    """
 
     schema: dict
     written: str
     folders: list[str]
+    row_counts: Mapping[str, int] = {}
 
 
 @dataclass(frozen=True)
@@ -50,6 +55,9 @@ class VersionedTable:
 
     If ``time`` names a column, files are partitioned by its UTC date, under the name ``date_column``. In a keyed table
     it must be part of the key, or at least never change for a key.
+
+    A ``counted`` table notes how many rows it writes, and sizes the tasks of a whole read by that. Files that are
+    written ``in_key_order`` make the shuffles of their readers smaller, and their sorts cheaper.
     """
 
     spark: SparkSession
@@ -58,6 +66,8 @@ class VersionedTable:
     time: str | None = None
     date_column: str = "day"
     version: int | None = None
+    counted: bool = False
+    in_key_order: bool = False
 
     def at(self, version: int) -> VersionedTable:
         """The table as the writer of ``version`` sees it: reads leave that version out, and writes go under it."""
@@ -82,10 +92,15 @@ class VersionedTable:
         """Whether ``version`` was written to its end."""
         return files.exists(self.spark, self._manifest_path(version))
 
+    def row_count(self) -> int:
+        """How many counted rows the current folders hold, replaced ones included. It takes no scan."""
+        return sum(self._manifest(self.next_version() - 1).row_counts.values())
+
     def read(self, narrow: Narrow | None = None) -> DataFrame:
         """The current rows. ``narrow`` may filter by key or date columns before the versions of a key are compared."""
         manifest = self._manifest(self.next_version() - 1)
-        return _standing(self._newest_rows(manifest.schema, manifest.folders, narrow))
+        row_count = 0 if narrow else sum(manifest.row_counts.values())
+        return _standing(self._newest_rows(manifest.schema, manifest.folders, narrow, row_count))
 
     def first_schema(self) -> StructType:
         """The columns as the first write declared them."""
@@ -154,15 +169,20 @@ class VersionedTable:
             raise FileNotFoundError(f"{self.path} has no version {max(version, 0)}")
         return _Manifest(**json.loads(files.read_text(self.spark, self._manifest_path(version))))
 
-    def _newest_rows(self, schema: dict, folders: Sequence[str], narrow: Narrow | None = None) -> DataFrame:
+    def _newest_rows(
+        self, schema: dict, folders: Sequence[str], narrow: Narrow | None = None, row_count: int = 0
+    ) -> DataFrame:
         """The last row that ``folders`` hold for each key, which may be the mark of its removal."""
         reader = self.spark.read.schema(StructType.fromJson(schema).add(_COMMIT, "string"))
         rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{folder}" for folder in folders))
         rows = narrow(rows) if narrow else rows
         if self.key and len(folders) > 1:
+            # Rows carry only the version through the shuffle and the sort, not the whole name of their folder.
+            rows = rows.withColumn(_COMMIT, F.substring_index(_COMMIT, "-", 1).cast("long"))
             is_settled = self._on_unshared_date(folders) if self.time and not narrow else F.lit(False)
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_COMMIT)))
-            newest = rows.where(~is_settled).withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+            unsettled = in_bounded_tasks(rows.where(~is_settled), self.key, row_count)
+            newest = unsettled.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
             rows = newest.unionByName(rows.where(is_settled))
         return rows.drop(_COMMIT, self.date_column)
 
@@ -179,25 +199,34 @@ class VersionedTable:
             raise ValueError(f"{self.path} is past version {version}; was the checkpoint of its stream lost?")
         if self.is_committed(version):
             return
-        older = self._manifest(version - 1).folders if keep_older and version else []
-        written, schema = self._save(changes, version, compact=False)
+        previous = self._manifest(version - 1) if keep_older and version else None
+        older, counts = (previous.folders, dict(previous.row_counts)) if previous else ([], {})
+        written, schema, row_count = self._save(changes, version, compact=False)
 
         due = [folder for folder in older if folder >= _folder_prefix(_oldest_due_for_merging(version))]
-        newest = self._save(self._newest_rows(schema, [*due, written]), version, compact=True)[0] if due else written
-        manifest = _Manifest(schema, written, [*(folder for folder in older if folder not in due), newest])
+        newest = written
+        if due:
+            newest, _, row_count = self._save(self._newest_rows(schema, [*due, written]), version, compact=True)
+        counts[newest] = row_count
+        folders = [*(folder for folder in older if folder not in due), newest]
+        manifest = _Manifest(schema, written, folders, {name: counts[name] for name in folders if counts.get(name)})
         files.write_text(self.spark, self._manifest_path(version), json.dumps(manifest._asdict()))
 
-    def _save(self, rows: DataFrame, version: int, *, compact: bool) -> tuple[str, dict]:
-        """Write a folder that no manifest names yet, and return its name and schema."""
-        folder = _folder_prefix(version) + uuid.uuid4().hex
+    def _save(self, rows: DataFrame, version: int, *, compact: bool) -> tuple[str, dict, int]:
+        """Write a folder that no manifest names yet. Return its name, its schema, and how many rows were counted."""
+        folder, tally = _folder_prefix(version) + uuid.uuid4().hex, Observation()
+        if self.counted:
+            rows = rows.observe(tally, F.count("*").alias("rows"))
         partitions = [self.date_column] if self.time else []
         if self.time:
             rows = rows.withColumn(self.date_column, utc_date(self.time))
         if compact:
             rows = rows.hint("rebalance", *partitions)
             rows = rows.sortWithinPartitions(*partitions, self.time) if self.time else rows
+        elif self.in_key_order:
+            rows = rows.sortWithinPartitions(*partitions, *self.key)
         rows.write.partitionBy(*partitions).parquet(f"{self.path}/{folder}")
-        return folder, rows.schema.jsonValue()
+        return folder, rows.schema.jsonValue(), tally.get["rows"] if self.counted else 0
 
 
 def _standing(rows: DataFrame) -> DataFrame:
